@@ -1,0 +1,76 @@
+"""Classifiers that MLlib trains, for array features and labels of any type."""
+
+from __future__ import annotations
+
+import uuid
+from dataclasses import dataclass
+
+import numpy as np
+from pyspark.ml.classification import DecisionTreeClassificationModel, DecisionTreeClassifier, LogisticRegression
+from pyspark.ml.functions import array_to_vector
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from fitloom.execution import small_table
+from fitloom.operators.classifiers.models import Classes, LinearModel, class_rows, stored_model
+from fitloom.sources.outputs import write_table
+
+_COLUMNS = {"featuresCol": "_vector", "labelCol": "_class"}
+
+
+@dataclass(frozen=True)
+class TreeModel:
+    """A decision tree, and the labels behind its class numbers."""
+
+    classes: Classes
+    tree: DecisionTreeClassificationModel
+
+    def predict(self, df: DataFrame) -> DataFrame:
+        """Add the ``prediction``: the most frequent training label of the leaf that the row reaches."""
+        scored = self.tree.transform(df.withColumn("_vector", array_to_vector(F.col("features"))))
+        return scored.withColumn("prediction", self.classes.label(F.col("prediction").cast("int"))).drop("_vector")
+
+    def save(self, spark: SparkSession, path: str) -> None:
+        """Write the tree in MLlib's format, then the table of classes, which names the tree's folder."""
+        folder = f"tree-{uuid.uuid4().hex}"
+        self.tree.save(f"{path}/{folder}")
+        rows = [(label, folder) for label in self.classes.labels]
+        write_table(small_table(spark, rows, f"label {self.classes.data_type}, tree string"), path)
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> TreeModel:
+        """Read a model that :meth:`save` wrote."""
+        classes, columns = class_rows(stored_model(spark, path))
+        return cls(classes, DecisionTreeClassificationModel.load(f"{path}/{columns['tree'][0]}"))
+
+
+def decision_tree(train: DataFrame, width: int, max_depth: int = 8, max_bins: int = 64, seed: int = 42) -> TreeModel:
+    """Fit one classification tree by Gini impurity, with one scan per level."""
+    classes = Classes.of(train)
+    learner = DecisionTreeClassifier(
+        maxDepth=max_depth, maxBins=max_bins, seed=seed, rawPredictionCol="", probabilityCol="", **_COLUMNS
+    )
+    return TreeModel(classes, learner.fit(_instances(train, classes, width)))
+
+
+def logistic_regression(
+    train: DataFrame, width: int, penalty: float = 1e-4, max_iterations: int = 100, tolerance: float = 1e-4
+) -> LinearModel:
+    """Fit a multinomial logistic regression with intercepts and an L2 penalty on standardised features."""
+    classes = Classes.of(train)
+    learner = LogisticRegression(
+        family="multinomial", regParam=penalty, maxIter=max_iterations, tol=tolerance, **_COLUMNS
+    )
+    if len(classes.labels) == 1:
+        return LinearModel(classes, np.zeros(1), np.zeros((1, width)))
+    fitted = learner.fit(_instances(train, classes, width))
+    return LinearModel(classes, fitted.interceptVector.toArray(), fitted.coefficientMatrix.toArray())
+
+
+def _instances(train: DataFrame, classes: Classes, width: int) -> DataFrame:
+    """MLlib's input. The metadata spares it the scans that would count the classes and features."""
+    number = classes.index(F.col("label")).cast("double")
+    return train.select(
+        array_to_vector(F.col("features")).alias("_vector", metadata={"ml_attr": {"num_attrs": width}}),
+        number.alias("_class", metadata={"ml_attr": {"type": "nominal", "num_vals": max(2, len(classes.labels))}}),
+    )

@@ -1,0 +1,83 @@
+"""A multiclass linear support vector classifier with the squared hinge loss (Weston and Watkins, 1999).
+
+MLlib's ``LinearSVC`` is binary, and one class against the rest fails for a class that lies between others. Here
+all classes are fitted together by Newton's method (Keerthi and DeCoste, 2005), which needs about ten scans.
+"""
+
+from __future__ import annotations
+
+from functools import partial
+
+import numpy as np
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from fitloom.errors import ModelError
+from fitloom.operators.classifiers.gaussian import class_moments, moments_by_class
+from fitloom.operators.classifiers.models import LinearModel
+from fitloom.operators.matrices import Blocks, packed
+
+MAX_PARAMETERS = 8_192  # Classes times (features + 1). The Hessian has the square of this many entries.
+
+
+def linear_svm(
+    train: DataFrame, width: int, penalty: float = 1e-4, max_scans: int = 50, tolerance: float = 1e-4
+) -> LinearModel:
+    """Minimise the mean squared hinge loss plus an L2 penalty on standardised features."""
+    classes, sizes, means, variances = moments_by_class(class_moments(train), width)
+    if len(sizes) * (width + 1) > MAX_PARAMETERS:
+        raise ModelError(f"{len(sizes)} classes of {width} features are too many; use logistic_regression")
+    center = np.average(means, axis=0, weights=sizes)
+    deviations = np.sqrt(np.average(variances + (means - center) ** 2, axis=0, weights=sizes))
+    scales = np.where(deviations > 1e-12 * np.abs(center), deviations, 1.0)
+    class_number = F.array(classes.index(F.col("label")).cast("double"))
+    rows = train.select(F.concat(F.col("features").cast("array<double>"), class_number).alias("features"))
+    with packed(rows, width + 1) as blocks:
+        best = _minimise(partial(_objective, blocks, center, scales, penalty), len(sizes), width, max_scans, tolerance)
+    weights = best[:, :-1] / scales
+    return LinearModel(classes, best[:, -1] - weights @ center, weights)
+
+
+def _minimise(objective, n_classes: int, width: int, max_scans: int, tolerance: float) -> np.ndarray:
+    """Newton steps, each halved until it lowers the loss. Stops when a step promises less than ``tolerance``."""
+    best = step = np.zeros((n_classes, width + 1))
+    best_loss = np.inf
+    for _ in range(max_scans):
+        loss, gradient, hessian = objective(best - step)
+        if loss >= best_loss:
+            step = step / 2
+            continue
+        best, best_loss = best - step, loss
+        step = np.linalg.solve(hessian, gradient.ravel()).reshape(best.shape)
+        if (gradient * step).sum() / 2 <= tolerance * loss:
+            break
+    return best
+
+
+def _objective(
+    blocks: Blocks, center: np.ndarray, scales: np.ndarray, penalty: float, weights: np.ndarray
+) -> tuple[float, np.ndarray, np.ndarray]:
+    """The loss with its gradient and Hessian, from one scan of rows that end in their class number."""
+    shape = weights.shape
+
+    def summarise(rows: np.ndarray) -> tuple[float, np.ndarray, np.ndarray]:
+        inputs = np.column_stack([(rows[:, :-1] - center) / scales, np.ones(len(rows))])
+        loss, gradient, hessian = 0.0, np.zeros(shape), np.zeros(shape + shape)
+        for own in np.unique(rows[:, -1]).astype(int):
+            members = inputs[rows[:, -1] == own]
+            for rival in np.delete(np.arange(len(weights)), own):
+                shortfalls = 1 - members @ (weights[own] - weights[rival])
+                inside, shortfalls = members[shortfalls > 0], shortfalls[shortfalls > 0]
+                pull, curvature = 2 * shortfalls @ inside, 2 * inside.T @ inside
+                loss += shortfalls @ shortfalls
+                gradient[[rival, own]] += pull, -pull
+                hessian[[own, rival], :, [own, rival]] += curvature
+                hessian[[own, rival], :, [rival, own]] -= curvature
+        return loss, gradient, hessian
+
+    loss, gradient, hessian = (total / blocks.n_rows for total in blocks.sum(summarise, [(), shape, shape + shape]))
+    return (
+        loss + penalty * (weights**2).sum() / 2,
+        gradient + penalty * weights,
+        hessian.reshape(weights.size, -1) + penalty * np.eye(weights.size),
+    )
