@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from fitloom.errors import ModelError
 from fitloom.execution import small_table
 from fitloom.functions.arrays import argmax
-from fitloom.operators.kmeans import MAX_PASSES, finite_array, kmeans_fit, kmeans_sse, model_rows
+from fitloom.operators.kmeans import MAX_PASSES, finite_array, kmeans_fit, kmeans_sse, model_rows, nearest_center
 from fitloom.operators.matrices import Blocks, to_matrix, to_vectors
 from fitloom.sources.progress import Progress
 
@@ -157,6 +157,17 @@ def gmm_log_likelihood(blocks: Blocks, models: Sequence[Mixture]) -> list[float]
     return [float(total) for total in blocks.sum(summarise, [()] * len(models))]
 
 
+def gmm_agreement(blocks: Blocks, centers: np.ndarray, model: Mixture) -> np.ndarray:
+    """How many rows have each nearest centre (rows) and each most probable component (columns), from one scan."""
+    density, shape = _Densities(model), (len(centers), len(model.weights))
+
+    def summarise(points: np.ndarray) -> list[np.ndarray]:
+        pairs = nearest_center(points, centers) * shape[1] + density.responsibilities(points)[0].argmax(axis=0)
+        return [np.bincount(pairs, minlength=shape[0] * shape[1]).reshape(shape)]
+
+    return blocks.sum(summarise, [shape])[0].astype(np.int64)
+
+
 def gaussian_density(df: DataFrame, model: Mixture) -> DataFrame:
     """Add ``log_densities``: the logarithm of each component's normal density, without its weight."""
     return df.withColumn("log_densities", _per_component(_Densities(model).log_densities, model))

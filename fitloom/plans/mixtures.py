@@ -13,10 +13,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fitloom.errors import ModelError
-from fitloom.execution import small_table, spread
+from fitloom.execution import small_table, spread, together
 from fitloom.functions.scalars import nan_to_null
 from fitloom.operators import mixture
-from fitloom.operators.kmeans import cluster_members
+from fitloom.operators.kmeans import cluster_members, kmeans_fit
 from fitloom.operators.matrices import Blocks, packed
 from fitloom.operators.mixture import Mixture
 from fitloom.plans.clustering import stored_centers
@@ -143,6 +143,20 @@ def gmm_predict(
     return scored.withColumn("is_best", F.col("component") == F.col("best")).drop("best")
 
 
+def gmm_kmeans_agreement(
+    spark: SparkSession, data_dir: str, *, k: int = 2, iterations: int = 10, model_path: str | None = None
+) -> DataFrame:
+    """Fit k-means and a mixture from the same start, and count the observations per cluster and component."""
+    start = _stored(spark, data_dir, model_path, k)[k]
+    with _blocks(spark, data_dir) as blocks:
+        (clustered,), (mixed,) = together(
+            spark, lambda: kmeans_fit(blocks, [start.means]), lambda: mixture.gmm_fit(blocks, [start], iterations)
+        )
+        counts = mixture.gmm_agreement(blocks, clustered.centers, mixed.model)
+    rows = [(*pair, count) for pair, count in np.ndenumerate(counts)]
+    return small_table(spark, rows, "cluster int, component int, n_points bigint")
+
+
 def _stored(spark: SparkSession, data_dir: str, model_path: str | None, k: int | None = None) -> dict[int, Mixture]:
     models = mixture.load_mixtures(load_table(spark, data_dir, "cluster_starts", model_path), k)
     if any(model.means.shape[1] != POINT_WIDTH for model in models.values()):
@@ -178,4 +192,5 @@ JOBS = (
     gmm_init_kmeans,
     gmm_log_density,
     gmm_predict,
+    gmm_kmeans_agreement,
 )
