@@ -16,6 +16,7 @@ from pyspark.sql.types import StructType
 from fitloom.errors import ModelError
 
 MAX_CONCURRENT_ACTIONS = 16
+PARTIAL_RESULTS_PER_CORE = 4
 
 
 def parallelism(spark: SparkSession) -> int:
@@ -23,13 +24,19 @@ def parallelism(spark: SparkSession) -> int:
     return spark.sparkContext.defaultParallelism
 
 
-def spread(scan: DataFrame, *keys: str) -> DataFrame:
-    """Give a scan of few file splits one partition per core, ahead of heavy per-row work.
+def spread(scan: DataFrame, *keys: str, min_per_core: float = 0.5) -> DataFrame:
+    """Spread a scan of few file splits evenly over the cores by the unique ``keys``, ahead of heavy per-row work.
 
-    A table that already fills the cluster is not shuffled. A later join on the ``keys`` keeps the partitions.
+    A table with at least ``min_per_core`` splits per core is not shuffled. The heavier the work per row, the more
+    an uneven last wave of tasks costs, and the higher this should be.
     """
-    cores = parallelism(scan.sparkSession)
-    return scan.repartition(cores, *keys) if scan.rdd.getNumPartitions() < cores else scan
+    cores, n_splits = parallelism(scan.sparkSession), scan.rdd.getNumPartitions()
+    return scan.repartition(cores * (n_splits // cores + 1), *keys) if n_splits < min_per_core * cores else scan
+
+
+def max_partial_results(spark: SparkSession) -> int:
+    """The most tasks that a scan should have if each leaves a partial result for one place to merge."""
+    return PARTIAL_RESULTS_PER_CORE * parallelism(spark)
 
 
 @contextmanager

@@ -8,7 +8,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from fitloom.functions.scalars import constant, quoted
+from fitloom.functions.scalars import constant
 
 # Up to this width, vector arithmetic is written out term by term, which Spark compiles. Lambdas are interpreted.
 MAX_UNROLLED_WIDTH = 32
@@ -61,24 +61,41 @@ def vector_defect(numbers: Column, width: int) -> Column:
     return defect.when(has_null(numbers), "null_element").when(has_non_finite(numbers), "not_finite")
 
 
-def dot(features: str, weights: Sequence[float]) -> Column:
-    """The dot product of the vector column ``features`` with fixed weights."""
-    if len(weights) <= MAX_UNROLLED_WIDTH:
-        return F.expr(" + ".join(f"{quoted(features)}[{i}] * {_double(w)}" for i, w in enumerate(weights)))
-    return array_sum(F.zip_with(quoted(features), _vector(weights), lambda value, weight: value * weight))
-
-
-def squared_distance(features: str, center: Sequence[float], variances: Sequence[float] | None = None) -> Column:
-    """The squared Euclidean distance from a fixed point, with each term divided by its variance if given."""
-    if len(center) <= MAX_UNROLLED_WIDTH:
-        terms = [_square(f"{quoted(features)}[{i}] - {_double(value)}") for i, value in enumerate(center)]
-        if variances is not None:
-            terms = [f"{term} / {_double(variance)}" for term, variance in zip(terms, variances, strict=True)]
-        return F.expr(" + ".join(terms))
-    squares = F.zip_with(quoted(features), _vector(center), lambda value, origin: F.pow(value - origin, 2))
-    if variances is not None:
-        squares = F.zip_with(squares, _vector(variances), lambda square, variance: square / variance)
-    return array_sum(squares)
+class Coordinates:
+    """Arithmetic between the vector column ``features`` and any number of fixed vectors.
+
+    A narrow vector is first taken apart into the non-null :attr:`columns`. The code that Spark generates for sums
+    over those is short enough for the JVM to compile, which it is not if every term indexes the list again.
+    """
+
+    def __init__(self, width: int):
+        self._names = [f"_x{i}" for i in range(width)] if width <= MAX_UNROLLED_WIDTH else []
+
+    @property
+    def columns(self) -> dict[str, Column]:
+        """The helper columns to add before the expressions are used, and to drop afterwards."""
+        return {name: F.expr(f"coalesce(features[{i}], double('NaN'))") for i, name in enumerate(self._names)}
+
+    def dot(self, weights: Sequence[float]) -> Column:
+        """The dot product with fixed weights."""
+        if self._names:
+            return F.expr(" + ".join(f"{x} * {_double(w)}" for x, w in zip(self._names, weights, strict=True)))
+        return dot(F.col("features"), weights)
+
+    def squared_distance(self, center: Sequence[float], weights: Sequence[float] | None = None) -> Column:
+        """The squared Euclidean distance from a fixed point, with each term times its weight if given."""
+        if self._names:
+            terms = [_square(f"{x} - {_double(value)}") for x, value in zip(self._names, center, strict=True)]
+            if weights is not None:
+                terms = [f"{term} * {_double(weight)}" for term, weight in zip(terms, weights, strict=True)]
+            return F.expr(" + ".join(terms))
+        squares = F.zip_with("features", _vector(center), lambda value, origin: F.pow(value - origin, 2))
+        return array_sum(squares) if weights is None else dot(squares, weights)
+
+
+def dot(numbers: Column, weights: Sequence[float]) -> Column:
+    """The dot product of a list with fixed weights."""
+    return array_sum(F.zip_with(numbers, _vector(weights), lambda value, weight: value * weight))
 
 
 def squared_difference(left: str, right: str, width: int) -> Column:

@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 
 from fitloom.functions.scalars import finite_or_null
 
-DECIMAL = r" *+[+-]?+(?:[0-9]++\.?+[0-9]*+|\.[0-9]++)(?:[eE][+-]?+[0-9]++)?+ *+"
+# Text made of these characters casts to a double only if it is a plain decimal number.
+DECIMAL_CHARACTERS = "-+0-9.eE "
 INTEGER = r" *+[+-]?+[0-9]++ *+"
 CELL_AND_COMMA = r'("[^"]*+(?:""[^"]*+)*+"|[^,]*+),'
 BYTE_ORDER_MARK = "\ufeff"
@@ -44,7 +45,17 @@ def split_cells(record: Column) -> Column:
 
 def to_decimal(cell: Column) -> Column:
     """The cell as a double if it is a finite decimal number, spaces around it allowed, else null."""
-    return F.when(cell.rlike(rf"\A{DECIMAL}\z"), finite_or_null(cell.try_cast("double")))
+    return F.when(cell.rlike(rf"\A[{DECIMAL_CHARACTERS}]++\z"), finite_or_null(cell.try_cast("double")))
+
+
+def to_decimals(record: Column) -> Column:
+    """A record's cells as doubles. One that is not a finite decimal number becomes null or infinite.
+
+    Nearly all lines hold nothing but numbers and commas, and those are cast at once instead of cell by cell.
+    """
+    is_plain = record.rlike(rf"\A[{DECIMAL_CHARACTERS},]++\z")
+    cell_by_cell = F.transform(split_cells(record), lambda cell: to_decimal(cell))
+    return F.when(is_plain, F.split(record, ",").try_cast("array<double>")).otherwise(cell_by_cell)
 
 
 def to_integer(cell: Column) -> Column:

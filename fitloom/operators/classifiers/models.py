@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from fitloom.errors import ModelError
 from fitloom.execution import collect_at_most, small_table
-from fitloom.functions.arrays import argmax, dot, squared_distance
+from fitloom.functions.arrays import Coordinates, argmax
 from fitloom.sources.outputs import read_table, write_table
 
 MAX_CLASSES = 1_000
@@ -67,18 +67,19 @@ class ScoringModel(ABC):
     intercept: np.ndarray
 
     @abstractmethod
-    def scores(self) -> list[Column]:
-        """The score of the ``features`` column for each class."""
+    def scores(self, point: Coordinates) -> list[Column]:
+        """The score of a row for each class."""
 
     def predict(self, df: DataFrame) -> DataFrame:
         """Add the ``prediction`` and its ``probability``, which is the softmax of the scores."""
-        scores, best = F.col("_scores"), F.col("_best")
+        point = Coordinates(getattr(self, fields(self)[-1].name).shape[1])
+        helpers, scores = point.columns, F.col("_scores")
         # The floor keeps the softmax defined when a far outlier overflows every score.
-        floored = [F.greatest(score, F.lit(-sys.float_info.max)) for score in self.scores()]
-        scored = df.withColumn("_scores", F.array(*floored)).withColumn("_best", F.array_max(scores))
-        odds = F.aggregate(scores, F.lit(0.0), lambda total, score: total + F.exp(score - best))
+        floored = F.array(*(F.greatest(score, F.lit(-sys.float_info.max)) for score in self.scores(point)))
+        scored = df.withColumns(helpers).withColumn("_scores", floored).withColumn("_best", F.array_max(scores))
+        odds = F.aggregate(scores, F.lit(0.0), lambda total, score: total + F.exp(score - F.col("_best")))
         outcome = {"prediction": self.classes.label(argmax(scores)), "probability": 1 / odds}
-        return scored.withColumns(outcome).drop("_scores", "_best")
+        return scored.withColumns(outcome).drop(*helpers, "_scores", "_best")
 
     def save(self, spark: SparkSession, path: str) -> None:
         """Write the model as a table with one row per class."""
@@ -102,8 +103,8 @@ class LinearModel(ScoringModel):
 
     weights: np.ndarray
 
-    def scores(self) -> list[Column]:
-        return [dot("features", own) + base for own, base in zip(self.weights, self.intercept.tolist(), strict=True)]
+    def scores(self, point: Coordinates) -> list[Column]:
+        return [point.dot(own) + base for own, base in zip(self.weights, self.intercept.tolist(), strict=True)]
 
 
 @dataclass(frozen=True)
@@ -113,6 +114,6 @@ class NaiveBayesModel(ScoringModel):
     means: np.ndarray
     variances: np.ndarray
 
-    def scores(self) -> list[Column]:
+    def scores(self, point: Coordinates) -> list[Column]:
         parts = zip(self.intercept.tolist(), self.means, self.variances, strict=True)
-        return [base - squared_distance("features", mean, 2 * variance) for base, mean, variance in parts]
+        return [base - point.squared_distance(mean, 0.5 / variance) for base, mean, variance in parts]

@@ -8,25 +8,20 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fitloom.functions.arrays import has_null
-from fitloom.functions.csv_cells import is_blank, split_cells, to_decimal, without_carriage_return
+from fitloom.functions.arrays import has_non_finite, has_null
+from fitloom.functions.csv_cells import is_blank, split_cells, to_decimal, to_decimals, without_carriage_return
+from fitloom.operators.frames import with_computed
 
 BLANK = "blank"
 HEADER = "header"
 WRONG_WIDTH = "wrong_width"
 NOT_NUMERIC = "not_numeric"
 
-
-def with_computed(df: DataFrame, name: str, value: Column) -> DataFrame:
-    """Add a costly column that is computed once per row.
-
-    After ``withColumn``, Spark copies the whole expression into every filter that mentions the column. It leaves
-    the output of a generator alone.
-    """
-    return df.select("*", F.explode(F.array(value)).alias(name))
+LOADED = "loaded"
+QUARANTINED = "quarantined"
 
 
 def parse_matrix_lines(lines: DataFrame, width: int, header: bool = False) -> DataFrame:
@@ -35,19 +30,19 @@ def parse_matrix_lines(lines: DataFrame, width: int, header: bool = False) -> Da
     With ``header``, the first line of every file is refused whatever it holds.
     """
     record = without_carriage_return(F.col("line_text"))
-    parsed = with_computed(lines, "features", F.transform(split_cells(record), lambda cell: to_decimal(cell)))
+    parsed = with_computed(lines, "features", to_decimals(record))
     features = F.col("features")
     reason = (
         F.when(F.lit(header) & (F.col("line_no") == 1), HEADER)
         .when(is_blank(record), BLANK)
         .when(F.array_size(features) != width, WRONG_WIDTH)
-        .when(has_null(features), NOT_NUMERIC)
+        .when(has_null(features) | has_non_finite(features), NOT_NUMERIC)
     )
     return parsed.withColumn("reason", reason).withColumn("features", F.when(F.isnull("reason"), features))
 
 
 def parse_named_lines(lines: DataFrame, names: Sequence[str]) -> DataFrame:
-    """Add a ``record`` struct of measures and one last text field, under ``names``, and a ``reason`` if refused.
+    """Add one column per name, all numeric but for the last, and a ``reason`` if the line is refused.
 
     Empty and missing cells are null. A line is refused for a surplus cell or a measure that is not a finite number.
     """
@@ -60,10 +55,16 @@ def parse_named_lines(lines: DataFrame, names: Sequence[str]) -> DataFrame:
     reason = F.when(is_blank(record), BLANK).when(F.array_size("_cells") > len(names), WRONG_WIDTH)
     for cell, name in zip(cells, measures, strict=False):
         reason = reason.when(F.col("record")[name].isNull() & ~is_blank(cell), NOT_NUMERIC)
-    return parsed.withColumn("reason", reason).drop("_cells")
+    return parsed.select(*lines.columns, "record.*", reason.alias("reason"))
+
+
+def with_status(parsed: DataFrame) -> DataFrame:
+    """Add the folder column ``status``, so that one write both loads and quarantines. Loaded lines lose their text."""
+    is_loaded = F.isnull("reason")
+    status = F.when(is_loaded, LOADED).otherwise(QUARANTINED)
+    return parsed.withColumns({"line_text": F.when(~is_loaded, F.col("line_text")), "status": status})
 
 
-def refused_lines(parsed: DataFrame, *skipped: str) -> DataFrame:
-    """The lines to quarantine: those with a ``reason`` other than the ``skipped`` ones."""
-    refused = parsed.where(F.col("reason").isNotNull() & ~F.col("reason").isin(*skipped))
-    return refused.select("line_id", "file_name", "line_no", "line_text", "reason")
+def loaded_lines(stored: DataFrame) -> DataFrame:
+    """The loaded rows of a table that was stored :func:`with_status`."""
+    return stored.where(F.col("status") == LOADED).drop("line_no", "line_text", "reason", "status")

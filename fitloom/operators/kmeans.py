@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from fitloom.errors import ModelError
 from fitloom.execution import collect_at_most, small_table
-from fitloom.functions.arrays import argmin, squared_distance
+from fitloom.functions.arrays import MAX_UNROLLED_WIDTH, Coordinates, argmin
 from fitloom.operators.matrices import Blocks, slabs, to_matrix
 from fitloom.sources.progress import Progress
 
@@ -94,11 +94,10 @@ def kmeans_sse(blocks: Blocks, models: Sequence[np.ndarray]) -> list[ClusterSpre
 
 def kmeans_assign(df: DataFrame, centers: np.ndarray) -> DataFrame:
     """Add the nearest ``cluster`` and the ``sq_distance`` to it, without a shuffle. Null vectors get nulls."""
-    if centers.size <= MAX_COMPILED_TERMS:
-        distances = F.col("_distances")
-        scored = df.withColumn("_distances", F.array(*(squared_distance("features", center) for center in centers)))
-        nearest = {"cluster": argmin(distances), "sq_distance": F.array_min(distances)}
-        return scored.withColumns(nearest).drop("_distances")
+    if centers.size <= MAX_COMPILED_TERMS and centers.shape[1] <= MAX_UNROLLED_WIDTH:
+        squares = F.when(F.isnotnull("features"), F.col("_squares"))
+        nearest = {"cluster": argmin(squares), "sq_distance": F.array_min(squares)}
+        return _with_squares(df, centers).withColumns(nearest).drop("_squares")
 
     @F.arrow_udf("cluster int, sq_distance double")
     def score(vectors: pa.Array) -> pa.Array:
@@ -116,8 +115,8 @@ def kmeans_assign(df: DataFrame, centers: np.ndarray) -> DataFrame:
 
 def center_distances(df: DataFrame, centers: np.ndarray) -> DataFrame:
     """Every row once per centre, with that ``cluster`` and the Euclidean ``distance`` to it."""
-    distances = F.array(*(F.sqrt(squared_distance("features", center)) for center in centers))
-    return df.select("*", F.posexplode(distances).alias("cluster", "distance"))
+    pairs = _with_squares(df, centers).select("*", F.posexplode_outer("_squares").alias("cluster", "distance"))
+    return pairs.withColumn("distance", F.sqrt("distance")).drop("_squares")
 
 
 def cluster_members(assigned: DataFrame, dimensions: Sequence[int] = (0, 1)) -> DataFrame:
@@ -190,6 +189,12 @@ def sizes_and_sums(points: np.ndarray, clusters: np.ndarray, k: int) -> tuple[np
     return np.bincount(clusters, minlength=k), sums
 
 
+def _with_squares(df: DataFrame, centers: np.ndarray) -> DataFrame:
+    point = Coordinates(centers.shape[1])
+    helpers = point.columns
+    return df.withColumns(helpers).withColumn("_squares", F.array(*map(point.squared_distance, centers))).drop(*helpers)
+
+
 def _measure(points: np.ndarray, centers: np.ndarray, contenders: np.ndarray) -> np.ndarray:
     squares = np.full(contenders.shape, np.inf)
     for i in np.flatnonzero(contenders.any(axis=1)):

@@ -1,7 +1,7 @@
 """Label files: CSV deliveries that say, for each component picture of a patient, whether it shows a network.
 
-A delivery is one ``(file_name, sent_at)``. Each is read by its own header, which is joined to its lines, so no
-delivery has to fit in a task.
+A delivery is one ``(file_name, sent_at)``. Each is read by its own header, which is joined to every stretch of its
+lines separately, so a very long delivery is spread over many tasks.
 """
 
 from __future__ import annotations
@@ -19,7 +19,8 @@ from fitloom.functions.csv_cells import (
     without_carriage_return,
 )
 from fitloom.functions.scalars import binarize_label, build_filename
-from fitloom.operators.csv_lines import BLANK, HEADER, WRONG_WIDTH, with_computed
+from fitloom.operators.csv_lines import BLANK, HEADER, WRONG_WIDTH
+from fitloom.operators.frames import with_computed
 
 # How label files and pictures are named, and the two columns that a label file must have.
 LABEL_FILE = r"\A(Patient_[0-9]+)_Labels\.csv\z"
@@ -28,6 +29,7 @@ COMPONENT_COLUMN, LABEL_COLUMN = "IC", "Label"
 
 DELIVERY = ["file_name", "sent_at"]
 PICTURE = ["patient", "image_name"]
+LINES_PER_STRETCH = 100_000
 
 
 def infer_schemas(lines: DataFrame) -> DataFrame:
@@ -69,7 +71,9 @@ def parse_label_lines(lines: DataFrame) -> DataFrame:
         _only_place(header, COMPONENT_COLUMN).alias("ic_place"),
         _only_place(header, LABEL_COLUMN).alias("label_place"),
     )
-    bound = _with_cells(lines).join(layouts, DELIVERY, "left")
+    stretch = F.floor(F.col("line_no") / LINES_PER_STRETCH)
+    stretches = lines.select(*DELIVERY, stretch.alias("stretch")).distinct().join(layouts, DELIVERY)
+    bound = _with_cells(lines).withColumn("stretch", stretch).join(stretches, [*DELIVERY, "stretch"], "left")
     ic = to_integer(F.get("cells", "ic_place"))
     reason = (
         F.when(~F.col("file_name").rlike(LABEL_FILE), "not_a_label_file")

@@ -13,14 +13,17 @@ import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import BinaryType, IntegerType, StructType
 
 from fitloom.errors import DataError
-from fitloom.execution import cached, parallelism
+from fitloom.execution import cached, max_partial_results, parallelism
 
 BLOCK_VALUES = 1 << 17  # Numbers per block: 1 MB of doubles, which stays in a core's cache.
-MAX_SUM_BYTES = 128 << 20  # The most partial results that one process adds up.
+MAX_COLLECTED_BYTES = 128 << 20
+MAX_SLICES = 256
 
 _STORED_TYPES = {"tinyint": "int8", "smallint": "int16", "int": "int32", "float": "float32"}
+_SLICES = StructType().add("slice", IntegerType()).add("task", IntegerType()).add("numbers", BinaryType())
 
 Shape = tuple[int, ...]
 
@@ -63,32 +66,33 @@ def unflatten(flat: np.ndarray, shapes: Iterable[Shape]) -> list[np.ndarray]:
 
 def sum_over_tasks(
     df: DataFrame,
-    n_tasks: int,
     summarise: Callable[[Iterator[pa.RecordBatch]], np.ndarray],
     size: int,
     dtype: str = "float64",
+    max_tasks: int | None = None,
 ) -> np.ndarray:
-    """Add up the vectors of ``size`` numbers that ``summarise`` makes of the ``n_tasks`` partitions of ``df``.
+    """Add up the vectors of ``size`` numbers that ``summarise`` makes of the rows of each task.
 
-    Vectors that together exceed ``MAX_SUM_BYTES`` are cut into slices, and each slice is added on an executor, so
-    that only the total is collected. The order of addition is fixed, which makes the result repeatable.
+    Vectors that together could exceed ``MAX_COLLECTED_BYTES`` are cut into slices, and each slice is added up on an
+    executor, so that only the total is collected. The order of addition is fixed, which makes the result repeatable.
     """
-    n_slices = math.ceil(n_tasks * size * np.dtype(dtype).itemsize / MAX_SUM_BYTES)
-    n_slices = min(size, max(n_slices, parallelism(df.sparkSession))) if n_slices > 1 else 1
-    schema = "slice int, task int, numbers binary"
+    max_tasks = max_tasks or max_partial_results(df.sparkSession)
+    is_small = max_tasks * size * np.dtype(dtype).itemsize <= MAX_COLLECTED_BYTES
+    n_slices = 1 if is_small else min(size, parallelism(df.sparkSession), MAX_SLICES)
 
     def emit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        pieces = np.array_split(summarise(batches).astype(dtype, copy=False), n_slices)
-        yield _pieces(np.arange(n_slices), TaskContext.get().partitionId(), pieces)
+        yield _slices(summarise(batches).astype(dtype, copy=False), n_slices)
 
-    def add_slice(pieces: pa.Table) -> pa.Table:
-        return pa.Table.from_batches([_pieces(pieces["slice"].to_numpy()[:1], 0, [_add(pieces, dtype)])])
+    def add_slice(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = sum(part for batch in batches for part in _numbers(batch, dtype))
+        if np.ndim(total):
+            yield _slices(total, 1)
 
-    partials = df.mapInArrow(emit, schema)
-    if n_slices == 1:
-        return np.zeros(size, dtype) + _add(partials.toArrow(), dtype)
-    totals = partials.repartitionById(n_slices, "slice").groupBy("slice").applyInArrow(add_slice, schema).toArrow()
-    return np.concatenate([np.frombuffer(piece.as_buffer(), dtype) for piece in totals.sort_by("slice")["numbers"]])
+    partials = df.coalesce(max_tasks).mapInArrow(emit, _SLICES)
+    if is_small:
+        return sum(_numbers(partials.toArrow(), dtype), np.zeros(size, dtype))
+    by_slice = partials.repartitionById(n_slices, "slice").sortWithinPartitions("task")
+    return np.concatenate(_numbers(by_slice.mapInArrow(add_slice, _SLICES).toArrow(), dtype) or [np.zeros(size, dtype)])
 
 
 @dataclass(frozen=True)
@@ -99,7 +103,6 @@ class Blocks:
     width: int
     dtype: str
     n_rows: int
-    n_tasks: int
     checksum: int  # Of the vectors, whatever their order.
 
     def sum(self, summarise: Callable[[np.ndarray], Iterable], shapes: Sequence[Shape]) -> list[np.ndarray]:
@@ -115,7 +118,7 @@ class Blocks:
                     total += part
             return flat
 
-        return unflatten(sum_over_tasks(self.table, self.n_tasks, summarise_partition, size), shapes)
+        return unflatten(sum_over_tasks(self.table, summarise_partition, size), shapes)
 
 
 @contextmanager
@@ -135,19 +138,17 @@ def packed(df: DataFrame, width: int) -> Iterator[Blocks]:
     with cached(vectors.mapInArrow(pack, "block binary, n bigint, hash bigint")) as table:
         n_rows, hashes = table.agg(F.sum("n"), F.sum(F.col("hash").cast("decimal(28, 0)"))).first()
         checksum = int(hashes or 0) % (1 << 63)
-        yield Blocks(table.select("block"), width, dtype, n_rows or 0, table.rdd.getNumPartitions(), checksum)
+        yield Blocks(table.select("block"), width, dtype, n_rows or 0, checksum)
 
 
-def _pieces(slices: np.ndarray, task: int, pieces: list[np.ndarray]) -> pa.RecordBatch:
-    return pa.record_batch(
-        {
-            "slice": slices.astype(np.int32),
-            "task": np.full(len(pieces), task, np.int32),
-            "numbers": pa.array([piece.tobytes() for piece in pieces], pa.binary()),
-        }
-    )
+def _slices(vector: np.ndarray, n_slices: int) -> pa.RecordBatch:
+    """A task's vector as rows of raw bytes, which pass through Spark far faster than lists of numbers."""
+    offsets = (np.arange(n_slices + 1) * vector.size // n_slices * vector.itemsize).astype(np.int32)
+    numbers = pa.Array.from_buffers(pa.binary(), n_slices, [None, pa.py_buffer(offsets), pa.py_buffer(vector)])
+    task = np.full(n_slices, TaskContext.get().partitionId(), np.int32)
+    return pa.record_batch({"slice": np.arange(n_slices, dtype=np.int32), "task": task, "numbers": numbers})
 
 
-def _add(pieces: pa.Table, dtype: str) -> np.ndarray:
-    order = np.argsort(pieces["task"].to_numpy())
-    return sum(np.frombuffer(pieces["numbers"][row].as_buffer(), dtype) for row in order)
+def _numbers(slices: pa.Table | pa.RecordBatch, dtype: str) -> list[np.ndarray]:
+    """The vectors in rows of :func:`_slices`, in order of their tasks."""
+    return [np.frombuffer(slices["numbers"][row].as_buffer(), dtype) for row in np.argsort(slices["task"].to_numpy())]

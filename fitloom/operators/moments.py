@@ -15,7 +15,9 @@ from fitloom.functions.arrays import MAX_UNROLLED_WIDTH
 from fitloom.functions.scalars import is_finite, named
 from fitloom.operators.matrices import to_matrix, to_vectors
 
-_ROW_MOMENTS = "i int, n_rows bigint, total_weight double, mean array<double>, scatter array<double>"
+_ROW_MOMENTS = (
+    "i int, n_rows bigint, total_weight double, origin array<double>, shift array<double>, scatter array<double>"
+)
 
 
 def group_means(df: DataFrame, keys: Sequence[str], width: int) -> DataFrame:
@@ -85,10 +87,10 @@ def _scatter_rows(df: DataFrame, width: int) -> DataFrame:
             points, weights = to_matrix(batch["features"], width).astype(np.float64), batch["_weight"].to_numpy()
             origin = points[0].copy()
             points -= origin
-            offset = weights @ points / weights.sum()
-            points -= offset
+            shift = weights @ points / weights.sum()
+            points -= shift
             points *= np.sqrt(weights)[:, None]
-            moments.add(len(points), weights.sum(), origin + offset, points.T @ points)
+            moments.add(len(points), weights.sum(), origin, shift, points.T @ points)
         if moments.n_rows:
             yield moments.to_batch()
 
@@ -96,7 +98,7 @@ def _scatter_rows(df: DataFrame, width: int) -> DataFrame:
         moments = _Moments(np.array([key[0].as_py()]), width)
         for batch in batches:
             sizes = [batch[name].to_numpy() for name in ("n_rows", "total_weight")]
-            vectors = [batch[name].flatten().to_numpy().reshape(-1, width) for name in ("mean", "scatter")]
+            vectors = [batch[name].flatten().to_numpy().reshape(-1, width) for name in ("origin", "shift", "scatter")]
             for part in zip(*sizes, *vectors, strict=True):
                 moments.add(*part)
         yield moments.to_batch()
@@ -106,16 +108,21 @@ def _scatter_rows(df: DataFrame, width: int) -> DataFrame:
 
 
 class _Moments:
-    """A running count, weight and mean, with the given rows of the scatter matrix."""
+    """A running count, weight and mean, with the given rows of the scatter matrix.
+
+    The mean is kept as one of the vectors plus a shift, since their sum would round away what merging needs.
+    """
 
     def __init__(self, rows: np.ndarray, width: int):
         self.rows, self.n_rows, self.weight = rows, 0, 0.0
-        self.mean, self.scatter = np.zeros(width), np.zeros((len(rows), width))
+        self.origin, self.shift, self.scatter = np.zeros(width), np.zeros(width), np.zeros((len(rows), width))
 
-    def add(self, n_rows: int, weight: float, mean: np.ndarray, scatter: np.ndarray) -> None:
-        gap, share = mean - self.mean, weight / (self.weight + weight)
+    def add(self, n_rows: int, weight: float, origin: np.ndarray, shift: np.ndarray, scatter: np.ndarray) -> None:
+        if self.n_rows == 0:
+            self.origin = origin
+        gap, share = (origin - self.origin) + (shift - self.shift), weight / (self.weight + weight)
         self.scatter += scatter + self.weight * share * np.outer(gap[self.rows], gap)
-        self.mean += share * gap
+        self.shift += share * gap
         self.n_rows += n_rows
         self.weight += weight
 
@@ -126,7 +133,8 @@ class _Moments:
                 "i": self.rows.astype(np.int32),
                 "n_rows": np.full(size, self.n_rows),
                 "total_weight": np.full(size, self.weight),
-                "mean": to_vectors(np.tile(self.mean, (size, 1))),
+                "origin": to_vectors(np.tile(self.origin, (size, 1))),
+                "shift": to_vectors(np.tile(self.shift, (size, 1))),
                 "scatter": to_vectors(self.scatter),
             }
         )

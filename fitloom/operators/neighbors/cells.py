@@ -19,21 +19,24 @@ from fitloom.sources.storage import checkpoint
 
 MAX_PIVOT_VALUES = 1 << 22  # All pivots together, which every task receives: 32 MB of doubles.
 SAMPLED_ROWS_PER_CELL = 64
-REFINING_PASSES = 2
 BOUND_SLACK = 1e-9  # Relative allowance for rounding, by which a cell is visited rather than skipped.
 
 
 class Cells:
-    """Every corpus row in the cell of its nearest pivot. The pivots are k-means centres of a seeded sample."""
+    """Every corpus row in the cell of its nearest pivot.
 
-    def __init__(self, corpus: DataFrame, n_rows: int, width: int, rows_per_cell: float, seed: int = 0):
+    The pivots are random rows, which ``passes`` of k-means over a bounded sample then move.
+    """
+
+    def __init__(self, corpus: DataFrame, n_rows: int, width: int, rows_per_cell: float, passes: int, seed: int = 0):
         n_cells = max(1, min(math.ceil(n_rows / rows_per_cell), MAX_CLUSTERS, MAX_PIVOT_VALUES // width))
         stride = max(1, n_rows // (n_cells * SAMPLED_ROWS_PER_CELL))
-        sample = checkpoint(corpus.select("id", "features").where(seeded_index(seed, stride, F.col("id")) == 0))
+        sample = corpus.select("id", "features").where(seeded_index(seed, stride, F.col("id")) == 0)
         drawn = sample_rows(sample, "id", n_cells, seed + 1).select("features").toArrow()
-        start = np.unique(to_matrix(drawn["features"], width), axis=0).astype(np.float64)
-        with packed(sample, width) as blocks:
-            self.pivots = np.unique(kmeans_fit(blocks, [start], REFINING_PASSES)[0].centers, axis=0)
+        self.pivots = np.unique(to_matrix(drawn["features"], width), axis=0).astype(np.float64)
+        if passes:
+            with packed(sample, width) as blocks:
+                self.pivots = np.unique(kmeans_fit(blocks, [self.pivots], passes)[0].centers, axis=0)
         placed = kmeans_assign(corpus, self.pivots).drop("sq_distance").withColumnRenamed("cluster", "cell")
         self.corpus = self._counted(checkpoint(placed))
 
@@ -67,8 +70,8 @@ class Cells:
         return self._choose_cells(choose, radius)
 
     def route(self, queries: DataFrame) -> Routed:
-        """Each query once for every entry of its ``cells`` column."""
-        return self._counted(checkpoint(queries).withColumn("cell", F.explode("cells")).drop("cells"))
+        """Each query once for every entry of its ``cells`` column. The queries are read twice, so pass a checkpoint."""
+        return self._counted(queries.withColumn("cell", F.explode("cells")).drop("cells"))
 
     def _counted(self, rows: DataFrame) -> Routed:
         counts = dict(rows.groupBy("cell").count().collect())  # At most one row per pivot.

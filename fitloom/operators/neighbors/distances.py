@@ -35,9 +35,14 @@ class Products:
         self.slack = roundings * float(np.finfo(dtype).eps) * (self.query_squares + self.corpus_squares.max())
 
     def __iter__(self) -> Iterator[tuple[slice, np.ndarray]]:
-        """Runs of queries with their products. Wide vectors need long runs to multiply fast, narrow ones short."""
-        for rows in slabs(len(self._queries), 1, min(max(self._queries.shape[1], 16), 512)):
-            yield rows, self._queries[rows] @ self._corpus.T
+        """Runs of queries with their products, each short enough to be worked on in the cache.
+
+        Wide vectors are multiplied many runs at a time, or reading the corpus would cost more than the arithmetic.
+        """
+        for rows in slabs(len(self._queries), 1, min(max(self._queries.shape[1], 32), 512)):
+            dots = self._queries[rows] @ self._corpus.T
+            for run in slabs(*dots.shape):
+                yield slice(rows.start + run.start, rows.start + min(run.stop, len(dots))), dots[run]
 
 
 def nearest_rows(

@@ -8,6 +8,7 @@ from __future__ import annotations
 
 import math
 import sys
+from collections.abc import Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -17,8 +18,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import ArrayType, DoubleType, LongType, StructType
 
-from fitloom.execution import together
-from fitloom.functions.scalars import named
+from fitloom.execution import cached, parallelism, together
+from fitloom.functions.scalars import named, seeded_index
 from fitloom.operators.matrices import to_lists, to_matrix
 from fitloom.operators.neighbors.cells import Cells
 from fitloom.operators.neighbors.distances import all_distances, nearest_rows
@@ -26,10 +27,14 @@ from fitloom.operators.neighbors.tiles import Routed, in_one_cell, reduce_tiles
 from fitloom.operators.sampling import sample_rows
 from fitloom.sources.storage import checkpoint
 
-MAX_DIRECT_PAIRS = 1 << 31  # Up to here, comparing every pair costs less than dividing the corpus into cells.
+# Cells pay off for an exact search only beyond this many pairs, and only for narrow vectors: in many dimensions
+# nearly every cell could hold a nearer row, and visiting them all costs more than large tiles do.
+MAX_DIRECT_PAIRS = 1 << 33
+MAX_PRUNED_WIDTH = 16
 MIN_EXACT_CELL_ROWS = 1_024
 MAX_MERGED_LISTS = 1_024  # Lists of one query that one aggregation merges.
 CALIBRATION_QUERIES = 256
+APPROXIMATE_CELL_PASSES = 2
 
 
 def nearest_neighbors(
@@ -41,24 +46,24 @@ def nearest_neighbors(
     decimals: int | None = None,
     across_folds: bool = False,
     collapse_copies: bool = False,
+    sizes: Sequence[int] | None = None,
 ) -> DataFrame:
     """The exact ``k`` nearest corpus rows of every query, or all if there are fewer. Ties go to the lower ``id``.
 
     ``decimals`` rounds squared distances before they are compared. With ``across_folds`` both sides have a ``fold``
     and a query only meets rows of other folds, which makes a whole cross-validation one search. ``collapse_copies``
     leaves the result as it is and pays off where most vectors repeat: each distinct query is then searched once.
+    ``sizes`` are the row counts of the queries and the corpus, or upper bounds, to spare the scans that count them.
     """
     if collapse_copies:
-        same = ["features", "fold"] if across_folds else ["features"]
-        distinct, eligible = _without_copies(queries, corpus, same, k)
-        found = nearest_neighbors(distinct, eligible, k, width, decimals=decimals, across_folds=across_folds)
-        return queries.join(found.drop("id").withColumnRenamed("vector", "features"), same).drop("features")
+        return _search_distinct(queries, corpus, k, width, decimals, across_folds)
     corpus = corpus.select("id", "features", *_label(corpus), *(["fold"] if across_folds else []))
     search = _Search(k, width, decimals, across_folds)
-    n_queries, n_corpus = together(queries.sparkSession, queries.count, corpus.count)
-    if n_queries * n_corpus <= MAX_DIRECT_PAIRS:
+    n_queries, n_corpus = sizes or together(queries.sparkSession, queries.count, corpus.count)
+    if n_queries * n_corpus <= MAX_DIRECT_PAIRS or width > MAX_PRUNED_WIDTH:
         return search.in_cells(in_one_cell(queries, n_queries), in_one_cell(corpus, n_corpus))
-    return search.pruned(queries, Cells(corpus, n_corpus, width, max(MIN_EXACT_CELL_ROWS, math.sqrt(n_corpus))))
+    rows_per_cell = max(MIN_EXACT_CELL_ROWS, math.sqrt(n_corpus))
+    return search.pruned(queries, Cells(corpus, n_corpus, width, rows_per_cell, passes=0))
 
 
 def approximate_neighbors(
@@ -71,10 +76,11 @@ def approximate_neighbors(
     """
     corpus = corpus.select("id", "features", *_label(corpus))
     search = _Search(k, width)
-    n_corpus = corpus.count()
-    if n_corpus <= k:
-        return nearest_neighbors(queries, corpus, k, width)
-    cells = Cells(corpus, n_corpus, width, math.sqrt(n_corpus), seed)
+    with cached(corpus):
+        n_corpus = corpus.count()
+        if n_corpus <= k:
+            return nearest_neighbors(queries, corpus, k, width)
+        cells = Cells(corpus, n_corpus, width, math.sqrt(n_corpus), APPROXIMATE_CELL_PASSES, seed)
     probes = sample_rows(queries.select("id", "features"), "id", CALIBRATION_QUERIES, seed)
     probes = probes.withColumn("ranking", cells.nearest(len(cells.pivots), 0))
     exact = search.in_cells(
@@ -83,7 +89,8 @@ def approximate_neighbors(
     )
     visits = exact.select("ranking", F.explode("neighbors.label").alias("cell"))
     needed = visits.agg(F.ceil(F.percentile(F.array_position("ranking", F.col("cell")), recall))).first()[0]
-    return search.in_cells(cells.route(queries.withColumn("cells", cells.nearest(needed or 1, k))), cells.corpus)
+    routed = cells.route(checkpoint(queries.withColumn("cells", cells.nearest(needed or 1, k))))
+    return search.in_cells(routed, cells.corpus)
 
 
 def neighbor_rows(found: DataFrame) -> DataFrame:
@@ -98,18 +105,18 @@ def neighbor_rows(found: DataFrame) -> DataFrame:
     )
 
 
-def knn_join(queries: DataFrame, corpus: DataFrame, k: int, width: int) -> DataFrame:
+def knn_join(queries: DataFrame, corpus: DataFrame, k: int, width: int, **search_options) -> DataFrame:
     """The exact join of every query with its ``k`` nearest corpus rows, in the layout of :func:`neighbor_rows`."""
-    return neighbor_rows(nearest_neighbors(queries.select("id", "features"), corpus, k, width))
+    return neighbor_rows(nearest_neighbors(queries.select("id", "features"), corpus, k, width, **search_options))
 
 
-def class_distances(queries: DataFrame, corpus: DataFrame, width: int) -> DataFrame:
+def class_distances(queries: DataFrame, corpus: DataFrame, width: int, sizes: Sequence[int] | None = None) -> DataFrame:
     """The count and the least, mean and greatest distance of all pairs, by ``query_label`` and ``corpus_label``.
 
     Every pair counts, but each tile is summarised where it is computed, so the distance matrix is never stored.
     """
     sides = [side.select("id", "features", "label") for side in (queries, corpus)]
-    counts = together(queries.sparkSession, *(side.count for side in sides))
+    counts = sizes or together(queries.sparkSession, *(side.count for side in sides))
     schema = (
         StructType()
         .add("query_label", queries.schema["label"].dataType)
@@ -172,8 +179,8 @@ class _Search:
         rounding = 0.0 if self.decimals is None else 10.0**-self.decimals
         bounded = homed.join(near.select("id", F.sqrt(kth + rounding).alias("_radius")), "id")
         others = F.array_except(cells.within(F.col("_radius")), F.col("cells"))
-        far = self.in_cells(cells.route(bounded.withColumn("cells", others).drop("_radius")), cells.corpus)
-        return self._merge(near.unionByName(far))
+        routed = cells.route(checkpoint(bounded.withColumn("cells", others).drop("_radius")))
+        return self._merge(near.unionByName(self.in_cells(routed, cells.corpus)))
 
     def _merge(self, lists: DataFrame) -> DataFrame:
         best = F.slice(F.sort_array(F.flatten(F.collect_list("neighbors"))), 1, self.k)
@@ -195,15 +202,26 @@ def _label(df: DataFrame) -> list[str]:
     return ["label"] if "label" in df.columns else []
 
 
-def _without_copies(queries: DataFrame, corpus: DataFrame, same: list[str], k: int) -> list[DataFrame]:
-    """The distinct queries, and the ``k`` lowest ids of each corpus vector, to which its other copies lose every tie.
+def _search_distinct(
+    queries: DataFrame, corpus: DataFrame, k: int, width: int, decimals: int | None, across_folds: bool
+) -> DataFrame:
+    """Search each distinct query among the ``k`` lowest ids of each corpus vector, to which other copies lose ties.
 
-    Spark applies both reductions in each task before the shuffle, so a vector may have any number of copies.
+    Spark applies both reductions in each task before the shuffle, and the join that hands the result back to the
+    copies is salted, so a vector may have any number of them.
     """
-    distinct = queries.groupBy(*same).agg(F.min("id").alias("id")).withColumn("vector", F.col("features"))
+    spark, same = queries.sparkSession, ["features", "fold"] if across_folds else ["features"]
+    salted = queries.withColumn("_salt", seeded_index(0, parallelism(spark), F.col("id")))
+    distinct = salted.groupBy(*same).agg(F.min("id").alias("id"), F.collect_set("_salt").alias("_salt"))
     ranked = corpus.withColumn("_copy", F.row_number().over(Window.partitionBy(*same).orderBy("id")))
-    eligible = ranked.where(F.col("_copy") <= k).drop("_copy")
-    return together(queries.sparkSession, lambda: checkpoint(distinct), lambda: checkpoint(eligible))
+    sides = together(
+        spark,
+        lambda: checkpoint(distinct.withColumn("_vector", F.col("features"))),
+        lambda: checkpoint(ranked.where(F.col("_copy") <= k)),
+    )
+    found = nearest_neighbors(*sides, k, width, decimals=decimals, across_folds=across_folds)
+    per_salt = found.drop("id").withColumnRenamed("_vector", "features").withColumn("_salt", F.explode("_salt"))
+    return salted.join(per_salt, [*same, "_salt"]).select(*map(named, queries.drop("features").columns), "neighbors")
 
 
 def _summarise_tile(queries: pa.Table, corpus: pa.Table, width: int) -> pa.Table:

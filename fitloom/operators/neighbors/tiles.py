@@ -20,9 +20,12 @@ from pyspark.sql.types import StructType
 from fitloom.execution import parallelism
 from fitloom.functions.scalars import constant, seeded_index
 
-MAX_TILE_VALUES = 1 << 23  # Numbers on each side of a tile.
-MAX_TILE_ROWS = 16_384
-MIN_TILE_ROWS = 1_024
+MAX_QUERY_VALUES = 1 << 23  # Numbers on the query side of a tile.
+MAX_QUERY_ROWS = 16_384
+MIN_QUERY_ROWS = 256
+MAX_TASKS = 1 << 18
+# A tile takes this many corpus rows per query, because each further tile of a query is also a list to merge.
+CORPUS_ROWS_PER_QUERY = 4
 
 
 class Routed(NamedTuple):
@@ -46,17 +49,14 @@ def reduce_tiles(
 ) -> tuple[DataFrame, int]:
     """``reduce(queries, corpus rows)`` of every tile, and the most tiles that one query can be in.
 
-    Both tables come with their ``tile`` number in place of ``cell``, and either may be empty.
+    Both tables have ``tile`` and ``task`` numbers in place of ``cell``, and either may be empty.
     """
     cores = parallelism(queries.rows.sparkSession)
-    largest = max(1, min(MAX_TILE_ROWS, MAX_TILE_VALUES // width))
-    one_per_core = math.sqrt(queries.sizes.astype(np.float64) @ corpus.sizes / cores)
-    side = min(largest, max(MIN_TILE_ROWS, one_per_core))
-    query_parts = np.ceil(queries.sizes / side).astype(np.int64)
-    corpus_parts = np.ceil(corpus.sizes / side).astype(np.int64).clip(min=1)
+    largest = max(1, min(MAX_QUERY_ROWS, MAX_QUERY_VALUES // width))
+    query_parts, corpus_parts = _grid(queries.sizes, corpus.sizes, cores, largest)
     tiles = query_parts * corpus_parts
-    n_copies = int(queries.sizes @ corpus_parts + corpus.sizes @ query_parts)
-    n_tasks = max(1, min(int(tiles.sum()), cores * math.ceil(n_copies / (2 * largest * cores))))
+    full_tiles = int(queries.sizes @ corpus_parts + corpus.sizes @ query_parts) / (1 + CORPUS_ROWS_PER_QUERY) / largest
+    n_tasks = max(1, min(int(tiles.sum()), cores * math.ceil(full_tiles / cores), MAX_TASKS))
 
     first, down, across = (
         constant(values.tolist(), "array<bigint>")[F.col("cell")]
@@ -73,3 +73,15 @@ def reduce_tiles(
     left = grouped(queries.rows, first + seeded_index(1, down, F.col("id")) * across, F.lit(1), across)
     right = grouped(corpus.rows, first + seeded_index(2, across, F.col("id")), across, down)
     return left.cogroup(right).applyInArrow(reduce, schema), int(corpus_parts.sum())
+
+
+def _grid(n_queries: np.ndarray, n_corpus: np.ndarray, cores: int, largest: int) -> tuple[np.ndarray, np.ndarray]:
+    """Into how many parts each cell's two sides are cut: enough to bound a tile, and to give every core one."""
+    pairs = n_queries.astype(np.float64) * n_corpus
+    own_cores = cores * pairs / max(pairs.sum(), 1)
+    side = max(MIN_QUERY_ROWS, math.sqrt(pairs.sum() / cores / CORPUS_ROWS_PER_QUERY))
+    scaled = n_corpus / CORPUS_ROWS_PER_QUERY
+    corpus_parts = np.maximum(np.ceil(scaled / largest), np.minimum(scaled // side, own_cores // 1)).clip(min=1)
+    to_fill_cores = np.minimum(own_cores // corpus_parts, n_queries // MIN_QUERY_ROWS)
+    query_parts = np.maximum(np.ceil(n_queries / largest), to_fill_cores)
+    return query_parts.astype(np.int64), corpus_parts.astype(np.int64)

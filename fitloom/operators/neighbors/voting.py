@@ -7,7 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fitloom.functions.scalars import named
+from fitloom.functions.scalars import constant, named
+from fitloom.operators.frames import with_computed
 from fitloom.operators.neighbors.search import nearest_neighbors
 
 
@@ -44,14 +45,10 @@ def knn_accuracy_sweep(
     ks = sorted(set(ks))
     found = nearest_neighbors(queries, corpus.dropna(subset="label"), ks[-1], width, **search_options)
     groups = [named(name) for name in by]
-    voters = found.withColumns({f"_first_{k}": F.slice("neighbors.label", 1, k) for k in ks})
-    scores = [
-        F.struct(
-            F.lit(k).alias("k"),
-            F.count_if(majority_vote(F.col(f"_first_{k}"))["prediction"] == F.col("label")).alias("n_correct"),
-        )
-        for k in ks
-    ]
-    totals = voters.groupBy(*groups).agg(F.count("*").alias("n_test"), F.array(*scores).alias("scores"))
+    ballots = F.transform(constant(ks, "array<int>"), lambda k: F.slice("neighbors.label", 1, k))
+    hits = F.transform(ballots, lambda labels: majority_vote(labels)["prediction"] == F.col("label"))
+    voted = with_computed(found, "_hits", hits)
+    scores = [F.expr(f"struct({k:d} AS k, count_if(_hits[{i}]) AS n_correct)") for i, k in enumerate(ks)]
+    totals = voted.groupBy(*groups).agg(F.count("*").alias("n_test"), F.array(*scores).alias("scores"))
     accuracy = F.try_divide("n_correct", "n_test").alias("accuracy")
     return totals.select("*", F.inline("scores")).select("k", *groups, "n_test", "n_correct", accuracy)

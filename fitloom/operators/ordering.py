@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
-from fitloom.execution import parallelism
+from fitloom.execution import cached, parallelism
 from fitloom.functions.scalars import constant, named, seeded_index
 
 ROWS_PER_RANGE = 2_000_000
@@ -29,11 +29,16 @@ class Ordering:
     """
 
     def __init__(self, df: DataFrame, keys: Sequence[str | Column], weight: str | None = None):
+        self._keys = [named(key) if isinstance(key, str) else key for key in keys]
         self._weight = weight
-        self._rows = _with_range(df.withColumn("_key", _sort_key(keys)))
-        totals = self._rows.groupBy("_range").agg(F.sum(self._span()))
-        sizes = dict(totals.collect())  # At most MAX_RANGES rows.
-        self._starts = [0, *accumulate(sizes.get(number, 0) for number in range(max(sizes, default=0) + 1))]
+        keyed = df.withColumn("_key", _whole_key(self._keys))
+        with cached(keyed.select("_key", self._span().alias("_span"))) as spans:
+            n_rows = spans.count()
+            self._n_ranges = min(MAX_RANGES, max(2, parallelism(df.sparkSession), n_rows // ROWS_PER_RANGE))
+            cuts = _cuts(spans, n_rows, self._n_ranges)
+            sizes = dict(_with_range(spans, cuts, self._n_ranges).groupBy("_range").sum("_span").collect())
+        self._rows = _with_range(keyed, cuts, self._n_ranges).drop("_key")
+        self._starts = [0, *accumulate(sizes.get(number, 0) for number in range(self._n_ranges))]
 
     @property
     def size(self) -> int:
@@ -42,24 +47,25 @@ class Ordering:
 
     def with_position(self, name: str = "pos") -> DataFrame:
         """The table with each row's first position, counted from 0."""
-        return self._rows.withColumn(name, self._position()).drop("_key", "_range")
+        return self._numbered(self._rows.repartitionById(self._n_ranges, "_range"), name)
 
     def rows_at(self, positions: Sequence[int]) -> dict[int, Row]:
         """The rows at a few positions. Only the ranges that hold them are sorted."""
         ranges = {bisect_right(self._starts, position) - 1 for position in positions}
-        rows = self._rows.where(F.col("_range").isin(ranges)).withColumn("_first", self._position())
+        rows = self._numbered(self._rows.where(F.col("_range").isin(ranges)), "_first")
         first, last = F.col("_first"), F.col("_first") + self._span() - 1
         held = F.filter(constant(sorted(set(positions)), "array<bigint>"), lambda wanted: wanted.between(first, last))
-        found = rows.withColumn("_position", F.explode(held)).drop("_key", "_range", "_first")
+        found = rows.withColumn("_position", F.explode(held)).drop("_first")
         return {row["_position"]: row for row in found.collect()}
 
     def _span(self) -> Column:
         return named(self._weight) if self._weight else F.lit(1)
 
-    def _position(self) -> Column:
-        window = Window.partitionBy("_range").orderBy("_key").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    def _numbered(self, rows: DataFrame, name: str) -> DataFrame:
+        so_far = Window.partitionBy("_range").orderBy(*self._keys).rowsBetween(Window.unboundedPreceding, 0)
         reached = F.sum(self._span()) if self._weight else F.row_number()
-        return constant(self._starts, "array<bigint>")[F.col("_range")] + reached.over(window) - self._span()
+        start = constant(self._starts, "array<bigint>")[F.col("_range")]
+        return rows.withColumn(name, start + reached.over(so_far) - self._span()).drop("_range")
 
 
 def with_position(df: DataFrame, order: Sequence[str | Column], name: str = "pos") -> DataFrame:
@@ -72,23 +78,18 @@ def first_per_label(df: DataFrame, label: str, order: str) -> DataFrame:
     return df.groupBy(named(label)).agg(F.min_by(F.struct("*"), named(order)).alias("_first")).select("_first.*")
 
 
-def _sort_key(keys: Sequence[str | Column]) -> Column:
-    columns = [named(key) if isinstance(key, str) else key for key in keys]
-    return columns[0] if len(columns) == 1 else F.struct(*(key.alias(f"k{i}") for i, key in enumerate(columns)))
+def _whole_key(keys: Sequence[Column]) -> Column:
+    return keys[0] if len(keys) == 1 else F.struct(*(key.alias(f"k{i}") for i, key in enumerate(keys)))
 
 
-def _with_range(keyed: DataFrame) -> DataFrame:
+def _with_range(keyed: DataFrame, cuts: Column, n_ranges: int) -> DataFrame:
     """Add ``_range``: how many cuts lie at or below the row's ``_key``, found by binary search."""
-    n_rows = keyed.count()
-    n_ranges = min(MAX_RANGES, max(2, parallelism(keyed.sparkSession), n_rows // ROWS_PER_RANGE))
-    cuts = _cuts(keyed, n_rows, n_ranges)
-    rows = keyed.withColumn("_range", F.lit(0))
+    key, found = F.col("_key"), F.lit(0)
     for bit in reversed(range((n_ranges - 1).bit_length())):
-        further = F.col("_range") + (1 << bit)
-        rows = rows.withColumn(
-            "_range", F.when(F.try_element_at(cuts, further) <= F.col("_key"), further).otherwise(F.col("_range"))
-        )
-    return rows
+        further = found + (1 << bit)
+        keyed = keyed.withColumn("_range", F.when(F.try_element_at(cuts, further) <= key, further).otherwise(found))
+        found = F.col("_range")
+    return keyed
 
 
 def _cuts(keyed: DataFrame, n_rows: int, n_ranges: int) -> Column:

@@ -5,15 +5,26 @@ from __future__ import annotations
 import math
 from collections.abc import Sequence
 from fractions import Fraction
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fitloom.execution import cached, max_partial_results
 from fitloom.functions.scalars import named, seeded_hash, seeded_index
 from fitloom.operators.ordering import Ordering, with_position
 
-# The largest sample that is drawn as a top-k, which ends in one task. Larger ones are numbered range by range.
-MAX_TOP_K_SAMPLE = 10_000
+# The most rows that are picked as a top-k, which ends in one task. Beyond it rows are numbered range by range.
+MAX_TOP_K = 10_000
+
+
+class Split(NamedTuple):
+    """A table's training and test rows, and how many there are of each."""
+
+    train: DataFrame
+    test: DataFrame
+    n_train: int
+    n_test: int
 
 
 def random_int_table(
@@ -35,10 +46,11 @@ def sample_rows(df: DataFrame, key: str, n: int, seed: int) -> DataFrame:
 
     They are the first rows of :func:`shuffle_rows`.
     """
-    if n > MAX_TOP_K_SAMPLE:
+    if n > MAX_TOP_K:
         return shuffle_rows(df, key, seed, "draw").where(F.col("draw") < n)
     ranked = df.select(seeded_hash(seed, named(key)).alias("rank"), named(key).alias("key"), F.struct("*").alias("row"))
-    drawn = ranked.orderBy("rank", "key").limit(n).agg(F.sort_array(F.collect_list(F.struct("*"))).alias("rows"))
+    lowest = ranked.coalesce(max_partial_results(df.sparkSession)).orderBy("rank", "key").limit(n)
+    drawn = lowest.agg(F.sort_array(F.collect_list(F.struct("*"))).alias("rows"))
     numbered = drawn.select(F.posexplode("rows.row").alias("draw", "row"))
     return numbered.select("row.*", F.col("draw").cast("bigint"))
 
@@ -70,17 +82,22 @@ def split_tail(df: DataFrame, key: str, fraction: Fraction | float, rest: str =
     return split_at(ordering.with_position(), "pos", n_train, rest)
 
 
-def train_test(df: DataFrame, key: str, train_share: Fraction | float) -> tuple[DataFrame, DataFrame]:
-    """The first ``train_share`` of the rows in order of ``key``, and the rest.
+def train_test(df: DataFrame, key: str, train_share: Fraction | float) -> Split:
+    """The first ``train_share`` of the rows in order of the unique ``key``, and the rest.
 
     Only the key at the boundary is looked up. Both sides are plain filters on it, so no row is shuffled.
     """
-    ordering = Ordering(df.select(named(key)), [key])
-    n_train = leading_count(ordering.size, train_share)
-    if n_train >= ordering.size:
-        return df, df.limit(0)
-    boundary = ordering.rows_at([n_train])[n_train][key]
-    return df.where(named(key) < boundary), df.where(named(key) >= boundary)
+    with cached(df.select(named(key).alias("key"))) as keys:
+        n_rows = keys.count()
+        n_train = leading_count(n_rows, train_share)
+        n_test = n_rows - n_train
+        if n_test == 0:
+            return Split(df, df.limit(0), n_train, n_test)
+        if n_test <= MAX_TOP_K:
+            (boundary,) = keys.orderBy(F.desc("key")).limit(n_test).agg(F.min("key")).first()
+        else:
+            boundary = Ordering(keys, ["key"]).rows_at([n_train])[n_train].key
+    return Split(df.where(named(key) < boundary), df.where(named(key) >= boundary), n_train, n_test)
 
 
 def split_by_group(df: DataFrame, group: str, held_out: Sequence) -> DataFrame:

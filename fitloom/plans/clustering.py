@@ -25,6 +25,7 @@ from fitloom.plans.inputs import (
     POINT_WIDTH,
     csv_vectors,
     draw_starts,
+    point_blocks,
     screen_points,
     usable_digits,
     usable_points,
@@ -51,7 +52,8 @@ def kmeans_csv_elbow(
 ) -> DataFrame:
     """Fit headerless numeric CSV lines for each k from random lines, and report the centres and objectives.
 
-    Writes the ``centers``, the ``objectives`` and the ``quarantine``. A rerun keeps the fits that had finished.
+    Writes the ``lines``, loaded or quarantined, the ``centers`` and the ``objectives``. A rerun keeps the fits that
+    had finished.
     """
     output = OutputFolder(spark, output_dir, "kmeans_csv_elbow")
     vectors = csv_vectors(spark, data_dir, output, width, header=False)
@@ -81,14 +83,15 @@ def kmeans_csv_clusters(
 ) -> DataFrame:
     """Split headerless numeric CSV lines into ``k`` clusters and give the table behind their scatter plot.
 
-    Writes the ``members`` in one folder per cluster, the ``centers`` and the ``quarantine``.
+    Writes the ``lines``, loaded or quarantined, the ``centers``, and the ``members`` in one folder per cluster.
     """
     output = OutputFolder(spark, output_dir, "kmeans_csv_clusters")
     vectors = csv_vectors(spark, data_dir, output, width, header=False)
     start_ids, start = draw_starts(vectors, "line_id", k, seed)
     if len(start) < k:
         return small_table(spark, [], "line_id bigint, x0 double, x1 double, start_of int, cluster int")
-    centers = _fitted_centers(vectors, start, output.path("progress"))
+    with packed(vectors, width) as blocks:
+        centers = kmeans.kmeans_fit(blocks, [start], progress_dir=output.path("progress"))[0].centers
     output.write("centers", kmeans.centers_table(spark, [centers]))
     assigned = kmeans.kmeans_assign(with_start_of(vectors, "line_id", start_ids), centers)
     members = output.write("members", assigned, partition_by=["cluster"])
@@ -104,8 +107,8 @@ def kmeans_fit(
     """
     output = OutputFolder(spark, output_dir, "kmeans_fit")
     start = stored_centers(spark, data_dir, model_path, k)[k]
-    points, rejected = screen_points(load_table(spark, data_dir, "points"))
-    with packed(spread(points.select("features")), POINT_WIDTH) as blocks:
+    rejected = screen_points(load_table(spark, data_dir, "points")).rejected
+    with point_blocks(spark, data_dir) as blocks:
         (fit,) = kmeans.kmeans_fit(blocks, [start], progress_dir=output.path("progress"))
         sizes, squares = kmeans.kmeans_sse(blocks, [fit.centers])[0]
     output.write_all(centers=kmeans.centers_table(spark, [fit.centers]), quarantine=rejected)
@@ -119,7 +122,7 @@ def kmeans_fit(
 def kmeans_elbow(spark: SparkSession, data_dir: str, *, model_path: str | None = None) -> DataFrame:
     """The objective before and after a separate fit of every given start, to choose k."""
     starts = list(stored_centers(spark, data_dir, model_path).values())
-    with packed(_vectors(spark, data_dir), POINT_WIDTH) as blocks:
+    with point_blocks(spark, data_dir) as blocks:
         fits = kmeans.kmeans_fit(blocks, starts)
         spreads = kmeans.kmeans_sse(blocks, starts + [fit.centers for fit in fits])
     rows = [
@@ -139,7 +142,7 @@ def kmeans_best_of_restarts(
     start_ids, starts = zip(*draws, strict=True)
     if len(starts[0]) < k:
         return small_table(spark, [], _RESTARTS)
-    with packed(_vectors(spark, data_dir), POINT_WIDTH) as blocks:
+    with point_blocks(spark, data_dir) as blocks:
         models = [fit.centers for fit in kmeans.kmeans_fit(blocks, starts, progress_dir=output.path("progress"))]
         objectives = [own.sse for own in kmeans.kmeans_sse(blocks, models)]
     best = int(np.argmin(objectives))
@@ -175,7 +178,9 @@ def kmeans_scatter_bins(
     spark: SparkSession, data_dir: str, *, k: int = 2, bins: int = 10, model_path: str | None = None
 ) -> DataFrame:
     """Fit k-means, then count each cluster's members on a grid over the first two dimensions."""
-    centers = _fitted_centers(_vectors(spark, data_dir), stored_centers(spark, data_dir, model_path, k)[k])
+    start = stored_centers(spark, data_dir, model_path, k)[k]
+    with point_blocks(spark, data_dir) as blocks:
+        centers = kmeans.kmeans_fit(blocks, [start])[0].centers
     members = kmeans.cluster_members(kmeans.kmeans_assign(usable_points(spark, data_dir), centers))
     return scatter_bins(members, "x0", "x1", ["cluster"], bins).withColumnRenamed("n_rows", "n_points")
 
@@ -185,7 +190,7 @@ def digit_kmeans_labels(spark: SparkSession, data_dir: str, *, k: int = 10) -> D
     images = usable_digits(spark, data_dir, need_label=False)
     firsts = collect_at_most(images.orderBy("id").limit(k).select("features"), kmeans.MAX_CLUSTERS, "clusters")
     start = np.array([row.features for row in firsts] or [[0] * DIGIT_WIDTH], dtype=np.float64)
-    with packed(spread(images.select("features")), DIGIT_WIDTH) as blocks:
+    with packed(spread(images, "id"), DIGIT_WIDTH) as blocks:
         centers = kmeans.kmeans_fit(blocks, [start])[0].centers
         sizes, _ = kmeans.cluster_sums(blocks, centers)
     labelled = kmeans.kmeans_assign(images.where(F.isnotnull("label")), centers)
@@ -203,15 +208,6 @@ def stored_centers(
     return models
 
 
-def _vectors(spark: SparkSession, data_dir: str) -> DataFrame:
-    return spread(usable_points(spark, data_dir).select("features"))
-
-
-def _fitted_centers(vectors: DataFrame, start: np.ndarray, progress_dir: str | None = None) -> np.ndarray:
-    with packed(vectors, start.shape[1]) as blocks:
-        return kmeans.kmeans_fit(blocks, [start], progress_dir=progress_dir)[0].centers
-
-
 JOBS = (
     kmeans_csv_elbow,
     kmeans_csv_clusters,

@@ -77,6 +77,8 @@ SELECT label AS test_label, neighbor_label AS train_label, count(*) AS n_pairs,
        min(distance) AS min_distance, avg(distance) AS mean_distance, max(distance) AS max_distance
 FROM ranked GROUP BY ALL"""
 
+DIGIT_LABELED_VECTORS = "SELECT digit_id AS id, pixels AS features, label FROM digit_images"
+
 DIGIT_SPLIT_TRAIN_TEST = f"""
 WITH {LABELLED_DIGITS} SELECT digit_id, pos, label, if(is_train, 'train', 'test') AS split FROM labelled_digits"""
 

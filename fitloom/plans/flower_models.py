@@ -17,8 +17,8 @@ from fitloom.operators.frames import tag_source
 from fitloom.operators.metrics import accuracy
 from fitloom.operators.neighbors import knn_classify
 from fitloom.operators.sampling import train_test, with_fold
-from fitloom.plans.inputs import MEASURES, labelled_flowers
-from fitloom.sources.outputs import OutputFolder
+from fitloom.plans.inputs import MEASURES, distinct_flowers, flower_vectors
+from fitloom.sources.outputs import OutputFolder, staged
 from fitloom.sources.storage import checkpoint
 from fitloom.sources.tables import load_table
 
@@ -65,13 +65,13 @@ def flower_linear_svm(spark: SparkSession, data_dir: str, output_dir: str | None
 
 def flower_knn_classify(spark: SparkSession, data_dir: str, *, k: int = N_VOTERS) -> DataFrame:
     """Classify the held-out flowers by the vote of their exact ``k`` nearest training flowers."""
-    train, test = train_test(_flowers(spark, data_dir), "id", TRAIN_SHARE)
+    train, test, *_ = train_test(_flowers(spark, data_dir), "id", TRAIN_SHARE)
     return _as_flowers(knn_classify(test, train, k, WIDTH, **NEIGHBOR_SEARCH).drop("nearest_id"))
 
 
 def flower_model_comparison(spark: SparkSession, data_dir: str, *, folds: int = 5) -> DataFrame:
     """The accuracy of all six classifiers on each of the same cross-validation folds."""
-    folded = checkpoint(with_fold(_flowers(spark, data_dir), "id", folds))
+    folded = staged(with_fold(_flowers(spark, data_dir), "id", folds))
 
     def by_neighbors() -> DataFrame:
         voted = knn_classify(folded, folded, N_VOTERS, WIDTH, across_folds=True, **NEIGHBOR_SEARCH)
@@ -83,11 +83,11 @@ def flower_model_comparison(spark: SparkSession, data_dir: str, *, folds: int =
 
 def _flowers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stored once, because every later scan would otherwise shuffle the table again to remove its repeats."""
-    return checkpoint(labelled_flowers(load_table(spark, data_dir, "flowers")))
+    return flower_vectors(staged(distinct_flowers(load_table(spark, data_dir, "flowers"))))
 
 
 def _fit_and_classify(spark: SparkSession, data_dir: str, output_dir: str | None, learner: str) -> DataFrame:
-    train, test = train_test(_flowers(spark, data_dir), "id", TRAIN_SHARE)
+    train, test, *_ = train_test(_flowers(spark, data_dir), "id", TRAIN_SHARE)
     model = LEARNERS[learner](train, WIDTH)
     model.save(spark, OutputFolder(spark, output_dir, f"flower_{learner}").path("model"))
     return _as_flowers(model.predict(test))

@@ -7,13 +7,14 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fitloom.execution import spread
 from fitloom.operators import distributions
-from fitloom.operators.csv_lines import BLANK, parse_named_lines, refused_lines
-from fitloom.operators.frames import Screened, table_to_matrix, tag_source, union_all
+from fitloom.operators.csv_lines import BLANK, loaded_lines, parse_named_lines
+from fitloom.operators.frames import table_to_matrix, tag_source, union_all
 from fitloom.operators.sampling import split_tail
 from fitloom.operators.summaries import column_stats
-from fitloom.plans.inputs import MEASURES
-from fitloom.sources.outputs import OutputFolder
+from fitloom.plans.inputs import MEASURES, store_lines
+from fitloom.sources.outputs import OutputFolder, staged
 from fitloom.sources.tables import load_table
 
 COLUMN_NAMES = (*MEASURES, "species")
@@ -22,19 +23,18 @@ COLUMN_NAMES = (*MEASURES, "species")
 def flower_csv_load(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, *, names: Sequence[str] = COLUMN_NAMES
 ) -> DataFrame:
-    """Read headerless CSV lines under the given names, numeric but for the last, into the typed table ``flowers``.
+    """Read headerless CSV lines into a typed table with the given column names, all numeric but for the last.
 
-    Blank lines are skipped. Lines with a surplus cell or a measure that is not a number go to ``quarantine``.
+    Writes the ``lines``. Blank ones are skipped, and those with a surplus cell or a bad measure are quarantined.
     """
-    output = OutputFolder(spark, output_dir, "flower_csv_load")
-    flowers, refused = _parse(load_table(spark, data_dir, "flower_lines"), names)
-    return output.write_all(flowers=flowers, quarantine=refused)["flowers"]
+    parsed = _parse(spark, data_dir, names).where(~F.col("reason").eqNullSafe(BLANK))
+    return loaded_lines(store_lines(parsed, OutputFolder(spark, output_dir, "flower_csv_load")))
 
 
 def flower_union_sources(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored flowers and those from CSV lines stacked by column name, each with its ``origin``."""
     stored = load_table(spark, data_dir, "flowers")
-    loaded = _parse(load_table(spark, data_dir, "flower_lines"), COLUMN_NAMES).accepted
+    loaded = _parse(spark, data_dir, COLUMN_NAMES).where(F.isnull("reason"))
     stacked = union_all([tag_source(stored, "origin", "table"), tag_source(loaded, "origin", "csv")])
     return stacked.select("origin", "flower_id", "line_id", "file_name", *COLUMN_NAMES)
 
@@ -47,7 +47,7 @@ def flower_to_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def flower_split_tail(spark: SparkSession, data_dir: str, *, fraction: float = 0.2) -> DataFrame:
     """Hold back the last flowers by id for validation. Repeated rows count once, so none is on both sides."""
-    flowers = load_table(spark, data_dir, "flowers").select("flower_id", "species").distinct()
+    flowers = staged(load_table(spark, data_dir, "flowers").select("flower_id", "species").distinct())
     return split_tail(flowers, "flower_id", fraction).select("flower_id", "pos", "species", "split")
 
 
@@ -75,10 +75,8 @@ def flower_scatter_matrix(spark: SparkSession, data_dir: str, *, bins: int = 10)
     return distributions.scatter_matrix_bins(load_table(spark, data_dir, "flowers"), MEASURES, bins)
 
 
-def _parse(lines: DataFrame, names: Sequence[str]) -> Screened:
-    parsed = parse_named_lines(lines, names)
-    flowers = parsed.where(F.isnull("reason")).select("line_id", "file_name", "record.*")
-    return Screened(flowers, refused_lines(parsed, BLANK))
+def _parse(spark: SparkSession, data_dir: str, names: Sequence[str]) -> DataFrame:
+    return parse_named_lines(spread(load_table(spark, data_dir, "flower_lines"), "line_id"), names)
 
 
 JOBS = (

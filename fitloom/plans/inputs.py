@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from contextlib import AbstractContextManager
 from fractions import Fraction
 from functools import reduce
 from operator import and_
@@ -15,10 +16,11 @@ from fitloom.errors import ModelError
 from fitloom.execution import spread
 from fitloom.functions.arrays import has_null, size_defect, vector_defect
 from fitloom.functions.scalars import is_finite
-from fitloom.operators.csv_lines import HEADER, parse_matrix_lines, refused_lines
-from fitloom.operators.frames import Screened, screen
+from fitloom.operators.csv_lines import loaded_lines, parse_matrix_lines, with_status
+from fitloom.operators.frames import Screened, screen, table_to_matrix
 from fitloom.operators.kmeans import MAX_CLUSTERS
-from fitloom.operators.sampling import sample_rows, train_test
+from fitloom.operators.matrices import Blocks, packed
+from fitloom.operators.sampling import Split, sample_rows, train_test
 from fitloom.sources.outputs import OutputFolder
 from fitloom.sources.tables import load_table
 
@@ -40,10 +42,19 @@ def usable_points(spark: SparkSession, data_dir: str, width: int = POINT_WIDTH)
 
 
 def csv_vectors(spark: SparkSession, data_dir: str, output: OutputFolder, width: int, header: bool) -> DataFrame:
-    """Store the usable lines of ``point_lines`` as ``vectors`` of ``(line_id, features)`` and quarantine the rest."""
-    parsed = parse_matrix_lines(spread(load_table(spark, data_dir, "point_lines")), width, header)
-    vectors = parsed.where(F.isnull("reason")).select("line_id", "features")
-    return output.write_all(vectors=vectors, quarantine=refused_lines(parsed, HEADER))["vectors"]
+    """Parse ``point_lines`` into the table ``lines``, and return its loaded rows as ``(line_id, features)``."""
+    parsed = parse_matrix_lines(spread(load_table(spark, data_dir, "point_lines"), "line_id"), width, header)
+    return loaded_lines(store_lines(parsed, output)).drop("file_name")
+
+
+def store_lines(parsed: DataFrame, output: OutputFolder) -> DataFrame:
+    """Write parsed lines as ``lines``, in the folders ``status=loaded`` and ``status=quarantined``."""
+    return output.write("lines", with_status(parsed), partition_by=["status"])
+
+
+def point_blocks(spark: SparkSession, data_dir: str) -> AbstractContextManager[Blocks]:
+    """The well-formed vectors of ``points``, cached for a fit."""
+    return packed(screen_points(spread(load_table(spark, data_dir, "points"), "point_id")).accepted, POINT_WIDTH)
 
 
 def draw_starts(vectors: DataFrame, key: str, n: int, seed: int) -> tuple[list[int], np.ndarray]:
@@ -73,15 +84,16 @@ def usable_digits(spark: SparkSession, data_dir: str, need_label: bool = True) -
     return screen_digits(load_table(spark, data_dir, "digit_images"), need_label).accepted
 
 
-def digit_train_test(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
+def digit_train_test(spark: SparkSession, data_dir: str) -> Split:
     """The first six sevenths of the labelled digits by id, and the rest."""
     return train_test(usable_digits(spark, data_dir), "id", DIGIT_TRAIN_SHARE)
 
 
-def labelled_flowers(flowers: DataFrame) -> DataFrame:
-    """Each flower with four finite measures and a species once, as ``(id, features, label)``. Also runs on a stream."""
-    is_usable = reduce(and_, (is_finite(F.col(name)) for name in MEASURES), F.isnotnull("species"))
-    vectors = flowers.where(is_usable).select(
-        F.col("flower_id").alias("id"), F.array(*MEASURES).alias("features"), F.col("species").alias("label")
-    )
-    return vectors.distinct()
+def distinct_flowers(flowers: DataFrame) -> DataFrame:
+    """Each flower with four finite measures and a species, once. Also runs on a stream."""
+    return flowers.where(reduce(and_, (is_finite(F.col(name)) for name in MEASURES), F.isnotnull("species"))).distinct()
+
+
+def flower_vectors(flowers: DataFrame) -> DataFrame:
+    """Flowers as ``(id, features, label)``."""
+    return table_to_matrix(flowers, MEASURES).withColumnsRenamed({"flower_id": "id", "species": "label"})

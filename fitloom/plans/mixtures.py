@@ -6,21 +6,27 @@ can name either, to score other rows or to fit further.
 
 from __future__ import annotations
 
-from contextlib import AbstractContextManager
-
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fitloom.errors import ModelError
-from fitloom.execution import small_table, spread, together
+from fitloom.execution import small_table, together
 from fitloom.functions.scalars import nan_to_null
 from fitloom.operators import mixture
 from fitloom.operators.kmeans import cluster_members, kmeans_fit
-from fitloom.operators.matrices import Blocks, packed
+from fitloom.operators.matrices import packed
 from fitloom.operators.mixture import Mixture
 from fitloom.plans.clustering import stored_centers
-from fitloom.plans.inputs import POINT_WIDTH, csv_vectors, draw_starts, screen_points, usable_points, with_start_of
+from fitloom.plans.inputs import (
+    POINT_WIDTH,
+    csv_vectors,
+    draw_starts,
+    point_blocks,
+    screen_points,
+    usable_points,
+    with_start_of,
+)
 from fitloom.sources.outputs import OutputFolder
 from fitloom.sources.tables import load_table
 
@@ -37,8 +43,8 @@ def gmm_csv_clusters(
 ) -> DataFrame:
     """Fit a mixture to CSV files with a header, from random lines, and give each line its most likely component.
 
-    Writes the ``model``, the ``members`` in one folder per component and the ``quarantine``. A rerun goes on after
-    the last finished iteration.
+    Writes the ``lines``, loaded or quarantined, the ``model``, and the ``members`` in one folder per component. A
+    rerun goes on after the last finished iteration.
     """
     output = OutputFolder(spark, output_dir, "gmm_csv_clusters")
     vectors = csv_vectors(spark, data_dir, output, width, header=True)
@@ -67,7 +73,7 @@ def gmm_fit(
     """
     output = OutputFolder(spark, output_dir, "gmm_fit")
     start = _stored(spark, data_dir, model_path, k)[k]
-    with _blocks(spark, data_dir) as blocks:
+    with point_blocks(spark, data_dir) as blocks:
         model = mixture.gmm_fit(blocks, [start], iterations, progress_dir=output.path("progress"))[0].model
         (log_likelihood,) = mixture.gmm_log_likelihood(blocks, [model])
     rejected = screen_points(load_table(spark, data_dir, "points")).rejected
@@ -78,7 +84,7 @@ def gmm_fit(
 def gmm_em_step(spark: SparkSession, data_dir: str, *, k: int = 5, model_path: str | None = None) -> DataFrame:
     """A stored mixture refreshed by one expectation and maximisation, with one row per covariance entry."""
     start = _stored(spark, data_dir, model_path, k)[k]
-    with _blocks(spark, data_dir) as blocks:
+    with point_blocks(spark, data_dir) as blocks:
         return _entries(spark, mixture.gmm_m_step(start, mixture.gmm_e_step(blocks, [start])[0]))
 
 
@@ -87,7 +93,7 @@ def gmm_likelihood_sweep(
 ) -> DataFrame:
     """The log-likelihood of every given start after each iteration, to compare numbers of components."""
     starts = _stored(spark, data_dir, model_path)
-    with _blocks(spark, data_dir) as blocks:
+    with point_blocks(spark, data_dir) as blocks:
         fits = mixture.gmm_fit(blocks, list(starts.values()), iterations, ridge)
         finals = mixture.gmm_log_likelihood(blocks, [fit.model for fit in fits])
     rows = [
@@ -103,7 +109,7 @@ def gmm_init_random(
 ) -> DataFrame:
     """Start a mixture at random observations, with equal weights and the overall covariance. Writes the ``model``."""
     _, means = _draw_means(usable_points(spark, data_dir), "point_id", k, seed)
-    with _blocks(spark, data_dir) as blocks:
+    with point_blocks(spark, data_dir) as blocks:
         model = mixture.gmm_init(blocks, means)
     OutputFolder(spark, output_dir, "gmm_init_random").write("model", model.to_table(spark))
     return _entries(spark, model)
@@ -114,7 +120,7 @@ def gmm_init_kmeans(
 ) -> DataFrame:
     """Start a mixture from the shares, centres and variances of a k-means fit. Writes the ``model``."""
     start = stored_centers(spark, data_dir, model_path, k)[k]
-    with _blocks(spark, data_dir) as blocks:
+    with point_blocks(spark, data_dir) as blocks:
         model = mixture.gmm_init_kmeans(blocks, start)
     OutputFolder(spark, output_dir, "gmm_init_kmeans").write("model", model.to_table(spark))
     diagonal = _entries(spark, model).where(F.col("i") == F.col("j"))
@@ -148,7 +154,7 @@ def gmm_kmeans_agreement(
 ) -> DataFrame:
     """Fit k-means and a mixture from the same start, and count the observations per cluster and component."""
     start = _stored(spark, data_dir, model_path, k)[k]
-    with _blocks(spark, data_dir) as blocks:
+    with point_blocks(spark, data_dir) as blocks:
         (clustered,), (mixed,) = together(
             spark, lambda: kmeans_fit(blocks, [start.means]), lambda: mixture.gmm_fit(blocks, [start], iterations)
         )
@@ -164,10 +170,6 @@ def _stored(spark: SparkSession, data_dir: str, model_path: str | None, k: int |
     return models
 
 
-def _blocks(spark: SparkSession, data_dir: str) -> AbstractContextManager[Blocks]:
-    return packed(spread(usable_points(spark, data_dir).select("features")), POINT_WIDTH)
-
-
 def _draw_means(vectors: DataFrame, key: str, k: int, seed: int) -> tuple[list[int], np.ndarray]:
     start_ids, means = draw_starts(vectors, key, k, seed)
     if len(means) < k:

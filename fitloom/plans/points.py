@@ -8,15 +8,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fitloom.errors import DataError
-from fitloom.execution import cached, spread
+from fitloom.execution import spread
 from fitloom.functions.arrays import array_filter, array_map, array_sum
-from fitloom.functions.scalars import is_finite
+from fitloom.functions.scalars import is_finite, named
 from fitloom.operators import moments, sampling
-from fitloom.operators.csv_lines import BLANK, NOT_NUMERIC, WRONG_WIDTH, parse_matrix_lines, refused_lines
+from fitloom.operators.csv_lines import BLANK, NOT_NUMERIC, WRONG_WIDTH, parse_matrix_lines
 from fitloom.operators.distributions import approximate_box_stats
 from fitloom.operators.ordering import with_position
 from fitloom.operators.summaries import standardize
-from fitloom.plans.inputs import POINT_WIDTH, usable_points
+from fitloom.plans.inputs import POINT_WIDTH, store_lines, usable_points
 from fitloom.sources.outputs import OutputFolder
 from fitloom.sources.tables import load_table
 
@@ -24,23 +24,21 @@ from fitloom.sources.tables import load_table
 def point_csv_load(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, *, width: int = POINT_WIDTH, strict: bool = False
 ) -> DataFrame:
-    """Load headerless numeric CSV lines as ``vectors``, and report per file what was loaded and what was refused.
+    """Load headerless numeric CSV lines as vectors, and report per file what was loaded and what was refused.
 
-    Refused lines go to ``quarantine``. With ``strict``, one of them fails the job before anything is written.
+    Writes the ``lines``, loaded or quarantined. With ``strict``, a refused line fails the job before any is written.
     """
-    output = OutputFolder(spark, output_dir, "point_csv_load")
+    parsed = parse_matrix_lines(spread(load_table(spark, data_dir, "point_lines"), "line_id"), width)
     reason = F.col("reason")
-    with cached(parse_matrix_lines(spread(load_table(spark, data_dir, "point_lines")), width)) as parsed:
-        if strict and (refused := refused_lines(parsed).first()):
-            raise DataError(f"line {refused.line_no} of {refused.file_name} is refused: {refused.reason}")
-        report = parsed.groupBy("file_name").agg(
-            F.count("*").alias("n_lines"),
-            *(F.count_if(reason == kind).alias(f"n_{kind}") for kind in (BLANK, WRONG_WIDTH, NOT_NUMERIC)),
-            F.count_if(reason.isNull()).alias("n_loaded"),
-            F.sum(array_sum(array_map(F.col("features"), F.abs))).alias("sum_abs"),
-        )
-        vectors = parsed.where(reason.isNull()).select("line_id", "features")
-        return output.write_all(vectors=vectors, quarantine=refused_lines(parsed), report=report)["report"]
+    if strict and (refused := parsed.where(reason.isNotNull()).first()):
+        raise DataError(f"line {refused.line_no} of {refused.file_name} is refused: {refused.reason}")
+    stored = store_lines(parsed, OutputFolder(spark, output_dir, "point_csv_load"))
+    return stored.groupBy("file_name").agg(
+        F.count("*").alias("n_lines"),
+        *(F.count_if(reason == kind).alias(f"n_{kind}") for kind in (BLANK, WRONG_WIDTH, NOT_NUMERIC)),
+        F.count_if(reason.isNull()).alias("n_loaded"),
+        F.sum(array_sum(array_map(F.col("features"), F.abs))).alias("sum_abs"),
+    )
 
 
 def points_write_partitioned(
@@ -54,7 +52,9 @@ def points_write_partitioned(
     """Write all observations into one folder per day, and describe each row as it is read back from the files."""
     output = OutputFolder(spark, output_dir, "points_write_partitioned")
     points = load_table(spark, data_dir, "points").withColumn("observed_day", F.col("observed_at").cast("date"))
-    stored = output.write("points", points, file_format=file_format, partition_by=partition_by)
+    # Rebalancing gives a small folder one file, and still splits a very large one between tasks.
+    by_folder = points.hint("rebalance", *map(named, partition_by))
+    stored = output.write("points", by_folder, file_format=file_format, partition_by=partition_by)
     return stored.select(
         "point_id",
         "observed_day",

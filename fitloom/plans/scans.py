@@ -7,15 +7,14 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fitloom.execution import cached, spread
+from fitloom.execution import spread
 from fitloom.operators import labels
 from fitloom.operators.csv_lines import BLANK, HEADER
-from fitloom.operators.frames import union_all
+from fitloom.operators.frames import screen, union_all
 from fitloom.operators.images import CHANNEL_SUMS, PREPARED_CROP, PREPARED_SIZE, decode_images, select_pictures
 from fitloom.operators.ordering import first_per_label, with_position
 from fitloom.operators.sampling import split_by_group
-from fitloom.sources.outputs import OutputFolder
-from fitloom.sources.storage import checkpoint
+from fitloom.sources.outputs import OutputFolder, staged
 from fitloom.sources.tables import load_table
 
 HELD_OUT_PATIENT = "Patient_5"
@@ -33,7 +32,7 @@ def scan_labels_merge(spark: SparkSession, data_dir: str, output_dir: str | None
     """
     output = OutputFolder(spark, output_dir, "scan_labels_merge")
     lines = load_table(spark, data_dir, "label_lines")
-    parsed = checkpoint(labels.parse_label_lines(lines))
+    parsed = staged(labels.parse_label_lines(lines))
     numbered = with_position(parsed.where(F.isnull("reason")), ["file_name", "sent_at", "line_no", "line_id"])
     return output.write_all(
         labels=numbered.select("line_id", "pos", "patient", "ic", "image_name", "label"),
@@ -88,7 +87,7 @@ def scan_split_by_patient(
 
 def scan_decode_images(spark: SparkSession, data_dir: str) -> DataFrame:
     """Decode every picture, and give its size, channel sums and a digest of its pixels, or flag it as unreadable."""
-    return _described(decode_images(spread(_pictures(spark, data_dir).select("file_id", "content"))))
+    return _described(decode_images(_spread(_pictures(spark, data_dir)).select("file_id", "content")))
 
 
 def scan_resize_crop(
@@ -122,7 +121,7 @@ def prepared_pictures(
     files: DataFrame, size: Sequence[int] = PREPARED_SIZE, crop: Sequence[int] = PREPARED_CROP
 ) -> DataFrame:
     """Every picture among the files, resized and cropped, or with the ``reason`` why it cannot be read."""
-    return decode_images(spread(select_pictures(files)), size, crop)
+    return decode_images(_spread(select_pictures(files)), size, crop)
 
 
 def labelled_images(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -152,11 +151,11 @@ def build_dataset(
     usable = matched.where(F.col("status") == "ok").select(*identity, "label", "content")
     earlier = output.read_parts(table)
     new = usable if earlier is None else usable.join(earlier.select(*identity), identity, "left_anti")
-    with cached(decode_images(new, size, crop)) as decoded:
-        output.write(table, decoded.where(F.isnull("reason")).drop("reason"))
-        unusable = matched.where(F.col("status") != "ok").select(*identity, F.col("status").alias("reason"))
-        output.write("quarantine", unusable.union(decoded.where(F.isnotnull("reason")).select(*identity, "reason")))
+    output.write(table, decode_images(new, size, crop).where(F.isnull("reason")).drop("reason"))
     images = output.read_parts(table)
+    outcomes = matched.drop("content").join(images.select(*identity, F.lit(True).alias("is_stored")), identity, "left")
+    reason = F.when(F.col("status") != "ok", F.col("status")).when(F.isnull("is_stored"), "unreadable")
+    output.write("quarantine", screen(outcomes, reason).rejected.select(*identity, "reason"))
     if earlier is None:
         return images
 
@@ -179,10 +178,14 @@ def _matched(
     spark: SparkSession, data_dir: str, pictures_path: str | None = None, labels_path: str | None = None
 ) -> DataFrame:
     """Pictures meet their labels while they are still compressed, at a fraction of the size of their pixels."""
-    pictures = spread(_pictures(spark, data_dir, pictures_path), "patient", "file_name")
-    named_as_labelled = pictures.withColumnRenamed("file_name", "image_name")
-    own_labels = checkpoint(_labels(spark, data_dir, labels_path).select(*labels.PICTURE, "label"))
-    return labels.attach_labels(named_as_labelled, own_labels).withColumnRenamed("image_name", "file_name")
+    pictures = _spread(_pictures(spark, data_dir, pictures_path)).withColumnRenamed("file_name", "image_name")
+    own_labels = staged(_labels(spark, data_dir, labels_path).select(*labels.PICTURE, "label"))
+    return labels.attach_labels(pictures, own_labels).withColumnRenamed("image_name", "file_name")
+
+
+def _spread(pictures: DataFrame) -> DataFrame:
+    """A picture takes a thousand times longer to process than to shuffle, so a few waves of splits are evened out."""
+    return spread(pictures, "patient", "file_name", min_per_core=4)
 
 
 def _described(images: DataFrame) -> DataFrame:

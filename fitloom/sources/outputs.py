@@ -55,8 +55,7 @@ def write_table(
 ) -> DataFrame:
     """Write the next version of a table and return it as read back from its files.
 
-    ``partition_by`` names the folder columns. Rows are rebalanced by them, so that small folders get one file and
-    a very large one is written by many tasks. An explicit ``version``, such as a stream's batch number, is written
+    ``partition_by`` names the folder columns. An explicit ``version``, such as a stream's batch number, is written
     only once however often it is asked for.
     """
     spark = df.sparkSession
@@ -65,8 +64,7 @@ def write_table(
         return _read_versions(spark, [complete[version]])
     number = max(complete, default=-1) + 1 if version is None else version
     folder = f"{path}/v{number:09d}-{uuid.uuid4().hex[:8]}"
-    rows = df.hint("rebalance", *map(named, partition_by)) if partition_by else df
-    rows.write.save(folder, file_format, partitionBy=list(partition_by), **FORMAT_OPTIONS.get(file_format, {}))
+    df.write.save(folder, file_format, partitionBy=list(partition_by), **FORMAT_OPTIONS.get(file_format, {}))
     layout = {"format": file_format, "schema": df.schema.jsonValue()}
     create_file(spark, f"{folder}/{SCHEMA_FILE}", json.dumps(layout).encode())
     return _read_files(spark, [folder], file_format, df.schema)
@@ -84,6 +82,16 @@ def read_parts(spark: SparkSession, path: str) -> DataFrame | None:
     return _read_versions(spark, folders) if folders else None
 
 
+def staged(df: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
+    """Compute ``df`` once into Parquet files in the shared folder.
+
+    Unlike a checkpoint, the result can be pruned by column and filter, and its size is known to later joins.
+    """
+    folder = new_shared_folder(df.sparkSession, "staged")
+    df.write.parquet(folder, partitionBy=list(partition_by))
+    return _read_files(df.sparkSession, [folder], "parquet", df.schema)
+
+
 class OutputFolder:
     """Where one job keeps its tables: the caller's folder, or else a new one inside the shared folder."""
 

@@ -8,12 +8,19 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from fitloom.errors import ModelError
-from fitloom.execution import cached, small_table
+from fitloom.execution import cached, small_table, spread
 from fitloom.operators.classifiers import class_moments, naive_bayes_from_moments
 from fitloom.operators.cnn import cnn_predict
 from fitloom.operators.metrics import accuracy
 from fitloom.operators.neighbors import knn_classify
-from fitloom.plans.inputs import DIGIT_WIDTH, MEASURES, digit_train_test, labelled_flowers, screen_digits
+from fitloom.plans.inputs import (
+    DIGIT_WIDTH,
+    MEASURES,
+    digit_train_test,
+    distinct_flowers,
+    flower_vectors,
+    screen_digits,
+)
 from fitloom.plans.networks import PICTURE_KEYS, stored_network
 from fitloom.plans.scans import prepared_pictures
 from fitloom.sources.outputs import OutputFolder
@@ -45,7 +52,7 @@ def stream_knn_accuracy(
     output = OutputFolder(spark, output_dir, "stream_knn_accuracy")
     train = output.read("train")
     if train is None:
-        train = output.write("train", digit_train_test(spark, data_dir)[0].drop("writer_id"))
+        train = output.write("train", spread(digit_train_test(spark, data_dir).train.drop("writer_id"), "id"))
 
     def combine(tallies: DataFrame) -> DataFrame:
         totals = tallies.groupBy("label").agg(F.sum("n_test").alias("n_test"), F.sum("n_correct").alias("n_correct"))
@@ -115,8 +122,8 @@ def stream_naive_bayes_fit(
     RocksDB state store. The ``moments`` are stored after every batch, and a loadable ``model`` after every run.
     """
     output = OutputFolder(spark, output_dir, "stream_naive_bayes_fit")
-    flowers = labelled_flowers(stream_table(spark, data_dir, "flowers", files_per_batch))
-    moments = keep_current(class_moments(flowers), output, "moments")
+    flowers = distinct_flowers(stream_table(spark, data_dir, "flowers", files_per_batch))
+    moments = keep_current(class_moments(flower_vectors(flowers)), output, "moments")
     try:
         naive_bayes_from_moments(moments, len(MEASURES)).save(spark, output.path("model"))
     except ModelError as error:

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fitloom.execution import small_table
-from fitloom.operators.csv_lines import parse_matrix_lines
+from fitloom.operators.csv_lines import loaded_lines, parse_matrix_lines, with_status
 from fitloom.operators.kmeans import cluster_sums, kmeans_assign, model_rows
 from fitloom.operators.matrices import packed
 from fitloom.plans.clustering import stored_centers
@@ -34,16 +34,10 @@ def stream_point_csv_ingest(
     """
     output = OutputFolder(spark, output_dir, "stream_point_csv_ingest")
     parsed = parse_matrix_lines(stream_table(spark, data_dir, "point_lines", files_per_batch), width)
-    is_loaded = F.isnull("reason")
-    numbers = {f"x{i}": F.col("features")[i] for i in range(width)}
-    outcome = {
-        "line_text": F.when(~is_loaded, F.col("line_text")),
-        "status": F.when(is_loaded, "loaded").otherwise("quarantined"),
-    }
-    lines = parsed.withColumns(numbers | outcome).drop("features")
-    run_available(lines.writeStream.format("parquet").partitionBy("status").option("path", output.path("lines")), output)
-    stored = spark.read.schema(lines.schema).parquet(output.path("lines"))
-    return stored.where(F.col("status") == "loaded").select("line_id", "file_name", *numbers)
+    lines = with_status(parsed).withColumns({f"x{i}": F.col("features")[i] for i in range(width)}).drop("features")
+    folder = output.path("lines")
+    run_available(lines.writeStream.format("parquet").partitionBy("status").option("path", folder), output)
+    return loaded_lines(spark.read.schema(lines.schema).parquet(folder))
 
 
 def stream_cluster_windows(

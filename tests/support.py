@@ -2,12 +2,15 @@
 
 import math
 from collections.abc import Iterable, Sequence
+from contextlib import contextmanager
+from itertools import count
 from pathlib import Path
 
 import duckdb
 import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -16,6 +19,37 @@ from fitloom.execution import small_table
 from fitloom.sources.tables import SCHEMAS
 
 
+class Stopped(Exception):
+    """Stands in for a job that is killed."""
+
+
+@contextmanager
+def stop_after(owner, name: str, n_calls: int):
+    """Let a function run ``n_calls`` times, and raise :class:`Stopped` at the next call."""
+    original, calls = getattr(owner, name), count()
+
+    def counted(*args, **options):
+        if next(calls) >= n_calls:
+            raise Stopped
+        return original(*args, **options)
+
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(owner, name, counted)
+        yield
+
+
+@contextmanager
+def with_settings(spark, settings: dict[str, str]):
+    before = {name: spark.conf.get(name) for name in settings}
+    for name, value in settings.items():
+        spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
+
+
 def write_file(path: Path, table: str, rows: Iterable[Sequence]) -> None:
     schema = to_arrow_schema(StructType.fromDDL(SCHEMAS[table]))
     path.parent.mkdir(parents=True, exist_ok=True)

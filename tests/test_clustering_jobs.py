@@ -64,7 +64,8 @@ def test_csv_clusters_replay_from_their_starts(spark, data_dir, tmp_path):
     clusters = lloyd(points, points[np.searchsorted(ids, reported_starts(members))])[1]
     assert_rows(members.drop("start_of"), zip(ids, points[:, 0], points[:, 1], clusters, strict=True))
     assert sorted(folder.name for folder in tmp_path.glob("members/*/cluster=*")) == ["cluster=0", "cluster=1"]
-    assert read_table(spark, f"{tmp_path}/quarantine").count() == len(query(data_dir, "FROM point_lines")) - len(ids)
+    quarantined = read_table(spark, f"{tmp_path}/lines").where("status = 'quarantined' AND reason IS NOT NULL")
+    assert quarantined.count() == len(query(data_dir, "FROM point_lines")) - len(ids)
 
 
 def test_restarts_replay_and_keep_the_best(spark, data_dir, tmp_path):
