@@ -57,10 +57,10 @@ def together(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
 
 
 def small_table(spark: SparkSession, rows: Iterable[Sequence], schema: str | StructType) -> DataFrame:
-    """A DataFrame of a few rows, such as a model. It is built through Arrow, so reading it starts no Python task."""
+    """A few rows, such as a model, in one partition. They go through Arrow, so reading them starts no Python task."""
     struct = StructType.fromDDL(schema) if isinstance(schema, str) else schema
     records = [dict(zip(struct.names, row, strict=True)) for row in rows]
-    return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(struct)), struct)
+    return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(struct)), struct).coalesce(1)
 
 
 def collect_at_most(df: DataFrame, limit: int, what: str) -> list[Row]:

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from fitloom.errors import ModelError
 from fitloom.execution import collect_at_most, small_table
 from fitloom.functions.arrays import MAX_UNROLLED_WIDTH, Coordinates, argmin
-from fitloom.operators.matrices import Blocks, slabs, to_matrix
+from fitloom.operators.matrices import Blocks, slabs, to_matrix, with_nulls_of
 from fitloom.sources.progress import Progress
 
 MAX_PASSES = 300
@@ -106,9 +106,7 @@ def kmeans_assign(df: DataFrame, centers: np.ndarray) -> DataFrame:
         for rows in slabs(*points.shape):
             clusters[rows] = nearest_center(points[rows].astype(np.float64), centers)
             squares[rows] = ((points[rows] - centers[clusters[rows]]) ** 2).sum(axis=1)
-        present = vectors.is_valid().to_numpy(zero_copy_only=False)
-        places = pa.array(present.cumsum() - 1, mask=~present)
-        return pa.StructArray.from_arrays([clusters, squares], ["cluster", "sq_distance"]).take(places)
+        return with_nulls_of(vectors, pa.StructArray.from_arrays([clusters, squares], ["cluster", "sq_distance"]))
 
     return df.withColumn("_nearest", score("features")).select("*", "_nearest.*").drop("_nearest")
 

@@ -49,6 +49,12 @@ def to_vectors(matrix: np.ndarray) -> pa.ListArray:
     return to_lists(matrix.ravel(), np.full(len(matrix), matrix.shape[1]))
 
 
+def with_nulls_of(inputs: pa.Array, results: pa.Array) -> pa.Array:
+    """The results for the non-null inputs, with a null put back at the place of each null input."""
+    present = inputs.is_valid().to_numpy(zero_copy_only=False)
+    return results.take(pa.array(present.cumsum() - 1, mask=~present))
+
+
 def slabs(n_rows: int, values_per_row: int, values: int = BLOCK_VALUES) -> Iterator[slice]:
     """Consecutive row ranges of about ``values`` numbers each, to bound a task's temporary arrays."""
     step = max(1, values // max(1, values_per_row))

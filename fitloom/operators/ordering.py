@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from bisect import bisect_right
 from collections.abc import Sequence
+from contextlib import nullcontext
 from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, Row, Window
@@ -14,6 +15,8 @@ from fitloom.execution import cached, parallelism
 from fitloom.functions.scalars import constant, named, seeded_index
 
 ROWS_PER_RANGE = 2_000_000
+MIN_ROWS_PER_CORE = 20_000
+MIN_RANGES = 4
 MAX_RANGES = 65_536
 SAMPLED_KEYS_PER_RANGE = 20
 
@@ -25,16 +28,21 @@ class Ordering:
     place within its own. The cuts are fixed once, so every later read of ``df``, and every retried task, sees the
     same ranges. They fall between whole keys, so a very common first key is split like any other stretch.
 
-    With ``weight``, a row stands for that many positions.
+    With ``weight``, a row stands for that many positions. The keys are read three times to set up the ranges;
+    ``cache_keys`` pays off where that means filtering or shuffling the table again.
     """
 
-    def __init__(self, df: DataFrame, keys: Sequence[str | Column], weight: str | None = None):
+    def __init__(
+        self, df: DataFrame, keys: Sequence[str | Column], weight: str | None = None, cache_keys: bool = False
+    ):
         self._keys = [named(key) if isinstance(key, str) else key for key in keys]
         self._weight = weight
         keyed = df.withColumn("_key", _whole_key(self._keys))
-        with cached(keyed.select("_key", self._span().alias("_span"))) as spans:
+        spans = keyed.select("_key", self._span().alias("_span"))
+        with cached(spans) if cache_keys else nullcontext():
             n_rows = spans.count()
-            self._n_ranges = min(MAX_RANGES, max(2, parallelism(df.sparkSession), n_rows // ROWS_PER_RANGE))
+            busy_cores = min(parallelism(df.sparkSession), n_rows // MIN_ROWS_PER_CORE)
+            self._n_ranges = min(MAX_RANGES, max(MIN_RANGES, busy_cores, n_rows // ROWS_PER_RANGE))
             cuts = _cuts(spans, n_rows, self._n_ranges)
             sizes = dict(_with_range(spans, cuts, self._n_ranges).groupBy("_range").sum("_span").collect())
         self._rows = _with_range(keyed, cuts, self._n_ranges).drop("_key")

@@ -77,7 +77,7 @@ def split_at(df: DataFrame, pos: str, n_train: int, rest: str = "test") -> DataF
 
 def split_tail(df: DataFrame, key: str, fraction: Fraction | float, rest: str = "validation") -> DataFrame:
     """Add ``pos`` in order of ``key``, and ``split``, which holds back the last ``fraction`` of the rows."""
-    ordering = Ordering(df, [key])
+    ordering = Ordering(df, [key], cache_keys=True)
     n_train = leading_count(ordering.size, 1 - Fraction(str(fraction)))
     return split_at(ordering.with_position(), "pos", n_train, rest)
 
@@ -107,4 +107,5 @@ def split_by_group(df: DataFrame, group: str, held_out: Sequence) -> DataFrame:
 
 def with_fold(df: DataFrame, key: str, folds: int) -> DataFrame:
     """Add ``fold``: the rows are dealt out to the folds in turn, in order of ``key``."""
-    return with_position(df, [key], "fold").withColumn("fold", (F.col("fold") % folds).cast("int"))
+    numbered = Ordering(df, [key], cache_keys=True).with_position("fold")
+    return numbered.withColumn("fold", (F.col("fold") % folds).cast("int"))

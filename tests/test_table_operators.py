@@ -78,10 +78,12 @@ def test_positions_over_many_ranges_of_mixed_keys(spark, monkeypatch):
 
 
 def test_a_hot_first_key_is_split_between_tasks(spark):
-    table = spark.range(24_000).withColumn("key", F.when(F.col("id") % 2 == 0, 7).otherwise(F.col("id")))
+    cores = spark.sparkContext.defaultParallelism
+    n_rows = cores * ordering.MIN_ROWS_PER_CORE
+    table = spark.range(n_rows).withColumn("key", F.when(F.col("id") % 2 == 0, 7).otherwise(F.col("id")))
     numbered = ordering.with_position(table, ["key", "id"]).withColumn("task", F.spark_partition_id())
     tasks = numbered.groupBy("task").agg(F.count("*").alias("n"), F.max("pos")).collect()
-    assert max(task.n for task in tasks) < 2 * 24_000 / spark.sparkContext.defaultParallelism
+    assert max(task.n for task in tasks) < 2 * n_rows / cores
 
 
 def test_large_samples_and_splits_agree_with_small_ones(spark, monkeypatch):
