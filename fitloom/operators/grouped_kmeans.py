@@ -99,7 +99,8 @@ def _starts(rows: DataFrame, k: int) -> DataFrame:
     centers = F.sort_array(F.collect_list(F.struct("rank", "features")))["features"]
     starts = ranked.where(F.col("rank") <= k).groupBy("group", "n_salts").agg(centers.alias("centers"))
     unknown = {"earlier": "array<array<double>>", "sizes": "array<bigint>", "sse": "double"}
-    return starts.withColumns({name: F.lit(None).cast(kind) for name, kind in unknown.items()} | {"final": F.lit(False)})
+    nulls = {name: F.lit(None).cast(kind) for name, kind in unknown.items()}
+    return starts.withColumns(nulls | {"final": F.lit(False)})
 
 
 def _with_centers(rows: DataFrame, models: DataFrame, can_broadcast: bool) -> DataFrame:

@@ -40,7 +40,9 @@ def classification_report(scored: DataFrame) -> DataFrame:
         "recall": _ratio(correct, support),
         "f1": _ratio(2 * correct, given + support),
     }
-    classes = sides.groupBy("side").agg(*(value.alias(name) for name, value in scores.items()), support.alias("support"))
+    classes = sides.groupBy("side").agg(
+        *(value.alias(name) for name, value in scores.items()), support.alias("support")
+    )
     # Each class feeds its own row and both averages, so the predictions are read once.
     shares = F.array(
         _share("class", side.cast("string"), F.lit(1)),

@@ -110,7 +110,7 @@ def _scatter_rows(df: DataFrame, width: int) -> DataFrame:
 class _Moments:
     """A running count, weight and mean, with the given rows of the scatter matrix.
 
-    The mean is kept as one of the vectors plus a shift, since their sum would round away what merging needs.
+    The mean is kept as one of the vectors plus a shift, since their sum would lose digits that merging needs.
     """
 
     def __init__(self, rows: np.ndarray, width: int):

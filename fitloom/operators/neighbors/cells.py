@@ -7,7 +7,7 @@ from collections.abc import Callable
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fitloom.functions.scalars import seeded_index
@@ -19,6 +19,7 @@ from fitloom.sources.storage import checkpoint
 
 MAX_PIVOT_VALUES = 1 << 22  # All pivots together, which every task receives: 32 MB of doubles.
 SAMPLED_ROWS_PER_CELL = 64
+CROWDED_CELL = 4  # Times the average number of rows.
 BOUND_SLACK = 1e-9  # Relative allowance for rounding, by which a cell is visited rather than skipped.
 
 
@@ -30,6 +31,7 @@ class Cells:
 
     def __init__(self, corpus: DataFrame, n_rows: int, width: int, rows_per_cell: float, passes: int, seed: int = 0):
         n_cells = max(1, min(math.ceil(n_rows / rows_per_cell), MAX_CLUSTERS, MAX_PIVOT_VALUES // width))
+        self._rows_per_cell = n_rows / n_cells
         stride = max(1, n_rows // (n_cells * SAMPLED_ROWS_PER_CELL))
         sample = corpus.select("id", "features").where(seeded_index(seed, stride, F.col("id")) == 0)
         drawn = sample_rows(sample, "id", n_cells, seed + 1).select("features").toArrow()
@@ -40,6 +42,16 @@ class Cells:
         placed = kmeans_assign(corpus, self.pivots).drop("sq_distance").withColumnRenamed("cluster", "cell")
         self.corpus = self._counted(checkpoint(placed))
 
+    def thin_out(self, k: int) -> Cells:
+        """Apply :func:`first_copies` to overfull cells, which is where a vector with very many copies ends up."""
+        rows, sizes = self.corpus
+        crowded = np.flatnonzero(sizes > CROWDED_CELL * self._rows_per_cell).tolist()
+        if crowded:
+            is_crowded = F.col("cell").isin(crowded)
+            thinned = first_copies(rows.where(is_crowded), k)
+            self.corpus = self._counted(checkpoint(rows.where(~is_crowded).unionByName(thinned)))
+        return self
+
     def nearest(self, n_cells: int, min_rows: int) -> Column:
         """A query's ``n_cells`` nearest cells in order, and as many more as it takes to reach ``min_rows`` rows."""
         sizes = self.corpus.sizes
@@ -94,5 +106,15 @@ class Cells:
         return cells("features", radius)
 
 
+def first_copies(corpus: DataFrame, k: int) -> DataFrame:
+    """The ``k`` lowest ids of each vector, per ``fold`` if there is one. Other copies lose every tie to them.
+
+    Spark drops the surplus in each task before it shuffles, so a vector may have any number of copies.
+    """
+    same = [F.xxhash64("features"), *(name for name in ("fold", "features") if name in corpus.columns)]
+    ranked = corpus.withColumn("_copy", F.row_number().over(Window.partitionBy(*same).orderBy("id")))
+    return ranked.where(F.col("_copy") <= k).drop("_copy")
+
+
 def _squared_distances(points: np.ndarray, pivots: np.ndarray) -> np.ndarray:
     return np.maximum((points**2).sum(axis=1)[:, None] + (pivots**2).sum(axis=1) - 2 * points @ pivots.T, 0)

@@ -6,11 +6,16 @@ from collections.abc import Iterator
 
 import numpy as np
 
-from fitloom.operators.matrices import slabs
+from fitloom.operators.matrices import BLOCK_VALUES, slabs
+from fitloom.operators.neighbors.boxes import Boxes
 
 EXACT_IN_FLOAT32 = 1 << 24
 EXACT_IN_FLOAT64 = 1 << 50
 
+# Up to this width most rows can be ruled out by where they lie. In many dimensions nearly every region could hold a
+# nearer row, and large matrix products are faster.
+MAX_PRUNED_WIDTH = 8
+
 
 class Products:
     """Dot products of centred queries and corpus rows, from which |q - c|^2 = |q|^2 + |c|^2 - 2 q.c follows.
@@ -41,7 +46,7 @@ class Products:
         """
         for rows in slabs(len(self._queries), 1, min(max(self._queries.shape[1], 32), 512)):
             dots = self._queries[rows] @ self._corpus.T
-            for run in slabs(*dots.shape):
+            for run in slabs(*dots.shape, 2 * BLOCK_VALUES):
                 yield slice(rows.start + run.start, rows.start + min(run.stop, len(dots))), dots[run]
 
 
@@ -56,24 +61,24 @@ def nearest_rows(
     numbers, squares = np.empty((len(queries), k), np.intp), np.empty((len(queries), k))
     if numbers.size == 0:
         return numbers, squares
-    eligible = _first_copies(corpus, k)
-    products = Products(queries, corpus[eligible])
-    halves = products.corpus_squares / 2
-    margins = (products.slack + (0 if decimals is None else 10.0**-decimals)).astype(halves.dtype)
-    for rows, dots in products:
-        estimates = halves - dots
-        limits = np.partition(estimates, k - 1, axis=1)[:, k - 1] + margins[rows]
-        own, other = np.divmod(np.flatnonzero(~(estimates > limits[:, None])), len(eligible))
-        if products.is_exact:
-            exact = products.query_squares[rows][own] + products.corpus_squares[other] - 2 * dots[own, other]
-        else:
-            exact = _measure(queries[rows], own, corpus, eligible[other])
-        exact = exact if decimals is None else exact.round(decimals)
-        best = np.lexsort((exact, own))[np.searchsorted(own, np.arange(len(dots)))[:, None] + np.arange(k)]
-        numbers[rows], squares[rows] = eligible[other[best]], exact[best]
+    eligible, tie = _first_copies(corpus, k), rounding_step(decimals)
+    if corpus.shape[1] <= MAX_PRUNED_WIDTH:
+        shortlists = Boxes(corpus[eligible], k).shortlists(queries, tie)
+    else:
+        shortlists = _shortlists(queries, corpus[eligible], k, tie)
+    for own, other, exact in shortlists:
+        compared = exact if decimals is None else exact.round(decimals)
+        starts = np.flatnonzero(np.diff(own, prepend=-1))
+        best = np.lexsort((other, compared, own))[starts[:, None] + np.arange(k)]
+        numbers[own[starts]], squares[own[starts]] = eligible[other[best]], compared[best]
     return numbers, squares
 
 
+def rounding_step(decimals: int | None) -> float:
+    """How far apart two squared distances can be and still tie once they are rounded."""
+    return 0.0 if decimals is None else 10.0**-decimals
+
+
 def all_distances(queries: np.ndarray, corpus: np.ndarray) -> Iterator[tuple[slice, np.ndarray]]:
     """Runs of queries with their Euclidean distances to every corpus row. Equal vectors lie at exactly 0."""
     products = Products(queries, corpus)
@@ -87,6 +92,29 @@ def all_distances(queries: np.ndarray, corpus: np.ndarray) -> Iterator[tuple[sli
         yield rows, np.sqrt(squares, out=squares)
 
 
+def _shortlists(
+    queries: np.ndarray, corpus: np.ndarray, k: int, tie: float
+) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """Query numbers, row numbers and squared distances of pairs that include every query's ``k`` nearest.
+
+    Among the minima of some groups of rows, the k-th bounds a query's k-th estimate, and is much faster to find.
+    """
+    products = Products(queries, corpus)
+    halves = products.corpus_squares / 2
+    margins = (products.slack + tie).astype(halves.dtype)
+    n_groups = min(len(corpus), max(1024, 8 * k))
+    for rows, dots in products:
+        estimates = halves - dots
+        minima = estimates[:, len(corpus) % n_groups :].reshape(len(dots), -1, n_groups).min(axis=1)
+        limits = np.partition(minima, k - 1, axis=1)[:, k - 1] + margins[rows]
+        own, other = np.divmod(np.flatnonzero(~(estimates > limits[:, None])), len(corpus))
+        if products.is_exact:
+            squares = products.query_squares[rows][own] + products.corpus_squares[other] - 2 * dots[own, other]
+        else:
+            squares = _measure(queries[rows], own, corpus, other)
+        yield rows.start + own, other, squares
+
+
 def _measure(queries: np.ndarray, own: np.ndarray, corpus: np.ndarray, other: np.ndarray) -> np.ndarray:
     """Squared distances of the listed pairs, from their differences."""
     squares = np.empty(len(own))

@@ -13,7 +13,7 @@ from collections.abc import Sequence
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import ArrayType, DoubleType, LongType, StructType
@@ -21,17 +21,14 @@ from pyspark.sql.types import ArrayType, DoubleType, LongType, StructType
 from fitloom.execution import cached, parallelism, together
 from fitloom.functions.scalars import named, seeded_index
 from fitloom.operators.matrices import to_lists, to_matrix
-from fitloom.operators.neighbors.cells import Cells
-from fitloom.operators.neighbors.distances import all_distances, nearest_rows
+from fitloom.operators.neighbors.cells import Cells, first_copies
+from fitloom.operators.neighbors.distances import MAX_PRUNED_WIDTH, all_distances, nearest_rows, rounding_step
 from fitloom.operators.neighbors.tiles import Routed, in_one_cell, reduce_tiles
 from fitloom.operators.sampling import sample_rows
 from fitloom.sources.storage import checkpoint
 
-# Cells pay off for an exact search only beyond this many pairs, and only for narrow vectors: in many dimensions
-# nearly every cell could hold a nearer row, and visiting them all costs more than large tiles do.
-MAX_DIRECT_PAIRS = 1 << 33
-MAX_PRUNED_WIDTH = 16
-MIN_EXACT_CELL_ROWS = 1_024
+MAX_DIRECT_PAIRS = 1 << 38  # Up to here, tiles over all pairs cost less than dividing the corpus into cells first.
+MIN_EXACT_CELL_ROWS = 16_384
 MAX_MERGED_LISTS = 1_024  # Lists of one query that one aggregation merges.
 CALIBRATION_QUERIES = 256
 APPROXIMATE_CELL_PASSES = 2
@@ -50,20 +47,20 @@ def nearest_neighbors(
 ) -> DataFrame:
     """The exact ``k`` nearest corpus rows of every query, or all if there are fewer. Ties go to the lower ``id``.
 
-    ``decimals`` rounds squared distances before they are compared. With ``across_folds`` both sides have a ``fold``
+    Squared distances are compared to ``decimals`` places if given. With ``across_folds`` both sides have a ``fold``
     and a query only meets rows of other folds, which makes a whole cross-validation one search. ``collapse_copies``
     leaves the result as it is and pays off where most vectors repeat: each distinct query is then searched once.
     ``sizes`` are the row counts of the queries and the corpus, or upper bounds, to spare the scans that count them.
     """
+    corpus = corpus.select("id", "features", *_label(corpus), *(["fold"] if across_folds else []))
     if collapse_copies:
         return _search_distinct(queries, corpus, k, width, decimals, across_folds)
-    corpus = corpus.select("id", "features", *_label(corpus), *(["fold"] if across_folds else []))
     search = _Search(k, width, decimals, across_folds)
     n_queries, n_corpus = sizes or together(queries.sparkSession, queries.count, corpus.count)
     if n_queries * n_corpus <= MAX_DIRECT_PAIRS or width > MAX_PRUNED_WIDTH:
         return search.in_cells(in_one_cell(queries, n_queries), in_one_cell(corpus, n_corpus))
     rows_per_cell = max(MIN_EXACT_CELL_ROWS, math.sqrt(n_corpus))
-    return search.pruned(queries, Cells(corpus, n_corpus, width, rows_per_cell, passes=0))
+    return search.pruned(queries, Cells(corpus, n_corpus, width, rows_per_cell, passes=0).thin_out(k))
 
 
 def approximate_neighbors(
@@ -80,7 +77,7 @@ def approximate_neighbors(
         n_corpus = corpus.count()
         if n_corpus <= k:
             return nearest_neighbors(queries, corpus, k, width)
-        cells = Cells(corpus, n_corpus, width, math.sqrt(n_corpus), APPROXIMATE_CELL_PASSES, seed)
+        cells = Cells(corpus, n_corpus, width, math.sqrt(n_corpus), APPROXIMATE_CELL_PASSES, seed).thin_out(k)
     probes = sample_rows(queries.select("id", "features"), "id", CALIBRATION_QUERIES, seed)
     probes = probes.withColumn("ranking", cells.nearest(len(cells.pivots), 0))
     exact = search.in_cells(
@@ -176,8 +173,7 @@ class _Search:
         homed = checkpoint(queries.withColumn("cells", cells.nearest(1, 2 * self.k)))
         near = checkpoint(self.in_cells(cells.route(homed), cells.corpus))
         kth = F.coalesce(F.get("neighbors", self.k - 1)["sq_distance"], F.lit(sys.float_info.max))
-        rounding = 0.0 if self.decimals is None else 10.0**-self.decimals
-        bounded = homed.join(near.select("id", F.sqrt(kth + rounding).alias("_radius")), "id")
+        bounded = homed.join(near.select("id", F.sqrt(kth + rounding_step(self.decimals)).alias("_radius")), "id")
         others = F.array_except(cells.within(F.col("_radius")), F.col("cells"))
         routed = cells.route(checkpoint(bounded.withColumn("cells", others).drop("_radius")))
         return self._merge(near.unionByName(self.in_cells(routed, cells.corpus)))
@@ -205,19 +201,14 @@ def _label(df: DataFrame) -> list[str]:
 def _search_distinct(
     queries: DataFrame, corpus: DataFrame, k: int, width: int, decimals: int | None, across_folds: bool
 ) -> DataFrame:
-    """Search each distinct query among the ``k`` lowest ids of each corpus vector, to which other copies lose ties.
-
-    Spark applies both reductions in each task before the shuffle, and the join that hands the result back to the
-    copies is salted, so a vector may have any number of them.
-    """
+    """Search each distinct query once. The join that hands the result back to its copies is salted."""
     spark, same = queries.sparkSession, ["features", "fold"] if across_folds else ["features"]
     salted = queries.withColumn("_salt", seeded_index(0, parallelism(spark), F.col("id")))
     distinct = salted.groupBy(*same).agg(F.min("id").alias("id"), F.collect_set("_salt").alias("_salt"))
-    ranked = corpus.withColumn("_copy", F.row_number().over(Window.partitionBy(*same).orderBy("id")))
     sides = together(
         spark,
         lambda: checkpoint(distinct.withColumn("_vector", F.col("features"))),
-        lambda: checkpoint(ranked.where(F.col("_copy") <= k)),
+        lambda: checkpoint(first_copies(corpus, k)),
     )
     found = nearest_neighbors(*sides, k, width, decimals=decimals, across_folds=across_folds)
     per_salt = found.drop("id").withColumnRenamed("_vector", "features").withColumn("_salt", F.explode("_salt"))
@@ -234,12 +225,10 @@ def _summarise_tile(queries: pa.Table, corpus: pa.Table, width: int) -> pa.Table
         totals = table.group_by(keys, use_threads=False).aggregate(list(folds.items()))
         return totals.rename_columns({f"{name}_{fold}": name for name, fold in folds.items()}).select([*keys, *folds])
 
-    parts = []
+    parts, starts = [], sizes.cumsum() - sizes
     for rows, distances in all_distances(to_matrix(queries["features"], width), by_label):
         own, other = np.indices((len(distances), len(sizes))).reshape(2, -1)
-        least, total, greatest = (
-            fold.reduceat(distances, sizes.cumsum() - sizes, axis=1).ravel() for fold in (np.minimum, np.add, np.maximum)
-        )
+        reduced = [fold.reduceat(distances, starts, axis=1).ravel() for fold in (np.minimum, np.add, np.maximum)]
         labels = [queries["label"].take(rows.start + own), codes.dictionary.take(other)]
-        parts.append(combined(pa.table([*labels, sizes[other], least, total, greatest], [*keys, *folds])))
+        parts.append(combined(pa.table([*labels, sizes[other], *reduced], [*keys, *folds])))
     return combined(pa.concat_tables(parts))

@@ -21,8 +21,7 @@ from fitloom.execution import parallelism
 from fitloom.functions.scalars import constant, seeded_index
 
 MAX_QUERY_VALUES = 1 << 23  # Numbers on the query side of a tile.
-MAX_QUERY_ROWS = 16_384
-MIN_QUERY_ROWS = 256
+MAX_QUERY_ROWS = 65_536
 MAX_TASKS = 1 << 18
 # A tile takes this many corpus rows per query, because each further tile of a query is also a list to merge.
 CORPUS_ROWS_PER_QUERY = 4
@@ -79,9 +78,11 @@ def _grid(n_queries: np.ndarray, n_corpus: np.ndarray, cores: int, largest: int)
     """Into how many parts each cell's two sides are cut: enough to bound a tile, and to give every core one."""
     pairs = n_queries.astype(np.float64) * n_corpus
     own_cores = cores * pairs / max(pairs.sum(), 1)
-    side = max(MIN_QUERY_ROWS, math.sqrt(pairs.sum() / cores / CORPUS_ROWS_PER_QUERY))
+    side = max(1.0, math.sqrt(pairs.sum() / cores / CORPUS_ROWS_PER_QUERY))
     scaled = n_corpus / CORPUS_ROWS_PER_QUERY
-    corpus_parts = np.maximum(np.ceil(scaled / largest), np.minimum(scaled // side, own_cores // 1)).clip(min=1)
-    to_fill_cores = np.minimum(own_cores // corpus_parts, n_queries // MIN_QUERY_ROWS)
-    query_parts = np.maximum(np.ceil(n_queries / largest), to_fill_cores)
+    balanced = 2 ** np.floor(np.log2(np.minimum(scaled / side, own_cores).clip(min=1)))  # Likely to divide the cores.
+    corpus_parts = np.maximum(np.ceil(scaled / largest), balanced)
+    query_parts = np.ceil(n_queries / largest)
+    full_waves = own_cores * np.ceil(query_parts * corpus_parts / own_cores.clip(min=1))
+    query_parts = np.maximum(query_parts, np.minimum(full_waves // corpus_parts, n_queries))
     return query_parts.astype(np.int64), corpus_parts.astype(np.int64)

@@ -186,7 +186,7 @@ def kmeans_scatter_bins(
 
 
 def digit_kmeans_labels(spark: SparkSession, data_dir: str, *, k: int = 10) -> DataFrame:
-    """Cluster the digit images from the first ``k`` of them, without their labels, then count the labels per cluster."""
+    """Cluster the digit images from the first ``k`` of them, ignoring labels, then count each cluster's labels."""
     images = usable_digits(spark, data_dir, need_label=False)
     firsts = collect_at_most(images.orderBy("id").limit(k).select("features"), kmeans.MAX_CLUSTERS, "clusters")
     start = np.array([row.features for row in firsts] or [[0] * DIGIT_WIDTH], dtype=np.float64)

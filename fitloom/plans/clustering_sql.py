@@ -9,7 +9,8 @@ def nearest_centers(k: int) -> str:
 distances AS (
     SELECT point_id, observed_at, component AS cluster, {squared_distance("features", "center")} AS sq_distance
     FROM usable_points, cluster_starts WHERE k = {k}),
-nearest AS (SELECT * FROM distances QUALIFY row_number() OVER (PARTITION BY point_id ORDER BY sq_distance, cluster) = 1)"""
+nearest AS (
+    SELECT * FROM distances QUALIFY row_number() OVER (PARTITION BY point_id ORDER BY sq_distance, cluster) = 1)"""
 
 
 KMEANS_ASSIGN = f"""

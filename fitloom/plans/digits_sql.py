@@ -1,6 +1,6 @@
 """DuckDB SQL for the results of ``fitloom.plans.digits``, by brute force."""
 
-from fitloom.plans.inputs_sql import COMPLETE_DIGITS, LABELLED_DIGITS
+from fitloom.plans.inputs_sql import LABELLED_DIGITS
 
 _NEIGHBOR_COUNTS = "[1, 3, 5, 10, 20, 30, 40, 50, 60]"
 _TEST = "SELECT * FROM labelled_digits WHERE NOT is_train"
@@ -42,7 +42,8 @@ SELECT k, (pos % 5)::INT AS fold, {ACCURACY} FROM classified GROUP BY k, fold"""
 
 KNN_JOIN = f"""
 WITH {_ranked()}
-SELECT digit_id AS query_id, neighbor_rank, neighbor_id, neighbor_label, distance FROM ranked WHERE neighbor_rank <= 60"""
+SELECT digit_id AS query_id, neighbor_rank, neighbor_id, neighbor_label, distance
+FROM ranked WHERE neighbor_rank <= 60"""
 
 KNN_CLASSIFY_UNLABELLED = f"""
 WITH {classified("[5]", "SELECT * FROM complete_digits WHERE label IS NULL", "true")}

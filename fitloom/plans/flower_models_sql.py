@@ -19,7 +19,8 @@ FROM (SELECT *, max(score) OVER (PARTITION BY flower_id) AS best FROM scores) GR
 FLOWER_KNN_CLASSIFY = f"""
 WITH {LABELLED_FLOWERS},
 voters AS (
-    SELECT q.flower_id, unnest(min((round(list_distance(q.features, t.features) ** 2, 6), t.flower_id, t.species), 5)) AS v
+    SELECT q.flower_id,
+           unnest(min((round(list_distance(q.features, t.features) ** 2, 6), t.flower_id, t.species), 5)) AS v
     FROM labelled_flowers AS q, labelled_flowers AS t WHERE t.is_train AND NOT q.is_train GROUP BY q.flower_id),
 winners AS (
     SELECT flower_id, v[3] AS prediction, count(*)::INT AS votes FROM voters GROUP BY flower_id, v[3]

@@ -31,7 +31,9 @@ def import_csv_files(
     return OutputFolder(spark, output_dir, "import_csv_files").write(f"{table}.parquet", lines.select(*columns))
 
 
-def import_scan_files(spark: SparkSession, data_dir: str, output_dir: str | None = None, *, glob: str = "*") -> DataFrame:
+def import_scan_files(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, glob: str = "*"
+) -> DataFrame:
     """Land a root folder of patient folders as ``scan_files``."""
     files = scan_image_files(spark, data_dir, glob=glob)
     return OutputFolder(spark, output_dir, "import_scan_files").write("scan_files.parquet", files)

@@ -1,4 +1,4 @@
-"""The input tables in the ``(id, features, label)`` layout of the model operators, split into usable rows and others."""
+"""Steps that many jobs share: picking the usable rows of an input table and bringing them into a model's layout."""
 
 from __future__ import annotations
 

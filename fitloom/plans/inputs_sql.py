@@ -21,7 +21,7 @@ def integer(cell: str) -> str:
 
 def squared_distance(left: str, right: str) -> str:
     """The squared Euclidean distance between two lists."""
-    return f"list_sum(list_transform(list_zip({left}, {right}), lambda p: (p[1]::DOUBLE - p[2]) * (p[1]::DOUBLE - p[2])))"
+    return f"list_sum(list_transform(list_zip({left}, {right}), lambda p: (p[1] - p[2]) * (p[1] - p[2])))"
 
 
 _RECORD = r"regexp_replace(line_text, '\r\z', '')"
@@ -34,7 +34,8 @@ PARSED_POINT_LINES = f"""parsed_point_lines AS (
                    WHEN len(numbers) <> 8 THEN 'wrong_width'
                    WHEN list_count(numbers) < 8 THEN 'not_numeric'
                    ELSE 'loaded' END AS outcome
-    FROM (SELECT *, list_transform({csv_cells(_RECORD)}, lambda cell: {decimal("cell")}) AS numbers FROM point_lines))"""
+    FROM (SELECT *, list_transform({csv_cells(_RECORD)}, lambda cell: {decimal("cell")}) AS numbers
+          FROM point_lines))"""
 
 LOADED_FLOWERS = f"""loaded_flowers AS (
     SELECT line_id, file_name, {decimal("cells[1]")} AS sepal_length, {decimal("cells[2]")} AS sepal_width,

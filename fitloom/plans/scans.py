@@ -18,6 +18,7 @@ from fitloom.sources.outputs import OutputFolder, staged
 from fitloom.sources.tables import load_table
 
 HELD_OUT_PATIENT = "Patient_5"
+PICTURE_KEYS = ["file_id", "patient", "file_name"]
 
 
 def label_csv_schemas(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -146,24 +147,27 @@ def build_dataset(
     Unreadable, unlabelled and conflicting pictures go to ``quarantine``.
     """
     table = "images_{}x{}_rows{}-{}_columns{}-{}".format(*size, *crop)
-    identity = ["file_id", "patient", "file_name"]
     matched = _matched(spark, data_dir, pictures_path, labels_path)
-    usable = matched.where(F.col("status") == "ok").select(*identity, "label", "content")
+    usable = matched.where(F.col("status") == "ok").select(*PICTURE_KEYS, "label", "content")
     earlier = output.read_parts(table)
-    new = usable if earlier is None else usable.join(earlier.select(*identity), identity, "left_anti")
+    new = usable if earlier is None else usable.join(earlier.select(*PICTURE_KEYS), PICTURE_KEYS, "left_anti")
     output.write(table, decode_images(new, size, crop).where(F.isnull("reason")).drop("reason"))
     images = output.read_parts(table)
-    outcomes = matched.drop("content").join(images.select(*identity, F.lit(True).alias("is_stored")), identity, "left")
+    stored = images.select(*PICTURE_KEYS, F.lit(True).alias("is_stored"))
+    outcomes = matched.join(stored, PICTURE_KEYS, "left")
     reason = F.when(F.col("status") != "ok", F.col("status")).when(F.isnull("is_stored"), "unreadable")
-    output.write("quarantine", screen(outcomes, reason).rejected.select(*identity, "reason"))
-    if earlier is None:
-        return images
+    output.write("quarantine", screen(outcomes, reason).rejected.select(*PICTURE_KEYS, "reason"))
+    return images if earlier is None else _corrected(images, usable, output)
 
-    current = usable.select(*identity, F.col("label").alias("current"))
-    outdated = earlier.join(current, identity, "left").where(~F.col("label").eqNullSafe(F.col("current")))
-    corrections = output.write("corrections", outdated.select(*identity, F.struct("current").alias("correction")))
+
+def _corrected(images: DataFrame, usable: DataFrame, output: OutputFolder) -> DataFrame:
+    """The stored images that are still usable, under their current labels. Only the few changes are joined to them."""
+    current = usable.select(*PICTURE_KEYS, F.col("label").alias("current"))
+    outdated = images.join(current, PICTURE_KEYS, "left").where(~F.col("label").eqNullSafe(F.col("current")))
+    corrections = output.write("corrections", outdated.select(*PICTURE_KEYS, F.struct("current").alias("correction")))
     label = F.when(F.isnull("correction"), F.col("label")).otherwise(F.col("correction.current"))
-    return images.join(corrections, identity, "left").withColumn("label", label).drop("correction").dropna(subset="label")
+    relabelled = images.join(corrections, PICTURE_KEYS, "left").withColumn("label", label)
+    return relabelled.drop("correction").dropna(subset="label")
 
 
 def _pictures(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:

@@ -63,7 +63,9 @@ FROM audit"""
 
 SCAN_LIST_IMAGES = f"""
 WITH {_PICTURES}
-SELECT file_id, patient, file_name, patient || '/' || file_name AS path, octet_length(content) AS n_bytes FROM pictures"""
+SELECT file_id, patient, file_name, patient || '/' || file_name AS path, octet_length(content) AS n_bytes
+FROM pictures"""
 
 SCAN_SPLIT_BY_PATIENT = f"""
-WITH {_PICTURES} SELECT file_id, patient, file_name, if(patient = 'Patient_5', 'test', 'train') AS split FROM pictures"""
+WITH {_PICTURES}
+SELECT file_id, patient, file_name, if(patient = 'Patient_5', 'test', 'train') AS split FROM pictures"""

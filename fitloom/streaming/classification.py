@@ -21,8 +21,8 @@ from fitloom.plans.inputs import (
     flower_vectors,
     screen_digits,
 )
-from fitloom.plans.networks import PICTURE_KEYS, stored_network
-from fitloom.plans.scans import prepared_pictures
+from fitloom.plans.networks import stored_network
+from fitloom.plans.scans import PICTURE_KEYS, prepared_pictures
 from fitloom.sources.outputs import OutputFolder
 from fitloom.sources.tables import stream_table
 from fitloom.streaming.batches import FILES_PER_BATCH, add_to_totals, keep_current, run_available

@@ -57,7 +57,8 @@ def _points(random) -> list[tuple]:
 def _point_lines(random) -> list[tuple]:
     good = [",".join(map(str, vector)) for vector in _clouds(random, 300).tolist()]
     first_cells = [" 1.5  ", '"2"', '" 3 "', ' "4"', ".5", "5.", "+1e0", "-2E-1", "1e-999", "007", '"1""', '"', "."]
-    first_cells += ["", " ", "nan", "NaN", "inf", "Infinity", "1e999", "4.2d", "1f", "0x1p3", "1_0", "٣", "\t1", "1\n", "e5"]
+    first_cells += ["", " ", "nan", "NaN", "inf", "Infinity", "1e999", "4.2d", "1f", "0x1p3", "1_0", "e5"]
+    first_cells += ["\u0663", "\t1", "1\n"]
     odd = [f"{cell},0,1,2,0,1,2,10000" for cell in first_cells]
     odd += [None, "", "   ", "\r", " \r", good[0] + "\r", good[0] + "\r\r", good[0] + ",", good[0].replace(",", ";")]
     odd += ['"1,5",0,1,2,0,1,2,10000', '"1,5",0,1,2,0,1,10000', ",".join(good) * 2, '"' + '""x' * 9000 + '",1']
@@ -68,7 +69,8 @@ def _point_lines(random) -> list[tuple]:
 def _flower_lines() -> list[tuple]:
     species = ["plain", '"with, comma"', '"say ""hi"""', 'in"side', '"open', '""', " ", " padded ", "é", "e\u0301", ""]
     lines = [f"5.1,3.5,1.4,0.2,{name}" for name in species]
-    lines += [None, "", "  ", "\r", ",,,,", ",", "5.1", "5.1, ,1.4", '"5.1","3","1e0",.2,"x"\r', "1,2,3,4,x,", "1,2,3,4,x,y"]
+    lines += [None, "", "  ", "\r", ",,,,", ",", "5.1", "5.1, ,1.4", '"5.1","3","1e0",.2,"x"\r']
+    lines += ["1,2,3,4,x,", "1,2,3,4,x,y"]
     lines += ["sepal_length,sepal_width,petal_length,petal_width,species", "nan,2,3,4,x", "1,2,3,1e999,x", "1;2;3;4;x"]
     return _numbered({"one.data": lines, "two.data": lines[:2]})
 
@@ -138,8 +140,9 @@ def _scan_files(random) -> list[tuple]:
         return encode_png(random.integers(0, 256, (height, width, channels)), range(5), **options)
 
     whole = picture(20, 31, 3)
+    broken = [whole[:-1], whole[:60], b"", None, b"no picture"]
     pictures = {
-        "Patient_1": [whole, picture(9, 7, 4), picture(1, 1, 1), whole, whole[:-1], whole[:60], b"", None, b"no picture"],
+        "Patient_1": [whole, picture(9, 7, 4), picture(1, 1, 1), whole, *broken],
         "Patient_2": [picture(160, 40, 1, palette=random.integers(0, 256, (256, 3))), picture(5, 170, 2), whole, whole],
         "Patient_5": [picture(150, 150, 1), picture(12, 12, 3)],
         "Patient_05": [whole],
@@ -151,13 +154,15 @@ def _scan_files(random) -> list[tuple]:
         for folder, contents in pictures.items()
         for number, content in enumerate(contents, 1)
     ]
-    files += [("Patient_1", name, whole) for name in ("IC_1.png", "IC_1_THRESH.PNG", "IC_1_thresh.png.bak", "_thresh.png")]
+    near_misses = ("IC_1.png", "IC_1_THRESH.PNG", "IC_1_thresh.png.bak", "_thresh.png")
+    files += [("Patient_1", name, whole) for name in near_misses]
     return [(2 * i, *file[:2], SKIPPED_HOUR + timedelta(hours=i % 5), file[2]) for i, file in enumerate(files)]
 
 
 def _label_lines() -> list[tuple]:
+    first = ["\ufeffIC,Label\r", "1,0\r", "002, 3 ", "3,1", "3,1", "4,-1", "5,1", "7,0", "8,1"]
     deliveries = [
-        ("Patient_1_Labels.csv", 0, ["\ufeffIC,Label\r", "1,0\r", "002, 3 ", "3,1", "3,1", "4,-1", "5,1", "7,0", "8,1"]),
+        ("Patient_1_Labels.csv", 0, first),
         ("Patient_1_Labels.csv", 2, [" Label , IC ", "2,2", "word,1", ",3", "1,", "1,1.0", "1,+40", "", None, "0,-2"]),
         ("Patient_1_Labels.csv", 1, ["IC,Label", "4,1", "1,0,surplus", "9", f"{BIGGEST + 1},1", f"6,{BIGGEST + 1}"]),
         ("Patient_2_Labels.csv", 0, ["IC,Note,Label,Score,", '1,"a, ""b""",1,.5,', "2,,0,1e3,", "3,x,0,7,", "3,y,2,,"]),

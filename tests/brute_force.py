@@ -15,7 +15,8 @@ def column_arrays(data_dir: str, sql: str) -> list[np.ndarray]:
 
 
 def usable_points(data_dir: str) -> tuple[np.ndarray, np.ndarray]:
-    ids, points = column_arrays(data_dir, f"WITH {USABLE_POINTS} SELECT point_id, features FROM usable_points ORDER BY 1")
+    sql = f"WITH {USABLE_POINTS} SELECT point_id, features FROM usable_points ORDER BY 1"
+    ids, points = column_arrays(data_dir, sql)
     return ids, points.reshape(-1, 8)
 
 

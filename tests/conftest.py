@@ -10,14 +10,13 @@ from tests.awkward_tables import awkward_tables
 from tests.support import write_tables
 
 BUILT_TABLES = "awkward"
-EMPTY_TABLES = "empty"
 
 
 def pytest_addoption(parser):
     parser.addoption(
         "--tables",
         default=f"sf0.01,{BUILT_TABLES}",
-        help=f"comma-separated folders under TEST_DATA_DIR to run the jobs on, or '{BUILT_TABLES}' or '{EMPTY_TABLES}'",
+        help=f"comma-separated folders under TEST_DATA_DIR to run the jobs on, or '{BUILT_TABLES}'",
     )
 
 
@@ -56,12 +55,13 @@ def awkward_dir(spark, tmp_path_factory) -> str:
 
 @pytest.fixture(scope="session")
 def empty_dir(spark, tmp_path_factory) -> str:
-    tables = {name: rows if name in ("cluster_starts", "net_weights") else [] for name, rows in awkward_tables().items()}
-    return write_tables(tmp_path_factory.mktemp(EMPTY_TABLES), **tables)
+    models = ("cluster_starts", "net_weights")
+    tables = {name: rows if name in models else [] for name, rows in awkward_tables().items()}
+    return write_tables(tmp_path_factory.mktemp("empty"), **tables)
 
 
 @pytest.fixture
 def data_dir(request) -> str:
-    if request.param in (BUILT_TABLES, EMPTY_TABLES):
-        return request.getfixturevalue(f"{request.param}_dir")
+    if request.param == BUILT_TABLES:
+        return request.getfixturevalue("awkward_dir")
     return str(request.getfixturevalue("given_tables") / request.param)

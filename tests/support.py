@@ -86,13 +86,13 @@ def assert_rows(actual: DataFrame, expected: Iterable[Sequence] | pa.Table, rel:
         assert _is_close(found_row, wanted_row, rel, near), f"{found_row} instead of {wanted_row}"
 
 
-def vectors(spark, matrix: np.ndarray, labels: Sequence[str] | None = None, first_id: int = 0) -> DataFrame:
-    """A matrix as ``(id, features[, label])`` rows."""
+def vectors(spark, matrix: np.ndarray, labels: Sequence[str] | None = None) -> DataFrame:
+    """A matrix as ``(id, features[, label])`` rows in several partitions."""
     schema = f"id bigint, features array<{'smallint' if matrix.dtype.kind == 'i' else 'double'}>"
-    columns = [range(first_id, first_id + len(matrix)), matrix.tolist()]
+    columns = [range(len(matrix)), matrix.tolist()]
     if labels is not None:
         schema, columns = f"{schema}, label string", [*columns, labels]
-    return small_table(spark, zip(*columns, strict=True), schema)
+    return small_table(spark, zip(*columns, strict=True), schema).repartition(5, "id")
 
 
 def _plain(value):
@@ -113,7 +113,8 @@ def _is_close(found, wanted, rel: float, near: float) -> bool:
     if found == wanted:
         return True
     if isinstance(found, list | tuple) and isinstance(wanted, list | tuple):
-        return len(found) == len(wanted) and all(_is_close(*pair, rel, near) for pair in zip(found, wanted, strict=True))
+        pairs = zip(found, wanted, strict=True)
+        return len(found) == len(wanted) and all(_is_close(*pair, rel, near) for pair in pairs)
     if isinstance(found, float) and isinstance(wanted, float | int):
         return math.isclose(found, wanted, rel_tol=rel, abs_tol=near) or (math.isnan(found) and math.isnan(wanted))
     return False

@@ -76,7 +76,7 @@ def test_cells_follow_the_quoting_rule(spark):
 
 
 def test_only_plain_finite_numbers_are_read(spark):
-    refused = ["", " ", ".", "+", "1e", "e1", "1 1", "--1", "1e999", "nan", "Infinity", "4.2d", "0x10", "1\n", "٣"]
+    refused = ["", " ", ".", "+", "1e", "e1", "1 1", "--1", "1e999", "nan", "Infinity", "4.2d", "0x10", "1\n", "\u0663"]
     accepted = [(" -1.5 ", -1.5), (".5", 0.5), ("5.", 5.0), ("+1E+2", 100.0)]
     check(spark, "string", csv_cells.to_decimal, accepted + [(text, None) for text in refused])
     check(spark, "string", csv_cells.to_integer, [("+007", 7), ("1.0", None), (str(2**63), None), ("", None)])

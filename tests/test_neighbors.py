@@ -7,8 +7,15 @@ from hypothesis import strategies as st
 from hypothesis.extra.numpy import arrays
 from pyspark.sql import functions as F
 
-from fitloom.operators.neighbors import class_distances, knn_classify, nearest_neighbors, search, tiles
-from fitloom.operators.neighbors.distances import nearest_rows
+from fitloom.operators.neighbors import (
+    boxes,
+    class_distances,
+    distances,
+    knn_classify,
+    nearest_neighbors,
+    search,
+    tiles,
+)
 from tests import brute_force
 from tests.support import assert_rows, vectors
 
@@ -27,11 +34,27 @@ def matrices(draw):
     return draw(arrays(dtype, st.tuples(st.integers(4, 40), st.integers(1, 6)), elements=elements))
 
 
-@settings(deadline=None, max_examples=300, database=None, derandomize=True)
-@given(matrices(), st.integers(1, 8), st.sampled_from([None, 6]))
-def test_one_tile_is_exact_for_any_numbers(rows, k, decimals):
+@settings(deadline=None, max_examples=600, database=None, derandomize=True)
+@given(matrices(), st.integers(1, 8), st.sampled_from([None, 6]), st.booleans())
+def test_one_tile_is_exact_for_any_numbers(rows, k, decimals, in_boxes):
     expected = brute_force.nearest(rows[:3], rows[2:], k, decimals)
-    np.testing.assert_equal(nearest_rows(rows[:3], rows[2:], k, decimals), expected)
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(distances, "MAX_PRUNED_WIDTH", 6 if in_boxes else 0)
+        patch.setattr(boxes, "ROWS_PER_BOX", 1)
+        np.testing.assert_equal(distances.nearest_rows(rows[:3], rows[2:], k, decimals), expected)
+
+
+def test_queries_that_reach_every_box_are_searched_a_few_at_a_time(monkeypatch):
+    monkeypatch.setattr(boxes, "MAX_VISITS", 256)
+    angles = np.linspace(0, 2 * np.pi, 2000)
+    ring, centre = np.column_stack([np.cos(angles), np.sin(angles)]), np.zeros((20, 2))
+    np.testing.assert_equal(distances.nearest_rows(centre, ring, 3, 6), brute_force.nearest(centre, ring, 3, 6))
+
+
+def test_a_wide_tile_of_extreme_pixels_is_exact():
+    pixels = np.random.default_rng(6).choice(np.int16([0, 1, 255]), (2600, 784), p=[0.9, 0.05, 0.05])
+    expected = brute_force.nearest(pixels[:20], pixels, 60)
+    np.testing.assert_equal(distances.nearest_rows(pixels[:20], pixels, 60), expected)
 
 
 @pytest.fixture
@@ -74,8 +97,8 @@ def test_search_across_folds_with_collapsed_copies(spark, crowded):
 def test_class_distances_of_fractional_vectors(spark, crowded, monkeypatch):
     monkeypatch.setattr(tiles, "MAX_QUERY_ROWS", 64)
     labels = np.array(["a", "b", None, "b"] * 150)
-    table, distances = vectors(spark, crowded, labels.tolist()), np.sqrt(brute_force.squared_distances(crowded, crowded))
-    blocks = {(own, other): distances[labels == own][:, labels == other] for own in set(labels) for other in set(labels)}
+    table, matrix = vectors(spark, crowded, labels.tolist()), np.sqrt(brute_force.squared_distances(crowded, crowded))
+    blocks = {(own, other): matrix[labels == own][:, labels == other] for own in set(labels) for other in set(labels)}
     expected = [(*pair, block.size, block.min(), block.mean(), block.max()) for pair, block in blocks.items()]
     assert_rows(class_distances(table, table, 3), expected, near=0)
 

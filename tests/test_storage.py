@@ -90,8 +90,10 @@ def test_label_deliveries_merge_in_any_order(spark, awkward_dir, tmp_path):
 def test_a_dataset_rerun_stores_only_new_pictures_and_follows_the_labels(spark, tmp_path):
     tables = awkward_tables()
     files, lines = tables["scan_files"], tables["label_lines"]
-    first = write_tables(tmp_path / "first", scan_files=[row for row in files if row[1] != "Patient_2"], label_lines=lines)
-    contradiction = [(900 + i, "Patient_5_Labels.csv", datetime(2025, 4, 1), i, text) for i, text in [(1, "IC,Label"), (2, "1,1")]]
+    early_files = [row for row in files if row[1] != "Patient_2"]
+    first = write_tables(tmp_path / "first", scan_files=early_files, label_lines=lines)
+    delivery = "Patient_5_Labels.csv", datetime(2025, 4, 1)
+    contradiction = [(901, *delivery, 1, "IC,Label"), (902, *delivery, 2, "1,1")]
     second = write_tables(tmp_path / "second", scan_files=files, label_lines=lines + contradiction)
     before = rows_of(scans.scan_dataset_build(spark, first, f"{tmp_path}/out"))
     after = rows_of(scans.scan_dataset_build(spark, second, f"{tmp_path}/out"))
@@ -107,7 +109,8 @@ def test_csv_readers(spark, tmp_path):
         (tmp_path / name).write_text(text)
     assert_rows(csv_files.read_csv_table(spark, f"{tmp_path}/a"), [(1, 'x, "y"')])
     assert_rows(csv_files.read_csv_matrix(spark, f"{tmp_path}/matrix"), [([1, 2.5],), ([3, 4],)])
-    assert csv_files.read_csv_named(spark, f"{tmp_path}/matrix", ["a-b", "c"]).dtypes == [("a-b", "int"), ("c", "double")]
+    named = csv_files.read_csv_named(spark, f"{tmp_path}/matrix", ["a-b", "c"])
+    assert named.dtypes == [("a-b", "int"), ("c", "double")]
     with pytest.raises(SPARK_FAILURE):
         csv_files.read_csv_table(spark, [f"{tmp_path}/a", f"{tmp_path}/swapped"]).collect()
     with pytest.raises(SPARK_FAILURE):

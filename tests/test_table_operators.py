@@ -61,7 +61,8 @@ def test_unknown_columns_are_errors(spark):
 def test_a_difference_in_length_is_reported(spark, caplog):
     left, right = spark.range(2), spark.range(10, 13).toDF("other")
     with caplog.at_level(logging.WARNING):
-        assert_rows(frames.attach_by_position(left, "id", right, "other").table, [(0, 0, 10), (1, 1, 11), (2, None, 12)])
+        attached = frames.attach_by_position(left, "id", right, "other")
+    assert_rows(attached.table, [(0, 0, 10), (1, 1, 11), (2, None, 12)])
     assert "3 values to 2 rows" in caplog.text
     with pytest.raises(DataError, match="3 values to 2 rows"):
         frames.attach_by_position(left, "id", right, "other", strict=True)
@@ -69,7 +70,7 @@ def test_a_difference_in_length_is_reported(spark, caplog):
 
 def test_positions_over_many_ranges_of_mixed_keys(spark, monkeypatch):
     monkeypatch.setattr(ordering, "ROWS_PER_RANGE", 25)
-    random, texts = np.random.default_rng(1), [None, "", "a", 'quote"\\', "é", "\U0001f600", "￿"]
+    random, texts = np.random.default_rng(1), [None, "", "a", 'quote"\\', "é", "\U0001f600", "\uffff"]
     times = [datetime(2025, 3, 9, 2, 30) + timedelta(microseconds=300 * i) for i in range(9)]
     rows = [(texts[random.integers(7)], times[random.integers(9)], i) for i in range(600)]
     expected = sorted(rows, key=lambda row: (row[0] is not None, row[0] or "", *row[1:]))
@@ -110,7 +111,8 @@ def test_tail_split_rounds_down_exactly(spark, n_rows, fraction, n_train):
 
 
 def test_box_and_histogram_of_a_column_with_an_outlier(spark):
-    table = small_table(spark, [(x, 0.1, None) for x in (1.0, 2.0, 3.0, 4.0, 5.0, 100.0, nan)], "x double, c double, e int")
+    rows = [(x, 0.1, None) for x in (1.0, 2.0, 3.0, 4.0, 5.0, 100.0, nan)]
+    table = small_table(spark, rows, "x double, c double, e int")
     boxes = distributions.box_stats(table, table.columns)
     assert_rows(boxes, [("x", 6, 2.25, 3.5, 4.75, 1.0, 5.0, 0, 1), ("c", 7, *[0.1] * 5, 0, 0)])
     assert_rows(distributions.box_outliers(table, ["x"], "c", boxes), [(0.1, "x", 100.0)])
