@@ -1,4 +1,7 @@
-"""The tables behind box plots, histograms and scatter plots. Only finite values take part."""
+"""The tables behind box plots, histograms and scatter plots. Only finite values take part.
+
+What is broadcast here has one row per column, or per column and bin, whatever the size of the table.
+"""
 
 from __future__ import annotations
 

@@ -6,6 +6,7 @@ import math
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -118,8 +119,8 @@ class Blocks:
         def summarise_partition(batches: Iterator[pa.RecordBatch]) -> np.ndarray:
             flat = np.zeros(size)
             totals = unflatten(flat, shapes)
-            for block in (block for batch in batches for block in batch["block"]):
-                points = np.frombuffer(block.as_buffer(), dtype).reshape(width, -1).T.astype(np.float64, copy=False)
+            for block in (block for batch in batches for block in _views(batch["block"], dtype)):
+                points = block.reshape(width, -1).T.astype(np.float64, copy=False)
                 for total, part in zip(totals, summarise(points), strict=True):
                     total += part
             return flat
@@ -157,4 +158,16 @@ def _slices(vector: np.ndarray, n_slices: int) -> pa.RecordBatch:
 
 def _numbers(slices: pa.Table | pa.RecordBatch, dtype: str) -> list[np.ndarray]:
     """The vectors in rows of :func:`_slices`, in order of their tasks."""
-    return [np.frombuffer(slices["numbers"][row].as_buffer(), dtype) for row in np.argsort(slices["task"].to_numpy())]
+    vectors = _views(slices["numbers"], dtype)
+    return [vectors[row] for row in np.argsort(slices["task"].to_numpy())]
+
+
+def _views(column: pa.Array | pa.ChunkedArray, dtype: str) -> list[np.ndarray]:
+    """The values of a binary column as arrays of numbers. Taking them one by one would copy each."""
+    views = []
+    for chunk in filter(len, column.chunks if isinstance(column, pa.ChunkedArray) else [column]):
+        wide = chunk.cast(pa.large_binary())
+        _, offsets, data = wide.buffers()
+        edges = np.frombuffer(offsets, np.int64)[wide.offset : wide.offset + len(wide) + 1]
+        views += [np.frombuffer(data[start:end], dtype) for start, end in pairwise(edges)]
+    return views

@@ -20,7 +20,7 @@ from fitloom.operators.csv_lines import loaded_lines, parse_matrix_lines, with_s
 from fitloom.operators.frames import Screened, screen, table_to_matrix
 from fitloom.operators.kmeans import MAX_CLUSTERS
 from fitloom.operators.matrices import Blocks, packed
-from fitloom.operators.sampling import Split, sample_rows, train_test
+from fitloom.operators.sampling import Split, sample_rows, sample_with_replacement, train_test
 from fitloom.sources.outputs import OutputFolder
 from fitloom.sources.tables import load_table
 
@@ -57,11 +57,12 @@ def point_blocks(spark: SparkSession, data_dir: str) -> AbstractContextManager[B
     return packed(screen_points(spread(load_table(spark, data_dir, "points"), "point_id")).accepted, POINT_WIDTH)
 
 
-def draw_starts(vectors: DataFrame, key: str, n: int, seed: int) -> tuple[list[int], np.ndarray]:
-    """The keys and vectors of ``n`` different random rows, or of all rows if there are fewer."""
+def draw_starts(vectors: DataFrame, key: str, n: int, seed: int, replace: bool = False) -> tuple[list[int], np.ndarray]:
+    """The keys and vectors of ``n`` random rows. Without ``replace`` they differ, and a shorter table gives all."""
     if not 1 <= n <= MAX_CLUSTERS:
         raise ModelError(f"a model has from 1 to {MAX_CLUSTERS} clusters, not {n}")
-    drawn = sorted(sample_rows(vectors.select(key, "features"), key, n, seed).collect(), key=lambda row: row.draw)
+    sample = (sample_with_replacement if replace else sample_rows)(vectors.select(key, "features"), key, n=n, seed=seed)
+    drawn = sorted(sample.collect(), key=lambda row: row.draw)
     return [row[key] for row in drawn], np.array([row.features for row in drawn], dtype=np.float64)
 
 

@@ -105,10 +105,19 @@ def gmm_likelihood_sweep(
 
 
 def gmm_init_random(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, k: int = 2, seed: int = 42
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    *,
+    k: int = 2,
+    seed: int = 42,
+    replace: bool = False,
 ) -> DataFrame:
-    """Start a mixture at random observations, with equal weights and the overall covariance. Writes the ``model``."""
-    _, means = _draw_means(usable_points(spark, data_dir), "point_id", k, seed)
+    """Start a mixture at random observations, with equal weights and the overall covariance.
+
+    Writes the ``model``. With ``replace`` an observation may be drawn twice, and two equal components never part.
+    """
+    _, means = _draw_means(usable_points(spark, data_dir), "point_id", k, seed, replace)
     with point_blocks(spark, data_dir) as blocks:
         model = mixture.gmm_init(blocks, means)
     OutputFolder(spark, output_dir, "gmm_init_random").write("model", model.to_table(spark))
@@ -170,8 +179,8 @@ def _stored(spark: SparkSession, data_dir: str, model_path: str | None, k: int |
     return models
 
 
-def _draw_means(vectors: DataFrame, key: str, k: int, seed: int) -> tuple[list[int], np.ndarray]:
-    start_ids, means = draw_starts(vectors, key, k, seed)
+def _draw_means(vectors: DataFrame, key: str, k: int, seed: int, replace: bool = False) -> tuple[list[int], np.ndarray]:
+    start_ids, means = draw_starts(vectors, key, k, seed, replace)
     if len(means) < k:
         raise ModelError(f"{len(means)} usable rows are too few for {k} components")
     return start_ids, means
