@@ -23,6 +23,8 @@ NOT_NUMERIC = "not_numeric"
 LOADED = "loaded"
 QUARANTINED = "quarantined"
 
+LINES_PER_STRETCH = 100_000  # The most lines of one file that share a join key.
+
 
 def parse_matrix_lines(lines: DataFrame, width: int, header: bool = False) -> DataFrame:
     """Add ``features`` to the lines that hold exactly ``width`` finite numbers, and a ``reason`` to the others.

@@ -14,12 +14,14 @@ from pyspark.sql import functions as F
 from fitloom.execution import cached
 from fitloom.functions.arrays import argmin, squared_difference
 from fitloom.functions.scalars import named, seeded_index
-from fitloom.operators.kmeans import MAX_PASSES, nearest_center, sizes_and_sums
+from fitloom.operators.centers import nearest_center, sizes_and_sums
+from fitloom.operators.kmeans import MAX_PASSES
 from fitloom.operators.matrices import to_matrix
 from fitloom.sources.storage import checkpoint
 
 MAX_TASK_VALUES = 1 << 21  # The largest group that one task fits alone: 16 MB of doubles.
 MAX_BROADCAST_VALUES = 1 << 20  # The most centre coordinates that are broadcast rather than joined by shuffle.
+LOOKUP_SALTS = 256  # Splits a group in the join that tells its rows how large it is.
 
 
 def kmeans_by_group(
@@ -43,9 +45,14 @@ def kmeans_by_group(
     if n_large == 0:
         return _fit_in_tasks(rows, k, width, max_passes).withColumnRenamed("group", group)
     can_broadcast = n_large * k * width <= max_broadcast_values
-    large = F.broadcast(large) if can_broadcast else large
-    small_fits = _fit_in_tasks(rows.join(large, "group", "left_anti"), k, width, max_passes)
-    large_fits = _fit_by_passes(rows.join(large, "group"), k, width, max_passes, can_broadcast)
+    if can_broadcast:
+        marked = rows.join(F.broadcast(large), "group", "left")
+    else:
+        copies = large.withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(LOOKUP_SALTS - 1))))
+        salted = rows.withColumn("salt", seeded_index(0, LOOKUP_SALTS, F.col("id")))
+        marked = salted.join(copies, ["group", "salt"], "left").drop("salt")
+    small_fits = _fit_in_tasks(marked.where(F.isnull("n_salts")), k, width, max_passes)
+    large_fits = _fit_by_passes(marked.where(F.isnotnull("n_salts")), k, width, max_passes, can_broadcast)
     return small_fits.unionByName(large_fits).withColumnRenamed("group", group)
 
 

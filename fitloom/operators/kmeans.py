@@ -4,29 +4,35 @@ MLlib's ``KMeans`` takes no starting centres and stops on a tolerance, so its fi
 assigns every row to its nearest centre, the lowest-numbered on a tie, and moves the centre of each non-empty
 cluster to its mean. A fit ends after the first pass that changes no assignment. One scan of the cached rows makes
 one pass of every unfinished fit, and only per-cluster sums leave the executors.
+
+Most passes of a long fit move the centres only a little, and then only rows near a border between two clusters can
+change. On a large table those rows are cached apart and scanned alone, which leaves the result exactly as it is.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
+from contextlib import ExitStack, closing
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fitloom.errors import ModelError
-from fitloom.execution import collect_at_most, small_table
+from fitloom.execution import parallelism
 from fitloom.functions.arrays import MAX_UNROLLED_WIDTH, Coordinates, argmin
+from fitloom.operators.centers import margins, nearest_center, sizes_and_sums
 from fitloom.operators.matrices import Blocks, slabs, to_matrix, with_nulls_of
 from fitloom.sources.progress import Progress
 
 MAX_PASSES = 300
-MAX_CLUSTERS = 65_536
 PASSES_PER_SAVE = 10
 MAX_COMPILED_TERMS = 256  # Centres times dimensions. Larger models are scored by matrix products instead.
-NEAR_TIE = 1e-12  # Relative gap below which a matrix product cannot be trusted to order two distances.
+
+MIN_BORDER_WORK = 1 << 23  # Multiplications per core and pass. Below it a scan costs no more than starting its job.
+BORDER_PASSES = 6  # A border is wide enough for this many passes at the centres' current speed.
+MAX_BORDER_WIDTH = 0.3  # Relative to the typical distance between neighbouring centres. Wider ones hold most rows.
 
 
 class KMeansFit(NamedTuple):
@@ -34,6 +40,8 @@ class KMeansFit(NamedTuple):
 
     centers: np.ndarray
     last_assigned: np.ndarray  # The centres that the last pass assigned rows to.
+    sizes: np.ndarray  # The count of the rows that it gave to each.
+    sums: np.ndarray  # Their sum, about a fixed origin.
     passes: int = 0
     converged: bool = False
 
@@ -60,14 +68,15 @@ def kmeans_fit(
     """
     progress = Progress(blocks.table.sparkSession, progress_dir, blocks.checksum, max_passes, *starts)
     saved = progress.load()
-    fits = _restore(saved, len(starts)) if saved else [KMeansFit(start, start) for start in starts]
-    while running := [i for i, fit in enumerate(fits) if not fit.converged and fit.passes < max_passes]:
-        advanced = _one_pass(blocks, [fits[i] for i in running], origin=starts[0][0])
-        for i, fit in zip(running, advanced, strict=True):
-            fits[i] = fit
-        passes = advanced[0].passes
-        if passes % PASSES_PER_SAVE == 0 or passes == max_passes or any(fit.converged for fit in advanced):
-            progress.save(passes, _state(fits))
+    fits = _restore(saved, len(starts)) if saved else [KMeansFit(s, s, np.zeros(len(s)), 0 * s) for s in starts]
+    with closing(_Borders(blocks)) as borders:
+        while running := {i: fit for i, fit in enumerate(fits) if not fit.converged and fit.passes < max_passes}:
+            advanced = _one_pass(borders.rows_that_may_move(running), list(running.values()), origin=starts[0][0])
+            for i, fit in zip(running, advanced, strict=True):
+                fits[i] = fit
+            passes = advanced[0].passes
+            if passes % PASSES_PER_SAVE == 0 or passes == max_passes or any(fit.converged for fit in advanced):
+                progress.save(passes, _state(fits))
     return fits
 
 
@@ -122,120 +131,92 @@ def cluster_members(assigned: DataFrame, dimensions: Sequence[int] = (0, 1)) ->
     return assigned.withColumns({f"x{d}": F.col("features")[d] for d in dimensions}).drop("features")
 
 
-def model_rows(table: DataFrame, k: int | None = None) -> dict[int, list[Row]]:
-    """The rows of a ``(k, component, ...)`` table in component order, for every model or only for ``k``."""
-    chosen = table if k is None else table.where(F.col("k") == k)
-    models: dict[int, list[Row]] = {} if k is None else {k: []}
-    for row in collect_at_most(chosen.orderBy("k", "component"), MAX_CLUSTERS, "model components"):
-        models.setdefault(row.k, []).append(row)
-    for size, rows in models.items():
-        if len(rows) != size or [row.component for row in rows] != list(range(size)):
-            raise ModelError(f"the model for k = {size} must hold each of its components, from 0, exactly once")
-    return models
-
-
-def finite_array(values: list, n_axes: int, what: str) -> np.ndarray:
-    """Nested lists from a model table as an array, or a ``ModelError`` that names ``what`` is malformed."""
-    try:
-        array = np.array(values, dtype=np.float64)
-    except ValueError as error:
-        raise ModelError(f"{what} differ in length") from error
-    if array.ndim != n_axes or array.size == 0 or not np.isfinite(array).all():
-        raise ModelError(f"{what} must hold finite numbers only")
-    return array
+def _with_squares(df: DataFrame, centers: np.ndarray) -> DataFrame:
+    point = Coordinates(centers.shape[1])
+    helpers = point.columns
+    return df.withColumns(helpers).withColumn("_squares", F.array(*map(point.squared_distance, centers))).drop(*helpers)
 
 
-def load_centers(table: DataFrame, k: int | None = None) -> dict[int, np.ndarray]:
-    """The checked centres in a ``(k, component, center)`` table, for every model or only for ``k``."""
-    return {
-        size: finite_array([row.center for row in rows], 2, f"the centres for k = {size}")
-        for size, rows in model_rows(table.select("k", "component", "center"), k).items()
-    }
+class _Borders:
+    """Chooses the rows that a pass has to scan.
 
+    By the triangle inequality, a row keeps its cluster as long as no two centres have together moved further than
+    its margin. So the rows with a margin up to some width serve every pass until the centres have used that up.
+    """
 
-def centers_table(spark: SparkSession, models: Sequence[np.ndarray]) -> DataFrame:
-    """Matrices of centres as the table that :func:`load_centers` reads."""
-    rows = [(len(centers), i, center.tolist()) for centers in models for i, center in enumerate(centers)]
-    return small_table(spark, rows, "k int, component int, center array<double>")
+    def __init__(self, blocks: Blocks):
+        self._all = self._chosen = blocks
+        self._limits: dict[int, tuple[np.ndarray, float]] = {}  # By fit: the centres when chosen, and the width.
+        self._cache = ExitStack()
 
+    def rows_that_may_move(self, fits: dict[int, KMeansFit]) -> Blocks:
+        """At least every row whose cluster under a fit's centres differs from that of its last pass."""
+        in_force = [(*limit, fits[i].centers) for i, limit in self._limits.items() if i in fits]
+        if in_force and all(_drift(chosen_at, centers) <= width for chosen_at, width, centers in in_force):
+            return self._chosen
+        self.close()
+        limits = {
+            i: (fit.last_assigned, BORDER_PASSES * _drift(fit.last_assigned, fit.centers)) for i, fit in fits.items()
+        }
+        if all(fit.passes for fit in fits.values()) and self._pays_off(list(limits.values())):
 
-def nearest_center(points: np.ndarray, centers: np.ndarray) -> np.ndarray:
-    """The number of each point's nearest centre, the lowest on a tie.
+            def is_near_a_border(points: np.ndarray) -> np.ndarray:
+                settled = [margins(points - own[0], own - own[0]) > width for own, width in limits.values()]
+                return ~np.all(settled, axis=0)
 
-    One matrix product ranks the centres. The few points that it leaves in doubt are measured directly.
-    """
-    lengths = (centers**2).sum(axis=1)
-    counters = np.stack([np.ones(len(centers)), np.arange(len(centers))]).astype(np.float32)
-    clusters = np.empty(len(points), np.intp)
-    for rows in slabs(len(points), min(len(centers), 512)):
-        scores = (-2 * centers) @ points[rows].T
-        scores += lengths[:, None]
-        slack = NEAR_TIE * (np.einsum("ij,ij->i", points[rows], points[rows]) + lengths.max())
-        contenders = ~(scores > scores.min(axis=0) + slack)
-        n_contenders, clusters[rows] = counters @ contenders.astype(np.float32)
-        doubtful = np.flatnonzero(n_contenders > 1)
-        if doubtful.size:
-            clusters[rows.start + doubtful] = _measure(points[rows][doubtful], centers, contenders[:, doubtful])
-    return clusters
-
-
-def sizes_and_sums(points: np.ndarray, clusters: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
-    """The count and the sum of the points in each of ``k`` clusters."""
-    sums = np.zeros((k, points.shape[1]))
-    for rows in slabs(len(points), min(k, 512)):
-        sums += (clusters[rows] == np.arange(k)[:, None]).astype(np.float64) @ points[rows]
-    return np.bincount(clusters, minlength=k), sums
+            self._chosen, self._limits = self._cache.enter_context(self._all.subset(is_near_a_border)), limits
+        return self._chosen
 
+    def close(self) -> None:
+        """Release the chosen rows."""
+        self._cache.close()
+        self._chosen, self._limits = self._all, {}
 
-def _with_squares(df: DataFrame, centers: np.ndarray) -> DataFrame:
-    point = Coordinates(centers.shape[1])
-    helpers = point.columns
-    return df.withColumns(helpers).withColumn("_squares", F.array(*map(point.squared_distance, centers))).drop(*helpers)
+    def _pays_off(self, limits: list[tuple[np.ndarray, float]]) -> bool:
+        work = self._all.n_rows * sum(centers.size for centers, _ in limits)
+        is_large = work >= MIN_BORDER_WORK * parallelism(self._all.table.sparkSession)
+        return is_large and all(width <= MAX_BORDER_WIDTH * margins(own, own).mean() for own, width in limits)
 
 
-def _measure(points: np.ndarray, centers: np.ndarray, contenders: np.ndarray) -> np.ndarray:
-    squares = np.full(contenders.shape, np.inf)
-    for i in np.flatnonzero(contenders.any(axis=1)):
-        squares[i, contenders[i]] = ((points[contenders[i]] - centers[i]) ** 2).sum(axis=1)
-    return squares.argmin(axis=0)
+def _drift(before: np.ndarray, after: np.ndarray) -> float:
+    """How far the two centres that moved most have moved together."""
+    return float(np.sort(np.linalg.norm(after - before, axis=1))[-2:].sum())
 
 
 def _one_pass(blocks: Blocks, fits: list[KMeansFit], origin: np.ndarray) -> list[KMeansFit]:
     """Advance each fit by one pass. Sums are taken about ``origin``, so a large offset costs no digits.
 
-    Changed rows are counted by assigning them again to the centres of the pass before, which needs no state per row.
+    After the first pass only the rows that change cluster are added up. They are found by assigning each row to the
+    centres of the pass before as well, which needs no state per row.
     """
 
-    def summarise(points: np.ndarray) -> Iterator[np.ndarray]:
+    def changes(points: np.ndarray, fit: KMeansFit) -> tuple[np.ndarray, np.ndarray, int]:
+        k, now = len(fit.centers), nearest_center(points, fit.centers - origin)
+        if fit.passes == 0:
+            return *sizes_and_sums(points, now, k), len(points)
+        before = nearest_center(points, fit.last_assigned - origin)
+        moved = np.flatnonzero(now != before)
+        joined, left = (sizes_and_sums(points[moved], clusters[moved], k) for clusters in (now, before))
+        return joined[0] - left[0], joined[1] - left[1], len(moved)
+
+    def summarise(points: np.ndarray) -> list:
         points = points - origin
-        for fit in fits:
-            clusters = nearest_center(points, fit.centers - origin)
-            yield from sizes_and_sums(points, clusters, len(fit.centers))
-            yield fit.passes and _any_moved(points, clusters, fit.last_assigned - origin)
+        return [part for fit in fits for part in changes(points, fit)]
 
-    shapes = [shape for fit in fits for shape in (fit.centers.shape[:1], fit.centers.shape, ())]
-    totals = iter(blocks.sum(summarise, shapes))
+    totals = iter(blocks.sum(summarise, [shape for fit in fits for shape in (fit.sizes.shape, fit.sums.shape, ())]))
     advanced = []
     for fit in fits:
-        sizes, sums, changed = next(totals)[:, None], next(totals), next(totals)
-        converged = fit.passes > 0 and not changed
-        means = np.where(sizes > 0, origin + sums / np.maximum(sizes, 1), fit.centers)
-        advanced.append(KMeansFit(fit.centers if converged else means, fit.centers, fit.passes + 1, converged))
+        sizes, sums, n_moved = fit.sizes + next(totals), fit.sums + next(totals), next(totals)
+        sums[sizes == 0] = 0
+        means = np.where(sizes[:, None] > 0, origin + sums / np.maximum(sizes, 1)[:, None], fit.centers)
+        advanced.append(KMeansFit(means, fit.centers, sizes, sums, fit.passes + 1, fit.passes > 0 and not n_moved))
     return advanced
 
 
-def _any_moved(points: np.ndarray, clusters: np.ndarray, earlier_centers: np.ndarray) -> bool:
-    """Whether any point had another cluster under the earlier centres. The search stops at the first that did."""
-    return any(
-        (nearest_center(points[rows], earlier_centers) != clusters[rows]).any()
-        for rows in (slice(len(points) // 8), slice(len(points) // 8, None))
-    )
-
-
 def _state(fits: list[KMeansFit]) -> dict[str, np.ndarray]:
     return {f"{name}_{i}": value for i, fit in enumerate(fits) for name, value in fit._asdict().items()}
 
 
 def _restore(state: dict[str, np.ndarray], n_fits: int) -> list[KMeansFit]:
     saved = ([state[f"{name}_{i}"] for name in KMeansFit._fields] for i in range(n_fits))
-    return [KMeansFit(centers, last, int(passes), bool(converged)) for centers, last, passes, converged in saved]
+    return [KMeansFit(*arrays, int(passes), bool(converged)) for *arrays, passes, converged in saved]

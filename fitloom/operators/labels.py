@@ -19,7 +19,7 @@ from fitloom.functions.csv_cells import (
     without_carriage_return,
 )
 from fitloom.functions.scalars import binarize_label, build_filename
-from fitloom.operators.csv_lines import BLANK, HEADER, WRONG_WIDTH
+from fitloom.operators.csv_lines import BLANK, HEADER, LINES_PER_STRETCH, WRONG_WIDTH
 from fitloom.operators.frames import with_computed
 
 # How label files and pictures are named, and the two columns that a label file must have.
@@ -29,7 +29,6 @@ COMPONENT_COLUMN, LABEL_COLUMN = "IC", "Label"
 
 DELIVERY = ["file_name", "sent_at"]
 PICTURE = ["patient", "image_name"]
-LINES_PER_STRETCH = 100_000
 
 
 def infer_schemas(lines: DataFrame) -> DataFrame:

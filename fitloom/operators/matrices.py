@@ -5,7 +5,7 @@ from __future__ import annotations
 import math
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from contextlib import contextmanager
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from itertools import pairwise
 
 import numpy as np
@@ -119,14 +119,31 @@ class Blocks:
         def summarise_partition(batches: Iterator[pa.RecordBatch]) -> np.ndarray:
             flat = np.zeros(size)
             totals = unflatten(flat, shapes)
-            for block in (block for batch in batches for block in _views(batch["block"], dtype)):
-                points = block.reshape(width, -1).T.astype(np.float64, copy=False)
+            for block in _blocks(batches, width, dtype):
+                points = block.astype(np.float64, copy=False)
                 for total, part in zip(totals, summarise(points), strict=True):
                     total += part
             return flat
 
         return unflatten(sum_over_tasks(self.table, summarise_partition, size), shapes)
 
+    @contextmanager
+    def subset(self, keep: Callable[[np.ndarray], np.ndarray]) -> Iterator[Blocks]:
+        """The rows that ``keep`` marks in each block, cached apart inside a ``with`` block.
+
+        They are picked during their first scan. The count and the checksum still describe the whole table.
+        """
+        width, dtype = self.width, self.dtype
+
+        def pick(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for block in _blocks(batches, width, dtype):
+                kept = block[keep(block.astype(np.float64, copy=False))]
+                if len(kept):
+                    yield pa.record_batch({"block": [kept.tobytes(order="F")]})
+
+        with cached(self.table.mapInArrow(pick, self.table.schema)) as table:
+            yield replace(self, table=table)
+
 
 @contextmanager
 def packed(df: DataFrame, width: int) -> Iterator[Blocks]:
@@ -148,6 +165,10 @@ def packed(df: DataFrame, width: int) -> Iterator[Blocks]:
         yield Blocks(table.select("block"), width, dtype, n_rows or 0, checksum)
 
 
+def _blocks(batches: Iterator[pa.RecordBatch], width: int, dtype: str) -> Iterator[np.ndarray]:
+    return (block.reshape(width, -1).T for batch in batches for block in _views(batch["block"], dtype))
+
+
 def _slices(vector: np.ndarray, n_slices: int) -> pa.RecordBatch:
     """A task's vector as rows of raw bytes, which pass through Spark far faster than lists of numbers."""
     offsets = (np.arange(n_slices + 1) * vector.size // n_slices * vector.itemsize).astype(np.int32)

@@ -18,7 +18,8 @@ from pyspark.sql import functions as F
 from fitloom.errors import ModelError
 from fitloom.execution import small_table
 from fitloom.functions.arrays import argmax
-from fitloom.operators.kmeans import MAX_PASSES, finite_array, kmeans_fit, kmeans_sse, model_rows, nearest_center
+from fitloom.operators.centers import finite_array, model_rows, nearest_center
+from fitloom.operators.kmeans import MAX_PASSES, kmeans_fit, kmeans_sse
 from fitloom.operators.matrices import Blocks, to_matrix, to_vectors
 from fitloom.sources.progress import Progress
 

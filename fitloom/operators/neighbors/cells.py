@@ -11,7 +11,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fitloom.functions.scalars import seeded_index
-from fitloom.operators.kmeans import MAX_CLUSTERS, kmeans_assign, kmeans_fit
+from fitloom.operators.centers import MAX_CLUSTERS
+from fitloom.operators.kmeans import kmeans_assign, kmeans_fit
 from fitloom.operators.matrices import packed, slabs, to_lists, to_matrix
 from fitloom.operators.neighbors.tiles import Routed
 from fitloom.operators.sampling import sample_rows

@@ -17,6 +17,7 @@ from fitloom.errors import ModelError
 from fitloom.execution import collect_at_most, small_table, spread, together
 from fitloom.functions.arrays import vector_defect
 from fitloom.operators import kmeans
+from fitloom.operators.centers import MAX_CLUSTERS, centers_table, load_centers
 from fitloom.operators.distributions import scatter_bins
 from fitloom.operators.grouped_kmeans import kmeans_by_group
 from fitloom.operators.matrices import packed
@@ -63,7 +64,7 @@ def kmeans_csv_elbow(
         models = [fit.centers for fit in kmeans.kmeans_fit(blocks, starts, progress_dir=output.path("progress"))]
         spreads = kmeans.kmeans_sse(blocks, models)
     objectives = small_table(spark, [(len(own.sizes), own.sse) for own in spreads], "k int, objective double")
-    output.write_all(centers=kmeans.centers_table(spark, models), objectives=objectives)
+    output.write_all(centers=centers_table(spark, models), objectives=objectives)
     rows = [
         (len(centers), i, blocks.n_rows, start_ids[i], center, own.sizes[i], own.sse)
         for centers, own in zip(models, spreads, strict=True)
@@ -92,7 +93,7 @@ def kmeans_csv_clusters(
         return small_table(spark, [], "line_id bigint, x0 double, x1 double, start_of int, cluster int")
     with packed(vectors, width) as blocks:
         centers = kmeans.kmeans_fit(blocks, [start], progress_dir=output.path("progress"))[0].centers
-    output.write("centers", kmeans.centers_table(spark, [centers]))
+    output.write("centers", centers_table(spark, [centers]))
     assigned = kmeans.kmeans_assign(with_start_of(vectors, "line_id", start_ids), centers)
     members = output.write("members", assigned, partition_by=["cluster"])
     return kmeans.cluster_members(members).select("line_id", "x0", "x1", "start_of", "cluster")
@@ -111,7 +112,7 @@ def kmeans_fit(
     with point_blocks(spark, data_dir) as blocks:
         (fit,) = kmeans.kmeans_fit(blocks, [start], progress_dir=output.path("progress"))
         sizes, squares = kmeans.kmeans_sse(blocks, [fit.centers])[0]
-    output.write_all(centers=kmeans.centers_table(spark, [fit.centers]), quarantine=rejected)
+    output.write_all(centers=centers_table(spark, [fit.centers]), quarantine=rejected)
     rows = [
         (i, dim, value, sizes[i], squares[i].sum(), fit.passes, fit.converged)
         for (i, dim), value in np.ndenumerate(fit.centers)
@@ -146,7 +147,7 @@ def kmeans_best_of_restarts(
         models = [fit.centers for fit in kmeans.kmeans_fit(blocks, starts, progress_dir=output.path("progress"))]
         objectives = [own.sse for own in kmeans.kmeans_sse(blocks, models)]
     best = int(np.argmin(objectives))
-    output.write("centers", kmeans.centers_table(spark, [models[best]]))
+    output.write("centers", centers_table(spark, [models[best]]))
     rows = [(i, blocks.n_rows, start_ids[i], objectives[i], i == best) for i in range(attempts)]
     return small_table(spark, rows, _RESTARTS)
 
@@ -188,7 +189,7 @@ def kmeans_scatter_bins(
 def digit_kmeans_labels(spark: SparkSession, data_dir: str, *, k: int = 10) -> DataFrame:
     """Cluster the digit images from the first ``k`` of them, ignoring labels, then count each cluster's labels."""
     images = usable_digits(spark, data_dir, need_label=False)
-    firsts = collect_at_most(images.orderBy("id").limit(k).select("features"), kmeans.MAX_CLUSTERS, "clusters")
+    firsts = collect_at_most(images.orderBy("id").limit(k).select("features"), MAX_CLUSTERS, "clusters")
     start = np.array([row.features for row in firsts] or [[0] * DIGIT_WIDTH], dtype=np.float64)
     with packed(spread(images, "id"), DIGIT_WIDTH) as blocks:
         centers = kmeans.kmeans_fit(blocks, [start])[0].centers
@@ -202,7 +203,7 @@ def stored_centers(
     spark: SparkSession, data_dir: str, model_path: str | None, k: int | None = None
 ) -> dict[int, np.ndarray]:
     """The centres in ``cluster_starts`` or at ``model_path`` by k, checked to be as wide as the observations."""
-    models = kmeans.load_centers(load_table(spark, data_dir, "cluster_starts", model_path), k)
+    models = load_centers(load_table(spark, data_dir, "cluster_starts", model_path), k)
     if any(centers.shape[1] != POINT_WIDTH for centers in models.values()):
         raise ModelError(f"every centre must hold {POINT_WIDTH} numbers")
     return models

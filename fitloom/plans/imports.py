@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from fitloom.operators.csv_lines import LINES_PER_STRETCH
 from fitloom.operators.ordering import with_position
 from fitloom.sources.outputs import OutputFolder
 from fitloom.sources.raw_files import scan_image_files, scan_text_lines
@@ -25,8 +26,13 @@ def import_csv_files(
     if table not in LINE_TABLES:
         raise ValueError(f"table must be one of {LINE_TABLES}")
     numbered = with_position(checkpoint(scan_text_lines(spark, data_dir, glob)), ["file_name", "place"], "line_id")
-    starts = numbered.groupBy("file_name").agg(F.min("line_id").alias("first_id"))
-    lines = numbered.join(starts, "file_name").withColumn("line_no", F.col("line_id") - F.col("first_id") + 1)
+    # A file's first id is joined to each stretch of its lines separately, so a very long file is no hot key.
+    numbered = numbered.withColumn("stretch", F.floor(F.col("line_id") / LINES_PER_STRETCH))
+    files = numbered.groupBy("file_name").agg(
+        F.min("line_id").alias("first_id"), F.sequence(F.min("stretch"), F.max("stretch")).alias("stretch")
+    )
+    lines = numbered.join(files.withColumn("stretch", F.explode("stretch")), ["file_name", "stretch"])
+    lines = lines.withColumn("line_no", F.col("line_id") - F.col("first_id") + 1)
     columns = StructType.fromDDL(SCHEMAS[table]).names
     return OutputFolder(spark, output_dir, "import_csv_files").write(f"{table}.parquet", lines.select(*columns))
 

@@ -16,9 +16,9 @@ from fitloom.errors import ModelError
 from fitloom.execution import spread
 from fitloom.functions.arrays import has_null, size_defect, vector_defect
 from fitloom.functions.scalars import is_finite
+from fitloom.operators.centers import MAX_CLUSTERS
 from fitloom.operators.csv_lines import loaded_lines, parse_matrix_lines, with_status
 from fitloom.operators.frames import Screened, screen, table_to_matrix
-from fitloom.operators.kmeans import MAX_CLUSTERS
 from fitloom.operators.matrices import Blocks, packed
 from fitloom.operators.sampling import Split, sample_rows, sample_with_replacement, train_test
 from fitloom.sources.outputs import OutputFolder
@@ -91,8 +91,10 @@ def digit_train_test(spark: SparkSession, data_dir: str) -> Split:
 
 
 def distinct_flowers(flowers: DataFrame) -> DataFrame:
-    """Each flower with four finite measures and a species, once. Also runs on a stream."""
-    return flowers.where(reduce(and_, (is_finite(F.col(name)) for name in MEASURES), F.isnotnull("species"))).distinct()
+    """Each flower with four finite measures and a species, once. Rows with the same id are copies."""
+    usable = flowers.where(reduce(and_, (is_finite(F.col(name)) for name in MEASURES), F.isnotnull("species")))
+    # A stream should remember ids only. A batch is faster on whole rows, which it hashes instead of sorting.
+    return usable.dropDuplicates(["flower_id"]) if usable.isStreaming else usable.distinct()
 
 
 def flower_vectors(flowers: DataFrame) -> DataFrame:

@@ -118,7 +118,7 @@ def stream_naive_bayes_fit(
 ) -> DataFrame:
     """Keep each species' prior, means and variances current as flowers arrive, some of them twice.
 
-    Repeats are dropped however late they come, so the state holds every flower seen; on a large stream choose the
+    Repeats are dropped however late they come, so the state holds every id seen; on a large stream choose the
     RocksDB state store. The ``moments`` are stored after every batch, and a loadable ``model`` after every run.
     """
     output = OutputFolder(spark, output_dir, "stream_naive_bayes_fit")

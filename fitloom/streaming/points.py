@@ -7,8 +7,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fitloom.execution import small_table
+from fitloom.operators.centers import model_rows
 from fitloom.operators.csv_lines import loaded_lines, parse_matrix_lines, with_status
-from fitloom.operators.kmeans import cluster_sums, kmeans_assign, model_rows
+from fitloom.operators.kmeans import cluster_sums, kmeans_assign
 from fitloom.operators.matrices import packed
 from fitloom.plans.clustering import stored_centers
 from fitloom.plans.inputs import POINT_WIDTH, screen_points

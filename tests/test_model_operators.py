@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from fitloom.errors import ModelError
 from fitloom.execution import small_table
 from fitloom.operators import classifiers, kmeans, matrices, mixture
+from fitloom.operators.centers import centers_table, load_centers
 from fitloom.operators.grouped_kmeans import kmeans_by_group
 from fitloom.operators.matrices import Blocks, packed
 from fitloom.operators.metrics import binary_metrics
@@ -77,6 +78,25 @@ def test_kmeans_goes_on_from_its_last_saved_pass(spark, tmp_path, monkeypatch):
     np.testing.assert_allclose(fresh[0].centers, whole[0].centers + 1)
 
 
+def test_scanning_only_rows_near_a_border_changes_nothing(spark, monkeypatch):
+    points = np.random.default_rng(8).normal(size=(3000, 2)) + [0, 1e4]
+    starts, scanned, one_pass = [points[:1], points[[0, 0, 1]], points[:2]], [], kmeans._one_pass
+
+    def counted_pass(blocks, *args, **options):
+        scanned.append(blocks.sum(lambda block: [len(block)], [()])[0])
+        return one_pass(blocks, *args, **options)
+
+    monkeypatch.setattr(kmeans, "MIN_BORDER_WORK", 0)
+    monkeypatch.setattr(kmeans, "_one_pass", counted_pass)
+    with packed(vectors(spark, points), 2) as blocks:
+        fits = kmeans.kmeans_fit(blocks, starts)
+    for fit, start in zip(fits, starts, strict=True):
+        centers, _, _, passes = brute_force.lloyd(points, start)
+        assert fit.passes == passes
+        np.testing.assert_allclose(fit.centers, centers, rtol=1e-12, atol=1e-12)
+    assert np.mean(scanned) < len(points) / 2
+
+
 @pytest.mark.parametrize(("max_broadcast_values", "max_passes"), [(10_000, 300), (0, 2)])
 def test_groups_too_large_for_a_task_get_the_same_fit(spark, max_broadcast_values, max_passes):
     groups = {"big": np.vstack([BLOBS] * 8), "equal": np.full((30, 2), 0.1), "small": CLOUD[:5, :2], "one": BLOBS[:1]}
@@ -139,7 +159,7 @@ def test_malformed_stored_mixtures_are_refused(spark, second_row, message):
 
 def test_missing_centres_are_refused(spark):
     with pytest.raises(ModelError, match="k = 3"):
-        kmeans.load_centers(kmeans.centers_table(spark, [BLOBS[:2]]), 3)
+        load_centers(centers_table(spark, [BLOBS[:2]]), 3)
 
 
 @pytest.mark.parametrize(
