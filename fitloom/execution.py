@@ -8,7 +8,7 @@ from contextlib import contextmanager
 from typing import Any
 
 import pyarrow as pa
-from pyspark import Broadcast, inheritable_thread_target
+from pyspark import Broadcast, StorageLevel, inheritable_thread_target
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -24,14 +24,15 @@ def parallelism(spark: SparkSession) -> int:
     return spark.sparkContext.defaultParallelism
 
 
-def spread(scan: DataFrame, *keys: str, min_per_core: float = 0.5) -> DataFrame:
-    """Spread a scan of few file splits evenly over the cores by the unique ``keys``, ahead of heavy per-row work.
+def spread(rows: DataFrame, key: str, min_per_core: float = 0.5, scan: DataFrame | None = None) -> DataFrame:
+    """Spread the rows of a few file splits evenly over the cores by their unique ``key``, ahead of heavy work.
 
     A table with at least ``min_per_core`` splits per core is not shuffled. The heavier the work per row, the more
-    an uneven last wave of tasks costs, and the higher this should be.
+    an uneven last wave of tasks costs, and the higher this should be. If ``rows`` comes from a join, pass the
+    ``scan`` behind it, because counting the partitions of a join would run it.
     """
-    cores, n_splits = parallelism(scan.sparkSession), scan.rdd.getNumPartitions()
-    return scan.repartition(cores * (n_splits // cores + 1), *keys) if n_splits < min_per_core * cores else scan
+    cores, n_splits = parallelism(rows.sparkSession), (rows if scan is None else scan).rdd.getNumPartitions()
+    return rows.repartition(cores * (n_splits // cores + 1), key) if n_splits < min_per_core * cores else rows
 
 
 def max_partial_results(spark: SparkSession) -> int:
@@ -42,6 +43,9 @@ def max_partial_results(spark: SparkSession) -> int:
 @contextmanager
 def cached(df: DataFrame) -> Iterator[DataFrame]:
     """Keep ``df`` in executor memory and on disk inside a ``with`` block. Lost partitions are recomputed."""
+    if df.storageLevel != StorageLevel.NONE:  # The caller's own cache is theirs to release.
+        yield df
+        return
     df.persist()
     try:
         yield df

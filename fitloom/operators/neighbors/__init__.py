@@ -1,12 +1,7 @@
 """Nearest-neighbour joins and classification between tables of any size."""
 
-from fitloom.operators.neighbors.search import (
-    approximate_neighbors,
-    class_distances,
-    knn_join,
-    nearest_neighbors,
-    neighbor_rows,
-)
+from fitloom.operators.neighbors.search import approximate_neighbors, knn_join, nearest_neighbors, neighbor_rows
+from fitloom.operators.neighbors.summary import class_distances
 from fitloom.operators.neighbors.voting import knn_accuracy_sweep, knn_classify, majority_vote
 
 __all__ = [

@@ -16,13 +16,13 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import ArrayType, DoubleType, LongType, StructType
+from pyspark.sql.types import ArrayType, LongType
 
 from fitloom.execution import cached, parallelism, together
 from fitloom.functions.scalars import named, seeded_index
 from fitloom.operators.matrices import to_lists, to_matrix
 from fitloom.operators.neighbors.cells import Cells, first_copies
-from fitloom.operators.neighbors.distances import MAX_PRUNED_WIDTH, all_distances, nearest_rows, rounding_step
+from fitloom.operators.neighbors.distances import MAX_PRUNED_WIDTH, nearest_rows, rounding_step
 from fitloom.operators.neighbors.tiles import Routed, in_one_cell, reduce_tiles
 from fitloom.operators.sampling import sample_rows
 from fitloom.sources.storage import checkpoint
@@ -107,36 +107,6 @@ def knn_join(queries: DataFrame, corpus: DataFrame, k: int, width: int, **search
     return neighbor_rows(nearest_neighbors(queries.select("id", "features"), corpus, k, width, **search_options))
 
 
-def class_distances(queries: DataFrame, corpus: DataFrame, width: int, sizes: Sequence[int] | None = None) -> DataFrame:
-    """The count and the least, mean and greatest distance of all pairs, by ``query_label`` and ``corpus_label``.
-
-    Every pair counts, but each tile is summarised where it is computed, so the distance matrix is never stored.
-    """
-    sides = [side.select("id", "features", "label") for side in (queries, corpus)]
-    counts = sizes or together(queries.sparkSession, *(side.count for side in sides))
-    schema = (
-        StructType()
-        .add("query_label", queries.schema["label"].dataType)
-        .add("corpus_label", corpus.schema["label"].dataType)
-        .add("n", LongType())
-        .add("least", DoubleType())
-        .add("total", DoubleType())
-        .add("greatest", DoubleType())
-    )
-    nothing = to_arrow_schema(schema).empty_table()
-
-    def summarise(left: pa.Table, right: pa.Table) -> pa.Table:
-        return _summarise_tile(left, right, width).cast(nothing.schema) if len(left) and len(right) else nothing
-
-    partials, _ = reduce_tiles(*map(in_one_cell, sides, counts), width, summarise, schema)
-    return partials.groupBy("query_label", "corpus_label").agg(
-        F.sum("n").alias("n_pairs"),
-        F.min("least").alias("min_distance"),
-        (F.sum("total") / F.sum("n")).alias("mean_distance"),
-        F.max("greatest").alias("max_distance"),
-    )
-
-
 class _Search:
     """The settings of one search, and its two plans."""
 
@@ -213,22 +183,3 @@ def _search_distinct(
     found = nearest_neighbors(*sides, k, width, decimals=decimals, across_folds=across_folds)
     per_salt = found.drop("id").withColumnRenamed("_vector", "features").withColumn("_salt", F.explode("_salt"))
     return salted.join(per_salt, [*same, "_salt"]).select(*map(named, queries.drop("features").columns), "neighbors")
-
-
-def _summarise_tile(queries: pa.Table, corpus: pa.Table, width: int) -> pa.Table:
-    codes = corpus["label"].combine_chunks().dictionary_encode(null_encoding="encode")
-    sizes = np.bincount(codes.indices.to_numpy())
-    by_label = to_matrix(corpus["features"], width)[np.argsort(codes.indices.to_numpy())]
-    keys, folds = ["query_label", "corpus_label"], {"n": "sum", "least": "min", "total": "sum", "greatest": "max"}
-
-    def combined(table: pa.Table) -> pa.Table:
-        totals = table.group_by(keys, use_threads=False).aggregate(list(folds.items()))
-        return totals.rename_columns({f"{name}_{fold}": name for name, fold in folds.items()}).select([*keys, *folds])
-
-    parts, starts = [], sizes.cumsum() - sizes
-    for rows, distances in all_distances(to_matrix(queries["features"], width), by_label):
-        own, other = np.indices((len(distances), len(sizes))).reshape(2, -1)
-        reduced = [fold.reduceat(distances, starts, axis=1).ravel() for fold in (np.minimum, np.add, np.maximum)]
-        labels = [queries["label"].take(rows.start + own), codes.dictionary.take(other)]
-        parts.append(combined(pa.table([*labels, sizes[other], *reduced], [*keys, *folds])))
-    return combined(pa.concat_tables(parts))

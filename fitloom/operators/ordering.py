@@ -7,15 +7,15 @@ from collections.abc import Sequence
 from contextlib import nullcontext
 from itertools import accumulate
 
-from pyspark.sql import Column, DataFrame, Row, Window
+from pyspark.sql import Column, DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
 from fitloom.execution import cached, parallelism
 from fitloom.functions.scalars import constant, named, seeded_index
 
-ROWS_PER_RANGE = 2_000_000
-MIN_ROWS_PER_CORE = 20_000
+MIN_ROWS_PER_RANGE = 20_000
+MAX_ROWS_PER_RANGE = 2_000_000
 MIN_RANGES = 4
 MAX_RANGES = 65_536
 SAMPLED_KEYS_PER_RANGE = 20
@@ -41,8 +41,7 @@ class Ordering:
         spans = keyed.select("_key", self._span().alias("_span"))
         with cached(spans) if cache_keys else nullcontext():
             n_rows = spans.count()
-            busy_cores = min(parallelism(df.sparkSession), n_rows // MIN_ROWS_PER_CORE)
-            self._n_ranges = min(MAX_RANGES, max(MIN_RANGES, busy_cores, n_rows // ROWS_PER_RANGE))
+            self._n_ranges = _count_ranges(df.sparkSession, n_rows)
             cuts = _cuts(spans, n_rows, self._n_ranges)
             sizes = dict(_with_range(spans, cuts, self._n_ranges).groupBy("_range").sum("_span").collect())
         self._rows = _with_range(keyed, cuts, self._n_ranges).drop("_key")
@@ -86,6 +85,12 @@ def first_per_label(df: DataFrame, label: str, order: str) -> DataFrame:
     return df.groupBy(named(label)).agg(F.min_by(F.struct("*"), named(order)).alias("_first")).select("_first.*")
 
 
+def _count_ranges(spark: SparkSession, n_rows: int) -> int:
+    """One per core or shuffle partition if there are rows enough, and more where ranges would grow too long."""
+    wanted = max(parallelism(spark), int(spark.conf.get("spark.sql.shuffle.partitions")))
+    return min(MAX_RANGES, max(MIN_RANGES, min(wanted, n_rows // MIN_ROWS_PER_RANGE), n_rows // MAX_ROWS_PER_RANGE))
+
+
 def _whole_key(keys: Sequence[Column]) -> Column:
     return keys[0] if len(keys) == 1 else F.struct(*(key.alias(f"k{i}") for i, key in enumerate(keys)))
 

@@ -127,7 +127,8 @@ def prepared_pictures(
 
 def labelled_images(spark: SparkSession, data_dir: str) -> DataFrame:
     """The training images, prepared on the fly for a job that reads them once."""
-    usable = _matched(spark, data_dir).where(F.col("status") == "ok").select("file_id", "patient", "label", "content")
+    pictures = _pictures(spark, data_dir)
+    usable = _spread(_usable(_matched(spark, data_dir, pictures)), pictures)
     return decode_images(usable, PREPARED_SIZE, PREPARED_CROP).where(F.isnull("reason")).drop("reason")
 
 
@@ -147,11 +148,11 @@ def build_dataset(
     Unreadable, unlabelled and conflicting pictures go to ``quarantine``.
     """
     table = "images_{}x{}_rows{}-{}_columns{}-{}".format(*size, *crop)
-    matched = _matched(spark, data_dir, pictures_path, labels_path)
-    usable = matched.where(F.col("status") == "ok").select(*PICTURE_KEYS, "label", "content")
-    earlier = output.read_parts(table)
+    pictures = _pictures(spark, data_dir, pictures_path)
+    matched = _matched(spark, data_dir, pictures, labels_path)
+    usable, earlier = _usable(matched), output.read_parts(table)
     new = usable if earlier is None else usable.join(earlier.select(*PICTURE_KEYS), PICTURE_KEYS, "left_anti")
-    output.write(table, decode_images(new, size, crop).where(F.isnull("reason")).drop("reason"))
+    output.write(table, decode_images(_spread(new, pictures), size, crop).where(F.isnull("reason")).drop("reason"))
     images = output.read_parts(table)
     stored = images.select(*PICTURE_KEYS, F.lit(True).alias("is_stored"))
     outcomes = matched.join(stored, PICTURE_KEYS, "left")
@@ -178,18 +179,20 @@ def _labels(spark: SparkSession, data_dir: str, path: str | None = None) -> Data
     return labels.parse_label_lines(load_table(spark, data_dir, "label_lines", path)).where(F.isnull("reason"))
 
 
-def _matched(
-    spark: SparkSession, data_dir: str, pictures_path: str | None = None, labels_path: str | None = None
-) -> DataFrame:
+def _matched(spark: SparkSession, data_dir: str, pictures: DataFrame, labels_path: str | None = None) -> DataFrame:
     """Pictures meet their labels while they are still compressed, at a fraction of the size of their pixels."""
-    pictures = _spread(_pictures(spark, data_dir, pictures_path)).withColumnRenamed("file_name", "image_name")
+    pictures = pictures.withColumnRenamed("file_name", "image_name")
     own_labels = staged(_labels(spark, data_dir, labels_path).select(*labels.PICTURE, "label"))
     return labels.attach_labels(pictures, own_labels).withColumnRenamed("image_name", "file_name")
 
 
-def _spread(pictures: DataFrame) -> DataFrame:
-    """A picture takes a thousand times longer to process than to shuffle, so a few waves of splits are evened out."""
-    return spread(pictures, "patient", "file_name", min_per_core=4)
+def _usable(matched: DataFrame) -> DataFrame:
+    return matched.where(F.col("status") == "ok").select(*PICTURE_KEYS, "label", "content")
+
+
+def _spread(pictures: DataFrame, scan: DataFrame | None = None) -> DataFrame:
+    """A picture takes far longer to process than to shuffle, so even a few waves of splits are evened out."""
+    return spread(pictures, "file_id", min_per_core=4, scan=scan)
 
 
 def _described(images: DataFrame) -> DataFrame:

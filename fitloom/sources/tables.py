@@ -4,8 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from fitloom.errors import DataError
 from fitloom.functions.scalars import named
-from fitloom.sources.outputs import read_table
+from fitloom.sources.outputs import read_table, versions
 from fitloom.sources.storage import escape_glob
 
 _LINES = "line_id bigint, file_name string, line_no bigint, line_text string"
@@ -43,6 +44,8 @@ def load_table(spark: SparkSession, data_dir: str, name: str, path: str | None =
 
 def stream_table(spark: SparkSession, data_dir: str, name: str, files_per_batch: int) -> DataFrame:
     """The Parquet file or folder ``<data_dir>/<name>.parquet`` as a stream of the files that land there."""
+    if versions(spark, f"{data_dir}/{name}.parquet"):
+        raise DataError(f"{name} is a job's output, whose versions replace each other; a stream needs plain files")
     reader = spark.readStream.schema(SCHEMAS[name]).option("maxFilesPerTrigger", files_per_batch)
     # A file stream accepts a single file only when its path is a pattern, which the braces make it.
     return reader.parquet(f"{escape_glob(data_dir)}/{{{name}.parquet}}")

@@ -109,6 +109,19 @@ def test_groups_too_large_for_a_task_get_the_same_fit(spark, max_broadcast_value
     assert_rows(kmeans_by_group(table, "label", 2, 2, max_passes, 20, max_broadcast_values), expected)
 
 
+def test_a_fit_survives_losing_its_cached_blocks(spark, monkeypatch):
+    one_pass = kmeans._one_pass
+
+    def pass_after_a_loss(*args, **options):
+        spark.catalog.clearCache()
+        return one_pass(*args, **options)
+
+    monkeypatch.setattr(kmeans, "_one_pass", pass_after_a_loss)
+    with packed(vectors(spark, BLOBS), 2) as blocks:
+        (fit,) = kmeans.kmeans_fit(blocks, [BLOBS[:2]])
+    assert (fit.centers.tolist(), fit.passes) == ([[1, 1], [11, 11]], 3)
+
+
 def test_mixture_on_two_blobs(spark):
     with packed(vectors(spark, BLOBS), 2) as blocks:
         start = mixture.gmm_init(blocks, BLOBS[[0, 7]])

@@ -69,7 +69,7 @@ def test_a_difference_in_length_is_reported(spark, caplog):
 
 
 def test_positions_over_many_ranges_of_mixed_keys(spark, monkeypatch):
-    monkeypatch.setattr(ordering, "ROWS_PER_RANGE", 25)
+    monkeypatch.setattr(ordering, "MAX_ROWS_PER_RANGE", 25)
     random, texts = np.random.default_rng(1), [None, "", "a", 'quote"\\', "é", "\U0001f600", "\uffff"]
     times = [datetime(2025, 3, 9, 2, 30) + timedelta(microseconds=300 * i) for i in range(9)]
     rows = [(texts[random.integers(7)], times[random.integers(9)], i) for i in range(600)]
@@ -80,7 +80,7 @@ def test_positions_over_many_ranges_of_mixed_keys(spark, monkeypatch):
 
 def test_a_hot_first_key_is_split_between_tasks(spark):
     cores = spark.sparkContext.defaultParallelism
-    n_rows = cores * ordering.MIN_ROWS_PER_CORE
+    n_rows = cores * ordering.MIN_ROWS_PER_RANGE
     table = spark.range(n_rows).withColumn("key", F.when(F.col("id") % 2 == 0, 7).otherwise(F.col("id")))
     numbered = ordering.with_position(table, ["key", "id"]).withColumn("task", F.spark_partition_id())
     tasks = numbered.groupBy("task").agg(F.count("*").alias("n"), F.max("pos")).collect()
