@@ -88,7 +88,7 @@ def seeded_index(seed: int, size: int | Column, *values: Column) -> Column:
 
 def bin_index(value: Column, low: float, high: float, bins: int) -> Column:
     """Which of ``bins`` equal bins holds a finite value. A value on an edge goes up; the last bin is closed."""
-    index = F.floor(bins * (value - low) / (high - low) + BIN_EDGE_TOLERANCE)
+    index = F.floor(F.try_divide(bins * (value - low), F.lit(high - low)) + BIN_EDGE_TOLERANCE)
     return F.when(is_finite(value), F.least(index, F.lit(bins - 1)).cast("int"))
 
 

@@ -31,7 +31,7 @@ MAX_DIRECT_PAIRS = 1 << 38  # Up to here, tiles over all pairs cost less than di
 MIN_EXACT_CELL_ROWS = 16_384
 MAX_MERGED_LISTS = 1_024  # Lists of one query that one aggregation merges.
 CALIBRATION_QUERIES = 256
-APPROXIMATE_CELL_PASSES = 2
+CELL_PASSES = 2  # Of k-means, to shape the cells of an approximate search.
 
 
 def nearest_neighbors(
@@ -73,21 +73,17 @@ def approximate_neighbors(
     """
     corpus = corpus.select("id", "features", *_label(corpus))
     search = _Search(k, width)
-    with cached(corpus):
-        n_corpus = corpus.count()
-        if n_corpus <= k:
-            return nearest_neighbors(queries, corpus, k, width)
-        cells = Cells(corpus, n_corpus, width, math.sqrt(n_corpus), APPROXIMATE_CELL_PASSES, seed).thin_out(k)
-    probes = sample_rows(queries.select("id", "features"), "id", CALIBRATION_QUERIES, seed)
-    probes = probes.withColumn("ranking", cells.nearest(len(cells.pivots), 0))
-    exact = search.in_cells(
-        in_one_cell(probes, CALIBRATION_QUERIES),
-        in_one_cell(cells.corpus.rows.withColumn("label", F.col("cell")), n_corpus),
-    )
-    visits = exact.select("ranking", F.explode("neighbors.label").alias("cell"))
-    needed = visits.agg(F.ceil(F.percentile(F.array_position("ranking", F.col("cell")), recall))).first()[0]
-    routed = cells.route(checkpoint(queries.withColumn("cells", cells.nearest(needed or 1, k))))
-    return search.in_cells(routed, cells.corpus)
+
+    def divide() -> Cells | None:
+        with cached(corpus):
+            n_rows = corpus.count()
+            return Cells(corpus, n_rows, width, math.sqrt(n_rows), CELL_PASSES, seed).thin_out(k) if n_rows else None
+
+    cells, stored = together(queries.sparkSession, divide, lambda: checkpoint(queries))
+    if cells is None:
+        return nearest_neighbors(stored, corpus, k, width)
+    chosen = cells.nearest(search.cells_needed(stored, cells, recall, seed), k)
+    return search.in_cells(cells.route(checkpoint(stored.withColumn("cells", chosen))), cells.corpus)
 
 
 def neighbor_rows(found: DataFrame) -> DataFrame:
@@ -108,7 +104,7 @@ def knn_join(queries: DataFrame, corpus: DataFrame, k: int, width: int, **search
 
 
 class _Search:
-    """The settings of one search, and its two plans."""
+    """The settings of one search, and the plans that carry it out."""
 
     def __init__(self, k: int, width: int, decimals: int | None = None, across_folds: bool = False):
         if k < 1:
@@ -148,6 +144,16 @@ class _Search:
         routed = cells.route(checkpoint(bounded.withColumn("cells", others).drop("_radius")))
         return self._merge(near.unionByName(self.in_cells(routed, cells.corpus)))
 
+    def cells_needed(self, queries: DataFrame, cells: Cells, recall: float, seed: int) -> int:
+        """How many of their nearest cells hold the share ``recall`` of the exact neighbours of sampled queries."""
+        probes = sample_rows(queries.select("id", "features"), "id", CALIBRATION_QUERIES, seed)
+        exact = self.in_cells(
+            in_one_cell(probes.withColumn("ranking", cells.nearest(len(cells.pivots), 0)), CALIBRATION_QUERIES),
+            in_one_cell(cells.corpus.rows.withColumn("label", F.col("cell")), cells.corpus.sizes.sum()),
+        )
+        visits = exact.select("ranking", F.explode("neighbors.label").alias("cell"))
+        return visits.agg(F.ceil(F.percentile(F.array_position("ranking", F.col("cell")), recall))).first()[0] or 1
+
     def _merge(self, lists: DataFrame) -> DataFrame:
         best = F.slice(F.sort_array(F.flatten(F.collect_list("neighbors"))), 1, self.k)
         return lists.groupBy(*map(named, lists.drop("neighbors").columns)).agg(best.alias("neighbors"))

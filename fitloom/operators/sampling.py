@@ -7,15 +7,15 @@ from collections.abc import Sequence
 from fractions import Fraction
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fitloom.execution import cached, max_partial_results
 from fitloom.functions.scalars import named, seeded_hash, seeded_index
 from fitloom.operators.ordering import Ordering, with_position
 
-# The most rows that are picked as a top-k, which ends in one task. Beyond it rows are numbered range by range.
-MAX_TOP_K = 10_000
+# The most rows that all tasks together send to the one that ends a top-k. Beyond it rows are numbered range by range.
+MAX_TOP_K = 4_000_000
 
 
 class Split(NamedTuple):
@@ -46,11 +46,10 @@ def sample_rows(df: DataFrame, key: str, n: int, seed: int) -> DataFrame:
 
     They are the first rows of :func:`shuffle_rows`.
     """
-    if n > MAX_TOP_K:
+    if not _suits_top_k(df, n):
         return shuffle_rows(df, key, seed, "draw").where(F.col("draw") < n)
     ranked = df.select(seeded_hash(seed, named(key)).alias("rank"), named(key).alias("key"), F.struct("*").alias("row"))
-    lowest = ranked.coalesce(max_partial_results(df.sparkSession)).orderBy("rank", "key").limit(n)
-    drawn = lowest.agg(F.sort_array(F.collect_list(F.struct("*"))).alias("rows"))
+    drawn = _top(ranked, n, "rank", "key").agg(F.sort_array(F.collect_list(F.struct("*"))).alias("rows"))
     numbered = drawn.select(F.posexplode("rows.row").alias("draw", "row"))
     return numbered.select("row.*", F.col("draw").cast("bigint"))
 
@@ -93,8 +92,8 @@ def train_test(df: DataFrame, key: str, train_share: Fraction | float) -> Split:
         n_test = n_rows - n_train
         if n_test == 0:
             return Split(df, df.limit(0), n_train, n_test)
-        if n_test <= MAX_TOP_K:
-            (boundary,) = keys.orderBy(F.desc("key")).limit(n_test).agg(F.min("key")).first()
+        if _suits_top_k(keys, n_test):
+            (boundary,) = _top(keys, n_test, F.desc("key")).agg(F.min("key")).first()
         else:
             boundary = Ordering(keys, ["key"]).rows_at([n_train])[n_train].key
     return Split(df.where(named(key) < boundary), df.where(named(key) >= boundary), n_train, n_test)
@@ -109,3 +108,11 @@ def with_fold(df: DataFrame, key: str, folds: int) -> DataFrame:
     """Add ``fold``: the rows are dealt out to the folds in turn, in order of ``key``."""
     numbered = Ordering(df, [key], cache_keys=True).with_position("fold")
     return numbered.withColumn("fold", (F.col("fold") % folds).cast("int"))
+
+
+def _suits_top_k(df: DataFrame, n: int) -> bool:
+    return n * max_partial_results(df.sparkSession) <= MAX_TOP_K
+
+
+def _top(df: DataFrame, n: int, *order: str | Column) -> DataFrame:
+    return df.coalesce(max_partial_results(df.sparkSession)).orderBy(*order).limit(n)

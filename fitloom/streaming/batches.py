@@ -27,7 +27,7 @@ def keep_current(aggregate: DataFrame, output: OutputFolder, name: str) -> DataF
 
     def publish(current: DataFrame, _: int) -> None:
         # A replayed batch is written again as a further version, because Spark commits its state only if it runs.
-        output.write(name, current.hint("rebalance"))
+        output.write(name, current)
 
     run_available(aggregate.writeStream.outputMode("complete").foreachBatch(publish), output)
     stored = output.read(name)
