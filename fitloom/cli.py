@@ -48,6 +48,19 @@ _MODULES = (
 )
 JOBS: dict[str, Callable[..., DataFrame]] = {job.__name__: job for module in _MODULES for job in module.JOBS}
 
+_HELP = {
+    "output_dir": "where the job keeps its tables; by default a new folder under spark.checkpoint.dir",
+    "model_path": "a stored model to use in place of cluster_starts",
+    "weights_path": "stored weights to use in place of net_weights",
+    "pictures_path": "a table to use in place of scan_files",
+    "labels_path": "a table to use in place of label_lines",
+    "rows_path": "a table to use in place of sheet_rows",
+    "tags_path": "a table to use in place of sheet_tags",
+    "width": "how many numbers a well-formed vector has",
+    "size": "height and width to resize to",
+    "crop": "top, bottom, left and right of the part to keep",
+}
+
 
 def build_parser() -> argparse.ArgumentParser:
     """One subcommand per job."""
@@ -62,7 +75,8 @@ def build_parser() -> argparse.ArgumentParser:
         for parameter in list(inspect.signature(job, eval_str=True).parameters.values())[2:]:
             if options := _option(parameter.annotation):
                 flag = "--" + parameter.name.replace("_", "-")
-                command.add_argument(flag, default=parameter.default, help="default: %(default)s", **options)
+                text = _HELP.get(parameter.name, "") + ("" if parameter.default is None else " (default: %(default)s)")
+                command.add_argument(flag, default=parameter.default, help=text, **options)
     return parser
 
 

@@ -7,14 +7,13 @@ can name either, to score other rows or to fit further.
 from __future__ import annotations
 
 from collections.abc import Sequence
-from functools import partial
 
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fitloom.errors import ModelError
-from fitloom.execution import collect_at_most, small_table, spread, together
+from fitloom.execution import collect_at_most, small_table, spread
 from fitloom.functions.arrays import vector_defect
 from fitloom.operators import kmeans
 from fitloom.operators.centers import MAX_CLUSTERS, centers_table, load_centers
@@ -100,16 +99,22 @@ def kmeans_csv_clusters(
 
 
 def kmeans_fit(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, k: int = 9, model_path: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    *,
+    k: int = 9,
+    model_path: str | None = None,
+    width: int = POINT_WIDTH,
 ) -> DataFrame:
     """Fit k-means to convergence from given centres, with one row per cluster and dimension.
 
     Writes the ``centers``, and malformed vectors to ``quarantine``. A rerun goes on from the last saved pass.
     """
     output = OutputFolder(spark, output_dir, "kmeans_fit")
-    start = stored_centers(spark, data_dir, model_path, k)[k]
-    rejected = screen_points(load_table(spark, data_dir, "points")).rejected
-    with point_blocks(spark, data_dir) as blocks:
+    start = stored_centers(spark, data_dir, model_path, width, k)[k]
+    rejected = screen_points(load_table(spark, data_dir, "points"), width).rejected
+    with point_blocks(spark, data_dir, width) as blocks:
         (fit,) = kmeans.kmeans_fit(blocks, [start], progress_dir=output.path("progress"))
         sizes, squares = kmeans.kmeans_sse(blocks, [fit.centers])[0]
     output.write_all(centers=centers_table(spark, [fit.centers]), quarantine=rejected)
@@ -120,10 +125,12 @@ def kmeans_fit(
     return small_table(spark, rows, _FIT)
 
 
-def kmeans_elbow(spark: SparkSession, data_dir: str, *, model_path: str | None = None) -> DataFrame:
+def kmeans_elbow(
+    spark: SparkSession, data_dir: str, *, model_path: str | None = None, width: int = POINT_WIDTH
+) -> DataFrame:
     """The objective before and after a separate fit of every given start, to choose k."""
-    starts = list(stored_centers(spark, data_dir, model_path).values())
-    with point_blocks(spark, data_dir) as blocks:
+    starts = list(stored_centers(spark, data_dir, model_path, width).values())
+    with point_blocks(spark, data_dir, width) as blocks:
         fits = kmeans.kmeans_fit(blocks, starts)
         spreads = kmeans.kmeans_sse(blocks, starts + [fit.centers for fit in fits])
     rows = [
@@ -134,16 +141,23 @@ def kmeans_elbow(spark: SparkSession, data_dir: str, *, model_path: str | None =
 
 
 def kmeans_best_of_restarts(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, k: int = 9, attempts: int = 5, seed: int = 42
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    *,
+    k: int = 9,
+    attempts: int = 5,
+    seed: int = 42,
+    width: int = POINT_WIDTH,
 ) -> DataFrame:
     """Fit from several random starts and write the ``centers`` of the fit with the lowest objective."""
     output = OutputFolder(spark, output_dir, "kmeans_best_of_restarts")
-    points = usable_points(spark, data_dir)
-    draws = together(spark, *(partial(draw_starts, points, "point_id", k, seed + i) for i in range(attempts)))
-    start_ids, starts = zip(*draws, strict=True)
-    if len(starts[0]) < k:
+    drawn_ids, drawn = draw_starts(usable_points(spark, data_dir, width), "point_id", k * attempts, seed)
+    if len(drawn) < k:
         return small_table(spark, [], _RESTARTS)
-    with point_blocks(spark, data_dir) as blocks:
+    picks = np.arange(k * attempts).reshape(attempts, k) % len(drawn)  # One draw serves all attempts.
+    start_ids, starts = np.array(drawn_ids)[picks], drawn[picks]
+    with point_blocks(spark, data_dir, width) as blocks:
         models = [fit.centers for fit in kmeans.kmeans_fit(blocks, starts, progress_dir=output.path("progress"))]
         objectives = [own.sse for own in kmeans.kmeans_sse(blocks, models)]
     best = int(np.argmin(objectives))
@@ -152,37 +166,46 @@ def kmeans_best_of_restarts(
     return small_table(spark, rows, _RESTARTS)
 
 
-def kmeans_per_source(spark: SparkSession, data_dir: str) -> DataFrame:
+def kmeans_per_source(spark: SparkSession, data_dir: str, *, width: int = POINT_WIDTH) -> DataFrame:
     """A separate two-cluster fit for every source, from its first two observations: cluster sizes and objective."""
-    points = usable_points(spark, data_dir).withColumnRenamed("point_id", "id")
-    fits, sizes = kmeans_by_group(points, "source_id", 2, POINT_WIDTH), F.col("sizes")
+    points = usable_points(spark, data_dir, width).withColumnRenamed("point_id", "id")
+    fits, sizes = kmeans_by_group(points, "source_id", 2, width), F.col("sizes")
     return fits.select("source_id", sizes[0].alias("n_0"), sizes[1].alias("n_1"), "sse")
 
 
-def kmeans_assign(spark: SparkSession, data_dir: str, *, k: int = 9, model_path: str | None = None) -> DataFrame:
+def kmeans_assign(
+    spark: SparkSession, data_dir: str, *, k: int = 9, model_path: str | None = None, width: int = POINT_WIDTH
+) -> DataFrame:
     """Every observation's nearest stored centre and its squared distance, both null for a malformed vector."""
-    centers, features = stored_centers(spark, data_dir, model_path, k)[k], F.col("features")
-    well_formed = F.when(vector_defect(features, POINT_WIDTH).isNull(), features)
+    centers, features = stored_centers(spark, data_dir, model_path, width, k)[k], F.col("features")
+    well_formed = F.when(vector_defect(features, width).isNull(), features)
     points = load_table(spark, data_dir, "points").select("point_id", well_formed.alias("features"))
     return kmeans.kmeans_assign(points, centers).drop("features")
 
 
 def points_center_distances(
-    spark: SparkSession, data_dir: str, *, k: int = 9, model_path: str | None = None
+    spark: SparkSession, data_dir: str, *, k: int = 9, model_path: str | None = None, width: int = POINT_WIDTH
 ) -> DataFrame:
     """The Euclidean distance from every well-formed observation to every stored centre."""
-    centers = stored_centers(spark, data_dir, model_path, k)[k]
-    return kmeans.center_distances(usable_points(spark, data_dir), centers).select("point_id", "cluster", "distance")
+    centers = stored_centers(spark, data_dir, model_path, width, k)[k]
+    distances = kmeans.center_distances(usable_points(spark, data_dir, width), centers)
+    return distances.select("point_id", "cluster", "distance")
 
 
 def kmeans_scatter_bins(
-    spark: SparkSession, data_dir: str, *, k: int = 2, bins: int = 10, model_path: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    k: int = 2,
+    bins: int = 10,
+    model_path: str | None = None,
+    width: int = POINT_WIDTH,
 ) -> DataFrame:
     """Fit k-means, then count each cluster's members on a grid over the first two dimensions."""
-    start = stored_centers(spark, data_dir, model_path, k)[k]
-    with point_blocks(spark, data_dir) as blocks:
+    start = stored_centers(spark, data_dir, model_path, width, k)[k]
+    with point_blocks(spark, data_dir, width) as blocks:
         centers = kmeans.kmeans_fit(blocks, [start])[0].centers
-    members = kmeans.cluster_members(kmeans.kmeans_assign(usable_points(spark, data_dir), centers))
+    members = kmeans.cluster_members(kmeans.kmeans_assign(usable_points(spark, data_dir, width), centers))
     return scatter_bins(members, "x0", "x1", ["cluster"], bins).withColumnRenamed("n_rows", "n_points")
 
 
@@ -192,20 +215,20 @@ def digit_kmeans_labels(spark: SparkSession, data_dir: str, *, k: int = 10) -> D
     firsts = collect_at_most(images.orderBy("id").limit(k).select("features"), MAX_CLUSTERS, "clusters")
     start = np.array([row.features for row in firsts] or [[0] * DIGIT_WIDTH], dtype=np.float64)
     with packed(spread(images, "id"), DIGIT_WIDTH) as blocks:
-        centers = kmeans.kmeans_fit(blocks, [start])[0].centers
-        sizes, _ = kmeans.cluster_sums(blocks, centers)
-    labelled = kmeans.kmeans_assign(images.where(F.isnotnull("label")), centers)
+        (fit,) = kmeans.kmeans_fit(blocks, [start])
+        sizes = fit.sizes if fit.converged else kmeans.cluster_sums(blocks, fit.centers)[0]
+    labelled = kmeans.kmeans_assign(images.where(F.isnotnull("label")), fit.centers)
     counts = labelled.groupBy("cluster", "label").agg(F.count("*").alias("n_images"))
     return counts.withColumn("cluster_size", F.lit(sizes.astype(np.int64))[F.col("cluster")])
 
 
 def stored_centers(
-    spark: SparkSession, data_dir: str, model_path: str | None, k: int | None = None
+    spark: SparkSession, data_dir: str, model_path: str | None, width: int, k: int | None = None
 ) -> dict[int, np.ndarray]:
     """The centres in ``cluster_starts`` or at ``model_path`` by k, checked to be as wide as the observations."""
     models = load_centers(load_table(spark, data_dir, "cluster_starts", model_path), k)
-    if any(centers.shape[1] != POINT_WIDTH for centers in models.values()):
-        raise ModelError(f"every centre must hold {POINT_WIDTH} numbers")
+    if any(centers.shape[1] != width for centers in models.values()):
+        raise ModelError(f"every centre must hold {width} numbers")
     return models
 
 

@@ -6,11 +6,12 @@ rest are classified. A fitted model is written to ``model``, where its class's `
 
 from __future__ import annotations
 
+import logging
 from fractions import Fraction
 
 from pyspark.sql import DataFrame, SparkSession
 
-from fitloom.execution import together
+from fitloom.execution import small_table, together
 from fitloom.operators import classifiers
 from fitloom.operators.classifiers.validation import Learner
 from fitloom.operators.frames import tag_source
@@ -22,6 +23,8 @@ from fitloom.sources.outputs import OutputFolder, staged
 from fitloom.sources.storage import checkpoint
 from fitloom.sources.tables import load_table
 
+log = logging.getLogger(__name__)
+
 TRAIN_SHARE = Fraction(4, 5)
 WIDTH = len(MEASURES)
 N_VOTERS = 5
@@ -55,7 +58,7 @@ def flower_logistic_regression(spark: SparkSession, data_dir: str, output_dir: s
 
 def flower_decision_tree(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Classify the held-out flowers with a decision tree."""
-    return _fit_and_classify(spark, data_dir, output_dir, "decision_tree")
+    return _fit_and_classify(spark, data_dir, output_dir, "decision_tree").drop("probability")
 
 
 def flower_linear_svm(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -87,7 +90,10 @@ def _flowers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _fit_and_classify(spark: SparkSession, data_dir: str, output_dir: str | None, learner: str) -> DataFrame:
-    train, test, *_ = train_test(_flowers(spark, data_dir), "id", TRAIN_SHARE)
+    train, test, n_train, n_test = train_test(_flowers(spark, data_dir), "id", TRAIN_SHARE)
+    if n_train + n_test == 0:
+        log.warning("there is no usable flower, so no model is written")
+        return small_table(spark, [], "flower_id bigint, species string, prediction string, probability double")
     model = LEARNERS[learner](train, WIDTH)
     model.save(spark, OutputFolder(spark, output_dir, f"flower_{learner}").path("model"))
     return _as_flowers(model.predict(test))

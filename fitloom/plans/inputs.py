@@ -24,19 +24,19 @@ from fitloom.operators.sampling import Split, sample_rows, sample_with_replaceme
 from fitloom.sources.outputs import OutputFolder
 from fitloom.sources.tables import load_table
 
-POINT_WIDTH = 8
+POINT_WIDTH = 8  # The default of the ``width`` option: how many numbers a well-formed observation has.
 DIGIT_SIDE = 28
 DIGIT_WIDTH = DIGIT_SIDE * DIGIT_SIDE
 DIGIT_TRAIN_SHARE = Fraction(6, 7)
 MEASURES = ("sepal_length", "sepal_width", "petal_length", "petal_width")
 
 
-def screen_points(points: DataFrame, width: int = POINT_WIDTH) -> Screened:
+def screen_points(points: DataFrame, width: int) -> Screened:
     """The observations whose ``features`` are ``width`` finite numbers, and the others."""
     return screen(points, vector_defect(F.col("features"), width))
 
 
-def usable_points(spark: SparkSession, data_dir: str, width: int = POINT_WIDTH) -> DataFrame:
+def usable_points(spark: SparkSession, data_dir: str, width: int) -> DataFrame:
     """The well-formed rows of ``points``."""
     return screen_points(load_table(spark, data_dir, "points"), width).accepted
 
@@ -52,9 +52,9 @@ def store_lines(parsed: DataFrame, output: OutputFolder) -> DataFrame:
     return output.write("lines", with_status(parsed), partition_by=["status"])
 
 
-def point_blocks(spark: SparkSession, data_dir: str) -> AbstractContextManager[Blocks]:
+def point_blocks(spark: SparkSession, data_dir: str, width: int) -> AbstractContextManager[Blocks]:
     """The well-formed vectors of ``points``, cached for a fit."""
-    return packed(screen_points(spread(load_table(spark, data_dir, "points"), "point_id")).accepted, POINT_WIDTH)
+    return packed(screen_points(spread(load_table(spark, data_dir, "points"), "point_id"), width).accepted, width)
 
 
 def draw_starts(vectors: DataFrame, key: str, n: int, seed: int, replace: bool = False) -> tuple[list[int], np.ndarray]:

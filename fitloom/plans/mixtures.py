@@ -66,34 +66,43 @@ def gmm_fit(
     k: int = 2,
     iterations: int = 10,
     model_path: str | None = None,
+    width: int = POINT_WIDTH,
 ) -> DataFrame:
     """Fit a mixture from a given start, with one row per covariance entry and the final log-likelihood.
 
     Writes the ``model``, and malformed vectors to ``quarantine``. A rerun goes on after the last finished iteration.
     """
     output = OutputFolder(spark, output_dir, "gmm_fit")
-    start = _stored(spark, data_dir, model_path, k)[k]
-    with point_blocks(spark, data_dir) as blocks:
+    start = _stored(spark, data_dir, model_path, width, k)[k]
+    with point_blocks(spark, data_dir, width) as blocks:
         model = mixture.gmm_fit(blocks, [start], iterations, progress_dir=output.path("progress"))[0].model
         (log_likelihood,) = mixture.gmm_log_likelihood(blocks, [model])
-    rejected = screen_points(load_table(spark, data_dir, "points")).rejected
+    rejected = screen_points(load_table(spark, data_dir, "points"), width).rejected
     output.write_all(model=model.to_table(spark), quarantine=rejected)
     return _entries(spark, model).withColumn("log_likelihood", F.lit(log_likelihood))
 
 
-def gmm_em_step(spark: SparkSession, data_dir: str, *, k: int = 5, model_path: str | None = None) -> DataFrame:
+def gmm_em_step(
+    spark: SparkSession, data_dir: str, *, k: int = 5, model_path: str | None = None, width: int = POINT_WIDTH
+) -> DataFrame:
     """A stored mixture refreshed by one expectation and maximisation, with one row per covariance entry."""
-    start = _stored(spark, data_dir, model_path, k)[k]
-    with point_blocks(spark, data_dir) as blocks:
+    start = _stored(spark, data_dir, model_path, width, k)[k]
+    with point_blocks(spark, data_dir, width) as blocks:
         return _entries(spark, mixture.gmm_m_step(start, mixture.gmm_e_step(blocks, [start])[0]))
 
 
 def gmm_likelihood_sweep(
-    spark: SparkSession, data_dir: str, *, iterations: int = 5, ridge: float = 0.001, model_path: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    iterations: int = 5,
+    ridge: float = 0.001,
+    model_path: str | None = None,
+    width: int = POINT_WIDTH,
 ) -> DataFrame:
     """The log-likelihood of every given start after each iteration, to compare numbers of components."""
-    starts = _stored(spark, data_dir, model_path)
-    with point_blocks(spark, data_dir) as blocks:
+    starts = _stored(spark, data_dir, model_path, width)
+    with point_blocks(spark, data_dir, width) as blocks:
         fits = mixture.gmm_fit(blocks, list(starts.values()), iterations, ridge)
         finals = mixture.gmm_log_likelihood(blocks, [fit.model for fit in fits])
     rows = [
@@ -112,24 +121,31 @@ def gmm_init_random(
     k: int = 2,
     seed: int = 42,
     replace: bool = False,
+    width: int = POINT_WIDTH,
 ) -> DataFrame:
     """Start a mixture at random observations, with equal weights and the overall covariance.
 
     Writes the ``model``. With ``replace`` an observation may be drawn twice, and two equal components never part.
     """
-    _, means = _draw_means(usable_points(spark, data_dir), "point_id", k, seed, replace)
-    with point_blocks(spark, data_dir) as blocks:
+    _, means = _draw_means(usable_points(spark, data_dir, width), "point_id", k, seed, replace)
+    with point_blocks(spark, data_dir, width) as blocks:
         model = mixture.gmm_init(blocks, means)
     OutputFolder(spark, output_dir, "gmm_init_random").write("model", model.to_table(spark))
     return _entries(spark, model)
 
 
 def gmm_init_kmeans(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, k: int = 2, model_path: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    *,
+    k: int = 2,
+    model_path: str | None = None,
+    width: int = POINT_WIDTH,
 ) -> DataFrame:
     """Start a mixture from the shares, centres and variances of a k-means fit. Writes the ``model``."""
-    start = stored_centers(spark, data_dir, model_path, k)[k]
-    with point_blocks(spark, data_dir) as blocks:
+    start = stored_centers(spark, data_dir, model_path, width, k)[k]
+    with point_blocks(spark, data_dir, width) as blocks:
         model = mixture.gmm_init_kmeans(blocks, start)
     OutputFolder(spark, output_dir, "gmm_init_kmeans").write("model", model.to_table(spark))
     diagonal = _entries(spark, model).where(F.col("i") == F.col("j"))
@@ -137,18 +153,27 @@ def gmm_init_kmeans(
     return diagonal.select("component", F.col("i").alias("dim"), "weight", "mean", variance)
 
 
-def gmm_log_density(spark: SparkSession, data_dir: str, *, k: int = 2, model_path: str | None = None) -> DataFrame:
+def gmm_log_density(
+    spark: SparkSession, data_dir: str, *, k: int = 2, model_path: str | None = None, width: int = POINT_WIDTH
+) -> DataFrame:
     """The logarithm of each component's normal density at every well-formed observation."""
-    scored = mixture.gaussian_density(usable_points(spark, data_dir), _stored(spark, data_dir, model_path, k)[k])
+    model = _stored(spark, data_dir, model_path, width, k)[k]
+    scored = mixture.gaussian_density(usable_points(spark, data_dir, width), model)
     return scored.select("point_id", F.posexplode_outer("log_densities").alias("component", "log_density"))
 
 
 def gmm_predict(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, k: int = 3, model_path: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    *,
+    k: int = 3,
+    model_path: str | None = None,
+    width: int = POINT_WIDTH,
 ) -> DataFrame:
     """Each observation's probability under each component, and which is best. Malformed vectors are quarantined."""
-    model = _stored(spark, data_dir, model_path, k)[k]
-    points, rejected = screen_points(load_table(spark, data_dir, "points"))
+    model = _stored(spark, data_dir, model_path, width, k)[k]
+    points, rejected = screen_points(load_table(spark, data_dir, "points"), width)
     OutputFolder(spark, output_dir, "gmm_predict").write("quarantine", rejected)
     scored = mixture.gmm_predict(points, model).select(
         "point_id",
@@ -159,11 +184,17 @@ def gmm_predict(
 
 
 def gmm_kmeans_agreement(
-    spark: SparkSession, data_dir: str, *, k: int = 2, iterations: int = 10, model_path: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    k: int = 2,
+    iterations: int = 10,
+    model_path: str | None = None,
+    width: int = POINT_WIDTH,
 ) -> DataFrame:
     """Fit k-means and a mixture from the same start, and count the observations per cluster and component."""
-    start = _stored(spark, data_dir, model_path, k)[k]
-    with point_blocks(spark, data_dir) as blocks:
+    start = _stored(spark, data_dir, model_path, width, k)[k]
+    with point_blocks(spark, data_dir, width) as blocks:
         (clustered,), (mixed,) = together(
             spark, lambda: kmeans_fit(blocks, [start.means]), lambda: mixture.gmm_fit(blocks, [start], iterations)
         )
@@ -172,10 +203,12 @@ def gmm_kmeans_agreement(
     return small_table(spark, rows, "cluster int, component int, n_points bigint")
 
 
-def _stored(spark: SparkSession, data_dir: str, model_path: str | None, k: int | None = None) -> dict[int, Mixture]:
+def _stored(
+    spark: SparkSession, data_dir: str, model_path: str | None, width: int, k: int | None = None
+) -> dict[int, Mixture]:
     models = mixture.load_mixtures(load_table(spark, data_dir, "cluster_starts", model_path), k)
-    if any(model.means.shape[1] != POINT_WIDTH for model in models.values()):
-        raise ModelError(f"every mean must hold {POINT_WIDTH} numbers")
+    if any(model.means.shape[1] != width for model in models.values()):
+        raise ModelError(f"every mean must hold {width} numbers")
     return models
 
 

@@ -66,31 +66,33 @@ def points_write_partitioned(
     )
 
 
-def points_box_stats_approx(spark: SparkSession, data_dir: str, *, rank_error: float = 0.001) -> DataFrame:
+def points_box_stats_approx(
+    spark: SparkSession, data_dir: str, *, rank_error: float = 0.001, width: int = POINT_WIDTH
+) -> DataFrame:
     """Exact extremes and approximate quartiles of every dimension, from one scan."""
-    return approximate_box_stats(usable_points(spark, data_dir), "features", rank_error)
+    return approximate_box_stats(usable_points(spark, data_dir, width), "features", rank_error)
 
 
-def points_standardize(spark: SparkSession, data_dir: str) -> DataFrame:
+def points_standardize(spark: SparkSession, data_dir: str, *, width: int = POINT_WIDTH) -> DataFrame:
     """The z-score of every dimension of every well-formed observation."""
-    scores = {f"z{i}": F.col("features")[i] for i in range(POINT_WIDTH)}
-    return standardize(usable_points(spark, data_dir), scores).select("point_id", *scores)
+    scores = {f"z{i}": F.col("features")[i] for i in range(width)}
+    return standardize(usable_points(spark, data_dir, width), scores).select("point_id", *scores)
 
 
-def points_covariance(spark: SparkSession, data_dir: str) -> DataFrame:
+def points_covariance(spark: SparkSession, data_dir: str, *, width: int = POINT_WIDTH) -> DataFrame:
     """The sample covariance of every pair of dimensions."""
-    return moments.covariance(usable_points(spark, data_dir), POINT_WIDTH).withColumnRenamed("n_rows", "n_points")
+    return moments.covariance(usable_points(spark, data_dir, width), width).withColumnRenamed("n_rows", "n_points")
 
 
-def points_weighted_mean(spark: SparkSession, data_dir: str) -> DataFrame:
+def points_weighted_mean(spark: SparkSession, data_dir: str, *, width: int = POINT_WIDTH) -> DataFrame:
     """Each source's mean vector, weighted by the positive row weights."""
-    points = usable_points(spark, data_dir).where(F.isnotnull("source_id"))
-    return moments.weighted_mean(points, ["source_id"], POINT_WIDTH, "weight").withColumnRenamed("n_rows", "n_points")
+    points = usable_points(spark, data_dir, width).where(F.isnotnull("source_id"))
+    return moments.weighted_mean(points, ["source_id"], width, "weight").withColumnRenamed("n_rows", "n_points")
 
 
-def points_weighted_covariance(spark: SparkSession, data_dir: str) -> DataFrame:
+def points_weighted_covariance(spark: SparkSession, data_dir: str, *, width: int = POINT_WIDTH) -> DataFrame:
     """The covariance about the weighted mean, weighted by the positive row weights."""
-    return moments.weighted_covariance(usable_points(spark, data_dir), POINT_WIDTH, "weight")
+    return moments.weighted_covariance(usable_points(spark, data_dir, width), width, "weight")
 
 
 def points_sample_rows(spark: SparkSession, data_dir: str, *, n: int = 500, seed: int = 42) -> DataFrame:

@@ -6,9 +6,10 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType, StructField, StructType
+from pyspark.sql.types import DoubleType, StringType, StructField, StructType
 
 from fitloom.errors import DataError
+from fitloom.execution import small_table
 
 Paths = str | list[str]
 
@@ -26,6 +27,8 @@ def read_csv_table(spark: SparkSession, paths: Paths, schema: str | StructType |
 def read_csv_named(spark: SparkSession, paths: Paths, names: Sequence[str]) -> DataFrame:
     """Files without a header, under the caller's column names, with inferred types."""
     table = spark.read.csv(paths, inferSchema=True, **_STRICT)
+    if not table.columns:
+        return small_table(spark, [], StructType([StructField(name, StringType()) for name in names]))
     if len(table.columns) != len(names):
         raise DataError(f"{len(names)} names were given for {len(table.columns)} columns")
     return table.toDF(*names)
@@ -36,6 +39,6 @@ def read_csv_matrix(spark: SparkSession, paths: Paths, width: int | None = None)
 
     The width defaults to that of the first line.
     """
-    width = width or len(spark.read.csv(paths, **_STRICT).columns)
+    width = width or len(spark.read.csv(paths, **_STRICT).columns) or 1
     schema = StructType([StructField(f"x{i}", DoubleType()) for i in range(width)])
     return spark.read.csv(paths, schema, **_STRICT).select(F.array(*schema.names).alias("features"))

@@ -48,6 +48,7 @@ def stream_cluster_windows(
     *,
     k: int = 2,
     model_path: str | None = None,
+    width: int = POINT_WIDTH,
     files_per_batch: int = FILES_PER_BATCH,
 ) -> DataFrame:
     """Assign arriving observations to stored centres, and keep each cluster's size and error per clock hour.
@@ -56,8 +57,8 @@ def stream_cluster_windows(
     cluster, and grows with time but not with the number of observations. It is stored as ``hourly``.
     """
     output = OutputFolder(spark, output_dir, "stream_cluster_windows")
-    points = screen_points(stream_table(spark, data_dir, "points", files_per_batch)).accepted
-    assigned = kmeans_assign(points, stored_centers(spark, data_dir, model_path, k)[k])
+    points = screen_points(stream_table(spark, data_dir, "points", files_per_batch), width).accepted
+    assigned = kmeans_assign(points, stored_centers(spark, data_dir, model_path, width, k)[k])
     hourly = assigned.groupBy(F.window("observed_at", "1 hour")["start"].alias("window_start"), "cluster").agg(
         F.count("*").alias("n_points"), F.sum("sq_distance").alias("sse")
     )
@@ -72,6 +73,7 @@ def stream_online_kmeans(
     k: int = 2,
     decay: float = 1.0,
     model_path: str | None = None,
+    width: int = POINT_WIDTH,
     files_per_batch: int = FILES_PER_BATCH,
 ) -> DataFrame:
     """Keep k-means ``centers`` current by mini-batch updates (Sculley, 2010), reading each observation once.
@@ -80,7 +82,7 @@ def stream_online_kmeans(
     A ``decay`` below 1 discounts the earlier ``weight`` at every batch, so that the centres follow drifting data.
     """
     output = OutputFolder(spark, output_dir, "stream_online_kmeans")
-    given = stored_centers(spark, data_dir, model_path, k)[k]
+    given = stored_centers(spark, data_dir, model_path, width, k)[k]
     start = small_table(spark, [(k, i, 0, 0.0, center) for i, center in enumerate(given)], _ONLINE_CENTERS)
 
     def current(before: int | None = None) -> DataFrame:
@@ -90,14 +92,14 @@ def stream_online_kmeans(
     def update(batch: DataFrame, batch_id: int) -> None:
         rows = model_rows(current(before=batch_id), k)[k]
         counts, weights, centers = (np.array([row[name] for row in rows]) for name in ("n_points", "weight", "center"))
-        with packed(batch, POINT_WIDTH) as blocks:
+        with packed(batch, width) as blocks:
             sizes, sums = cluster_sums(blocks, centers)
         weights = decay * weights + sizes
         centers += (sums - sizes[:, None] * centers) / np.maximum(weights, 1)[:, None]
         moved = [(k, i, counts[i] + int(sizes[i]), weights[i], centers[i]) for i in range(k)]
         output.write("centers", small_table(spark, moved, _ONLINE_CENTERS), version=batch_id)
 
-    points = screen_points(stream_table(spark, data_dir, "points", files_per_batch)).accepted
+    points = screen_points(stream_table(spark, data_dir, "points", files_per_batch), width).accepted
     run_available(points.select("features").writeStream.foreachBatch(update), output)
     return current()
 

@@ -3,12 +3,13 @@
 import numpy as np
 import pytest
 
+from fitloom.errors import ModelError
 from fitloom.plans import clustering, mixtures
 from fitloom.plans.inputs_sql import COMPLETE_DIGITS, PARSED_POINT_LINES, USABLE_POINTS
 from fitloom.sources.outputs import read_table
 from tests import brute_force
 from tests.brute_force import column_arrays, em, given_starts, lloyd, responsibilities, usable_points
-from tests.support import assert_rows, query
+from tests.support import assert_rows, query, write_tables
 
 
 def csv_points(data_dir: str, condition: str = "true") -> list[np.ndarray]:
@@ -171,3 +172,16 @@ def test_agreement_of_both_clusterings(spark, data_dir):
     clusters, components = lloyd(points, start[1])[1], responsibilities(points, em(points, start, 10))[0].argmax(axis=1)
     expected = [(i, j, ((clusters == i) & (components == j)).sum()) for i, j in np.ndindex(2, 2)]
     assert_rows(mixtures.gmm_kmeans_agreement(spark, data_dir), expected)
+
+
+def test_a_short_table_of_another_width(spark, tmp_path):
+    lines = [(i, "a.csv", i, text) for i, text in enumerate(["0,0", "0,2", "9,9"], 1)]
+    data_dir = write_tables(tmp_path / "in", point_lines=lines, points=[(1, None, None, None, [0.0, 4.0])])
+    elbow = clustering.kmeans_csv_elbow(spark, data_dir, str(tmp_path), width=2)
+    assert_rows(elbow.groupBy("k").sum("n_rows"), [(2, 3), (3, 3)])
+    scored = clustering.kmeans_assign(spark, data_dir, k=3, model_path=f"{tmp_path}/centers", width=2)
+    assert_rows(scored.drop("cluster"), [(1, 4.0)])
+    with pytest.raises(ModelError, match="must hold 8 numbers"):
+        clustering.kmeans_assign(spark, data_dir, k=3, model_path=f"{tmp_path}/centers")
+    assert clustering.kmeans_csv_clusters(spark, data_dir, k=4, width=2).isEmpty()
+    assert clustering.kmeans_best_of_restarts(spark, data_dir, width=2).isEmpty()
