@@ -73,6 +73,11 @@ def nearest_center(points: np.ndarray, centers: np.ndarray) -> np.ndarray:
     return clusters
 
 
+def origin_of(centers: np.ndarray) -> np.ndarray:
+    """The point to take sums about. The shortest centre shares any large offset of the rows, and is no far outlier."""
+    return centers[np.abs(centers).max(axis=1).argmin()]
+
+
 def sizes_and_sums(points: np.ndarray, clusters: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
     """The count and the sum of the points in each of ``k`` clusters."""
     sums = np.zeros((k, points.shape[1]))

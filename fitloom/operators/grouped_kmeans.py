@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from fitloom.execution import cached
 from fitloom.functions.arrays import argmin, squared_difference
 from fitloom.functions.scalars import named, seeded_index
-from fitloom.operators.centers import nearest_center, sizes_and_sums
+from fitloom.operators.centers import nearest_center, origin_of, sizes_and_sums
 from fitloom.operators.kmeans import MAX_PASSES
 from fitloom.operators.matrices import to_matrix
 from fitloom.sources.storage import checkpoint
@@ -59,7 +59,7 @@ def kmeans_by_group(
 def _fit_in_tasks(rows: DataFrame, k: int, width: int, max_passes: int) -> DataFrame:
     def fit(members: pa.Table) -> pa.Table:
         points = to_matrix(members["features"], width)[np.argsort(members["id"].to_numpy())]
-        origin = points[0]
+        origin = origin_of(points[:k])
         points = points - origin
         centers = points[:k]
         clusters = nearest_center(points, centers)

@@ -6,7 +6,7 @@ cluster to its mean. A fit ends after the first pass that changes no assignment.
 one pass of every unfinished fit, and only per-cluster sums leave the executors.
 
 Most passes of a long fit move the centres only a little, and then only rows near a border between two clusters can
-change. On a large table those rows are cached apart and scanned alone, which leaves the result exactly as it is.
+change. On a large table those rows are cached apart and scanned alone, which changes no assignment.
 """
 
 from __future__ import annotations
@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from fitloom.execution import parallelism
 from fitloom.functions.arrays import MAX_UNROLLED_WIDTH, Coordinates, argmin
-from fitloom.operators.centers import margins, nearest_center, sizes_and_sums
+from fitloom.operators.centers import margins, nearest_center, origin_of, sizes_and_sums
 from fitloom.operators.matrices import Blocks, slabs, to_matrix, with_nulls_of
 from fitloom.sources.progress import Progress
 
@@ -71,7 +71,8 @@ def kmeans_fit(
     fits = _restore(saved, len(starts)) if saved else [KMeansFit(s, s, np.zeros(len(s)), 0 * s) for s in starts]
     with closing(_Borders(blocks)) as borders:
         while running := {i: fit for i, fit in enumerate(fits) if not fit.converged and fit.passes < max_passes}:
-            advanced = _one_pass(borders.rows_that_may_move(running), list(running.values()), origin=starts[0][0])
+            rows = borders.rows_that_may_move(running)
+            advanced = _one_pass(rows, list(running.values()), origin_of(np.vstack(starts)), is_whole=rows is blocks)
             for i, fit in zip(running, advanced, strict=True):
                 fits[i] = fit
             passes = advanced[0].passes
@@ -183,31 +184,32 @@ def _drift(before: np.ndarray, after: np.ndarray) -> float:
     return float(np.sort(np.linalg.norm(after - before, axis=1))[-2:].sum())
 
 
-def _one_pass(blocks: Blocks, fits: list[KMeansFit], origin: np.ndarray) -> list[KMeansFit]:
-    """Advance each fit by one pass. Sums are taken about ``origin``, so a large offset costs no digits.
+def _one_pass(blocks: Blocks, fits: list[KMeansFit], origin: np.ndarray, is_whole: bool) -> list[KMeansFit]:
+    """Advance each fit by one pass, with sums taken about ``origin``.
 
-    After the first pass only the rows that change cluster are added up. They are found by assigning each row to the
-    centres of the pass before as well, which needs no state per row.
+    Rows that change cluster are found by assigning each row to the centres of the pass before as well, which needs no
+    state per row. A scan of the whole table sums all rows afresh; a scan of a border corrects the sums for those.
     """
 
-    def changes(points: np.ndarray, fit: KMeansFit) -> tuple[np.ndarray, np.ndarray, int]:
+    def tally(points: np.ndarray, fit: KMeansFit) -> tuple[np.ndarray, np.ndarray, int]:
         k, now = len(fit.centers), nearest_center(points, fit.centers - origin)
-        if fit.passes == 0:
-            return *sizes_and_sums(points, now, k), len(points)
-        before = nearest_center(points, fit.last_assigned - origin)
+        before = nearest_center(points, fit.last_assigned - origin) if fit.passes else now
         moved = np.flatnonzero(now != before)
+        if is_whole:
+            return *sizes_and_sums(points, now, k), len(moved)
         joined, left = (sizes_and_sums(points[moved], clusters[moved], k) for clusters in (now, before))
         return joined[0] - left[0], joined[1] - left[1], len(moved)
 
     def summarise(points: np.ndarray) -> list:
         points = points - origin
-        return [part for fit in fits for part in changes(points, fit)]
+        return [part for fit in fits for part in tally(points, fit)]
 
     totals = iter(blocks.sum(summarise, [shape for fit in fits for shape in (fit.sizes.shape, fit.sums.shape, ())]))
     advanced = []
     for fit in fits:
-        sizes, sums, n_moved = fit.sizes + next(totals), fit.sums + next(totals), next(totals)
-        sums[sizes == 0] = 0
+        sizes, sums, n_moved = next(totals), next(totals), next(totals)
+        if not is_whole:
+            sizes, sums = fit.sizes + sizes, fit.sums + sums
         means = np.where(sizes[:, None] > 0, origin + sums / np.maximum(sizes, 1)[:, None], fit.centers)
         advanced.append(KMeansFit(means, fit.centers, sizes, sums, fit.passes + 1, fit.passes > 0 and not n_moved))
     return advanced

@@ -6,7 +6,7 @@ lines separately, so a very long delivery is spread over many tasks.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fitloom.errors import DataError
@@ -39,14 +39,14 @@ def infer_schemas(lines: DataFrame) -> DataFrame:
     cell = F.col("cell")
     rank = F.when(to_integer(cell).isNotNull(), 0).when(to_decimal(cell).isNotNull(), 1).when(cell != "", 2)
     cells = body.select(*DELIVERY, F.posexplode("cells").alias("column_no", "cell"))
-    filled = cells.groupBy(*DELIVERY, "column_no").agg(F.max(rank).alias("rank"), F.count(rank).alias("n_filled"))
-    lengths = body.groupBy(*DELIVERY).agg(F.count("*").alias("n_rows"))
-    columns = headers.join(lengths, DELIVERY, "left").select(
-        *DELIVERY, "n_rows", F.posexplode("header").alias("column_no", "column_name")
+    tallies = cells.groupBy(*DELIVERY, "column_no").agg(
+        F.max(rank).alias("rank"), F.count(rank).alias("n_filled"), F.count("*").alias("n_cells")
     )
+    columns = headers.select(*DELIVERY, F.posexplode("header").alias("column_no", "column_name"))
     return (
-        columns.join(filled, [*DELIVERY, "column_no"], "left")
-        .fillna(0, ["n_rows", "n_filled"])
+        columns.join(tallies, [*DELIVERY, "column_no"], "left")
+        .fillna(0, ["n_cells", "n_filled"])
+        .withColumn("n_rows", F.max("n_cells").over(Window.partitionBy(*DELIVERY)))  # Every line has a first cell.
         .select(
             *DELIVERY,
             "column_no",

@@ -35,16 +35,14 @@ class Ordering:
     def __init__(
         self, df: DataFrame, keys: Sequence[str | Column], weight: str | None = None, cache_keys: bool = False
     ):
+        self._df, self._weight = df, weight
         self._keys = [named(key) if isinstance(key, str) else key for key in keys]
-        self._weight = weight
-        keyed = df.withColumn("_key", _whole_key(self._keys))
-        spans = keyed.select("_key", self._span().alias("_span"))
+        spans = df.select(_whole_key(self._keys).alias("_key"), self._span().alias("_span"))
         with cached(spans) if cache_keys else nullcontext():
             n_rows = spans.count()
             self._n_ranges = _count_ranges(df.sparkSession, n_rows)
-            cuts = _cuts(spans, n_rows, self._n_ranges)
-            sizes = dict(_with_range(spans, cuts, self._n_ranges).groupBy("_range").sum("_span").collect())
-        self._rows = _with_range(keyed, cuts, self._n_ranges).drop("_key")
+            self._cuts = _cuts(spans, n_rows, self._n_ranges)
+            sizes = dict(self._with_range(spans).groupBy("_range").sum("_span").collect())
         self._starts = [0, *accumulate(sizes.get(number, 0) for number in range(self._n_ranges))]
 
     @property
@@ -52,14 +50,15 @@ class Ordering:
         """The number of positions."""
         return self._starts[-1]
 
-    def with_position(self, name: str = "pos") -> DataFrame:
-        """The table with each row's first position, counted from 0."""
-        return self._numbered(self._rows.repartitionById(self._n_ranges, "_range"), name)
+    def with_position(self, name: str = "pos", rows: DataFrame | None = None) -> DataFrame:
+        """The table with each row's first position, counted from 0. ``rows`` may give it with further columns."""
+        ranged = self._ranged(self._df if rows is None else rows)
+        return self._numbered(ranged.repartitionById(self._n_ranges, "_range"), name)
 
     def rows_at(self, positions: Sequence[int]) -> dict[int, Row]:
         """The rows at a few positions. Only the ranges that hold them are sorted."""
         ranges = {bisect_right(self._starts, position) - 1 for position in positions}
-        rows = self._numbered(self._rows.where(F.col("_range").isin(ranges)), "_first")
+        rows = self._numbered(self._ranged(self._df).where(F.col("_range").isin(ranges)), "_first")
         first, last = F.col("_first"), F.col("_first") + self._span() - 1
         held = F.filter(constant(sorted(set(positions)), "array<bigint>"), lambda wanted: wanted.between(first, last))
         found = rows.withColumn("_position", F.explode(held)).drop("_first")
@@ -68,6 +67,18 @@ class Ordering:
     def _span(self) -> Column:
         return named(self._weight) if self._weight else F.lit(1)
 
+    def _ranged(self, rows: DataFrame) -> DataFrame:
+        return self._with_range(rows.withColumn("_key", _whole_key(self._keys))).drop("_key")
+
+    def _with_range(self, keyed: DataFrame) -> DataFrame:
+        """Add ``_range``: how many cuts lie at or below the row's ``_key``, found by binary search."""
+        key, found = F.col("_key"), F.lit(0)
+        for bit in reversed(range((self._n_ranges - 1).bit_length())):
+            further = found + (1 << bit)
+            is_reached = F.try_element_at(self._cuts, further) <= key
+            keyed, found = keyed.withColumn("_range", F.when(is_reached, further).otherwise(found)), F.col("_range")
+        return keyed
+
     def _numbered(self, rows: DataFrame, name: str) -> DataFrame:
         so_far = Window.partitionBy("_range").orderBy(*self._keys).rowsBetween(Window.unboundedPreceding, 0)
         reached = F.sum(self._span()) if self._weight else F.row_number()
@@ -95,16 +106,6 @@ def _whole_key(keys: Sequence[Column]) -> Column:
     return keys[0] if len(keys) == 1 else F.struct(*(key.alias(f"k{i}") for i, key in enumerate(keys)))
 
 
-def _with_range(keyed: DataFrame, cuts: Column, n_ranges: int) -> DataFrame:
-    """Add ``_range``: how many cuts lie at or below the row's ``_key``, found by binary search."""
-    key, found = F.col("_key"), F.lit(0)
-    for bit in reversed(range((n_ranges - 1).bit_length())):
-        further = found + (1 << bit)
-        keyed = keyed.withColumn("_range", F.when(F.try_element_at(cuts, further) <= key, further).otherwise(found))
-        found = F.col("_range")
-    return keyed
-
-
 def _cuts(keyed: DataFrame, n_rows: int, n_ranges: int) -> Column:
     """A sorted literal list of evenly spaced keys, picked from a sample of bounded size."""
     stride = max(1, n_rows // (n_ranges * SAMPLED_KEYS_PER_RANGE))

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from fitloom.execution import cached, max_partial_results
 from fitloom.functions.scalars import named, seeded_hash, seeded_index
-from fitloom.operators.ordering import Ordering, with_position
+from fitloom.operators.ordering import Ordering
 
 # The most rows that all tasks together send to the one that ends a top-k. Beyond it rows are numbered range by range.
 MAX_TOP_K = 4_000_000
@@ -36,9 +36,14 @@ def random_int_table(
     return spark.range(n_rows).select(pos.alias("pos"), *cells)
 
 
+def random_order(df: DataFrame, key: str, seed: int) -> Ordering:
+    """A random permutation of the rows. ``key`` must identify a row."""
+    return Ordering(df, [seeded_hash(seed, named(key)), key])
+
+
 def shuffle_rows(df: DataFrame, key: str, seed: int, name: str = "pos") -> DataFrame:
-    """Add each row's position in a random permutation. ``key`` must identify a row."""
-    return with_position(df, [seeded_hash(seed, named(key)), key], name)
+    """Add each row's position in :func:`random_order`."""
+    return random_order(df, key, seed).with_position(name)
 
 
 def sample_rows(df: DataFrame, key: str, n: int, seed: int) -> DataFrame:

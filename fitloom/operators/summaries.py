@@ -31,7 +31,7 @@ def column_stats(df: DataFrame, columns: Sequence[str]) -> DataFrame:
             F.count(value).alias("n_values"),
             (F.count("*") - F.count(value)).alias("n_missing"),
             F.avg(value).alias("mean"),
-            F.stddev_samp(value).alias("std"),
+            _deviation(value).alias("std"),
         )
 
     return df.agg(F.array(*map(describe, columns)).alias("stats")).select(F.inline("stats"))
@@ -44,12 +44,7 @@ def standardize(df: DataFrame, values: Mapping[str, Column]) -> DataFrame:
     here, so later filters on the scores neither change them nor cost another scan.
     """
     numbers = {name: finite_or_null(value.cast("double")) for name, value in values.items()}
-    # Rounding can leave a constant column a tiny deviation, so its extremes decide whether it varies.
-    summaries = [
-        F.array(F.avg(number), F.when(F.min(number) < F.max(number), F.stddev_samp(number)))
-        for number in numbers.values()
-    ]
-    moments = df.agg(*summaries).first()
+    moments = df.agg(*(F.array(F.avg(number), _deviation(number)) for number in numbers.values())).first()
     return df.withColumns(
         {
             name: F.try_divide(number - F.lit(mean), F.lit(deviation).cast("double"))
@@ -81,3 +76,8 @@ def pivot_margins(
     margins = [F.try_divide(F.sum(named(name)["sum"]), F.sum(named(name)["n"])) for name in cells]
     body = by_row.select(F.lit(False).alias("is_total"), named(row), *means)
     return body.union(by_row.agg(F.lit(True), F.lit(total_label), *margins))
+
+
+def _deviation(value: Column) -> Column:
+    """The sample standard deviation. Merging tasks can leave a constant a tiny one, so its extremes decide on zero."""
+    return F.when(F.min(value) < F.max(value), F.stddev_samp(value)).when(F.count(value) > 1, 0.0)

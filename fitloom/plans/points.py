@@ -8,13 +8,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fitloom.errors import DataError
-from fitloom.execution import spread
+from fitloom.execution import spread, together
 from fitloom.functions.arrays import array_filter, array_map, array_sum
 from fitloom.functions.scalars import is_finite, named
 from fitloom.operators import moments, sampling
 from fitloom.operators.csv_lines import BLANK, NOT_NUMERIC, WRONG_WIDTH, parse_matrix_lines
 from fitloom.operators.distributions import approximate_box_stats
-from fitloom.operators.ordering import with_position
+from fitloom.operators.ordering import Ordering, with_position
 from fitloom.operators.summaries import standardize
 from fitloom.plans.inputs import POINT_WIDTH, store_lines, usable_points
 from fitloom.sources.outputs import OutputFolder
@@ -110,8 +110,11 @@ def points_sample_with_replacement(
 
 def points_shuffle(spark: SparkSession, data_dir: str, *, seed: int = 42) -> DataFrame:
     """Each row's position in stored order and in a seeded random order."""
-    stored_order = with_position(_senders(spark, data_dir), ["point_id"], "old_pos")
-    return sampling.shuffle_rows(stored_order, "point_id", seed, "new_pos")
+    points = _senders(spark, data_dir)
+    stored, shuffled = together(
+        spark, lambda: Ordering(points, ["point_id"]), lambda: sampling.random_order(points, "point_id", seed)
+    )
+    return shuffled.with_position("new_pos", stored.with_position("old_pos"))
 
 
 def points_with_position(spark: SparkSession, data_dir: str) -> DataFrame:

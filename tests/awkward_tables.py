@@ -156,6 +156,7 @@ def _scan_files(random) -> list[tuple]:
     ]
     near_misses = ("IC_1.png", "IC_1_THRESH.PNG", "IC_1_thresh.png.bak", "_thresh.png")
     files += [("Patient_1", name, whole) for name in near_misses]
+    files += [("Patient_2", "IC_2_thresh.png", whole)]  # The same path a second time.
     return [(2 * i, *file[:2], SKIPPED_HOUR + timedelta(hours=i % 5), file[2]) for i, file in enumerate(files)]
 
 

@@ -40,6 +40,13 @@ def test_an_empty_cluster_keeps_its_centre(spark):
     assert (fit.centers.tolist(), fit.passes) == (points[:3].tolist(), 2)
 
 
+@pytest.mark.parametrize("start", [[[1e30], [0.0]], [[0.0], [2.1e30]]], ids=["starts at one", "loses one"])
+def test_huge_outliers_cost_the_other_cluster_no_digits(spark, start):
+    with packed(vectors(spark, np.array([[1.0], [2.0], [4.5], [1e30], [1.1e30]])), 1) as blocks:
+        (fit,) = kmeans.kmeans_fit(blocks, [np.array(start)])
+    assert sorted(fit.centers.ravel()) == pytest.approx([2.5, 1.05e30])
+
+
 @pytest.mark.parametrize("width", [2, 300])
 def test_assignment_breaks_ties_low_and_passes_nulls(spark, width):
     centers = 1e9 + np.array([[2.0], [0.0], [0.0]]).repeat(width, axis=1)
