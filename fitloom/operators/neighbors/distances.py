@@ -1,55 +1,17 @@
-"""Distances between the two bounded matrices of one tile, by matrix products."""
+"""The exact nearest rows between the two bounded matrices of one tile."""
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
 import numpy as np
 
-from fitloom.operators.matrices import BLOCK_VALUES, slabs
 from fitloom.operators.neighbors.boxes import Boxes
-
-EXACT_IN_FLOAT32 = 1 << 24
-EXACT_IN_FLOAT64 = 1 << 50
+from fitloom.operators.neighbors.products import Products
 
 # Up to this width most rows can be ruled out by where they lie. In many dimensions nearly every region could hold a
 # nearer row, and large matrix products are faster.
 MAX_PRUNED_WIDTH = 8
 
 
-class Products:
-    """Dot products of centred queries and corpus rows, from which |q - c|^2 = |q|^2 + |c|^2 - 2 q.c follows.
-
-    Small integers such as pixels give exact products even in single precision. For other numbers ``is_exact`` is
-    false, and a squared distance may be off by up to its query's ``slack``.
-    """
-
-    def __init__(self, queries: np.ndarray, corpus: np.ndarray):
-        if queries.dtype.kind == corpus.dtype.kind == "i":
-            low, high = int(min(queries.min(), corpus.min())), int(max(queries.max(), corpus.max()))
-            origin = (low + high + 1) // 2
-            largest = max(corpus.shape[1] * (origin - low) ** 2, -low, high)
-        else:
-            origin, largest = corpus.mean(axis=0, dtype=np.float64), np.inf
-        dtype = np.float32 if largest <= EXACT_IN_FLOAT32 else np.float64
-        self.is_exact = largest <= EXACT_IN_FLOAT64
-        self._queries, self._corpus = (np.subtract(side, origin, dtype=dtype) for side in (queries, corpus))
-        self.query_squares = np.einsum("ij,ij->i", self._queries, self._queries).astype(np.float64)
-        self.corpus_squares = np.einsum("ij,ij->i", self._corpus, self._corpus)
-        roundings = 4 if self.is_exact else 4 * (corpus.shape[1] + 4)
-        self.slack = roundings * float(np.finfo(dtype).eps) * (self.query_squares + self.corpus_squares.max())
-
-    def __iter__(self) -> Iterator[tuple[slice, np.ndarray]]:
-        """Runs of queries with their products, each short enough to be worked on in the cache.
-
-        Wide vectors are multiplied many runs at a time, or reading the corpus would cost more than the arithmetic.
-        """
-        for rows in slabs(len(self._queries), 1, min(max(self._queries.shape[1], 32), 512)):
-            dots = self._queries[rows] @ self._corpus.T
-            for run in slabs(*dots.shape, 2 * BLOCK_VALUES):
-                yield slice(rows.start + run.start, rows.start + min(run.stop, len(dots))), dots[run]
-
-
 def nearest_rows(
     queries: np.ndarray, corpus: np.ndarray, k: int, decimals: int | None = None
 ) -> tuple[np.ndarray, np.ndarray]:
@@ -65,7 +27,7 @@ def nearest_rows(
     if corpus.shape[1] <= MAX_PRUNED_WIDTH:
         shortlists = Boxes(corpus[eligible], k).shortlists(queries, tie)
     else:
-        shortlists = _shortlists(queries, corpus[eligible], k, tie)
+        shortlists = Products(queries, corpus[eligible]).shortlists(k, tie)
     for own, other, exact in shortlists:
         compared = exact if decimals is None else exact.round(decimals)
         starts = np.flatnonzero(np.diff(own, prepend=-1))
@@ -79,50 +41,6 @@ def rounding_step(decimals: int | None) -> float:
     return 0.0 if decimals is None else 10.0**-decimals
 
 
-def all_distances(queries: np.ndarray, corpus: np.ndarray) -> Iterator[tuple[slice, np.ndarray]]:
-    """Runs of queries with their Euclidean distances to every corpus row. Equal vectors lie at exactly 0."""
-    products = Products(queries, corpus)
-    for rows, dots in products:
-        squares = np.multiply(dots, -2, dtype=np.float64)
-        squares += products.corpus_squares
-        squares += products.query_squares[rows, None]
-        if not products.is_exact:
-            own, other = np.nonzero(~(squares > 1e9 * products.slack[rows, None]))
-            squares[own, other] = _measure(queries[rows], own, corpus, other)
-        yield rows, np.sqrt(squares, out=squares)
-
-
-def _shortlists(
-    queries: np.ndarray, corpus: np.ndarray, k: int, tie: float
-) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
-    """Query numbers, row numbers and squared distances of pairs that include every query's ``k`` nearest.
-
-    Among the minima of some groups of rows, the k-th bounds a query's k-th estimate, and is much faster to find.
-    """
-    products = Products(queries, corpus)
-    halves = products.corpus_squares / 2
-    margins = (products.slack + tie).astype(halves.dtype)
-    n_groups = min(len(corpus), max(1024, 8 * k))
-    for rows, dots in products:
-        estimates = halves - dots
-        minima = estimates[:, len(corpus) % n_groups :].reshape(len(dots), -1, n_groups).min(axis=1)
-        limits = np.partition(minima, k - 1, axis=1)[:, k - 1] + margins[rows]
-        own, other = np.divmod(np.flatnonzero(~(estimates > limits[:, None])), len(corpus))
-        if products.is_exact:
-            squares = products.query_squares[rows][own] + products.corpus_squares[other] - 2 * dots[own, other]
-        else:
-            squares = _measure(queries[rows], own, corpus, other)
-        yield rows.start + own, other, squares
-
-
-def _measure(queries: np.ndarray, own: np.ndarray, corpus: np.ndarray, other: np.ndarray) -> np.ndarray:
-    """Squared distances of the listed pairs, from their differences."""
-    squares = np.empty(len(own))
-    for pairs in slabs(len(own), queries.shape[1]):
-        squares[pairs] = (np.subtract(queries[own[pairs]], corpus[other[pairs]], dtype=np.float64) ** 2).sum(axis=1)
-    return squares
-
-
 def _first_copies(corpus: np.ndarray, k: int) -> np.ndarray:
     """The row numbers left when each vector keeps its first ``k`` copies. A later copy loses every tie to those."""
     keys = np.ascontiguousarray(corpus).view(f"V{corpus[0].nbytes}").ravel()
