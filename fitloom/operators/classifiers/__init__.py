@@ -9,9 +9,9 @@ from fitloom.operators.classifiers.gaussian import (
     linear_discriminant,
     naive_bayes_from_moments,
 )
-from fitloom.operators.classifiers.mllib import TreeModel, decision_tree, logistic_regression
+from fitloom.operators.classifiers.linear import linear_svm, logistic_regression
+from fitloom.operators.classifiers.mllib import TreeModel, decision_tree
 from fitloom.operators.classifiers.models import Classes, LinearModel, NaiveBayesModel
-from fitloom.operators.classifiers.svm import linear_svm
 from fitloom.operators.classifiers.validation import cross_validate
 
 __all__ = [

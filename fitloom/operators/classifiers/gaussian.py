@@ -34,7 +34,7 @@ def naive_bayes_from_moments(moments: DataFrame, width: int) -> NaiveBayesModel:
     classes, sizes, means, variances = moments_by_class(moments, width)
     priors = sizes / sizes.sum()
     overall = priors @ (variances + (means - priors @ means) ** 2)
-    if not _varies(overall, means).any():
+    if not varies(overall, means).any():
         raise ModelError("no feature varies in the training rows")
     smoothed = variances + VARIANCE_SMOOTHING * overall.max()
     return NaiveBayesModel(classes, np.log(priors) - np.log(2 * np.pi * smoothed).sum(axis=1) / 2, means, smoothed)
@@ -49,7 +49,7 @@ def linear_discriminant(train: DataFrame, width: int) -> LinearModel:
     scatter = cells["cov"].to_numpy().reshape(width, width) * (sizes.sum() - 1)
     pooled = scatter / max(sizes.sum() - len(sizes), 1)
     scales = np.sqrt(np.diag(pooled))
-    if not _varies(scales**2, means).all() or np.linalg.cond(pooled / np.outer(scales, scales)) > SINGULAR_CONDITION:
+    if not varies(scales**2, means).all() or np.linalg.cond(pooled / np.outer(scales, scales)) > SINGULAR_CONDITION:
         raise ModelError("the pooled covariance of the training rows is singular")
     weights = np.linalg.solve(pooled, means.T).T
     return LinearModel(classes, np.log(sizes / sizes.sum()) - (weights * means).sum(axis=1) / 2, weights)
@@ -65,5 +65,6 @@ def moments_by_class(moments: DataFrame, width: int) -> tuple[Classes, np.ndarra
     return classes, numbers["n_rows"][:, 0], numbers["mean"], numbers["variance"]
 
 
-def _varies(variances: np.ndarray, means: np.ndarray) -> np.ndarray:
+def varies(variances: np.ndarray, means: np.ndarray) -> np.ndarray:
+    """Which features have more variance than rounding would leave a constant."""
     return variances > (ROUNDING_NOISE * np.abs(means).max(axis=0)) ** 2

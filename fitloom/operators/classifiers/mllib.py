@@ -6,16 +6,23 @@ import uuid
 from dataclasses import dataclass
 
 import numpy as np
-from pyspark.ml.classification import DecisionTreeClassificationModel, DecisionTreeClassifier, LogisticRegression
+from pyspark.ml.classification import (
+    DecisionTreeClassificationModel,
+    DecisionTreeClassifier,
+    LinearSVC,
+    LogisticRegression,
+    OneVsRest,
+)
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fitloom.execution import small_table
+from fitloom.execution import MAX_CONCURRENT_ACTIONS, small_table
 from fitloom.operators.classifiers.models import Classes, LinearModel, class_rows, stored_model
 from fitloom.sources.outputs import write_table
 
 _COLUMNS = {"featuresCol": "_vector", "labelCol": "_class"}
+_SOLVER = {"maxIter": 100, "tol": 1e-4}
 
 
 @dataclass(frozen=True)
@@ -53,20 +60,22 @@ def decision_tree(train: DataFrame, width: int, max_depth: int = 8, max_bins: in
     return TreeModel(classes, learner.fit(_instances(train, classes, width)))
 
 
-def logistic_regression(
-    train: DataFrame, width: int, penalty: float = 1e-4, max_iterations: int = 100, tolerance: float = 1e-4
-) -> LinearModel:
-    """Fit a multinomial logistic regression with intercepts and an L2 penalty on standardised features."""
-    classes = Classes.of(train)
-    learner = LogisticRegression(
-        family="multinomial", regParam=penalty, maxIter=max_iterations, tol=tolerance, **_COLUMNS
-    )
-    if len(classes.labels) == 1:
-        return LinearModel(classes, np.zeros(1), np.zeros((1, width)))
+def logistic_regression(train: DataFrame, classes: Classes, width: int, penalty: float) -> LinearModel:
+    """A multinomial logistic regression of any size."""
+    learner = LogisticRegression(family="multinomial", regParam=penalty, **_SOLVER, **_COLUMNS)
     fitted = learner.fit(_instances(train, classes, width))
     return LinearModel(classes, fitted.interceptVector.toArray(), fitted.coefficientMatrix.toArray())
 
 
+def one_against_rest(train: DataFrame, classes: Classes, width: int, penalty: float) -> LinearModel:
+    """One binary support vector classifier per class, of any size."""
+    binary = LinearSVC(regParam=penalty, **_SOLVER)
+    learner = OneVsRest(classifier=binary, parallelism=MAX_CONCURRENT_ACTIONS, **_COLUMNS)
+    fitted = learner.fit(_instances(train, classes, width)).models
+    weights = np.array([own.coefficients.toArray() for own in fitted])
+    return LinearModel(classes, np.array([own.intercept for own in fitted]), weights)
+
+
 def _instances(train: DataFrame, classes: Classes, width: int) -> DataFrame:
     """MLlib's input. The metadata spares it the scans that would count the classes and features."""
     number = classes.index(F.col("label")).cast("double")

@@ -14,6 +14,7 @@ from fitloom.operators.classifiers.models import ScoringModel
 from fitloom.operators.metrics import accuracy
 
 MAX_FOLDS = 100
+MIN_ROWS_PER_TASK = 200_000
 
 Learner = Callable[[DataFrame, int], ScoringModel | TreeModel]
 
@@ -24,11 +25,13 @@ def cross_validate(folded: DataFrame, width: int, learners: Mapping[str, Learner
     The fits run side by side and each reads ``folded`` several times, so pass a cached or stored table.
     """
     spark = folded.sparkSession
-    folds = sorted(row.fold for row in collect_at_most(folded.select("fold").distinct(), MAX_FOLDS, "folds"))
+    sizes = dict(collect_at_most(folded.groupBy("fold").count(), MAX_FOLDS, "folds"))
+    # The fits fill the cores between them, so cutting a short table finely would only add overhead to every scan.
+    rows = folded.coalesce(1 + sum(sizes.values()) // MIN_ROWS_PER_TASK)
 
     def score(name: str, fold: int) -> tuple:
-        model = learners[name](folded.where(F.col("fold") != fold), width)
-        return name, fold, *accuracy(model.predict(folded.where(F.col("fold") == fold))).first()
+        model = learners[name](rows.where(F.col("fold") != fold), width)
+        return name, fold, *accuracy(model.predict(rows.where(F.col("fold") == fold))).first()
 
-    scores = together(spark, *(partial(score, name, fold) for name in learners for fold in folds))
+    scores = together(spark, *(partial(score, name, fold) for name in learners for fold in sorted(sizes)))
     return small_table(spark, scores, "model string, fold int, n_test bigint, n_correct bigint, accuracy double")

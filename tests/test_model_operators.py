@@ -11,6 +11,7 @@ from fitloom.errors import ModelError
 from fitloom.execution import small_table
 from fitloom.operators import classifiers, kmeans, matrices, mixture
 from fitloom.operators.centers import centers_table, load_centers
+from fitloom.operators.classifiers import linear
 from fitloom.operators.grouped_kmeans import kmeans_by_group
 from fitloom.operators.matrices import Blocks, packed
 from fitloom.operators.metrics import binary_metrics
@@ -201,6 +202,19 @@ def test_classifiers_separate_a_class_between_two_others(spark, learner):
     assert_rows(learner(one_class, 3).predict(table).select("prediction").distinct(), [(2,)])
 
 
+@pytest.mark.parametrize("learner", [classifiers.logistic_regression, classifiers.linear_svm])
+def test_large_linear_models_agree_with_small_ones(spark, monkeypatch, learner):
+    labels = np.arange(len(CLOUD)) % 3
+    table = vectors(spark, CLOUD + 3 * np.eye(3)[labels], list(map(str, labels))).coalesce(1)
+    by_newton = learner(table, 3, penalty=0.01)
+    monkeypatch.setattr(linear, "MAX_NEWTON_WEIGHTS", 0)
+    by_mllib = learner(table, 3, penalty=0.01)
+    first, second = (model.predict(table).select("id", "prediction") for model in (by_newton, by_mllib))
+    assert first.intersect(second).count() >= 0.97 * len(CLOUD)
+    if learner is classifiers.logistic_regression:
+        np.testing.assert_allclose(by_newton.weights, by_mllib.weights, atol=0.03)
+
+
 def test_degenerate_training_rows_fail_clearly(spark):
     with pytest.raises(ModelError, match="singular"):
         classifiers.linear_discriminant(vectors(spark, BLOBS[:, [0, 0]] / 3, list("aaaabbbb")), 2)
