@@ -20,8 +20,14 @@ PARTIAL_RESULTS_PER_CORE = 4
 
 
 def parallelism(spark: SparkSession) -> int:
-    """The number of tasks that the cluster runs at once."""
-    return spark.sparkContext.defaultParallelism
+    """The number of tasks that the cluster runs at once.
+
+    A cluster that grows on demand starts with few cores, so there the shuffle partitions stand for its full size.
+    """
+    cores = spark.sparkContext.defaultParallelism
+    if spark.conf.get("spark.dynamicAllocation.enabled", "false").lower() == "true":
+        return max(cores, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    return cores
 
 
 def spread(rows: DataFrame, key: str, min_per_core: float = 0.5, scan: DataFrame | None = None) -> DataFrame:

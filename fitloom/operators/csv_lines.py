@@ -48,6 +48,8 @@ def parse_named_lines(lines: DataFrame, names: Sequence[str]) -> DataFrame:
 
     Empty and missing cells are null. A line is refused for a surplus cell or a measure that is not a finite number.
     """
+    if taken := set(names) & {*lines.columns, "reason", "status"}:
+        raise ValueError(f"the column names {sorted(taken)} are taken")
     *measures, text = names
     record = without_carriage_return(F.col("line_text"))
     cells = [F.get("_cells", position) for position in range(len(names))]

@@ -2,6 +2,7 @@
 
 from datetime import datetime
 from math import nan
+from types import SimpleNamespace
 
 import numpy as np
 import pytest
@@ -10,7 +11,7 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from fitloom.errors import DataError
-from fitloom.execution import small_table
+from fitloom.execution import parallelism, small_table
 from fitloom.plans import flowers, imports, lists, points, scans, scans_sql
 from fitloom.sources import csv_files, storage
 from fitloom.sources.outputs import OutputFolder, read_parts, read_table, write_table
@@ -52,6 +53,15 @@ def test_default_outputs_lie_in_the_configured_shared_folder(spark):
     assert first != second and first.startswith(spark.conf.get(storage.SHARED_DIR_SETTING))
 
 
+def test_a_cluster_must_name_its_shared_folder_and_may_grow_on_demand():
+    settings = {"spark.dynamicAllocation.enabled": "true", "spark.sql.shuffle.partitions": "4000"}
+    context = SimpleNamespace(master="yarn", defaultParallelism=2, getCheckpointDir=lambda: None)
+    cluster = SimpleNamespace(conf=settings, sparkContext=context)
+    assert parallelism(cluster) == 4000
+    with pytest.raises(RuntimeError, match=storage.SHARED_DIR_SETTING):
+        storage.shared_dir(cluster)
+
+
 def test_days_get_their_own_folders_and_a_rerun_doubles_nothing(spark, awkward_dir, tmp_path):
     first = rows_of(points.points_write_partitioned(spark, awkward_dir, str(tmp_path)))
     assert len(list(tmp_path.glob("points/*/observed_day=*"))) == len({row[1] for row in first})
@@ -69,6 +79,8 @@ def test_strict_jobs_fail_before_writing(spark, awkward_dir, tmp_path):
 def test_quarantines_say_why(spark, awkward_dir, tmp_path):
     names = ["sepal-length", "sepal-width", "petal.length", "petal width", "class"]
     assert flowers.flower_csv_load(spark, awkward_dir, str(tmp_path), names=names).columns[2:] == names
+    with pytest.raises(ValueError, match="status"):
+        flowers.flower_csv_load(spark, awkward_dir, names=["length", "status"])
     refused = read_table(spark, f"{tmp_path}/lines").where("status = 'quarantined'").dropna(subset="line_text")
     assert_rows(refused.groupBy("reason").count(), [("wrong_width", 2), ("not_numeric", 4)])
     lists.number_lists_to_table(spark, awkward_dir, str(tmp_path))
