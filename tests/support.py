@@ -1,6 +1,8 @@
 """Writing small input tables, querying them with DuckDB, and comparing results."""
 
 import math
+import tempfile
+import uuid
 from collections.abc import Iterable, Sequence
 from contextlib import contextmanager
 from itertools import count
@@ -63,7 +65,9 @@ def write_tables(folder: Path, **tables: Iterable[Sequence]) -> str:
 
 
 def query(data_dir: str, sql: str) -> pa.Table:
-    with duckdb.connect() as connection:
+    # By default DuckDB spills into the working directory.
+    spill_dir = Path(tempfile.gettempdir(), f"duckdb-{uuid.uuid4().hex}")
+    with duckdb.connect(config={"temp_directory": str(spill_dir)}) as connection:
         for name in SCHEMAS:
             path = Path(data_dir, f"{name}.parquet")
             if path.exists():
