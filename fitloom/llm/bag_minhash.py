@@ -11,10 +11,11 @@ import pyarrow as pa
 from fitloom.llm.texts import ALPHANUMERIC, Words, mix, ranges, rolling_hashes, run_starts
 
 _HASH_BITS = 48
+_NAME_BITS = 28  # A point is kept as one number: the leading bits of its time, then a random name.
 _POINTS_AT_ONCE = 1 << 15
 _CELLS_AT_ONCE = 1 << 21
 _STEP = np.uint64(0x9E3779B97F4A7C15)
-_UNSET = np.iinfo(np.uint64).max
+_UNSET = np.uint64((1 << 64) - 1)
 
 
 @dataclass(frozen=True)
@@ -66,25 +67,29 @@ def signatures(bags: Bags, size: int) -> np.ndarray:
 
     earliest = np.full(bags.n_rows * size, _UNSET)
     mean_wait = size / np.maximum(bags.sizes, 1)
-    horizons, is_open = mean_wait * math.log(size), bags.sizes > 0
-    while is_open.any():
-        horizons[is_open] += mean_wait[is_open]
-        running = np.flatnonzero(times <= horizons[rows])
+    horizons, unfinished = mean_wait * math.log(size), np.arange(len(rows))
+    while len(unfinished):
+        horizons += mean_wait
+        running = unfinished[times[unfinished] <= horizons[rows[unfinished]]]
         while len(running):
-            steps = np.arange(min(size, max(1, _POINTS_AT_ONCE // len(running))) + 1, dtype=np.uint64)[:, None]
-            draws, own_rows, own_rates = mix(states[running] + steps * _STEP), rows[running], rates[running]
-            arrivals = np.cumsum(np.vstack([times[running], _waits(draws[1:]) / own_rates]), axis=0)
-            points = mix(draws[:-1])
-            levels = points & (own_rates - 1).astype(np.uint64)
-            counts = (arrivals[:-1] <= horizons[own_rows]) & (levels < n_levels_reached[running])
-            slots = own_rows * size + ((points >> 32) * np.uint64(size) >> 32).astype(np.int64)
-            stamps = arrivals[:-1].astype(np.float32).view(np.uint32).astype(np.uint64) << 32 | points & 0xFFFFFFFF
-            np.minimum.at(earliest, slots[counts], stamps[counts])
-            states[running] += steps[-1] * _STEP
-            times[running] = arrivals[-1]
+            own_rows, own_rates, own_times = rows[running], rates[running], times[running]
+            # The few processes of short texts have many points to go, and draw several at once.
+            n_points = min(np.mean((horizons[own_rows] - own_times) * own_rates), _POINTS_AT_ONCE / len(running))
+            walk = states[running] + np.arange(1, max(1, int(n_points)) + 1, dtype=np.uint64)[:, None] * _STEP
+            draws = mix(walk)
+            points, arrivals = mix(draws), np.vstack([own_times, _waits(draws) / own_rates])
+            for step in range(len(walk)):
+                arrivals[step + 1] += arrivals[step]
+            levels = points & (own_rates - 1).view(np.uint64)
+            stamps = arrivals[:-1].view(np.uint64) >> _NAME_BITS << _NAME_BITS | points & (1 << _NAME_BITS) - 1
+            stamps[levels >= n_levels_reached[running]] = _UNSET
+            slots = own_rows * size + ((points >> 32) * np.uint64(size) >> 32).view(np.int64)
+            np.minimum.at(earliest, slots.ravel(), stamps.ravel())
+            states[running], times[running] = walk[-1], arrivals[-1]
             running = running[arrivals[-1] <= horizons[own_rows]]
-        is_open &= (earliest.reshape(-1, size) == _UNSET).any(axis=1)
-    return earliest.reshape(-1, size) & 0xFFFFFFFF
+        is_open = earliest.reshape(-1, size).max(axis=1) >> _NAME_BITS >= horizons.view(np.uint64) >> _NAME_BITS
+        unfinished = unfinished[is_open[rows[unfinished]]]
+    return earliest.reshape(-1, size) & (1 << _NAME_BITS) - 1
 
 
 def similarities(bags: Bags, left: np.ndarray, right: np.ndarray) -> np.ndarray:
