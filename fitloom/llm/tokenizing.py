@@ -2,60 +2,69 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from functools import partial
 from itertools import chain
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
-from fitloom.llm.texts import WordMemo, Words, edges_of, text_bytes, to_binary
+from fitloom.llm.texts import WordMemo, Words, edges_of, slices, text_bytes, to_binary
 
 ID_TYPE = np.dtype("<u4")
 
 _WORDS_AT_ONCE = 256
-_PROBE = " A  word's\tend,\r\n12 \x0bİs\x0c ́ΟΔΟΣ Σ .. word "
+_PLAIN_WORD = r"^[A-Za-zÀ-ÖØ-öø-žА-я]+[!#$%&*,.:;?]{0,8}$"
+_MARKS = "!#$%&*,.:;?"
+_PROBE = " A  word's\tEnd,\r\n12 \x0b\u0130s\x0c \u0301\u039f\u03a3 \u03a3 .. Word. \u00c9t\u00e9?! x#$%&* Yes:; "
+
+Encoded = tuple[np.ndarray, np.ndarray]
 
 
 class Encoder:
     """Encodes whole texts inside tasks. The file is read once, where the job is submitted.
 
-    If the tokenizer ignores white space, a task encodes each distinct word only once, which gives the same ids
-    several times faster.
+    Some tokenizers ignore white space and case, and never join a word with the punctuation after it. If a trial
+    shows that, a task encodes each distinct word only once, which gives the same ids several times faster.
     """
 
     def __init__(self, tokenizer_path: str, end_id: int):
-        self._tokenizer, self._end_id = Tokenizer.from_file(tokenizer_path), end_id
-        self._tokenizer.no_truncation()
-        self._tokenizer.no_padding()
-        self._memo = WordMemo(partial(_encode_words, self._tokenizer)) if _ignores_space(self._tokenizer) else None
-
-    def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        tokenizer = Tokenizer.from_file(tokenizer_path)
+        tokenizer.no_truncation()
+        tokenizer.no_padding()
+        whole, by_word = partial(_encode_whole, tokenizer), partial(_encode_by_word, WordMemo(partial(_word_ids, tokenizer)))
+        agree = np.array_equal(whole(pa.array([_PROBE]))[0], by_word(pa.array([_PROBE]))[0])
+        self._encode, self._end_id = by_word if agree and tokenizer.pre_tokenizer is not None else whole, end_id
+
+    def encode(self, texts: pa.Array) -> Encoded:
         """The ids of all texts, each followed by the end id, and their edges. Null is empty."""
-        if self._memo is None:
-            lists = [_encode(self._tokenizer, text) for text in texts.fill_null("").to_pylist()]
-            ids, edges = np.fromiter(chain.from_iterable(lists), ID_TYPE), edges_of(list(map(len, lists)))
-        else:
-            words = Words.split(texts)
-            data, word_edges = text_bytes(pa.array(self._memo(words.vocabulary), pa.binary()).take(words.codes))
-            ids, edges = data.view(ID_TYPE), word_edges[words.edges] // ID_TYPE.itemsize
+        ids, edges = self._encode(texts)
         return np.insert(ids, edges[1:], self._end_id), edges + np.arange(len(edges))
 
 
-def _encode(tokenizer: Tokenizer, text: str) -> list[int]:
-    return tokenizer.encode(text, add_special_tokens=False).ids
+def _encode_whole(tokenizer: Tokenizer, texts: pa.Array) -> Encoded:
+    lists = [tokenizer.encode(text or "", add_special_tokens=False).ids for text in texts.to_pylist()]
+    return np.fromiter(chain.from_iterable(lists), ID_TYPE), edges_of(list(map(len, lists)))
 
 
-def _ignores_space(tokenizer: Tokenizer) -> bool:
-    """Whether a text has the ids of its words one after the other."""
-    by_word = [token for word in _PROBE.split() for token in _encode(tokenizer, word)]
-    return tokenizer.pre_tokenizer is not None and _encode(tokenizer, _PROBE) == by_word
+def _encode_by_word(look_up: Callable[[pa.Array], list[bytes]], texts: pa.Array) -> Encoded:
+    words = Words.split(texts)
+    spellings = words.vocabulary.cast(pa.string())
+    is_plain = pc.match_substring_regex(spellings, _PLAIN_WORD)
+    stems = pc.if_else(is_plain, pc.ascii_lower(pc.ascii_rtrim(spellings, _MARKS)), spellings)
+    data, edges = text_bytes(spellings)
+    marks = slices(data, edges[:-1] + pc.binary_length(stems).to_numpy(), edges[1:]).cast(pa.string())
+    parts = [column.dictionary_encode() for column in (stems, marks)]
+    ids = [pa.array(look_up(part.dictionary), pa.binary()).take(part.indices) for part in parts]
+    data, edges = text_bytes(pc.binary_join_element_wise(*ids, b"").take(words.codes))
+    return data.view(ID_TYPE), edges[words.edges] // ID_TYPE.itemsize
 
 
-def _encode_words(tokenizer: Tokenizer, words: list[bytes]) -> list[bytes]:
+def _word_ids(tokenizer: Tokenizer, words: list[str]) -> list[bytes]:
     ids, counts = [], []
-    for start in range(0, len(words), _WORDS_AT_ONCE):
-        some = [word.decode() for word in words[start : start + _WORDS_AT_ONCE]]
+    for some in (words[start : start + _WORDS_AT_ONCE] for start in range(0, len(words), _WORDS_AT_ONCE)):
         encoded = tokenizer.encode(some, is_pretokenized=True, add_special_tokens=False)
         ids.append(np.array(encoded.ids, ID_TYPE))
         counts.append(np.bincount(np.array(encoded.word_ids, np.int64), minlength=len(some)))
