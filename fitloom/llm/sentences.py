@@ -30,8 +30,8 @@ class Sentences:
         """A sentence ends at a full stop, a question or exclamation mark, or after ``MAX_SENTENCE_WORDS`` words."""
         tokens = Words.split(_join_spaced_letters(texts), lower=True)
         spellings = tokens.vocabulary.cast(pa.string())
-        last_bytes = text_bytes(spellings)
-        is_last = np.isin(last_bytes[0][last_bytes[1][1:] - 1], list(b".!?"))[tokens.codes]
+        data, edges = text_bytes(spellings)
+        is_last = np.isin(data[edges[1:] - 1], list(b".!?"))[tokens.codes]
         is_first, places = np.roll(is_last, 1) | run_starts(owners(tokens.edges)), np.arange(len(is_last))
         is_first = (places - np.maximum.accumulate(places * is_first)) % MAX_SENTENCE_WORDS == 0
 
@@ -44,9 +44,9 @@ class Sentences:
         rows = owners(tokens.edges)[is_first][pairs[firsts] >> 32]
         return cls(pairs & 0xFFFFFFFF, words.dictionary, np.append(firsts, len(pairs)), rows)
 
-    def sums(self, word_values: np.ndarray) -> np.ndarray:
-        """For each sentence, the sum of a value per vocabulary word."""
-        return np.add.reduceat(word_values[self.codes], self.edges[:-1]) if len(self.rows) else np.zeros(0)
+    def largest(self, word_values: np.ndarray) -> np.ndarray:
+        """For each sentence, the largest value among its words, given a value per vocabulary word."""
+        return np.maximum.reduceat(word_values[self.codes], self.edges[:-1])
 
 
 def _join_spaced_letters(texts: pa.Array) -> pa.Array:

@@ -1,8 +1,8 @@
 """The gap-weighted subsequence kernel on words (Lodhi et al., 2002).
 
 A word, with a mark at each end, is the bag of its subsequences of three characters, each weighted by ``DECAY`` for
-every character that it skips. So a word stays close to itself when characters are inserted. The kernel is a power of
-the cosine of two such bags; the power keeps words apart that merely have some syllables in common.
+every character that it skips. So a word stays close to itself when characters are inserted. The kernel is the square
+of the cosine of two such bags, which keeps words apart that merely have some syllables in common.
 """
 
 from __future__ import annotations
@@ -16,7 +16,6 @@ from fitloom.llm.texts import edges_of, mix, owners, portions, ranges, run_start
 
 DECAY = 0.7
 MAX_SKIPPED = 2
-DEGREE = 4
 
 _FEATURE_BITS = 20
 _CHARACTERS_AT_ONCE = 6000
@@ -41,7 +40,7 @@ class SubsequenceKernel:
             shared, n_cells = ranges(self._edges[features], counts), (part.stop - part.start) * self.n_landmarks
             cells = np.repeat(rows * self.n_landmarks, counts) + self._landmarks[shared]
             cosines = np.bincount(cells, np.repeat(weights, counts) * self._weights[shared], n_cells).astype(np.float32)
-            yield np.square(cosines).reshape(part.stop - part.start, self.n_landmarks) ** (DEGREE / 2)
+            yield np.square(cosines).reshape(part.stop - part.start, self.n_landmarks)
 
     def matrix(self, words: Sequence[str]) -> np.ndarray:
         """The whole matrix of words by landmarks."""

@@ -1,39 +1,46 @@
-"""Scoring toxicity with a string-kernel support vector machine on sentences.
+"""Scoring toxicity with a string-kernel support vector machine that is trained on sentences.
 
-The kernel of two sentences is the sum of the subsequence kernel over their words. It is approximated through
-landmark words (the Nyström method; Williams and Seeger, 2001), which makes a sentence's margin a sum over its words,
-and each distinct word is evaluated once. A document is as toxic as its worst sentence.
+A sentence is as toxic as its worst word, and a text as its worst sentence (a multiple-instance machine; Andrews et
+al., 2002). Words are compared by the subsequence kernel, approximated through landmark words (the Nyström method;
+Williams and Seeger, 2001). So scoring needs no shuffle, and a task evaluates each distinct word once.
 
-Labels are given per document. Every sentence of a clean document is a clean example. Of a toxic document, the
-sentence that the model so far finds worst is the toxic example (Andrews et al., 2002).
+Labels are given per text, which may be one sentence or many. All sentences of a clean text are clean. Those of a
+toxic text are labelled toxic if they hold a *cue*: a word or stem that is significantly tied to toxic texts.
 """
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from fitloom.llm.bag_minhash import Bags, signatures
 from fitloom.llm.frames import over_chunks, sample_texts
 from fitloom.llm.sentences import Sentences
 from fitloom.llm.string_kernel import SubsequenceKernel
-from fitloom.llm.texts import WordMemo, edges_of, owners, portions, ranges, run_starts
+from fitloom.llm.texts import WordMemo, chunks, mix, owners, run_starts
 
-N_PASSES = 4
+N_PASSES = 3
 EXAMPLES_PER_PASS = 2000
 STEEPNESS = 3.0
+STEM_LENGTHS = (3, 4, 5, 6, 7)
+MIN_CUE_SURPRISE = 11.0  # A log-likelihood ratio that about one in 100,000 harmless words reaches.
+MIN_CUE_RATIO = 12.0
+INSERTION_WEIGHT = 0.06
 
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """A sentence's margin is ``bias`` plus, for each word and landmark, their kernel times the landmark's coefficient."""
+    """A word's margin is ``bias`` plus its kernel with each landmark times that landmark's coefficient."""
 
-    landmarks: tuple[str, ...]
-    coefficients: tuple[float, ...]
-    bias: float
+    landmarks: tuple[str, ...] = ()
+    coefficients: tuple[float, ...] = ()
+    bias: float = -1.0
 
 
 def fit_toxicity(
@@ -42,11 +49,12 @@ def fit_toxicity(
     """Fit on a random sample of the documents with ``labels`` ``(doc_id, toxic)``: at most ``sample_bytes`` per class.
 
     ``cost`` weighs the squared hinge loss against the width of the margin. Rows with a null id, text or label, and
-    labels other than 0 and 1, teach nothing. Repeated rows count once, and a document with both labels is toxic.
-    Without words of both classes, the model finds everything clean.
+    labels other than 0 and 1, teach nothing. Repeated rows and near copies count once, and a document with both
+    labels is toxic. Without words of both classes, the model finds everything clean.
     """
     known = labels.where(F.col("toxic").isin(0, 1)).groupBy("doc_id").agg((F.max("toxic") == 1).alias("label"))
     sample = sample_texts(docs, known, sample_bytes, max_labels=2)
+    sample = sample.filter(_is_first_of_its_kind(sample["text"].combine_chunks(), sample["label"].to_numpy()))
     sentences = Sentences.split(sample["text"].combine_chunks())
     return _fit(sentences, sample["label"].to_numpy().astype(bool), n_landmarks, cost)
 
@@ -54,17 +62,16 @@ def fit_toxicity(
 def toxicity_score(text: Column, model: ToxicityModel) -> Column:
     """From 0 to 1, the logistic of the largest margin among all sentences of a text. From 0.5 on it is toxic.
 
-    A null text, or one without words, gets the score of an empty sentence. Overlong sentences and words are cut
-    into parts, and every part is scored.
+    A null text, or one without words, scores as a clean example does, at a margin of -1. Texts of any length are
+    read whole, and overlong words are scored part by part.
     """
     kernel, coefficients = SubsequenceKernel(model.landmarks), np.array(model.coefficients)
-    memo = WordMemo(lambda words: kernel.combine(words, coefficients).tolist())
+    memo = WordMemo(lambda words: (kernel.combine(words, coefficients) + model.bias).tolist())
 
     def score(texts: pa.Array) -> pa.Array:
-        sentences, worst = Sentences.split(texts), np.full(len(texts), -np.inf)
-        np.maximum.at(worst, sentences.rows, sentences.sums(np.array(memo(sentences.vocabulary))))
-        margins = np.nan_to_num(worst, neginf=0) + model.bias
-        return pa.array(0.5 + 0.5 * np.tanh(STEEPNESS * margins / 2))
+        sentences, margins = Sentences.split(texts), np.full(len(texts), -1.0)
+        np.maximum.at(margins, sentences.rows, sentences.largest(np.array(memo(sentences.vocabulary))))
+        return pa.array(1 / (1 + np.exp(-STEEPNESS * margins)))
 
     return over_chunks(F.make_valid_utf8(text), score, "double")
 
@@ -74,59 +81,104 @@ def drop_toxic(docs: DataFrame, model: ToxicityModel, threshold: float = 0.5) ->
     return docs.where(toxicity_score(F.col("text"), model) < threshold)
 
 
+def _is_first_of_its_kind(texts: pa.Array, labels: np.ndarray) -> np.ndarray:
+    """Marks one text of each set of near copies with one label, whose every rare word would look like a cue."""
+    parts = [signatures(Bags.of(texts[rows], 3), 18) for rows in chunks(texts)]
+    bands = mix(np.concatenate([np.zeros((0, 18), np.uint64), *parts])).reshape(-1, 6, 3).sum(axis=2)
+    firsts = np.concatenate([np.unique(band + labels.astype(np.uint64), return_index=True)[1] for band in bands.T])
+    return np.bincount(firsts, minlength=len(texts)) == bands.shape[1]
+
+
 def _fit(sentences: Sentences, is_toxic_text: np.ndarray, n_landmarks: int, cost: float) -> ToxicityModel:
     is_toxic, words = is_toxic_text[sentences.rows], sentences.vocabulary.to_numpy(zero_copy_only=False)
-    if is_toxic.all() or not is_toxic.any():
-        return ToxicityModel((), (), -1.0)
-    evidence = _evidence(sentences, is_toxic_text)
-    landmarks = words[np.argsort(-evidence, kind="stable")[:n_landmarks]]
+    if is_toxic.all() or not is_toxic.any() or not (is_cue := _find_cues(sentences, is_toxic_text)).any():
+        return ToxicityModel()
+
+    toxic, n_toxic = _worst_words(sentences, is_toxic & sentences.largest(is_cue), is_cue * 1.0)
+    commonest = np.argsort(-n_toxic, kind="stable")[:EXAMPLES_PER_PASS]
+    cues = words[toxic[commonest]]
+    likeness = SubsequenceKernel(cues[:n_landmarks]).combine(words, np.ones(len(cues[:n_landmarks])))
+    clean, n_clean = (values[: 10 * EXAMPLES_PER_PASS] for values in _worst_words(sentences, ~is_toxic, likeness))
+
+    # The landmarks are the commonest cues, and the clean words that look most like them.
+    landmarks = list(dict.fromkeys([*cues[: n_landmarks * 3 // 4 + 1], *words[clean]]))[:n_landmarks]
     kernel = SubsequenceKernel(landmarks)
     strengths, directions = np.linalg.eigh(kernel.matrix(landmarks).astype(np.float64))
     whitening = directions[:, strengths > 1e-4] / np.sqrt(strengths[strengths > 1e-4])
 
-    def embed(chosen: np.ndarray) -> np.ndarray:
-        """The Nyström features of some sentences."""
-        counts, sums = np.diff(sentences.edges)[chosen], [np.zeros((0, len(landmarks)))]
-        for part in portions(counts, 1 << 14):
-            own = sentences.codes[ranges(sentences.edges[chosen[part]], counts[part])]
-            sums.append(np.add.reduceat(kernel.matrix(words[own]), edges_of(counts[part])[:-1]))
-        return np.concatenate(sums) @ whitening
-
-    margins = np.maximum.reduceat(evidence[sentences.codes], sentences.edges[:-1])
-    is_unused, clean = ~is_toxic, embed(np.zeros(0, np.int64))
+    examples, counts = _with_insertions(cues, n_toxic[commonest])
+    signs, margins = np.ones(len(examples)), likeness[clean]
     for _ in range(N_PASSES):
-        by_margin = np.argsort(-margins, kind="stable")
-        hardest = by_margin[is_unused[by_margin]][:EXAMPLES_PER_PASS]
-        is_unused[hardest] = False
-        by_text = by_margin[np.argsort(sentences.rows[by_margin], kind="stable")]
-        worst = by_text[run_starts(sentences.rows[by_text]) & is_toxic[by_text]]
-        clean = np.vstack([clean, embed(hardest)])
-        weights, bias = _fit_svm(embed(worst), clean, cost)
-        margins = sentences.sums(kernel.combine(words, whitening @ weights)) + bias
+        hardest, rest = np.split(np.argsort(-margins, kind="stable"), [EXAMPLES_PER_PASS])
+        examples, counts = [*examples, *words[clean[hardest]]], np.append(counts, n_clean[hardest])
+        signs, clean, n_clean = np.append(signs, -np.ones(len(hardest))), clean[rest], n_clean[rest]
+        weights, bias = _fit_svm(kernel.matrix(examples) @ whitening, signs, cost * counts)
+        margins = kernel.combine(words[clean], whitening @ weights)
     return ToxicityModel(tuple(landmarks), tuple((whitening @ weights).tolist()), bias)
 
 
-def _evidence(sentences: Sentences, is_toxic_text: np.ndarray) -> np.ndarray:
-    """For each word, a cautious estimate of how much more often it occurs in toxic texts, as a log ratio."""
-    pairs = np.unique(sentences.rows[owners(sentences.edges)] << 32 | sentences.codes)
-    in_toxic, codes, n_words = is_toxic_text[pairs >> 32], pairs & 0xFFFFFFFF, len(sentences.vocabulary)
-    toxic, clean = (np.bincount(codes[side], minlength=n_words) for side in (in_toxic, ~in_toxic))
-    expected = (clean + 1) * toxic.sum() / clean.sum()
-    return np.log((toxic + 0.1) / expected) - 2 / np.sqrt(toxic + 0.1)
+def _worst_words(sentences: Sentences, among: np.ndarray, badness: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The words that are the worst of one of the marked sentences, worst first, and of how many each is."""
+    holders = owners(sentences.edges)
+    is_worst = among[holders] & (badness[sentences.codes] == sentences.largest(badness)[holders])
+    found, counts = np.unique(sentences.codes[is_worst], return_counts=True)
+    order = np.argsort(-badness[found], kind="stable")
+    return found[order], counts[order]
+
+
+def _find_cues(sentences: Sentences, is_toxic_text: np.ndarray) -> np.ndarray:
+    """Marks the cues. Each pass searches the toxic texts that have none yet, where rarer ones stand out."""
+    texts, codes = _distinct_pairs(sentences.rows[owners(sentences.edges)], sentences.codes)
+    n_words, n_clean_uses = len(sentences.vocabulary), (~is_toxic_text[texts]).sum()
+    odds, in_toxic, levels = is_toxic_text[texts].sum() / n_clean_uses, np.bincount(codes, is_toxic_text[texts]), []
+    for length in STEM_LENGTHS:
+        stems = pc.utf8_slice_codeunits(sentences.vocabulary, 0, length).dictionary_encode().indices.to_numpy()
+        # A stem is judged without its leading word, so that one insult does not taint all words that start alike.
+        by_stem, leads = np.lexsort((-in_toxic, stems)), np.zeros(n_words, bool)
+        leads[by_stem[run_starts(stems[by_stem])]] = True
+        levels.append((stems, *_distinct_pairs(texts[~leads[codes]], stems[codes[~leads[codes]]])))
+    levels.append((np.arange(n_words), texts, codes))
+
+    def surprise(is_open: np.ndarray, stems: np.ndarray, users: np.ndarray, used: np.ndarray) -> np.ndarray:
+        toxic, clean = (np.bincount(used, side[users], n_words) + 1e-9 for side in (is_open, ~is_toxic_text))
+        share, n = 1 / (1 + n_clean_uses / is_open[texts].sum()), toxic + clean
+        log_ratio = toxic * np.log(toxic / n / share) + clean * np.log(clean / n / (1 - share))
+        return (log_ratio * (toxic >= MIN_CUE_RATIO * odds * clean) * (toxic >= 1))[stems]
+
+    is_cue, is_open = np.zeros(n_words, bool), is_toxic_text.copy()
+    for _ in range(N_PASSES):
+        if is_open[texts].any():
+            best = np.max([surprise(is_open, *level) for level in levels], axis=0)
+            # With too few labels for anything to be significant, the likeliest words have to do.
+            is_cue |= best > (MIN_CUE_SURPRISE if is_cue.any() else min(MIN_CUE_SURPRISE, 0.8 * best.max()))
+            is_open[texts[is_cue[codes]]] = False
+    return is_cue
+
+
+def _distinct_pairs(left: np.ndarray, right: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    pairs = np.sort(left.astype(np.int64) << 32 | right)
+    pairs = pairs[run_starts(pairs)]
+    return (pairs >> 32).astype(np.int32), pairs.astype(np.int32)
+
+
+def _with_insertions(words: Sequence[str], counts: np.ndarray) -> tuple[list[str], np.ndarray]:
+    """Toxic examples and their counts, with lighter copies that have a foreign character at one inner place."""
+    copies = [f"{word[:place]}_{word[place:]}" for word in words for place in range(1, len(word))][:EXAMPLES_PER_PASS]
+    return [*words, *copies], np.append(counts, np.full(len(copies), INSERTION_WEIGHT))
 
 
-def _fit_svm(toxic: np.ndarray, clean: np.ndarray, cost: float) -> tuple[np.ndarray, float]:
+def _fit_svm(features: np.ndarray, signs: np.ndarray, costs: np.ndarray) -> tuple[np.ndarray, float]:
     """Weights and bias that minimise the squared hinge loss, by Newton steps (Keerthi and DeCoste, 2005)."""
-    signed = np.vstack([np.column_stack([toxic, np.ones(len(toxic))]), -np.column_stack([clean, np.ones(len(clean))])])
+    signed = np.column_stack([features, np.ones(len(signs))]) * signs[:, None]
     weights = np.zeros(signed.shape[1])
 
     def loss(candidate: np.ndarray) -> float:
-        return candidate @ candidate / cost + np.square(np.maximum(1 - signed @ candidate, 0)).sum()
+        return candidate @ candidate + costs @ np.square(np.maximum(1 - signed @ candidate, 0))
 
     while True:
-        support = signed[signed @ weights < 1]
-        target = np.linalg.solve(support.T @ support + np.eye(len(weights)) / cost, support.sum(axis=0))
-        moved = min((weights + (target - weights) / 2**halvings for halvings in range(8)), key=loss)
+        pulls = signed.T * np.where(signed @ weights < 1, costs, 0)
+        target = np.linalg.solve(pulls @ signed + np.eye(len(weights)), pulls.sum(axis=1))
+        moved = min((weights + (target - weights) / 2**halvings for halvings in range(12)), key=loss)
         if loss(moved) > loss(weights) * (1 - 1e-5):
             return weights[:-1], float(weights[-1])
         weights = moved
