@@ -84,7 +84,7 @@ class _WindowIndex:
 
     def __init__(self, items: pa.Table, window: int, min_containment: float):
         words = Words.split(items["text"].combine_chunks(), ALPHANUMERIC, lower=True)
-        rows, starts, lengths = words.windows(window)
+        rows, starts, lengths = words.windows(window, keep_short=True)
         columns = np.arange(max(SHINGLE_WORDS, lengths.max(initial=0)))
         padded = np.lib.stride_tricks.sliding_window_view(np.pad(words.codes, (0, len(columns))), len(columns))[starts]
         padded[columns >= lengths[:, None]] = _PADDING
