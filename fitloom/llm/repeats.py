@@ -44,15 +44,17 @@ def repeated_spans(
             texts, positions, fingerprints, routes = fingerprint(chunk["text"])
             places = {name: chunk[name].to_numpy()[texts] for name in KEY}
             places |= {"fingerprint": fingerprints, "upper": positions >> 16, "lower": positions & 0xFFFF}
-            rows, is_first = _shared(places)
+            rows, is_first, copies = _shared(places)
             known = rows[~is_first if spare_first else ~(is_first | np.roll(is_first, 1))]
             fingerprints[known], routes[known] = _KNOWN_REPEAT, places["variant"][known]
+            if len(copies):
+                places, routes = {name: np.delete(own, copies) for name, own in places.items()}, np.delete(routes, copies)
             yield _to_parcels(places, routes, n_buckets)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         places = _from_parcels(batches)
         is_repeat = places["fingerprint"] == _KNOWN_REPEAT
-        rows, is_first = _shared(places)
+        rows, is_first, _ = _shared(places)
         is_repeat[rows[~is_first] if spare_first else rows] = True
         repeats = {name: values[is_repeat] for name, values in places.items()}
         repeats["fingerprint"][:] = _KNOWN_REPEAT
@@ -83,13 +85,19 @@ def flat_fields(lists: pa.Array) -> list[np.ndarray]:
     return [owners(edges), *(field.to_numpy().astype(np.int64) for field in lists.flatten().flatten())]
 
 
-def _shared(places: Places) -> tuple[np.ndarray, np.ndarray]:
-    """The rows that share their fingerprint, by fingerprint and then in corpus order, and which of them come first."""
+def _shared(places: Places) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The places that share their fingerprint, by fingerprint and then in corpus order, and which of them come first.
+
+    A repeated input row gives the same place again. Such copies do not count, and are listed third.
+    """
     order = np.argsort(places["fingerprint"])
     is_first = run_starts(places["fingerprint"][order])
     rows = np.sort(order[~(is_first & np.roll(is_first, -1))])
     rows = rows[np.lexsort([places[name][rows] for name in reversed(_FIELDS)])]
-    return rows, run_starts(places["fingerprint"][rows])
+    is_original = run_starts(*(places[name][rows] for name in _FIELDS))
+    is_first = run_starts(places["fingerprint"][rows[is_original]])
+    is_shared = ~(is_first & np.roll(is_first, -1))
+    return rows[is_original][is_shared], is_first[is_shared], rows[~is_original]
 
 
 def _to_parcels(places: Places, routes: np.ndarray, n_buckets: int) -> pa.RecordBatch:
