@@ -36,6 +36,7 @@ _MARKUP = re.compile(
     re.DOTALL,
 )
 _ATTRIBUTE = re.compile(r"""([^\s=/]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?""")
+_LONG_REFERENCE = re.compile(r"&#(?=[0-9]{9})0*([0-9]{1,8})[0-9]*")  # Too long for Python to read as a number.
 _NAME_PART = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 _LAYOUT_FLAG = re.compile(r"\S*\b(?:has|with|no)[-_]\S+")
 _INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
@@ -70,7 +71,7 @@ def split_blocks(page: str) -> Iterator[Block]:
     for text, tag, is_end, attributes in _tokens(page):
         place = places[-1]
         if text and not place.is_hidden:
-            parts.append((html.unescape(text), place.is_link))
+            parts.append((html.unescape(_LONG_REFERENCE.sub(r"&#\1", text)), place.is_link))
             if not text.isspace():
                 first, after_break = first or place, False
         if tag in BLOCK_TAGS or (tag == "br" and after_break):
