@@ -16,8 +16,9 @@ from fitloom.llm.texts import WordMemo, Words, edges_of, slices, text_bytes, to_
 ID_TYPE = np.dtype("<u4")
 
 _WORDS_AT_ONCE = 256
-_PLAIN_WORD = r"^[A-Za-zÀ-ÖØ-öø-žА-я]+[!#$%&*,.:;?]{0,8}$"
 _MARKS = "!#$%&*,.:;?"
+# Latin and Cyrillic letters, but for the dotted capital I, whose lower case ends in a combining mark.
+_PLAIN_WORD = f"^[A-Za-zÀ-ÖØ-öø-įı-žА-я]+[{_MARKS}]{{0,8}}$"
 _PROBE = " A  word's\tEnd,\r\n12 \x0b\u0130s\x0c \u0301\u039f\u03a3 \u03a3 .. Word. \u00c9t\u00e9?! x#$%&* Yes:; "
 
 Encoded = tuple[np.ndarray, np.ndarray]
