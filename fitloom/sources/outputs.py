@@ -1,8 +1,7 @@
-"""Writing tables so that a stop or a rerun never damages them.
+"""Writing tables so that a rerun replaces them and a failed write never damages them.
 
-Nothing is overwritten in place. Each write is an ordinary Spark write into a new numbered subfolder, which counts
-once its schema file is there. :func:`read_table` reads the newest complete subfolder, so a write replaces the
-table; :func:`read_parts` reads all of them, so a write appends to it.
+A table is a plain folder of Spark's files, which any reader opens. It is written beside its place and moved there
+once it is complete. Nothing is ever deleted: the table that it replaces goes to ``_replaced`` in the same parent.
 """
 
 from __future__ import annotations
@@ -18,11 +17,12 @@ from pyspark.sql.types import StructType
 
 from fitloom.execution import together
 from fitloom.functions.scalars import named
-from fitloom.sources.storage import create_file, escape_glob, find_files, new_shared_folder, read_file
+from fitloom.sources.storage import create_file, escape_glob, find_files, move, new_shared_folder, qualified, read_file
 
 log = logging.getLogger(__name__)
 
 SCHEMA_FILE = "_schema.json"
+REPLACED_FOLDER = "_replaced"
 
 # By default the text formats cut times to milliseconds, and CSV trims cells and splits them at line breaks.
 _EXACT_TIMES = {
@@ -40,46 +40,39 @@ _EXACT_CELLS = {
 FORMAT_OPTIONS = {"json": _EXACT_TIMES, "csv": _EXACT_TIMES | _EXACT_CELLS}
 
 
-def versions(spark: SparkSession, path: str) -> dict[int, str]:
-    """The folders of a table's complete writes, by version number in ascending order."""
-    folders = [marker.rpartition("/")[0] for marker in find_files(spark, path, f"v[0-9]*-*/{SCHEMA_FILE}")]
-    return {int(folder.rpartition("/v")[2].partition("-")[0]): folder for folder in folders}
+def write_table(df: DataFrame, path: str, file_format: str = "parquet", partition_by: Sequence[str] = ()) -> DataFrame:
+    """Write a table, in place of an earlier one, and return it as read back. ``partition_by`` names folder columns.
 
-
-def write_table(
-    df: DataFrame,
-    path: str,
-    file_format: str = "parquet",
-    partition_by: Sequence[str] = (),
-    version: int | None = None,
-) -> DataFrame:
-    """Write the next version of a table and return it as read back from its files.
-
-    ``partition_by`` names the folder columns. An explicit ``version``, such as a stream's batch number, is written
-    only once however often it is asked for.
+    ``df`` may be derived from the earlier table. A folder that holds anything else is refused.
     """
     spark = df.sparkSession
-    complete = versions(spark, path)
-    if version in complete:
-        return _read_versions(spark, [complete[version]])
-    number = max(complete, default=-1) + 1 if version is None else version
-    folder = f"{path}/v{number:09d}-{uuid.uuid4().hex[:8]}"
-    df.write.save(folder, file_format, partitionBy=list(partition_by), **FORMAT_OPTIONS.get(file_format, {}))
-    layout = {"format": file_format, "schema": df.schema.jsonValue()}
-    create_file(spark, f"{folder}/{SCHEMA_FILE}", json.dumps(layout).encode())
-    return _read_files(spark, [folder], file_format, df.schema)
+    path = qualified(spark, path)
+    (parent, _, name), run = path.rpartition("/"), uuid.uuid4().hex
+    if find_files(spark, path, "*") and not find_files(spark, path, SCHEMA_FILE):
+        raise FileExistsError(f"{path} holds files that are no table of an earlier run")
+    write_folder(df, f"{parent}/_draft-{run}", file_format, partition_by)
+    if find_files(spark, parent, escape_glob(name)):
+        move(spark, path, f"{parent}/{REPLACED_FOLDER}/{name}-{run}")
+    move(spark, f"{parent}/_draft-{run}", path)
+    return _read_files(spark, [path], file_format, df.schema)
 
 
-def read_table(spark: SparkSession, path: str, before: int | None = None) -> DataFrame | None:
-    """The newest complete version of a table, or the newest one below ``before``. None if there is none."""
-    folders = [folder for number, folder in versions(spark, path).items() if before is None or number < before]
-    return _read_versions(spark, folders[-1:]) if folders else None
+def read_table(spark: SparkSession, path: str) -> DataFrame | None:
+    """A table that :func:`write_table` wrote, with its own types and column order. None if there is none."""
+    return read_folders(spark, [path]) if find_files(spark, path, SCHEMA_FILE) else None
 
 
-def read_parts(spark: SparkSession, path: str) -> DataFrame | None:
-    """All complete writes of a table that grows by appending. None if there is none."""
-    folders = list(versions(spark, path).values())
-    return _read_versions(spark, folders) if folders else None
+def write_folder(df: DataFrame, folder: str, file_format: str = "parquet", partition_by: Sequence[str] = ()) -> None:
+    """Write into a new folder, and then note the format and schema, which text files and folder names lack."""
+    df.write.save(folder, file_format, partitionBy=list(partition_by), **FORMAT_OPTIONS.get(file_format, {}))
+    layout = {"format": file_format, "schema": df.schema.jsonValue()}
+    create_file(df.sparkSession, f"{folder}/{SCHEMA_FILE}", json.dumps(layout).encode())
+
+
+def read_folders(spark: SparkSession, folders: list[str]) -> DataFrame:
+    """The rows of some folders of :func:`write_folder` that have one layout."""
+    layout = json.loads(read_file(spark, f"{folders[-1]}/{SCHEMA_FILE}"))
+    return _read_files(spark, folders, layout["format"], StructType.fromJson(layout["schema"]))
 
 
 def staged(df: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
@@ -113,18 +106,9 @@ class OutputFolder:
         stored = together(self.spark, *(partial(self.write, name, df) for name, df in tables.items()))
         return dict(zip(tables, stored, strict=True))
 
-    def read(self, name: str, before: int | None = None) -> DataFrame | None:
-        """The current version of a table, as in :func:`read_table`."""
-        return read_table(self.spark, self.path(name), before)
-
-    def read_parts(self, name: str) -> DataFrame | None:
-        """Everything appended to a table, as in :func:`read_parts`."""
-        return read_parts(self.spark, self.path(name))
-
-
-def _read_versions(spark: SparkSession, folders: list[str]) -> DataFrame:
-    layout = json.loads(read_file(spark, f"{folders[-1]}/{SCHEMA_FILE}"))
-    return _read_files(spark, folders, layout["format"], StructType.fromJson(layout["schema"]))
+    def read(self, name: str) -> DataFrame | None:
+        """A table as an earlier run left it, if one did."""
+        return read_table(self.spark, self.path(name))
 
 
 def _read_files(spark: SparkSession, folders: list[str], file_format: str, schema: StructType) -> DataFrame:

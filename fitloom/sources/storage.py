@@ -47,12 +47,24 @@ def path_depth(spark: SparkSession, path: str) -> int:
     return files.makeQualified(location).depth()
 
 
+def qualified(spark: SparkSession, path: str) -> str:
+    """The absolute form of a path, with its file system."""
+    files, location = _locate(spark, path)
+    return files.makeQualified(location).toString()
+
+
 def find_files(spark: SparkSession, folder: str, pattern: str) -> list[str]:
     """The sorted paths under ``folder`` that match a glob pattern."""
     files, glob = _locate(spark, f"{escape_glob(folder)}/{pattern}")
     return sorted(status.getPath().toString() for status in files.globStatus(glob) or ())
 
 
+def modification_millis(spark: SparkSession, path: str) -> int:
+    """When a file was last changed, in milliseconds since 1970."""
+    files, location = _locate(spark, path)
+    return files.getFileStatus(location).getModificationTime()
+
+
 def read_file(spark: SparkSession, path: str) -> bytes:
     """The content of a small file."""
     files, location = _locate(spark, path)
@@ -65,15 +77,21 @@ def read_file(spark: SparkSession, path: str) -> bytes:
 
 def create_file(spark: SparkSession, path: str, content: bytes) -> None:
     """Write a small new file, which appears whole or not at all."""
-    files, location = _locate(spark, path)
-    _, draft = _locate(spark, f"{path.rpartition('/')[0]}/_draft-{uuid.uuid4().hex}")
-    stream = files.create(draft, False)
+    draft = f"{path.rpartition('/')[0]}/_draft-{uuid.uuid4().hex}"
+    files, location = _locate(spark, draft)
+    stream = files.create(location, False)
     try:
         stream.write(content)
     finally:
         stream.close()
-    if files.exists(location) or not files.rename(draft, location):
-        raise FileExistsError(f"cannot create {path}; is another job writing to the same folder?")
+    move(spark, draft, path)
+
+
+def move(spark: SparkSession, path: str, new_path: str) -> None:
+    """Give a file or folder a path that is not taken yet."""
+    (files, location), (_, target) = _locate(spark, path), _locate(spark, new_path)
+    if files.exists(target) or not (files.mkdirs(target.getParent()) and files.rename(location, target)):
+        raise FileExistsError(f"cannot create {new_path}; is another job writing to the same folder?")
 
 
 def remove_file(spark: SparkSession, path: str) -> None:

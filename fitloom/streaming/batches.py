@@ -6,9 +6,11 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql.types import StructType
 
 from fitloom.execution import small_table
 from fitloom.sources.outputs import OutputFolder
+from fitloom.sources.versions import read_version, write_version
 
 FILES_PER_BATCH = 1_000
 
@@ -22,22 +24,31 @@ def run_available(writer: DataStreamWriter, output: OutputFolder) -> None:
         query.stop()
 
 
-def keep_current(aggregate: DataFrame, output: OutputFolder, name: str) -> DataFrame:
-    """Store a small streaming aggregate whole after every batch, and return its last version."""
+def keep_current(
+    aggregate: DataFrame, output: OutputFolder, name: str, then: Callable[[DataFrame], None] | None = None
+) -> DataFrame:
+    """Store a small streaming aggregate whole after every batch, pass it to ``then``, and return its last version."""
 
     def publish(current: DataFrame, _: int) -> None:
         # A replayed batch is written again as a further version, because Spark commits its state only if it runs.
-        output.write(name, current)
+        stored = write_version(current, output.path(name))
+        if then:
+            then(stored)
 
     run_available(aggregate.writeStream.outputMode("complete").foreachBatch(publish), output)
-    stored = output.read(name)
-    return small_table(output.spark, [], aggregate.schema) if stored is None else stored
+    return last_version(output, name, aggregate.schema)
 
 
 def add_to_totals(
     output: OutputFolder, name: str, batch_id: int, tallies: DataFrame, combine: Callable[[DataFrame], DataFrame]
 ) -> None:
     """Store ``combine`` of a batch's tallies stacked on the totals before it, as version ``batch_id``."""
-    before = output.read(name, before=batch_id)
+    before = read_version(output.spark, output.path(name), batch_id - 1)
     stacked = tallies if before is None else tallies.unionByName(before.select(*tallies.columns))
-    output.write(name, combine(stacked), version=batch_id)
+    write_version(combine(stacked), output.path(name), batch_id)
+
+
+def last_version(output: OutputFolder, name: str, schema: str | StructType) -> DataFrame:
+    """A stream's table after its last batch, or an empty one before its first."""
+    stored = read_version(output.spark, output.path(name))
+    return small_table(output.spark, [], schema) if stored is None else stored

@@ -2,17 +2,15 @@
 
 from __future__ import annotations
 
-import logging
-
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from fitloom.errors import ModelError
-from fitloom.execution import cached, small_table, spread
-from fitloom.operators.classifiers import class_moments, naive_bayes_from_moments
+from fitloom.execution import cached, spread
+from fitloom.operators.classifiers import MAX_CLASSES, class_moments, naive_bayes_from_moments
 from fitloom.operators.cnn import cnn_predict
 from fitloom.operators.metrics import accuracy
 from fitloom.operators.neighbors import knn_classify
+from fitloom.plans.flower_models import WIDTH
 from fitloom.plans.inputs import (
     DIGIT_WIDTH,
     MEASURES,
@@ -25,9 +23,8 @@ from fitloom.plans.networks import stored_network
 from fitloom.plans.scans import PICTURE_KEYS, prepared_pictures
 from fitloom.sources.outputs import OutputFolder
 from fitloom.sources.tables import stream_table
-from fitloom.streaming.batches import FILES_PER_BATCH, add_to_totals, keep_current, run_available
-
-log = logging.getLogger(__name__)
+from fitloom.sources.versions import write_version
+from fitloom.streaming.batches import FILES_PER_BATCH, add_to_totals, keep_current, last_version, run_available
 
 _ACCURACY = "label string, n_test bigint, n_correct bigint, accuracy double"
 _PATIENTS = (
@@ -47,27 +44,32 @@ def stream_knn_accuracy(
     """Classify arriving digit images against a fixed training set, and keep a running accuracy per label.
 
     The first run stores the first six sevenths of the labelled images as ``train``. Every other image, then or
-    later, is classified once and appended to ``predictions``; it never votes.
+    later, is classified once and appended to ``predictions``; it never votes. Each batch is sent to the training
+    images, which stay on the executors.
     """
     output = OutputFolder(spark, output_dir, "stream_knn_accuracy")
-    train = output.read("train")
-    if train is None:
-        train = output.write("train", spread(digit_train_test(spark, data_dir).train.drop("writer_id"), "id"))
+    stored = output.read("train")
+    if stored is None:
+        stored = output.write("train", spread(digit_train_test(spark, data_dir).train.drop("writer_id"), "id"))
 
     def combine(tallies: DataFrame) -> DataFrame:
         totals = tallies.groupBy("label").agg(F.sum("n_test").alias("n_test"), F.sum("n_correct").alias("n_correct"))
         return totals.withColumn("accuracy", F.col("n_correct") / F.col("n_test"))
 
     def classify(batch: DataFrame, batch_id: int) -> None:
-        with cached(batch.join(train.select("id"), "id", "left_anti")) as arrived:
-            voted = knn_classify(arrived, train, k, DIGIT_WIDTH).withColumnRenamed("id", "digit_id")
-            predictions = output.write("predictions", voted, version=batch_id)
+        with cached(batch):
+            # Only training ids within the range of the batch are read, which for later images is none.
+            n_arrived, first, last = batch.agg(F.count("*"), F.min("id"), F.max("id")).first()
+            arrived = batch.join(train.select("id").where(F.col("id").between(first, last)), "id", "left_anti")
+            voted = knn_classify(arrived, train, k, DIGIT_WIDTH, sizes=(n_arrived, n_train))
+            predictions = write_version(voted.withColumnRenamed("id", "digit_id"), output.path("predictions"), batch_id)
         add_to_totals(output, "accuracy", batch_id, accuracy(predictions, ["label"]), combine)
 
     images = screen_digits(stream_table(spark, data_dir, "digit_images", files_per_batch)).accepted
-    run_available(images.writeStream.foreachBatch(classify), output)
-    stored = output.read("accuracy")
-    return small_table(spark, [], _ACCURACY) if stored is None else stored
+    with cached(spread(stored, "id", min_per_core=1)) as train:
+        n_train = train.count()
+        run_available(images.writeStream.foreachBatch(classify), output)
+    return last_version(output, "accuracy", _ACCURACY)
 
 
 def stream_scan_scoring(
@@ -98,36 +100,41 @@ def stream_scan_scoring(
     def score(batch: DataFrame, batch_id: int) -> None:
         scored = cnn_predict(prepared_pictures(batch), network)
         with cached(scored.select(*PICTURE_KEYS, "modified_at", "probability", "prediction", "reason")) as results:
-            output.write("predictions", results.where(F.isnull("reason")).drop("reason"), version=batch_id)
+            write_version(results.where(F.isnull("reason")).drop("reason"), output.path("predictions"), batch_id)
             unreadable = results.dropna(subset="reason").select(*PICTURE_KEYS, "reason")
-            output.write("quarantine", unreadable, version=batch_id)
+            write_version(unreadable, output.path("quarantine"), batch_id)
             tallies = results.groupBy("patient").agg(
                 *(total.alias(name) for name, total in sums.items()), F.max("modified_at").alias("last_modified")
             )
             add_to_totals(output, "patients", batch_id, tallies, combine)
 
     run_available(stream_table(spark, data_dir, "scan_files", files_per_batch).writeStream.foreachBatch(score), output)
-    stored = output.read("patients")
-    patients = small_table(spark, [], _PATIENTS) if stored is None else stored
+    patients = last_version(output, "patients", _PATIENTS)
     mean = F.try_divide("probability_sum", "n_scored").alias("mean_probability")
     return patients.select("patient", "n_scored", "n_unreadable", "n_positive", mean, "last_modified")
 
 
 def stream_naive_bayes_fit(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, files_per_batch: int = FILES_PER_BATCH
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    *,
+    max_classes: int = MAX_CLASSES,
+    files_per_batch: int = FILES_PER_BATCH,
 ) -> DataFrame:
     """Keep each species' prior, means and variances current as flowers arrive, some of them twice.
 
     Repeats are dropped however late they come, so the state holds every id seen; on a large stream choose the
-    RocksDB state store. The ``moments`` are stored after every batch, and a loadable ``model`` after every run.
+    RocksDB state store. Every batch stores the ``moments`` and, once any two flowers differ, a loadable ``model``.
     """
     output = OutputFolder(spark, output_dir, "stream_naive_bayes_fit")
     flowers = distinct_flowers(stream_table(spark, data_dir, "flowers", files_per_batch))
-    moments = keep_current(class_moments(flower_vectors(flowers)), output, "moments")
-    try:
-        naive_bayes_from_moments(moments, len(MEASURES)).save(spark, output.path("model"))
-    except ModelError as error:
-        log.warning("the flowers so far give no model: %s", error)
+
+    def publish_model(moments: DataFrame) -> None:
+        if moments.agg(F.max("variance") > 0).first()[0] or moments.select("dim", "mean").distinct().count() > WIDTH:
+            naive_bayes_from_moments(moments, WIDTH, max_classes).save(spark, output.path("model"))
+
+    moments = keep_current(class_moments(flower_vectors(flowers)), output, "moments", then=publish_model)
     return moments.select(
         F.col("label").alias("species"),
         F.lit(list(MEASURES))[F.col("dim")].alias("measure"),

@@ -10,11 +10,12 @@ from fitloom.execution import small_table
 from fitloom.operators.centers import model_rows
 from fitloom.operators.csv_lines import loaded_lines, parse_matrix_lines, with_status
 from fitloom.operators.kmeans import cluster_sums, kmeans_assign
-from fitloom.operators.matrices import packed
+from fitloom.operators.matrices import Scan
 from fitloom.plans.clustering import stored_centers
 from fitloom.plans.inputs import POINT_WIDTH, screen_points
 from fitloom.sources.outputs import OutputFolder
 from fitloom.sources.tables import stream_table
+from fitloom.sources.versions import read_version, write_version
 from fitloom.streaming.batches import FILES_PER_BATCH, keep_current, run_available
 
 _ONLINE_CENTERS = "k int, component int, n_points bigint, weight double, center array<double>"
@@ -85,19 +86,18 @@ def stream_online_kmeans(
     given = stored_centers(spark, data_dir, model_path, width, k)[k]
     start = small_table(spark, [(k, i, 0, 0.0, center) for i, center in enumerate(given)], _ONLINE_CENTERS)
 
-    def current(before: int | None = None) -> DataFrame:
-        stored = output.read("centers", before)
+    def current(batch_id: int | None = None) -> DataFrame:
+        stored = read_version(spark, output.path("centers"), batch_id)
         return start if stored is None else stored
 
     def update(batch: DataFrame, batch_id: int) -> None:
-        rows = model_rows(current(before=batch_id), k)[k]
+        rows = model_rows(current(batch_id - 1), k)[k]
         counts, weights, centers = (np.array([row[name] for row in rows]) for name in ("n_points", "weight", "center"))
-        with packed(batch, width) as blocks:
-            sizes, sums = cluster_sums(blocks, centers)
+        sizes, sums = cluster_sums(Scan(batch, width), centers)
         weights = decay * weights + sizes
         centers += (sums - sizes[:, None] * centers) / np.maximum(weights, 1)[:, None]
         moved = [(k, i, counts[i] + int(sizes[i]), weights[i], centers[i]) for i in range(k)]
-        output.write("centers", small_table(spark, moved, _ONLINE_CENTERS), version=batch_id)
+        write_version(small_table(spark, moved, _ONLINE_CENTERS), output.path("centers"), batch_id)
 
     points = screen_points(stream_table(spark, data_dir, "points", files_per_batch), width).accepted
     run_available(points.select("features").writeStream.foreachBatch(update), output)
