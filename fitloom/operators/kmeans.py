@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from fitloom.execution import parallelism
 from fitloom.functions.arrays import MAX_UNROLLED_WIDTH, Coordinates, argmin
 from fitloom.operators.centers import margins, nearest_center, origin_of, sizes_and_sums
-from fitloom.operators.matrices import Blocks, slabs, to_matrix, with_nulls_of
+from fitloom.operators.matrices import Blocks, Scan, slabs, to_matrix, with_nulls_of
 from fitloom.sources.progress import Progress
 
 MAX_PASSES = 300
@@ -81,7 +81,7 @@ def kmeans_fit(
     return fits
 
 
-def cluster_sums(blocks: Blocks, centers: np.ndarray) -> list[np.ndarray]:
+def cluster_sums(blocks: Scan, centers: np.ndarray) -> list[np.ndarray]:
     """The count and the sum of the rows nearest each centre."""
 
     def summarise(points: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

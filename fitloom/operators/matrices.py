@@ -6,6 +6,7 @@ import math
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass, replace
+from functools import partial
 from itertools import pairwise
 
 import numpy as np
@@ -103,29 +104,41 @@ def sum_over_tasks(
 
 
 @dataclass(frozen=True)
-class Blocks:
-    """A table of vectors, cached on the executors as dense blocks for fits that scan it many times."""
+class Scan:
+    """The ``features`` of a table, read from their source for work that passes over them once."""
 
     table: DataFrame
     width: int
-    dtype: str
-    n_rows: int
-    checksum: int  # Of the vectors, whatever their order.
 
     def sum(self, summarise: Callable[[np.ndarray], Iterable], shapes: Sequence[Shape]) -> list[np.ndarray]:
-        """One scan: the sums of the arrays, of the given shapes, that ``summarise`` makes of each block."""
-        width, dtype, size = self.width, self.dtype, sum(map(math.prod, shapes))
+        """One scan: the sums of the arrays, of the given shapes, that ``summarise`` makes of each block of rows."""
+        (rows, blocks_of), size = self._source(), sum(map(math.prod, shapes))
 
         def summarise_partition(batches: Iterator[pa.RecordBatch]) -> np.ndarray:
             flat = np.zeros(size)
             totals = unflatten(flat, shapes)
-            for block in _blocks(batches, width, dtype):
-                points = block.astype(np.float64, copy=False)
+            for block in blocks_of(batches):
+                points = block.astype(np.float64, order="F", copy=False)
                 for total, part in zip(totals, summarise(points), strict=True):
                     total += part
             return flat
 
-        return unflatten(sum_over_tasks(self.table, summarise_partition, size), shapes)
+        return unflatten(sum_over_tasks(rows, summarise_partition, size), shapes)
+
+    def _source(self) -> tuple[DataFrame, Callable[[Iterator[pa.RecordBatch]], Iterator[np.ndarray]]]:
+        return self.table.select("features"), partial(_plain_blocks, width=self.width)
+
+
+@dataclass(frozen=True)
+class Blocks(Scan):
+    """A table of vectors, cached on the executors as dense blocks for fits that scan it many times."""
+
+    dtype: str
+    n_rows: int
+    checksum: int  # Of the vectors, whatever their order.
+
+    def _source(self) -> tuple[DataFrame, Callable[[Iterator[pa.RecordBatch]], Iterator[np.ndarray]]]:
+        return self.table, partial(_blocks, width=self.width, dtype=self.dtype)
 
     @contextmanager
     def subset(self, keep: Callable[[np.ndarray], np.ndarray]) -> Iterator[Blocks]:
@@ -165,6 +178,10 @@ def packed(df: DataFrame, width: int) -> Iterator[Blocks]:
         yield Blocks(table.select("block"), width, dtype, n_rows or 0, checksum)
 
 
+def _plain_blocks(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[np.ndarray]:
+    return (to_matrix(batch["features"][rows], width) for batch in batches for rows in slabs(len(batch), width))
+
+
 def _blocks(batches: Iterator[pa.RecordBatch], width: int, dtype: str) -> Iterator[np.ndarray]:
     return (block.reshape(width, -1).T for batch in batches for block in _views(batch["block"], dtype))
 

@@ -20,7 +20,7 @@ from fitloom.execution import small_table
 from fitloom.functions.arrays import argmax
 from fitloom.operators.centers import finite_array, model_rows, nearest_center
 from fitloom.operators.kmeans import MAX_PASSES, kmeans_fit, kmeans_sse
-from fitloom.operators.matrices import Blocks, to_matrix, to_vectors
+from fitloom.operators.matrices import Blocks, Scan, to_matrix, to_vectors
 from fitloom.sources.progress import Progress
 
 SCHEMA = "k int, component int, weight double, center array<double>, cov array<array<double>>"
@@ -74,13 +74,13 @@ def load_mixtures(table: DataFrame, k: int | None = None) -> dict[int, Mixture]:
     return mixtures
 
 
-def gmm_init(blocks: Blocks, means: np.ndarray) -> Mixture:
+def gmm_init(blocks: Scan, means: np.ndarray) -> Mixture:
     """Equal weights, the given means, and the sample covariance of all rows for every component."""
-    if blocks.n_rows < 2:
-        raise ModelError("a sample covariance needs at least two rows")
     single = Mixture(np.ones(1), means[:1], np.eye(blocks.width)[None])
-    whole = gmm_m_step(single, gmm_e_step(blocks, [single])[0])
-    covariance = whole.covariances * blocks.n_rows / (blocks.n_rows - 1)
+    (expected,) = gmm_e_step(blocks, [single])
+    if (n_rows := round(expected.responsibility[0])) < 2:
+        raise ModelError("a sample covariance needs at least two rows")
+    covariance = gmm_m_step(single, expected).covariances * n_rows / (n_rows - 1)
     return Mixture(np.full(len(means), 1 / len(means)), means, covariance.repeat(len(means), axis=0))
 
 
@@ -95,7 +95,7 @@ def gmm_init_kmeans(blocks: Blocks, start: np.ndarray, max_passes: int = MAX_PAS
     return Mixture(sizes / max(blocks.n_rows, 1), centers, np.stack([np.diag(own) for own in variances]))
 
 
-def gmm_e_step(blocks: Blocks, models: Sequence[Mixture]) -> list[Expectation]:
+def gmm_e_step(blocks: Scan, models: Sequence[Mixture]) -> list[Expectation]:
     """One scan: the responsibilities under each mixture, reduced to what the maximisation needs."""
     densities = [_Densities(model) for model in models]
 

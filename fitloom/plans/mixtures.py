@@ -15,7 +15,7 @@ from fitloom.execution import small_table, together
 from fitloom.functions.scalars import nan_to_null
 from fitloom.operators import mixture
 from fitloom.operators.kmeans import cluster_members, kmeans_fit
-from fitloom.operators.matrices import packed
+from fitloom.operators.matrices import Scan, packed
 from fitloom.operators.mixture import Mixture
 from fitloom.plans.clustering import stored_centers
 from fitloom.plans.inputs import (
@@ -87,8 +87,8 @@ def gmm_em_step(
 ) -> DataFrame:
     """A stored mixture refreshed by one expectation and maximisation, with one row per covariance entry."""
     start = _stored(spark, data_dir, model_path, width, k)[k]
-    with point_blocks(spark, data_dir, width) as blocks:
-        return _entries(spark, mixture.gmm_m_step(start, mixture.gmm_e_step(blocks, [start])[0]))
+    (expected,) = mixture.gmm_e_step(Scan(usable_points(spark, data_dir, width), width), [start])
+    return _entries(spark, mixture.gmm_m_step(start, expected))
 
 
 def gmm_likelihood_sweep(
@@ -127,9 +127,8 @@ def gmm_init_random(
 
     Writes the ``model``. With ``replace`` an observation may be drawn twice, and two equal components never part.
     """
-    _, means = _draw_means(usable_points(spark, data_dir, width), "point_id", k, seed, replace)
-    with point_blocks(spark, data_dir, width) as blocks:
-        model = mixture.gmm_init(blocks, means)
+    points = usable_points(spark, data_dir, width)
+    model = mixture.gmm_init(Scan(points, width), _draw_means(points, "point_id", k, seed, replace)[1])
     OutputFolder(spark, output_dir, "gmm_init_random").write("model", model.to_table(spark))
     return _entries(spark, model)
 
