@@ -51,6 +51,7 @@ JOBS: dict[str, Callable[..., DataFrame]] = {job.__name__: job for module in _MO
 _HELP = {
     "output_dir": "where the job keeps its tables; by default a new folder under spark.checkpoint.dir",
     "model_path": "a stored model to use in place of cluster_starts",
+    "classifier_path": "the model folder that a flower classifier has written",
     "weights_path": "stored weights to use in place of net_weights",
     "pictures_path": "a table to use in place of scan_files",
     "labels_path": "a table to use in place of label_lines",

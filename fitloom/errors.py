@@ -7,3 +7,7 @@ class DataError(ValueError):
 
 class ModelError(ValueError):
     """A stored model is malformed, or the data does not determine one."""
+
+
+class ConvergenceWarning(UserWarning):
+    """An iterative fit reached its limit first, so its model may be poor."""

@@ -10,11 +10,13 @@ from fitloom.operators.classifiers.gaussian import (
     naive_bayes_from_moments,
 )
 from fitloom.operators.classifiers.linear import linear_svm, logistic_regression
-from fitloom.operators.classifiers.mllib import TreeModel, decision_tree
-from fitloom.operators.classifiers.models import Classes, LinearModel, NaiveBayesModel
+from fitloom.operators.classifiers.models import MAX_CLASSES, Classes, LinearModel, NaiveBayesModel
+from fitloom.operators.classifiers.stored import load_classifier
+from fitloom.operators.classifiers.trees import TreeModel, decision_tree
 from fitloom.operators.classifiers.validation import cross_validate
 
 __all__ = [
+    "MAX_CLASSES",
     "Classes",
     "LinearModel",
     "NaiveBayesModel",
@@ -25,6 +27,7 @@ __all__ = [
     "gaussian_naive_bayes",
     "linear_discriminant",
     "linear_svm",
+    "load_classifier",
     "logistic_regression",
     "naive_bayes_from_moments",
 ]

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from fitloom.errors import ModelError
 from fitloom.functions.scalars import constant
-from fitloom.operators.classifiers.models import Classes, LinearModel, NaiveBayesModel, class_rows
+from fitloom.operators.classifiers.models import MAX_CLASSES, Classes, LinearModel, NaiveBayesModel, class_rows
 from fitloom.operators.moments import covariance
 
 VARIANCE_SMOOTHING = 1e-9  # Times the largest variance of any feature, added to every variance of naive Bayes.
@@ -24,14 +24,14 @@ def class_moments(train: DataFrame) -> DataFrame:
     )
 
 
-def gaussian_naive_bayes(train: DataFrame, width: int) -> NaiveBayesModel:
+def gaussian_naive_bayes(train: DataFrame, width: int, max_classes: int = MAX_CLASSES) -> NaiveBayesModel:
     """Fit naive Bayes in one scan."""
-    return naive_bayes_from_moments(class_moments(train), width)
+    return naive_bayes_from_moments(class_moments(train), width, max_classes)
 
 
-def naive_bayes_from_moments(moments: DataFrame, width: int) -> NaiveBayesModel:
+def naive_bayes_from_moments(moments: DataFrame, width: int, max_classes: int = MAX_CLASSES) -> NaiveBayesModel:
     """The model for a table of :func:`class_moments`. Smoothing lets a class of one row take part."""
-    classes, sizes, means, variances = moments_by_class(moments, width)
+    classes, sizes, means, variances = moments_by_class(moments, width, max_classes)
     priors = sizes / sizes.sum()
     overall = priors @ (variances + (means - priors @ means) ** 2)
     if not varies(overall, means).any():
@@ -40,9 +40,9 @@ def naive_bayes_from_moments(moments: DataFrame, width: int) -> NaiveBayesModel:
     return NaiveBayesModel(classes, np.log(priors) - np.log(2 * np.pi * smoothed).sum(axis=1) / 2, means, smoothed)
 
 
-def linear_discriminant(train: DataFrame, width: int) -> LinearModel:
+def linear_discriminant(train: DataFrame, width: int, max_classes: int = MAX_CLASSES) -> LinearModel:
     """Fit linear discriminant analysis in two scans: class means, then the covariance about them."""
-    classes, sizes, means, _ = moments_by_class(class_moments(train), width)
+    classes, sizes, means, _ = moments_by_class(class_moments(train), width, max_classes)
     own_mean = constant(means.tolist(), "array<array<double>>")[classes.index(F.col("label"))]
     deviations = train.select(F.zip_with("features", own_mean, lambda value, mean: value - mean).alias("features"))
     cells = covariance(deviations, width).toArrow().sort_by([("i", "ascending"), ("j", "ascending")])
@@ -55,11 +55,13 @@ def linear_discriminant(train: DataFrame, width: int) -> LinearModel:
     return LinearModel(classes, np.log(sizes / sizes.sum()) - (weights * means).sum(axis=1) / 2, weights)
 
 
-def moments_by_class(moments: DataFrame, width: int) -> tuple[Classes, np.ndarray, np.ndarray, np.ndarray]:
+def moments_by_class(
+    moments: DataFrame, width: int, max_classes: int
+) -> tuple[Classes, np.ndarray, np.ndarray, np.ndarray]:
     """A table of :func:`class_moments` as the classes with their sizes, mean vectors and variance vectors."""
     cells = F.sort_array(F.collect_list(F.struct("dim", "n_rows", "mean", "variance")))
     vectors = [cells[name].alias(name) for name in ("n_rows", "mean", "variance")]
-    classes, numbers = class_rows(moments.groupBy("label").agg(*vectors))
+    classes, numbers = class_rows(moments.groupBy("label").agg(*vectors), max_classes)
     if numbers["mean"].shape[1] != width or not np.isfinite(numbers["variance"]).all():
         raise ModelError(f"every training vector must hold exactly {width} finite numbers")
     return classes, numbers["n_rows"][:, 0], numbers["mean"], numbers["variance"]

@@ -1,119 +1,141 @@
 """Linear classifiers that minimise a mean loss plus an L2 penalty on standardised features.
 
-With few weights, one scan can sum the whole Hessian. Newton's method then needs about ten scans, where MLlib's
-quasi-Newton solvers need fifty or more.
+Each has one strictly convex objective, and so one solution, whatever its size. Only the way there differs: with few
+weights a scan also sums the Hessian, and Newton's method needs about ten scans. With many, the curvature is
+estimated from the gradients of the last scans (L-BFGS; Nocedal, 1980).
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
+import logging
+import warnings
+from collections import deque
+from collections.abc import Callable, Iterator, Sequence
+from itertools import islice
 
 import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fitloom.operators.classifiers import mllib
+from fitloom.errors import ConvergenceWarning
 from fitloom.operators.classifiers.gaussian import class_moments, moments_by_class, varies
-from fitloom.operators.classifiers.models import Classes, LinearModel
+from fitloom.operators.classifiers.models import MAX_CLASSES, LinearModel
 from fitloom.operators.matrices import packed
 
-MAX_NEWTON_WEIGHTS = 512  # Classes times (features + 1). Larger models are left to MLlib.
-MAX_SCANS = 50
-TOLERANCE = 1e-4  # A fit ends when the next step promises to lower the loss by less than this share.
+log = logging.getLogger(__name__)
 
-# The summed loss of some rows, with its gradient and Hessian.
-Derivatives = tuple[float, np.ndarray, np.ndarray]
+MAX_HESSIAN_WEIGHTS = 512  # Classes times (features + 1).
+REMEMBERED_STEPS = 30
+TOLERANCE = 1e-3  # A fit ends when its loss is certainly within this share of the least.
 
+# Yields the summed loss of some rows, then its gradient, then its Hessian, which is computed only if it is taken.
+Loss = Callable[[np.ndarray, np.ndarray, np.ndarray], Iterator]
 
-def logistic_regression(train: DataFrame, width: int, penalty: float = 1e-4) -> LinearModel:
-    """Fit a multinomial logistic regression with intercepts."""
-    return _fit(train, width, penalty, _cross_entropy, mllib.logistic_regression)
+
+def logistic_regression(
+    train: DataFrame, width: int, max_classes: int = MAX_CLASSES, penalty: float = 1e-4, max_scans: int = 1000
+) -> LinearModel:
+    """Fit a multinomial logistic regression with intercepts. Warns if ``max_scans`` do not reach the optimum."""
+    return _fit(train, width, max_classes, penalty, max_scans, _cross_entropy)
 
 
-def linear_svm(train: DataFrame, width: int, penalty: float = 1e-4) -> LinearModel:
-    """Fit a linear support vector classifier.
+def linear_svm(
+    train: DataFrame, width: int, max_classes: int = MAX_CLASSES, penalty: float = 1e-4, max_scans: int = 1000
+) -> LinearModel:
+    """Fit a linear support vector classifier. Warns if ``max_scans`` do not reach the optimum.
 
     All classes are fitted together under the squared hinge loss (Weston and Watkins, 1999), which also separates a
-    class that lies between others. Only a large model falls back on fitting each class against the rest.
+    class that lies between others.
     """
-    return _fit(train, width, penalty, _squared_hinge, mllib.one_against_rest)
+    return _fit(train, width, max_classes, penalty, max_scans, _squared_hinge)
 
 
-def _fit(
-    train: DataFrame,
-    width: int,
-    penalty: float,
-    loss: Callable[[np.ndarray, np.ndarray, np.ndarray], Derivatives],
-    fit_large: Callable[[DataFrame, Classes, int, float], LinearModel],
-) -> LinearModel:
-    classes, sizes, means, variances = moments_by_class(class_moments(train), width)
+def _fit(train: DataFrame, width: int, max_classes: int, penalty: float, max_scans: int, loss: Loss) -> LinearModel:
+    classes, sizes, means, variances = moments_by_class(class_moments(train), width, max_classes)
     shape, n_weights = (len(sizes), width + 1), len(sizes) * (width + 1)
     if len(sizes) == 1:
         return LinearModel(classes, np.zeros(1), np.zeros((1, width)))
-    if n_weights > MAX_NEWTON_WEIGHTS:
-        return fit_large(train, classes, width, penalty)
     center = np.average(means, axis=0, weights=sizes)
     overall = np.average(variances + (means - center) ** 2, axis=0, weights=sizes)
     scales = np.where(varies(overall, means), np.sqrt(overall), 1.0)
+    shapes = [(), shape, (n_weights, n_weights)] if n_weights <= MAX_HESSIAN_WEIGHTS else [(), shape]
 
-    def objective(weights: np.ndarray) -> Derivatives:
-        def summarise(rows: np.ndarray) -> Derivatives:
+    def objective(weights: np.ndarray) -> tuple:
+        def summarise(rows: np.ndarray) -> Iterator:
             inputs = np.column_stack([(rows[:, :-1] - center) / scales, np.ones(len(rows))])
-            return loss(weights, inputs, rows[:, -1].astype(np.intp))
+            return islice(loss(weights.reshape(shape), inputs, rows[:, -1].astype(np.intp)), len(shapes))
 
-        value, gradient, hessian = blocks.sum(summarise, [(), shape, (n_weights, n_weights)])
-        return (
-            value / blocks.n_rows + penalty * (weights**2).sum() / 2,
-            gradient / blocks.n_rows + penalty * weights,
-            hessian / blocks.n_rows + penalty * np.eye(n_weights),
-        )
+        value, gradient, *hessian = (total / blocks.n_rows for total in blocks.sum(summarise, shapes))
+        curvature = hessian[0] + penalty * np.eye(n_weights) if hessian else None
+        return value + penalty * weights @ weights / 2, gradient.ravel() + penalty * weights, curvature
 
     class_number = F.array(classes.index(F.col("label")).cast("double"))
     numbered = train.select(F.concat(F.col("features").cast("array<double>"), class_number).alias("features"))
     with packed(numbered, width + 1) as blocks:
-        best = _minimise(objective, np.zeros(shape))
+        best = _minimise(objective, np.zeros(n_weights), penalty, max_scans).reshape(shape)
     slopes = best[:, :-1] / scales
     return LinearModel(classes, best[:, -1] - slopes @ center, slopes)
 
 
-def _minimise(objective: Callable[[np.ndarray], Derivatives], best: np.ndarray) -> np.ndarray:
-    """Newton steps from ``best``, each halved until it lowers the loss."""
-    step, best_loss = np.zeros_like(best), np.inf
-    for _ in range(MAX_SCANS):
+def _minimise(objective: Callable[[np.ndarray], tuple], best: np.ndarray, penalty: float, max_scans: int) -> np.ndarray:
+    """Newton or quasi-Newton steps from ``best``, each halved until it lowers the loss."""
+    step, best_loss, best_gradient, history = np.zeros_like(best), np.inf, 0, deque(maxlen=REMEMBERED_STEPS)
+    for n_scans in range(1, max_scans + 1):
         loss, gradient, hessian = objective(best - step)
         if loss >= best_loss:
             step = step / 2
             continue
-        best, best_loss = best - step, loss
-        step = np.linalg.solve(hessian, gradient.ravel()).reshape(best.shape)
-        if (gradient * step).sum() / 2 <= TOLERANCE * loss:
-            break
+        if step @ (best_gradient - gradient) > 0:
+            history.append((step, best_gradient - gradient))
+        best, best_loss, best_gradient = best - step, loss, gradient
+        # The penalty bounds the curvature from below, and so the gradient bounds what is left to gain.
+        if gradient @ gradient <= 2 * penalty * TOLERANCE * loss:
+            log.info("the fit converged in %d scans", n_scans)
+            return best
+        step = _quasi_newton_step(gradient, history) if hessian is None else np.linalg.solve(hessian, gradient)
+    warnings.warn(f"the fit did not converge in {max_scans} scans", ConvergenceWarning, stacklevel=4)
     return best
 
 
-def _cross_entropy(weights: np.ndarray, inputs: np.ndarray, labels: np.ndarray) -> Derivatives:
+def _quasi_newton_step(gradient: np.ndarray, history: Sequence[tuple[np.ndarray, np.ndarray]]) -> np.ndarray:
+    """The gradient times the inverse Hessian that agrees with the earlier steps and their changes of gradient."""
+    if not history:
+        return gradient / max(1.0, np.linalg.norm(gradient))
+    step, shares = gradient.copy(), []
+    for moved, change in reversed(history):
+        shares.append(moved @ step / (moved @ change))
+        step -= shares[-1] * change
+    moved, change = history[-1]
+    step *= moved @ change / (change @ change)
+    for (moved, change), share in zip(history, reversed(shares), strict=True):
+        step += (share - change @ step / (moved @ change)) * moved
+    return step
+
+
+def _cross_entropy(weights: np.ndarray, inputs: np.ndarray, labels: np.ndarray) -> Iterator:
     scores = weights @ inputs.T
     scores -= scores.max(axis=0)
     odds, is_own = np.exp(scores), labels == np.arange(len(weights))[:, None]
     shares = odds / odds.sum(axis=0)
+    yield np.log(odds.sum(axis=0)).sum() - scores[is_own].sum()
+    yield (shares - is_own) @ inputs
     weighted = (shares[:, None] * inputs.T).reshape(weights.size, -1)
     hessian = -(weighted @ weighted.T).reshape(weights.shape * 2)
     classes = np.arange(len(weights))
     hessian[classes, :, classes] += (weighted @ inputs).reshape(*weights.shape, -1)
-    loss = np.log(odds.sum(axis=0)).sum() - scores[is_own].sum()
-    return loss, (shares - is_own) @ inputs, hessian.reshape(weights.size, -1)
+    yield hessian.reshape(weights.size, -1)
 
 
-def _squared_hinge(weights: np.ndarray, inputs: np.ndarray, labels: np.ndarray) -> Derivatives:
-    loss, gradient, hessian = 0.0, np.zeros(weights.shape), np.zeros(weights.shape * 2)
+def _squared_hinge(weights: np.ndarray, inputs: np.ndarray, labels: np.ndarray) -> Iterator:
+    scores, is_own = weights @ inputs.T, labels == np.arange(len(weights))[:, None]
+    shortfalls = np.maximum(1 + scores - scores[labels, np.arange(len(labels))], 0) * ~is_own
+    yield (shortfalls**2).sum()
+    yield 2 * (shortfalls - is_own * shortfalls.sum(axis=0)) @ inputs
+    hessian = np.zeros(weights.shape * 2)
     for own in np.unique(labels):
-        members = inputs[labels == own]
-        for rival in np.delete(np.arange(len(weights)), own):
-            shortfalls = 1 - members @ (weights[own] - weights[rival])
-            inside, shortfalls = members[shortfalls > 0], shortfalls[shortfalls > 0]
-            pull, curvature = 2 * shortfalls @ inside, 2 * inside.T @ inside
-            loss += shortfalls @ shortfalls
-            gradient[[rival, own]] += pull, -pull
+        members, is_inside = inputs[is_own[own]], shortfalls[:, is_own[own]] > 0
+        for rival in np.flatnonzero(is_inside.any(axis=1)):
+            curvature = 2 * members[is_inside[rival]].T @ members[is_inside[rival]]
             hessian[[own, rival], :, [own, rival]] += curvature
             hessian[[own, rival], :, [rival, own]] -= curvature
-    return loss, gradient, hessian.reshape(weights.size, -1)
+    yield hessian.reshape(weights.size, -1)

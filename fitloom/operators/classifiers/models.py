@@ -11,12 +11,12 @@ import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fitloom.errors import ModelError
-from fitloom.execution import collect_at_most, small_table
+from fitloom.errors import DataError, ModelError
+from fitloom.execution import small_table
 from fitloom.functions.arrays import Coordinates, argmax
 from fitloom.sources.outputs import read_table, write_table
 
-MAX_CLASSES = 1_000
+MAX_CLASSES = 1_000  # The default of ``max_classes``, which keeps a column of ids from being taken for labels.
 
 
 class Classes(NamedTuple):
@@ -26,9 +26,9 @@ class Classes(NamedTuple):
     data_type: str
 
     @classmethod
-    def of(cls, train: DataFrame) -> Classes:
+    def of(cls, train: DataFrame, max_classes: int) -> Classes:
         """The labels that occur in a table."""
-        return class_rows(train.select("label").distinct())[0]
+        return class_rows(train.select("label").distinct(), max_classes)[0]
 
     def index(self, label: Column) -> Column:
         """The number of a label, from 0."""
@@ -42,21 +42,23 @@ class Classes(NamedTuple):
         return F.lit(self.labels).cast(f"array<{self.data_type}>")
 
 
-def class_rows(per_class: DataFrame) -> tuple[Classes, dict[str, np.ndarray]]:
+def class_rows(per_class: DataFrame, max_classes: int) -> tuple[Classes, dict[str, np.ndarray]]:
     """A table with one row per ``label`` as its classes, and its other columns as arrays in the same order."""
-    rows = collect_at_most(per_class.orderBy("label"), MAX_CLASSES, "classes")
+    rows = per_class.orderBy("label").limit(max_classes + 1).collect()
+    if len(rows) > max_classes:
+        raise DataError(f"there are more than {max_classes} classes; clean the labels or raise max_classes")
     if not rows or rows[0].label is None:
         raise ModelError("a classifier needs training rows, each with a label")
     classes = Classes([row.label for row in rows], per_class.schema["label"].dataType.simpleString())
     return classes, {name: np.array([row[name] for row in rows]) for name in per_class.columns if name != "label"}
 
 
-def stored_model(spark: SparkSession, path: str) -> DataFrame:
-    """The model table at ``path``."""
+def stored_model(spark: SparkSession, path: str) -> tuple[Classes, dict[str, np.ndarray]]:
+    """The :func:`class_rows` of the model table at ``path``, whose size was checked when it was fitted."""
     table = read_table(spark, path)
     if table is None:
         raise ModelError(f"there is no model at {path}")
-    return table
+    return class_rows(table, table.count())
 
 
 @dataclass(frozen=True)
@@ -91,7 +93,7 @@ class ScoringModel(ABC):
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> Self:
         """Read a model that :meth:`save` wrote."""
-        classes, numbers = class_rows(stored_model(spark, path))
+        classes, numbers = stored_model(spark, path)
         if set(numbers) != {field.name for field in fields(cls)[1:]}:
             raise ModelError(f"{path} does not hold a {cls.__name__}")
         return cls(classes, **numbers)

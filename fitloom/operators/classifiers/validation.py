@@ -9,8 +9,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fitloom.execution import collect_at_most, small_table, together
-from fitloom.operators.classifiers.mllib import TreeModel
 from fitloom.operators.classifiers.models import ScoringModel
+from fitloom.operators.classifiers.trees import TreeModel
 from fitloom.operators.metrics import accuracy
 
 MAX_FOLDS = 100

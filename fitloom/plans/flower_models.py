@@ -1,24 +1,25 @@
 """Jobs that classify flowers by species.
 
 Each distinct flower with four finite measures and a species takes part. The first four fifths by id train and the
-rest are classified. A fitted model is written to ``model``, where its class's ``load`` finds it.
+rest are classified. A fitted model is written to ``model``, where ``load_classifier`` finds it.
 """
 
 from __future__ import annotations
 
 import logging
 from fractions import Fraction
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from fitloom.execution import small_table, together
 from fitloom.operators import classifiers
-from fitloom.operators.classifiers.validation import Learner
+from fitloom.operators.classifiers import MAX_CLASSES
 from fitloom.operators.frames import tag_source
 from fitloom.operators.metrics import accuracy
 from fitloom.operators.neighbors import knn_classify
 from fitloom.operators.sampling import train_test, with_fold
-from fitloom.plans.inputs import MEASURES, distinct_flowers, flower_vectors
+from fitloom.plans.inputs import MEASURES, distinct_flowers, flower_vectors, unlabelled_flowers
 from fitloom.sources.outputs import OutputFolder, staged
 from fitloom.sources.storage import checkpoint
 from fitloom.sources.tables import load_table
@@ -32,7 +33,7 @@ N_VOTERS = 5
 # Measures have one decimal, so many flowers are equal, and many distances differ only by rounding noise.
 NEIGHBOR_SEARCH = {"decimals": 6, "collapse_copies": True}
 
-LEARNERS: dict[str, Learner] = {
+LEARNERS = {
     "logistic_regression": classifiers.logistic_regression,
     "linear_svm": classifiers.linear_svm,
     "decision_tree": classifiers.decision_tree,
@@ -41,29 +42,39 @@ LEARNERS: dict[str, Learner] = {
 }
 
 
-def flower_linear_discriminant(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def flower_linear_discriminant(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, max_classes: int = MAX_CLASSES
+) -> DataFrame:
     """Classify the held-out flowers by linear discriminant analysis."""
-    return _fit_and_classify(spark, data_dir, output_dir, "linear_discriminant")
+    return _fit_and_classify(spark, data_dir, output_dir, "linear_discriminant", max_classes)
 
 
-def flower_naive_bayes(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def flower_naive_bayes(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, max_classes: int = MAX_CLASSES
+) -> DataFrame:
     """Classify the held-out flowers by Gaussian naive Bayes."""
-    return _fit_and_classify(spark, data_dir, output_dir, "naive_bayes")
+    return _fit_and_classify(spark, data_dir, output_dir, "naive_bayes", max_classes)
 
 
-def flower_logistic_regression(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def flower_logistic_regression(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, max_classes: int = MAX_CLASSES
+) -> DataFrame:
     """Classify the held-out flowers by multinomial logistic regression."""
-    return _fit_and_classify(spark, data_dir, output_dir, "logistic_regression")
+    return _fit_and_classify(spark, data_dir, output_dir, "logistic_regression", max_classes)
 
 
-def flower_decision_tree(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def flower_decision_tree(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, max_classes: int = MAX_CLASSES
+) -> DataFrame:
     """Classify the held-out flowers with a decision tree."""
-    return _fit_and_classify(spark, data_dir, output_dir, "decision_tree").drop("probability")
+    return _fit_and_classify(spark, data_dir, output_dir, "decision_tree", max_classes).drop("probability")
 
 
-def flower_linear_svm(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def flower_linear_svm(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, max_classes: int = MAX_CLASSES
+) -> DataFrame:
     """Classify the held-out flowers with a linear support vector classifier, whose scores are no probabilities."""
-    return _fit_and_classify(spark, data_dir, output_dir, "linear_svm").drop("probability")
+    return _fit_and_classify(spark, data_dir, output_dir, "linear_svm", max_classes).drop("probability")
 
 
 def flower_knn_classify(spark: SparkSession, data_dir: str, *, k: int = N_VOTERS) -> DataFrame:
@@ -72,7 +83,9 @@ def flower_knn_classify(spark: SparkSession, data_dir: str, *, k: int = N_VOTERS
     return _as_flowers(knn_classify(test, train, k, WIDTH, **NEIGHBOR_SEARCH).drop("nearest_id"))
 
 
-def flower_model_comparison(spark: SparkSession, data_dir: str, *, folds: int = 5) -> DataFrame:
+def flower_model_comparison(
+    spark: SparkSession, data_dir: str, *, folds: int = 5, max_classes: int = MAX_CLASSES
+) -> DataFrame:
     """The accuracy of all six classifiers on each of the same cross-validation folds."""
     folded = staged(with_fold(_flowers(spark, data_dir), "id", folds))
 
@@ -80,21 +93,40 @@ def flower_model_comparison(spark: SparkSession, data_dir: str, *, folds: int =
         voted = knn_classify(folded, folded, N_VOTERS, WIDTH, across_folds=True, **NEIGHBOR_SEARCH)
         return checkpoint(tag_source(accuracy(voted, ["fold"]), "model", "knn_classify"))
 
-    fitted, voted = together(spark, lambda: classifiers.cross_validate(folded, WIDTH, LEARNERS), by_neighbors)
+    learners = {name: partial(learner, max_classes=max_classes) for name, learner in LEARNERS.items()}
+    fitted, voted = together(spark, lambda: classifiers.cross_validate(folded, WIDTH, learners), by_neighbors)
     return fitted.unionByName(voted)
 
 
+def flower_classify_unlabelled(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, classifier_path: str | None = None
+) -> DataFrame:
+    """Name the species of the flowers that have none, with the ``model`` that one of the other jobs has stored.
+
+    Without ``classifier_path``, a logistic regression of all labelled flowers is first stored as ``model``. Writes
+    the ``predictions``.
+    """
+    output = OutputFolder(spark, output_dir, "flower_classify_unlabelled")
+    if classifier_path is None:
+        classifiers.logistic_regression(_flowers(spark, data_dir), WIDTH).save(spark, output.path("model"))
+    model = classifiers.load_classifier(spark, classifier_path or output.path("model"))
+    unlabelled = flower_vectors(unlabelled_flowers(load_table(spark, data_dir, "flowers")))
+    return output.write("predictions", _as_flowers(model.predict(unlabelled)).select("flower_id", "prediction"))
+
+
 def _flowers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stored once, because every later scan would otherwise shuffle the table again to remove its repeats."""
     return flower_vectors(staged(distinct_flowers(load_table(spark, data_dir, "flowers"))))
 
 
-def _fit_and_classify(spark: SparkSession, data_dir: str, output_dir: str | None, learner: str) -> DataFrame:
+def _fit_and_classify(
+    spark: SparkSession, data_dir: str, output_dir: str | None, learner: str, max_classes: int
+) -> DataFrame:
     train, test, n_train, n_test = train_test(_flowers(spark, data_dir), "id", TRAIN_SHARE)
     if n_train + n_test == 0:
         log.warning("there is no usable flower, so no model is written")
         return small_table(spark, [], "flower_id bigint, species string, prediction string, probability double")
-    model = LEARNERS[learner](train, WIDTH)
+    model = LEARNERS[learner](train, WIDTH, max_classes)
     model.save(spark, OutputFolder(spark, output_dir, f"flower_{learner}").path("model"))
     return _as_flowers(model.predict(test))
 
@@ -111,4 +143,5 @@ JOBS = (
     flower_linear_svm,
     flower_knn_classify,
     flower_model_comparison,
+    flower_classify_unlabelled,
 )

@@ -12,9 +12,10 @@ import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fitloom.errors import ModelError
+from fitloom.errors import DataError, ModelError
 from fitloom.execution import spread
 from fitloom.functions.arrays import has_null, size_defect, vector_defect
+from fitloom.functions.csv_cells import is_blank, split_cells
 from fitloom.functions.scalars import is_finite
 from fitloom.operators.centers import MAX_CLUSTERS
 from fitloom.operators.csv_lines import loaded_lines, parse_matrix_lines, with_status
@@ -42,9 +43,17 @@ def usable_points(spark: SparkSession, data_dir: str, width: int) -> DataFrame:
 
 
 def csv_vectors(spark: SparkSession, data_dir: str, output: OutputFolder, width: int, header: bool) -> DataFrame:
-    """Parse ``point_lines`` into the table ``lines``, and return its loaded rows as ``(line_id, features)``."""
+    """Parse ``point_lines`` into the table ``lines``, and return its loaded rows as ``(line_id, features)``.
+
+    Fails if no line is loaded and most have another number of cells, since ``width`` is then surely wrong.
+    """
     parsed = parse_matrix_lines(spread(load_table(spark, data_dir, "point_lines"), "line_id"), width, header)
-    return loaded_lines(store_lines(parsed, output)).drop("file_name")
+    stored = store_lines(parsed, output)
+    if loaded_lines(stored).isEmpty():
+        commonest = stored.where(~is_blank(F.col("line_text"))).agg(F.mode(F.size(split_cells(F.col("line_text")))))
+        if (found := commonest.first()[0]) not in (None, width):
+            raise DataError(f"no line holds {width} numbers, and most have {found} cells; set the width")
+    return loaded_lines(stored).drop("file_name")
 
 
 def store_lines(parsed: DataFrame, output: OutputFolder) -> DataFrame:
@@ -92,11 +101,20 @@ def digit_train_test(spark: SparkSession, data_dir: str) -> Split:
 
 def distinct_flowers(flowers: DataFrame) -> DataFrame:
     """Each flower with four finite measures and a species, once. Rows with the same id are copies."""
-    usable = flowers.where(reduce(and_, (is_finite(F.col(name)) for name in MEASURES), F.isnotnull("species")))
+    usable = _measured(flowers).where(F.isnotnull("species"))
     # A stream should remember ids only. A batch is faster on whole rows, which it hashes instead of sorting.
     return usable.dropDuplicates(["flower_id"]) if usable.isStreaming else usable.distinct()
 
 
+def unlabelled_flowers(flowers: DataFrame) -> DataFrame:
+    """Each flower with four finite measures but no species, once."""
+    return _measured(flowers).where(F.isnull("species")).distinct()
+
+
 def flower_vectors(flowers: DataFrame) -> DataFrame:
     """Flowers as ``(id, features, label)``."""
     return table_to_matrix(flowers, MEASURES).withColumnsRenamed({"flower_id": "id", "species": "label"})
+
+
+def _measured(flowers: DataFrame) -> DataFrame:
+    return flowers.where(reduce(and_, (is_finite(F.col(name)) for name in MEASURES)))

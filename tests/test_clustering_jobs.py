@@ -3,7 +3,7 @@
 import numpy as np
 import pytest
 
-from fitloom.errors import ModelError
+from fitloom.errors import DataError, ModelError
 from fitloom.plans import clustering, mixtures
 from fitloom.plans.inputs_sql import COMPLETE_DIGITS, PARSED_POINT_LINES, USABLE_POINTS
 from fitloom.sources.outputs import read_table
@@ -185,3 +185,5 @@ def test_a_short_table_of_another_width(spark, tmp_path):
         clustering.kmeans_assign(spark, data_dir, k=3, model_path=f"{tmp_path}/centers")
     assert clustering.kmeans_csv_clusters(spark, data_dir, k=4, width=2).isEmpty()
     assert clustering.kmeans_best_of_restarts(spark, data_dir, width=2).isEmpty()
+    with pytest.raises(DataError, match="most have 2 cells"):
+        clustering.kmeans_csv_elbow(spark, data_dir)

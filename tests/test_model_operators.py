@@ -7,7 +7,7 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
-from fitloom.errors import ModelError
+from fitloom.errors import ConvergenceWarning, ModelError
 from fitloom.execution import small_table
 from fitloom.operators import classifiers, kmeans, matrices, mixture
 from fitloom.operators.centers import centers_table, load_centers
@@ -203,16 +203,25 @@ def test_classifiers_separate_a_class_between_two_others(spark, learner):
 
 
 @pytest.mark.parametrize("learner", [classifiers.logistic_regression, classifiers.linear_svm])
-def test_large_linear_models_agree_with_small_ones(spark, monkeypatch, learner):
+def test_both_solvers_reach_the_same_linear_model(spark, monkeypatch, learner):
     labels = np.arange(len(CLOUD)) % 3
     table = vectors(spark, CLOUD + 3 * np.eye(3)[labels], list(map(str, labels))).coalesce(1)
+    monkeypatch.setattr(linear, "TOLERANCE", 1e-7)
     by_newton = learner(table, 3, penalty=0.01)
-    monkeypatch.setattr(linear, "MAX_NEWTON_WEIGHTS", 0)
-    by_mllib = learner(table, 3, penalty=0.01)
-    first, second = (model.predict(table).select("id", "prediction") for model in (by_newton, by_mllib))
-    assert first.intersect(second).count() >= 0.97 * len(CLOUD)
-    if learner is classifiers.logistic_regression:
-        np.testing.assert_allclose(by_newton.weights, by_mllib.weights, atol=0.03)
+    monkeypatch.setattr(linear, "MAX_HESSIAN_WEIGHTS", 0)
+    by_gradients = learner(table, 3, penalty=0.01)
+    np.testing.assert_allclose(by_newton.weights, by_gradients.weights, atol=0.002)
+    np.testing.assert_allclose(by_newton.intercept, by_gradients.intercept, atol=0.005)
+    with pytest.warns(ConvergenceWarning, match="2 scans"):
+        learner(table, 3, max_scans=2)
+
+
+def test_a_large_support_vector_model_separates_five_classes_on_a_line(spark):
+    labels = np.arange(len(CLOUD)) % 5
+    table = vectors(spark, (CLOUD[:, :1] + 12 * labels[:, None]).repeat(110, axis=1), list(map(str, labels))).coalesce(1)
+    model = classifiers.linear_svm(table, 110)
+    assert model.weights.size > linear.MAX_HESSIAN_WEIGHTS
+    assert model.predict(table).where("prediction = label").count() == len(CLOUD)
 
 
 def test_degenerate_training_rows_fail_clearly(spark):
