@@ -11,11 +11,19 @@ from fitloom.execution import spread
 from fitloom.operators import labels
 from fitloom.operators.csv_lines import BLANK, HEADER
 from fitloom.operators.frames import screen, union_all
-from fitloom.operators.images import CHANNEL_SUMS, PREPARED_CROP, PREPARED_SIZE, decode_images, select_pictures
+from fitloom.operators.images import (
+    CHANNEL_SUMS,
+    PREPARED_CROP,
+    PREPARED_SIZE,
+    decode_images,
+    describe_images,
+    select_pictures,
+)
 from fitloom.operators.ordering import first_per_label, with_position
 from fitloom.operators.sampling import split_by_group
 from fitloom.sources.outputs import OutputFolder, staged
 from fitloom.sources.tables import load_table
+from fitloom.sources.versions import read_version, write_version
 
 HELD_OUT_PATIENT = "Patient_5"
 PICTURE_KEYS = ["file_id", "patient", "file_name"]
@@ -48,10 +56,10 @@ def scan_labels_upsert(
 
     Deliveries may come in any order, grouping and repetition. The stored table stays readable during a merge.
     """
-    output = OutputFolder(spark, output_dir, "scan_labels_upsert")
-    arrived, stored = _labels(spark, data_dir, labels_path), output.read("current_labels")
+    path = OutputFolder(spark, output_dir, "scan_labels_upsert").path("current_labels")
+    arrived, stored = _labels(spark, data_dir, labels_path), read_version(spark, path)
     merged = labels.latest_labels(arrived if stored is None else union_all([stored, arrived]))
-    return output.write("current_labels", merged).select("patient", "ic", "image_name", "label", "sent_at")
+    return write_version(merged, path).select("patient", "ic", "image_name", "label", "sent_at")
 
 
 def scan_label_audit(spark: SparkSession, data_dir: str, *, strict: bool = False) -> DataFrame:
@@ -88,14 +96,15 @@ def scan_split_by_patient(
 
 def scan_decode_images(spark: SparkSession, data_dir: str) -> DataFrame:
     """Decode every picture, and give its size, channel sums and a digest of its pixels, or flag it as unreadable."""
-    return _described(decode_images(_spread(_pictures(spark, data_dir)).select("file_id", "content")))
+    return _described(describe_images(_spread(_pictures(spark, data_dir)).select("file_id", "content")))
 
 
 def scan_resize_crop(
     spark: SparkSession, data_dir: str, *, size: Sequence[int] = PREPARED_SIZE, crop: Sequence[int] = PREPARED_CROP
 ) -> DataFrame:
     """Resize and crop every picture, labelled or not, and describe the result like :func:`scan_decode_images`."""
-    return _described(prepared_pictures(load_table(spark, data_dir, "scan_files"), size, crop))
+    images = prepared_pictures(load_table(spark, data_dir, "scan_files"), size, crop)
+    return _described(images.withColumn("pixels_md5", F.md5("pixels")))
 
 
 def scan_dataset_build(
@@ -143,32 +152,33 @@ def build_dataset(
 ) -> DataFrame:
     """Bring the stored training images up to date and return them.
 
-    Only pictures that are not stored yet are decoded and appended, so a rerun never stores one twice. Stored
-    pictures whose label has since changed or been lost are listed in ``corrections`` instead of being rewritten.
+    The table holds each usable picture, known by its patient and file name, once, with its current content and
+    label. What has changed is settled on names and checksums alone. Only new and changed pictures are decoded. They
+    are appended, unless some stored image is out of date; then the others are copied into a table that replaces it.
     Unreadable, unlabelled and conflicting pictures go to ``quarantine``.
     """
-    table = "images_{}x{}_rows{}-{}_columns{}-{}".format(*size, *crop)
-    pictures = _pictures(spark, data_dir, pictures_path)
-    matched = _matched(spark, data_dir, pictures, labels_path)
-    usable, earlier = _usable(matched), output.read_parts(table)
-    new = usable if earlier is None else usable.join(earlier.select(*PICTURE_KEYS), PICTURE_KEYS, "left_anti")
-    output.write(table, decode_images(_spread(new, pictures), size, crop).where(F.isnull("reason")).drop("reason"))
-    images = output.read_parts(table)
-    stored = images.select(*PICTURE_KEYS, F.lit(True).alias("is_stored"))
-    outcomes = matched.join(stored, PICTURE_KEYS, "left")
+    table, same = "images_{}x{}_rows{}-{}_columns{}-{}".format(*size, *crop), [*PICTURE_KEYS, "checksum", "label"]
+    pictures, earlier = _pictures(spark, data_dir, pictures_path), output.read(table)
+    listed = pictures.select(*PICTURE_KEYS, F.xxhash64("content").alias("checksum"))
+    matched = staged(_matched(spark, data_dir, listed, labels_path))
+    usable = matched.where(F.col("status") == "ok").select(*same)
+
+    # Stored lists have a known size, so short ones are sent to the pictures and images, which stay where they are.
+    new = usable if earlier is None else staged(usable.join(earlier.select(*same), same, "left_anti"))
+    contents = _spread(pictures.join(new, PICTURE_KEYS).select(*same, "content"), pictures)
+    decoded = decode_images(contents, size, crop).where(F.isnull("reason")).drop("reason")
+    if earlier is None:
+        images = output.write(table, decoded)
+    elif (outdated := staged(earlier.select(*same).join(usable, same, "left_anti"))).isEmpty():
+        decoded.write.parquet(output.path(table), mode="append")
+        images = output.read(table)
+    else:
+        images = output.write(table, earlier.join(outdated, same, "left_anti").unionByName(decoded))
+
+    outcomes = matched.join(images.select(*PICTURE_KEYS, F.lit(True).alias("is_stored")), PICTURE_KEYS, "left")
     reason = F.when(F.col("status") != "ok", F.col("status")).when(F.isnull("is_stored"), "unreadable")
     output.write("quarantine", screen(outcomes, reason).rejected.select(*PICTURE_KEYS, "reason"))
-    return images if earlier is None else _corrected(images, usable, output)
-
-
-def _corrected(images: DataFrame, usable: DataFrame, output: OutputFolder) -> DataFrame:
-    """The stored images that are still usable, under their current labels. Only the few changes are joined to them."""
-    current = usable.select(*PICTURE_KEYS, F.col("label").alias("current"))
-    outdated = images.join(current, PICTURE_KEYS, "left").where(~F.col("label").eqNullSafe(F.col("current")))
-    corrections = output.write("corrections", outdated.select(*PICTURE_KEYS, F.struct("current").alias("correction")))
-    label = F.when(F.isnull("correction"), F.col("label")).otherwise(F.col("correction.current"))
-    relabelled = images.join(corrections, PICTURE_KEYS, "left").withColumn("label", label)
-    return relabelled.drop("correction").dropna(subset="label")
+    return images
 
 
 def _pictures(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:
@@ -196,8 +206,8 @@ def _spread(pictures: DataFrame, scan: DataFrame | None = None) -> DataFrame:
 
 
 def _described(images: DataFrame) -> DataFrame:
-    readable, digest = F.isnull("reason").alias("readable"), F.md5("pixels").alias("pixels_md5")
-    return images.select("file_id", readable, "height", "width", *CHANNEL_SUMS, digest)
+    readable = F.isnull("reason").alias("readable")
+    return images.select("file_id", readable, "height", "width", *CHANNEL_SUMS, "pixels_md5")
 
 
 JOBS = (
