@@ -4,12 +4,13 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType, StringType, StructField, StructType
+from pyspark.sql.types import StringType, StructField, StructType
 
 from fitloom.errors import DataError
 from fitloom.execution import small_table
+from fitloom.functions.csv_cells import to_decimal
 
 Paths = str | list[str]
 
@@ -40,5 +41,11 @@ def read_csv_matrix(spark: SparkSession, paths: Paths, width: int | None = None)
     The width defaults to that of the first line.
     """
     width = width or len(spark.read.csv(paths, **_STRICT).columns) or 1
-    schema = StructType([StructField(f"x{i}", DoubleType()) for i in range(width)])
-    return spark.read.csv(paths, schema, **_STRICT).select(F.array(*schema.names).alias("features"))
+    # Spark's own number parser would accept an empty cell, "4.2d" and "0x1p3".
+    cells = spark.read.csv(paths, StructType([StructField(f"x{i}", StringType()) for i in range(width)]), **_STRICT)
+
+    def number(cell: Column) -> Column:
+        complaint = F.format_string("the cell '%s' is not a number", F.coalesce(cell, F.lit("")))
+        return F.coalesce(to_decimal(cell), F.raise_error(complaint))
+
+    return cells.select(F.transform(F.array(*cells.columns), number).alias("features"))

@@ -3,17 +3,20 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from urllib.parse import unquote
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fitloom.sources.storage import escape_glob, path_depth
+from fitloom.execution import small_table
+from fitloom.sources.storage import escape_glob, modification_millis, path_depth
 
 
 def scan_image_files(
     spark: SparkSession, root: str, folders: Sequence[str] | None = None, glob: str = "*"
 ) -> DataFrame:
-    """The files under ``root`` whose names match ``glob``, in the layout of the ``scan_files`` table.
+    """The files under ``root`` whose names match ``glob``, empty ones too, in the layout of the ``scan_files`` table.
 
     With ``folders``, only those are listed, without their subfolders. Names are tested before any file is opened.
     ``file_id`` is a hash of the path and modification time, so an unchanged file keeps it from one scan to the next.
@@ -22,9 +25,10 @@ def scan_image_files(
     files = spark.read.load(
         [escape_glob(path) for path in paths], "binaryFile", pathGlobFilter=glob, recursiveFileLookup=True
     )
-    steps = _relative_steps(path_depth(spark, root))
+    read = files.select(F.col("_metadata.file_path").alias("uri"), "modificationTime", "content")
+    steps = _relative_steps(F.col("uri"), path_depth(spark, root))
     folder = F.array_join(F.slice(steps, 1, F.size(steps) - 1), "/")
-    table = files.select(
+    table = read.union(_empty_files(files)).select(
         F.xxhash64(steps, "modificationTime").alias("file_id"),
         folder.alias("folder"),
         F.element_at(steps, -1).alias("file_name"),
@@ -43,17 +47,33 @@ def scan_text_lines(spark: SparkSession, root: str, glob: str = "*") -> DataFram
     lines = spark.read.text(escape_glob(root), lineSep="\n", pathGlobFilter=glob, recursiveFileLookup=True)
     place = F.struct(F.col("_metadata.file_block_start").alias("split"), F.monotonically_increasing_id().alias("line"))
     return lines.select(
-        F.array_join(_relative_steps(path_depth(spark, root)), "/").alias("file_name"),
+        F.array_join(_relative_steps(F.col("_metadata.file_path"), path_depth(spark, root)), "/").alias("file_name"),
         _in_utc(F.col("_metadata.file_modification_time")).alias("sent_at"),
         place.alias("place"),
         F.col("value").alias("line_text"),
     )
 
 
-def _relative_steps(root_depth: int) -> Column:
-    """The folder names and the file name that lead from the root to the row's file."""
-    encoded = F.parse_url("_metadata.file_path", F.lit("PATH"))
-    steps = F.split(F.url_decode(F.replace(encoded, F.lit("+"), F.lit("%2B"))), "/")
+def _empty_files(files: DataFrame) -> DataFrame:
+    """The files that Spark has listed but gives no row, because they have no bytes to read.
+
+    They are found in that listing, which Spark keeps for every file source, so no folder is listed again.
+    """
+    spark = files.sparkSession
+    listed = spark.createDataFrame(pa.table({"uri": pa.array(files.inputFiles(), pa.string())}))
+    with_rows = files.select(_path(F.col("_metadata.file_path")).alias("path"))
+    empty = listed.join(with_rows, _path(F.col("uri")) == F.col("path"), "left_anti").toArrow()["uri"].to_pylist()
+    rows = [(uri, modification_millis(spark, unquote(uri))) for uri in empty]
+    return small_table(spark, rows, "uri string, millis bigint").select("uri", F.timestamp_millis("millis"), F.lit(b""))
+
+
+def _path(uri: Column) -> Column:
+    return F.parse_url(uri, F.lit("PATH"))
+
+
+def _relative_steps(uri: Column, root_depth: int) -> Column:
+    """The folder names and the file name that lead from the root to a file."""
+    steps = F.split(F.url_decode(F.replace(_path(uri), F.lit("+"), F.lit("%2B"))), "/")
     return F.slice(steps, root_depth + 2, F.size(steps))
 
 

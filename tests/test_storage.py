@@ -14,8 +14,9 @@ from fitloom.errors import DataError
 from fitloom.execution import parallelism, small_table
 from fitloom.plans import flowers, imports, lists, points, scans, scans_sql
 from fitloom.sources import csv_files, storage
-from fitloom.sources.outputs import OutputFolder, read_parts, read_table, write_table
+from fitloom.sources.outputs import OutputFolder, read_table, write_table
 from fitloom.sources.raw_files import scan_image_files
+from fitloom.sources.versions import read_version, write_version
 from tests.awkward_tables import SKIPPED_HOUR, awkward_tables
 from tests.png_files import encode_png
 from tests.support import assert_rows, query, rows_of, with_settings, write_tables
@@ -34,18 +35,26 @@ def test_tables_come_back_unchanged(spark, tmp_path, file_format):
 
 
 def test_a_rerun_replaces_and_a_failed_write_changes_nothing(spark, tmp_path):
-    write_table(spark.range(2), str(tmp_path))
-    write_table(spark.range(5, 7), str(tmp_path))
+    path = f"{tmp_path}/table"
+    write_table(write_table(spark.range(2), path).select((F.col("id") + 5).alias("id")), path)
     with pytest.raises(SPARK_FAILURE):
-        write_table(spark.range(9).where(F.assert_true(F.col("id") < 8).isNull()), str(tmp_path))
-    assert_rows(read_table(spark, str(tmp_path)), [(5,), (6,)])
-    assert_rows(read_parts(spark, str(tmp_path)), [(0,), (1,), (5,), (6,)])
+        write_table(spark.range(9).where(F.assert_true(F.col("id") < 8).isNull()), path)
+    assert_rows(spark.read.parquet(path), [(5,), (6,)])
+    (replaced,) = tmp_path.glob("_replaced/table-*")
+    assert_rows(spark.read.parquet(str(replaced)), [(0,), (1,)])
+
+
+def test_a_folder_of_other_files_is_left_alone(spark, tmp_path):
+    (tmp_path / "notes.txt").write_text("mine")
+    with pytest.raises(FileExistsError, match="no table"):
+        write_table(spark.range(1), str(tmp_path))
+    assert [path.name for path in tmp_path.iterdir()] == ["notes.txt"]
 
 
 def test_a_numbered_version_is_written_once(spark, tmp_path):
-    write_table(spark.range(1), str(tmp_path), version=4)
-    assert_rows(write_table(spark.range(3), str(tmp_path), version=4), [(0,)])
-    assert read_table(spark, str(tmp_path), before=4) is None
+    write_version(spark.range(1), str(tmp_path), 4)
+    assert_rows(write_version(spark.range(3), str(tmp_path), 4), [(0,)])
+    assert read_version(spark, str(tmp_path), 3) is None
 
 
 def test_default_outputs_lie_in_the_configured_shared_folder(spark):
@@ -63,8 +72,9 @@ def test_a_cluster_must_name_its_shared_folder_and_may_grow_on_demand():
 
 
 def test_days_get_their_own_folders_and_a_rerun_doubles_nothing(spark, awkward_dir, tmp_path):
-    first = rows_of(points.points_write_partitioned(spark, awkward_dir, str(tmp_path)))
-    assert len(list(tmp_path.glob("points/*/observed_day=*"))) == len({row[1] for row in first})
+    first, second = (rows_of(points.points_write_partitioned(spark, awkward_dir, str(tmp_path))) for _ in range(2))
+    assert len(list(tmp_path.glob("points/observed_day=*"))) == len({row[1] for row in first})
+    assert_rows(spark.read.parquet(f"{tmp_path}/points").select("point_id", "observed_day"), [row[:2] for row in second])
     assert_rows(points.points_write_partitioned(spark, awkward_dir, str(tmp_path), file_format="json"), first)
 
 
@@ -112,7 +122,25 @@ def test_a_dataset_rerun_stores_only_new_pictures_and_follows_the_labels(spark,
     assert after == rows_of(scans.scan_dataset_build(spark, second))
     assert set(before) - set(after) and set(after) - set(before)
     (images,) = tmp_path.glob("out/images_*")
-    assert_rows(read_parts(spark, str(images)).select("file_id"), {row[:1] for row in before + after})
+    assert_rows(spark.read.parquet(str(images)).select(*scans.PICTURE_KEYS, "label"), [row[:4] for row in after])
+
+
+def test_the_stored_dataset_follows_resent_files_changed_bytes_and_changed_labels(spark, tmp_path):
+    def build(run: int, pictures: list[tuple[int, int, int]]) -> set:
+        """From the file id, grey shade and label of each component."""
+        files, lines = [], [(0, "Patient_1_Labels.csv", SKIPPED_HOUR, 1, "IC,Label")]
+        for ic, (file_id, shade, label) in enumerate(pictures, 1):
+            files.append((file_id, "Patient_1", f"IC_{ic}_thresh.png", None, encode_png(np.full((2, 2, 1), shade))))
+            lines.append((ic, "Patient_1_Labels.csv", SKIPPED_HOUR, ic + 1, f"{ic},{label}"))
+        data_dir = write_tables(tmp_path / f"in{run}", scan_files=files, label_lines=lines)
+        scans.scan_dataset_build(spark, data_dir, f"{tmp_path}/out", size=(1, 1), crop=(0, 1, 0, 1))
+        (images,) = tmp_path.glob("out/images_*")
+        assert_rows(spark.read.parquet(str(images)).select("file_id", "blue_sum", "label"), pictures)
+        return set(images.glob("*.parquet"))
+
+    first = [(1, 10, 0), (2, 20, 0), (3, 30, 0)]
+    assert build(0, first) < build(1, [*first, (4, 40, 1)]), "a new picture is appended"
+    build(2, [(9, 10, 0), (2, 21, 0), (3, 30, 1), (4, 40, 1)])
 
 
 def test_csv_readers(spark, tmp_path):
@@ -131,6 +159,13 @@ def test_csv_readers(spark, tmp_path):
         csv_files.read_csv_named(spark, f"{tmp_path}/matrix", ["only"])
 
 
+@pytest.mark.parametrize("line", ["3,", "4.2d,1", "1,0x1p3", "NaN,1", "1,1e999", "1", "1,2,3"])
+def test_a_matrix_refuses_whatever_is_not_a_number(spark, tmp_path, line):
+    (tmp_path / "matrix").write_text(f"1,2\n{line}\n")
+    with pytest.raises(SPARK_FAILURE):
+        csv_files.read_csv_matrix(spark, f"{tmp_path}/matrix").collect()
+
+
 def test_lines_keep_their_numbers_when_a_file_is_read_by_many_tasks(spark, tmp_path):
     files = {"long.csv": [f"{i},{i}\r" for i in range(3000)], "sub dir/a+b%.csv": ["x", "", "y"]}
     for name, texts in files.items():
@@ -156,3 +191,15 @@ def test_patient_folders_become_a_dataset(spark, tmp_path):
     imports.import_csv_files(spark, str(raw), tables, table="label_lines", glob="*_Labels.csv")
     built = scans.scan_dataset_build(spark, tables, size=(2, 2), crop=(0, 1, 0, 2)).drop("file_id", "pixels_md5")
     assert_rows(built, [("Patient_1", "IC_1_thresh.png", 1, 6, 4, 2)])
+
+
+def test_an_empty_picture_file_reaches_the_quarantine(spark, tmp_path):
+    raw, tables = tmp_path / "raw 100%", f"{tmp_path}/tables"
+    (raw / "Patient_1").mkdir(parents=True)
+    (raw / "Patient_1/IC_2_thresh.png").touch()
+    (raw / "Patient_1_Labels.csv").write_text("IC,Label\n2,0\n")
+    landed = imports.import_scan_files(spark, str(raw), tables).where(F.col("modified_at") > SKIPPED_HOUR)
+    assert_rows(landed.select("folder", F.length("content")), [("", 13), ("Patient_1", 0)])
+    imports.import_csv_files(spark, str(raw), tables, table="label_lines", glob="*_Labels.csv")
+    assert scans.scan_dataset_build(spark, tables, f"{tmp_path}/out").isEmpty()
+    assert_rows(read_table(spark, f"{tmp_path}/out/quarantine").drop("file_id"), [("Patient_1", "IC_2_thresh.png", "unreadable")])
