@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Callable
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -11,15 +12,17 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fitloom.functions.scalars import seeded_index
-from fitloom.operators.centers import MAX_CLUSTERS
-from fitloom.operators.kmeans import kmeans_assign, kmeans_fit
-from fitloom.operators.matrices import packed, slabs, to_lists, to_matrix
+from fitloom.operators.centers import nearest_center
+from fitloom.operators.kmeans import kmeans_fit
+from fitloom.operators.matrices import packed, slabs, to_lists, to_matrix, to_vectors
 from fitloom.operators.neighbors.tiles import Routed
 from fitloom.operators.sampling import sample_rows
 from fitloom.sources.storage import checkpoint
 
-MAX_PIVOT_VALUES = 1 << 22  # All pivots together, which every task receives: 32 MB of doubles.
+MAIN_DIRECTIONS = 32
+SAMPLED_ROWS_FOR_DIRECTIONS = 1024
 SAMPLED_ROWS_PER_CELL = 64
+FITTING_PASSES = 2
 CROWDED_CELL = 4  # Times the average number of rows.
 BOUND_SLACK = 1e-9  # Relative allowance for rounding, by which a cell is visited rather than skipped.
 
@@ -27,21 +30,43 @@ BOUND_SLACK = 1e-9  # Relative allowance for rounding, by which a cell is visite
 class Cells:
     """Every corpus row in the cell of its nearest pivot.
 
-    The pivots are random rows, which ``passes`` of k-means over a bounded sample then move.
+    The pivots are random rows. ``fitted`` cells, which suit only an approximate search, are measured along the 32
+    main directions of a sample, and a few passes of k-means move their pivots. With at least sqrt(n) rows per cell,
+    the pivots that every task receives are thus 256 MB for a trillion rows of any width.
     """
 
-    def __init__(self, corpus: DataFrame, n_rows: int, width: int, rows_per_cell: float, passes: int, seed: int = 0):
-        n_cells = max(1, min(math.ceil(n_rows / rows_per_cell), MAX_CLUSTERS, MAX_PIVOT_VALUES // width))
+    def __init__(
+        self, corpus: DataFrame, n_rows: int, width: int, rows_per_cell: float, fitted: bool = False, seed: int = 0
+    ):
+        n_cells = math.ceil(n_rows / max(rows_per_cell, math.sqrt(n_rows)))
         self._rows_per_cell = n_rows / n_cells
         stride = max(1, n_rows // (n_cells * SAMPLED_ROWS_PER_CELL))
         sample = corpus.select("id", "features").where(seeded_index(seed, stride, F.col("id")) == 0)
-        drawn = sample_rows(sample, "id", n_cells, seed + 1).select("features").toArrow()
-        self.pivots = np.unique(to_matrix(drawn["features"], width), axis=0).astype(np.float64)
-        if passes:
-            with packed(sample, width) as blocks:
-                self.pivots = np.unique(kmeans_fit(blocks, [self.pivots], passes)[0].centers, axis=0)
-        placed = kmeans_assign(corpus, self.pivots).drop("sq_distance").withColumnRenamed("cluster", "cell")
-        self.corpus = self._counted(checkpoint(placed))
+
+        def drawn(rows: DataFrame, n: int) -> pa.ChunkedArray:
+            return sample_rows(rows, "id", n, seed + 1).select("features").toArrow()["features"]
+
+        basis = np.eye(width)
+        if fitted and width > MAIN_DIRECTIONS:
+            some = to_matrix(drawn(sample, SAMPLED_ROWS_FOR_DIRECTIONS), width)
+            basis = np.linalg.eigh(np.cov(some.T, bias=True))[1][:, -MAIN_DIRECTIONS:].copy()
+        self._locate = locate = partial(_locate, basis=basis)
+
+        @F.arrow_udf("array<double>")
+        def located(vectors: pa.Array) -> pa.Array:
+            return to_vectors(locate(vectors))
+
+        places = sample.withColumn("features", located("features"))
+        pivots = np.unique(to_matrix(drawn(places, n_cells), basis.shape[1]), axis=0)
+        if fitted:
+            with packed(places, basis.shape[1]) as blocks:
+                pivots = np.unique(kmeans_fit(blocks, [pivots], FITTING_PASSES)[0].centers, axis=0)
+
+        @F.arrow_udf("int")
+        def cell(vectors: pa.Array) -> pa.Array:
+            return pa.array(nearest_center(locate(vectors), pivots), pa.int32())
+
+        self.pivots, self.corpus = pivots, _counted(checkpoint(corpus.withColumn("cell", cell("features"))), len(pivots))
 
     def thin_out(self, k: int) -> Cells:
         """Apply :func:`first_copies` to overfull cells, which is where a vector with very many copies ends up."""
@@ -50,7 +75,7 @@ class Cells:
         if crowded:
             is_crowded = F.col("cell").isin(crowded)
             thinned = first_copies(rows.where(is_crowded), k)
-            self.corpus = self._counted(checkpoint(rows.where(~is_crowded).unionByName(thinned)))
+            self.corpus = _counted(checkpoint(rows.where(~is_crowded).unionByName(thinned)), len(sizes))
         return self
 
     def nearest(self, n_cells: int, min_rows: int) -> Column:
@@ -84,19 +109,15 @@ class Cells:
 
     def route(self, queries: DataFrame) -> Routed:
         """Each query once for every entry of its ``cells`` column. The queries are read twice, so pass a checkpoint."""
-        return self._counted(queries.withColumn("cell", F.explode("cells")).drop("cells"))
-
-    def _counted(self, rows: DataFrame) -> Routed:
-        counts = dict(rows.groupBy("cell").count().collect())  # At most one row per pivot.
-        return Routed(rows, np.array([counts.get(cell, 0) for cell in range(len(self.pivots))]))
+        return _counted(queries.withColumn("cell", F.explode("cells")).drop("cells"), len(self.pivots))
 
     def _choose_cells(self, choose: Callable[..., tuple[np.ndarray, np.ndarray]], radius: Column) -> Column:
         origin = self.pivots.mean(axis=0)
-        pivots = self.pivots - origin
+        pivots, locate = self.pivots - origin, self._locate
 
         @F.arrow_udf("array<int>")
         def cells(vectors: pa.Array, radii: pa.Array) -> pa.Array:
-            points, reach = to_matrix(vectors, pivots.shape[1]), radii.to_numpy()
+            points, reach = locate(vectors), radii.to_numpy()
             chosen = [
                 choose(_squared_distances(points[rows] - origin, pivots), pivots, reach[rows])
                 for rows in slabs(len(points), min(max(pivots.shape), 2048))
@@ -117,5 +138,16 @@ def first_copies(corpus: DataFrame, k: int) -> DataFrame:
     return ranked.where(F.col("_copy") <= k).drop("_copy")
 
 
+def _counted(rows: DataFrame, n_cells: int) -> Routed:
+    counts = dict(rows.groupBy("cell").count().collect())
+    return Routed(rows, np.array([counts.get(cell, 0) for cell in range(n_cells)]))
+
+
+def _locate(vectors: pa.Array, basis: np.ndarray) -> np.ndarray:
+    """The coordinates of some vectors along the columns of ``basis``."""
+    points = to_matrix(vectors, len(basis))
+    return np.concatenate([points[rows].astype(np.float64) @ basis for rows in slabs(*points.shape)])
+
+
 def _squared_distances(points: np.ndarray, pivots: np.ndarray) -> np.ndarray:
     return np.maximum((points**2).sum(axis=1)[:, None] + (pivots**2).sum(axis=1) - 2 * points @ pivots.T, 0)

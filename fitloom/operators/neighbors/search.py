@@ -1,28 +1,30 @@
 """Exact and approximate nearest neighbours by Euclidean distance.
 
-Neither side is broadcast or collected. The result keeps one row per query, with its other columns and a list of
-``neighbors``: structs of ``sq_distance``, ``id`` and, if the corpus has one, ``label``, nearest first.
+The result keeps one row per query, with its other columns and a list of ``neighbors``: structs of ``sq_distance``,
+``id`` and, if the corpus has one, ``label``, nearest first.
 """
 
 from __future__ import annotations
 
 import math
 import sys
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import ArrayType, LongType
+from pyspark.sql.types import ArrayType, LongType, StructType
 
-from fitloom.execution import cached, parallelism, together
+from fitloom.execution import parallelism, together
 from fitloom.functions.scalars import named, seeded_index
 from fitloom.operators.matrices import to_lists, to_matrix
 from fitloom.operators.neighbors.cells import Cells, first_copies
 from fitloom.operators.neighbors.distances import MAX_PRUNED_WIDTH, nearest_rows, rounding_step
+from fitloom.operators.neighbors.resident import visit_corpus
 from fitloom.operators.neighbors.tiles import Routed, in_one_cell, reduce_tiles
 from fitloom.operators.sampling import sample_rows
 from fitloom.sources.storage import checkpoint
@@ -31,7 +33,8 @@ MAX_DIRECT_PAIRS = 1 << 38  # Up to here, tiles over all pairs cost less than di
 MIN_EXACT_CELL_ROWS = 16_384
 MAX_MERGED_LISTS = 1_024  # Lists of one query that one aggregation merges.
 CALIBRATION_QUERIES = 256
-CELL_PASSES = 2  # Of k-means, to shape the cells of an approximate search.
+
+Nearest = tuple[np.ndarray, pa.Table]  # Squared distances, a row per query, and the corpus rows that they belong to.
 
 
 def nearest_neighbors(
@@ -57,10 +60,12 @@ def nearest_neighbors(
         return _search_distinct(queries, corpus, k, width, decimals, across_folds)
     search = _Search(k, width, decimals, across_folds)
     n_queries, n_corpus = sizes or together(queries.sparkSession, queries.count, corpus.count)
-    if n_queries * n_corpus <= MAX_DIRECT_PAIRS or width > MAX_PRUNED_WIDTH:
+    if width > MAX_PRUNED_WIDTH:
+        return search.in_place(queries, corpus, (n_queries, n_corpus))
+    if n_queries * n_corpus <= MAX_DIRECT_PAIRS:
         return search.in_cells(in_one_cell(queries, n_queries), in_one_cell(corpus, n_corpus))
     rows_per_cell = max(MIN_EXACT_CELL_ROWS, math.sqrt(n_corpus))
-    return search.pruned(queries, Cells(corpus, n_corpus, width, rows_per_cell, passes=0).thin_out(k))
+    return search.pruned(queries, Cells(corpus, n_corpus, width, rows_per_cell).thin_out(k))
 
 
 def approximate_neighbors(
@@ -68,20 +73,18 @@ def approximate_neighbors(
 ) -> DataFrame:
     """``k`` near corpus rows of every query with their true distances, found in its nearest cells only.
 
-    The corpus is divided into about sqrt(n) cells. How many of them a query visits is measured, not guessed: it is
-    the least number that finds the share ``recall`` of the exact neighbours of a seeded sample of queries.
+    The corpus is divided into about sqrt(n) cells along its main directions. How many of them a query visits is
+    measured: the least number that finds the share ``recall`` of the exact neighbours of a seeded sample of queries.
     """
     corpus = corpus.select("id", "features", *_label(corpus))
-    search = _Search(k, width)
-
-    def divide() -> Cells | None:
-        with cached(corpus):
-            n_rows = corpus.count()
-            return Cells(corpus, n_rows, width, math.sqrt(n_rows), CELL_PASSES, seed).thin_out(k) if n_rows else None
-
-    cells, stored = together(queries.sparkSession, divide, lambda: checkpoint(queries))
-    if cells is None:
-        return nearest_neighbors(stored, corpus, k, width)
+    search, n_rows = _Search(k, width), corpus.count()
+    if n_rows == 0:
+        return nearest_neighbors(queries, corpus, k, width)
+    cells, stored = together(
+        queries.sparkSession,
+        lambda: Cells(corpus, n_rows, width, math.sqrt(n_rows), fitted=True, seed=seed).thin_out(k),
+        lambda: checkpoint(queries),
+    )
     chosen = cells.nearest(search.cells_needed(stored, cells, recall, seed), k)
     return search.in_cells(cells.route(checkpoint(stored.withColumn("cells", chosen))), cells.corpus)
 
@@ -111,28 +114,37 @@ class _Search:
             raise ValueError("k must be at least 1")
         self.k, self.width, self.decimals, self.across_folds = k, width, decimals, across_folds
 
+    def in_place(self, queries: DataFrame, corpus: DataFrame, sizes: Sequence[int]) -> DataFrame:
+        """The nearest rows of each query in a corpus that does not move. Each task keeps its best ``k`` so far."""
+
+        def search_task(block: pa.Table, slabs: Iterator[pa.Table]) -> Iterator[pa.Table]:
+            block = block.append_column("tile", [np.full(len(block), TaskContext.get().partitionId())])
+            parts, best = self._by_fold(block), {}
+            for slab in (slab.sort_by("id") for slab in slabs):
+                for number, (own, is_rival) in enumerate(parts):
+                    found = self._nearest(own, slab.filter(is_rival))
+                    best[number] = self._better(best[number], found) if number in best else found
+            return (_with_lists(parts[number][0], *found) for number, found in best.items())
+
+        schema = _schema(queries, corpus)
+        lists, n_lists = visit_corpus(queries, corpus, sizes, self.width, search_task, schema)
+        # An empty list of its own keeps a query in the result even if the corpus has no rows.
+        nothing = queries.drop("features").withColumns({"tile": F.lit(0), "neighbors": F.array()})
+        return self._merge_all(lists.unionByName(nothing), n_lists + 1)
+
     def in_cells(self, queries: Routed, corpus: Routed) -> DataFrame:
         """The nearest rows of each query among the cells that it is routed to."""
-        neighbor = corpus.rows.select(F.lit(0.0).alias("sq_distance"), "id", *_label(corpus.rows)).schema
-        kept = queries.rows.drop("features", "cell").schema.toNullable()
-        schema = kept.add("tile", LongType()).add("neighbors", ArrayType(neighbor.toNullable()))
+        schema = _schema(queries.rows.drop("cell"), corpus.rows)
         nothing = to_arrow_schema(schema).empty_table()
 
         def search_tile(left: pa.Table, right: pa.Table) -> pa.Table:
             if len(left) == 0:
                 return nothing
-            right = right.sort_by("id")
-            if not self.across_folds:
-                return self._search(left, right).cast(nothing.schema)
-            is_own = (pc.field("fold") == fold for fold in left["fold"].unique())
-            found = [self._search(left.filter(own), right.filter(~own)) for own in is_own]
+            parts, right = self._by_fold(left.drop_columns("task")), right.sort_by("id")
+            found = [_with_lists(own, *self._nearest(own, right.filter(is_rival))) for own, is_rival in parts]
             return pa.concat_tables(found).cast(nothing.schema)
 
-        lists, n_lists = reduce_tiles(queries, corpus, self.width, search_tile, schema)
-        while n_lists > 1:
-            n_lists = math.ceil(n_lists / MAX_MERGED_LISTS)
-            lists = self._merge(lists.withColumn("tile", F.pmod(F.xxhash64("tile"), F.lit(n_lists))))
-        return lists.drop("tile")
+        return self._merge_all(*reduce_tiles(queries, corpus, self.width, search_tile, schema))
 
     def pruned(self, queries: DataFrame, cells: Cells) -> DataFrame:
         """Search each query's own cell, then only the cells that could beat the k-th distance found there."""
@@ -147,27 +159,55 @@ class _Search:
     def cells_needed(self, queries: DataFrame, cells: Cells, recall: float, seed: int) -> int:
         """How many of their nearest cells hold the share ``recall`` of the exact neighbours of sampled queries."""
         probes = sample_rows(queries.select("id", "features"), "id", CALIBRATION_QUERIES, seed)
-        exact = self.in_cells(
-            in_one_cell(probes.withColumn("ranking", cells.nearest(len(cells.pivots), 0)), CALIBRATION_QUERIES),
-            in_one_cell(cells.corpus.rows.withColumn("label", F.col("cell")), cells.corpus.sizes.sum()),
+        exact = self.in_place(
+            probes.withColumn("ranking", cells.nearest(len(cells.pivots), 0)),
+            cells.corpus.rows.select("id", "features", F.col("cell").alias("label")),
+            (CALIBRATION_QUERIES, int(cells.corpus.sizes.sum())),
         )
         visits = exact.select("ranking", F.explode("neighbors.label").alias("cell"))
         return visits.agg(F.ceil(F.percentile(F.array_position("ranking", F.col("cell")), recall))).first()[0] or 1
 
+    def _merge_all(self, lists: DataFrame, n_lists: int) -> DataFrame:
+        while n_lists > 1:
+            n_lists = math.ceil(n_lists / MAX_MERGED_LISTS)
+            lists = self._merge(lists.withColumn("tile", F.pmod(F.xxhash64("tile"), F.lit(n_lists))))
+        return lists.drop("tile")
+
     def _merge(self, lists: DataFrame) -> DataFrame:
         best = F.slice(F.sort_array(F.flatten(F.collect_list("neighbors"))), 1, self.k)
         return lists.groupBy(*map(named, lists.drop("neighbors").columns)).agg(best.alias("neighbors"))
 
-    def _search(self, queries: pa.Table, corpus: pa.Table) -> pa.Table:
+    def _by_fold(self, queries: pa.Table) -> list[tuple[pa.Table, pc.Expression]]:
+        """Groups of queries, each with the condition on the corpus rows that it may meet."""
+        if not self.across_folds:
+            return [(queries, pc.scalar(True))]
+        return [(queries.filter(own), ~own) for own in (pc.field("fold") == fold for fold in queries["fold"].unique())]
+
+    def _nearest(self, queries: pa.Table, corpus: pa.Table) -> Nearest:
         matrices = (to_matrix(side["features"], self.width) for side in (queries, corpus))
         numbers, squares = nearest_rows(*matrices, self.k, self.decimals)
-        found = corpus.select([name for name in ("id", "label") if name in corpus.column_names]).take(numbers.ravel())
-        structs = pa.StructArray.from_arrays(
-            [squares.ravel(), *(column.combine_chunks() for column in found.columns)],
-            ["sq_distance", *found.column_names],
-        )
-        lists = to_lists(structs, np.full(len(queries), numbers.shape[1]))
-        return queries.drop_columns(["features", "task"]).append_column("neighbors", lists)
+        columns = [name for name in ("id", "label") if name in corpus.column_names]
+        return squares, corpus.select(columns).take(numbers.ravel())
+
+    def _better(self, first: Nearest, second: Nearest) -> Nearest:
+        """The best ``k`` of two results for the same queries."""
+        squares, rows = np.hstack([first[0], second[0]]), pa.concat_tables([first[1], second[1]])
+        earlier, later = np.split(np.arange(len(rows)), [len(first[1])])
+        numbers = np.hstack([earlier.reshape(first[0].shape), later.reshape(second[0].shape)])
+        best = np.lexsort((rows["id"].to_numpy()[numbers], squares), axis=1)[:, : self.k]
+        return np.take_along_axis(squares, best, 1), rows.take(np.take_along_axis(numbers, best, 1).ravel())
+
+
+def _with_lists(queries: pa.Table, squares: np.ndarray, rows: pa.Table) -> pa.Table:
+    columns = [squares.ravel(), *(column.combine_chunks() for column in rows.columns)]
+    structs = pa.StructArray.from_arrays(columns, ["sq_distance", *rows.column_names])
+    lists = to_lists(structs, np.full(len(queries), squares.shape[1]))
+    return queries.drop_columns("features").append_column("neighbors", lists)
+
+
+def _schema(queries: DataFrame, corpus: DataFrame) -> StructType:
+    neighbor = corpus.select(F.lit(0.0).alias("sq_distance"), "id", *_label(corpus)).schema.toNullable()
+    return queries.drop("features").schema.toNullable().add("tile", LongType()).add("neighbors", ArrayType(neighbor))
 
 
 def _label(df: DataFrame) -> list[str]:

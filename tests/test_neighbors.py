@@ -13,11 +13,12 @@ from fitloom.operators.neighbors import (
     distances,
     knn_classify,
     nearest_neighbors,
+    resident,
     search,
     tiles,
 )
 from tests import brute_force
-from tests.support import assert_rows, vectors
+from tests.support import assert_rows, vectors, with_settings
 
 ELEMENTS = [
     ("int16", st.integers(0, 255)),
@@ -65,14 +66,22 @@ def crowded() -> np.ndarray:
     return points
 
 
-@pytest.fixture(params=["one_wave", "small_tiles", "pruned"])
-def plan(request, monkeypatch):
+@pytest.fixture(params=["one_wave", "small_tiles", "pruned", "in_place"])
+def plan(request, spark, monkeypatch):
     if request.param != "one_wave":
         monkeypatch.setattr(tiles, "MAX_QUERY_ROWS", 32)
         monkeypatch.setattr(search, "MAX_MERGED_LISTS", 3)
     if request.param == "pruned":
         monkeypatch.setattr(search, "MAX_DIRECT_PAIRS", 0)
         monkeypatch.setattr(search, "MIN_EXACT_CELL_ROWS", 1)
+    if request.param == "in_place":
+        monkeypatch.setattr(search, "MAX_PRUNED_WIDTH", 0)
+        monkeypatch.setattr(resident, "MAX_BLOCK_VALUES", 400)
+        monkeypatch.setattr(resident, "SLAB_VALUES", 1)
+        monkeypatch.setattr(resident, "MIN_PRODUCTS_PER_TASK", 60_000)
+    batch_rows = "6" if request.param == "in_place" else "10000"
+    with with_settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": batch_rows}):
+        yield
 
 
 @pytest.mark.usefixtures("plan")
@@ -95,7 +104,7 @@ def test_search_across_folds_with_collapsed_copies(spark, crowded):
 
 
 def test_class_distances_of_fractional_vectors(spark, crowded, monkeypatch):
-    monkeypatch.setattr(tiles, "MAX_QUERY_ROWS", 64)
+    monkeypatch.setattr(resident, "MAX_BLOCK_VALUES", 700)
     labels = np.array(["a", "b", None, "b"] * 150)
     table, matrix = vectors(spark, crowded, labels.tolist()), np.sqrt(brute_force.squared_distances(crowded, crowded))
     blocks = {(own, other): matrix[labels == own][:, labels == other] for own in set(labels) for other in set(labels)}
@@ -113,6 +122,7 @@ def test_ties_go_to_the_nearest_voter_and_the_lower_id(spark, x, k, outcome):
     assert_rows(knn_classify(vectors(spark, np.array([[float(x)]])), corpus, k, 1), [(0, 0, *outcome)])
 
 
-def test_a_query_without_voters_gets_nulls(spark):
-    table = vectors(spark, np.ones((1, 2)), [None])
-    assert_rows(knn_classify(table.drop("label"), table, 3, 2), [(0, None, None, None)])
+@pytest.mark.parametrize("width", [2, 20])
+def test_a_query_without_voters_gets_nulls(spark, width):
+    table = vectors(spark, np.ones((1, width)), [None])
+    assert_rows(knn_classify(table.drop("label"), table, 3, width), [(0, None, None, None)])

@@ -51,6 +51,18 @@ def test_ordering_and_neighbours_use_no_single_task_and_no_cross_join(spark, awk
     assert not [word for word in ("SinglePartition", "CartesianProduct", "NestedLoop") if word in plan]
 
 
+def test_a_wide_exact_search_shuffles_no_pixels(spark, awkward_dir):
+    steps = plan_of(JOBS["knn_join"](spark, awkward_dir)).split("\n\n")[1:]
+    exchanges = [step for step in steps if ") Exchange" in step]
+    assert exchanges and not [step for step in exchanges if "pixels" in step or "features" in step]
+
+
+@pytest.mark.parametrize("name", ["gmm_em_step", "gmm_init_random", "stream_online_kmeans"])
+def test_jobs_of_one_pass_cache_nothing(spark, awkward_dir, monkeypatch, name):
+    monkeypatch.setattr(type(spark.range(0)), "persist", None)
+    assert JOBS[name](spark, awkward_dir).count()
+
+
 def test_a_lookup_reaches_the_scan(spark, awkward_dir):
     plan = plan_of(JOBS["sheet_lookup_cell"](spark, awkward_dir))
     assert "EqualTo(row_key,s4)" in plan and "ReadSchema: struct<row_id:bigint,row_key:string,f6:bigint>" in plan
@@ -65,7 +77,7 @@ def test_surplus_copies_are_dropped_before_the_shuffle(spark):
     points = np.random.default_rng(0).normal(size=(900, 2))
     points[::3] = 0
     assert operators_of(first_copies(vectors(spark, points), 5)).count("WindowGroupLimit") == 2
-    assert Cells(vectors(spark, points), 900, 2, 30, passes=1).thin_out(5).corpus.sizes.sum() == 605
+    assert Cells(vectors(spark, points), 900, 2, 30, fitted=True).thin_out(5).corpus.sizes.sum() == 605
 
 
 @pytest.mark.parametrize("name", ["gmm_em_step", "knn_join_approx", "cnn_predict"])
