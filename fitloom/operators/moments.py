@@ -1,4 +1,4 @@
-"""Mean vectors and covariance matrices of the ``features`` column, each in one scan."""
+"""Mean vectors and covariance matrices of the ``features`` column, which lose no digits to a large offset."""
 
 from __future__ import annotations
 
@@ -11,6 +11,7 @@ from pyspark.ml.stat import Summarizer
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from fitloom.execution import parallelism
 from fitloom.functions.arrays import MAX_UNROLLED_WIDTH
 from fitloom.functions.scalars import is_finite, named
 from fitloom.operators.matrices import to_matrix, to_vectors
@@ -43,16 +44,32 @@ def covariance(df: DataFrame, width: int) -> DataFrame:
     return cells.select("i", "j", "n_rows", F.when(n_rows > 1, F.col("scatter") / (n_rows - 1)).alias("cov"))
 
 
-def weighted_covariance(df: DataFrame, width: int, weight: str) -> DataFrame:
-    """``(i, j, total_weight, cov)`` about the weighted mean and without bias correction.
+def weighted_covariance(df: DataFrame, width: int, weight: str, by: Sequence[str] = ()) -> DataFrame:
+    """``(*by, i, j, total_weight, cov)`` about the weighted mean of each group and without bias correction.
 
     Only rows with a finite weight above 0 take part; without any the result is empty.
     """
+    if by:
+        return _group_covariance(_weighted(df, weight), width, by)
     rows = _scatter_rows(_weighted(df, weight), width)
     cells = rows.select("i", "total_weight", F.posexplode("scatter").alias("j", "scatter"))
     return cells.select("i", "j", "total_weight", (F.col("scatter") / F.col("total_weight")).alias("cov"))
 
 
+def _group_covariance(df: DataFrame, width: int, by: Sequence[str]) -> DataFrame:
+    """Two scans: the means, then the products about them. The join of the means is salted, for very large groups."""
+    salt = F.pmod(F.xxhash64("features", "_weight"), F.lit(parallelism(df.sparkSession)))
+    rows = df.select(F.struct(*map(named, by)).alias("_group"), salt.alias("_salt"), "features", "_weight")
+    means = rows.groupBy("_group").agg(_mean_vector(width).alias("_means"), F.collect_set("_salt").alias("_salt"))
+    joined = rows.join(means.withColumn("_salt", F.explode("_salt")), ["_group", "_salt"])
+    centred = joined.select("_group", "_weight", F.zip_with("features", "_means", lambda x, m: x - m).alias("_gaps"))
+    halves = centred.select("*", F.posexplode("_gaps").alias("i", "_left"))
+    products = halves.select("_group", "_weight", "i", "_left", F.posexplode("_gaps").alias("j", "_right"))
+    cov = F.sum(F.col("_weight") * F.col("_left") * F.col("_right")) / F.sum("_weight")
+    cells = products.groupBy("_group", "i", "j").agg(F.sum("_weight").alias("total_weight"), cov.alias("cov"))
+    return cells.select("_group.*", "i", "j", "total_weight", "cov")
+
+
 def _weighted(df: DataFrame, weight: str) -> DataFrame:
     value = named(weight).cast("double")
     return df.where((value > 0) & is_finite(value)).withColumn("_weight", value)

@@ -95,6 +95,12 @@ def points_weighted_covariance(spark: SparkSession, data_dir: str, *, width: int
     return moments.weighted_covariance(usable_points(spark, data_dir, width), width, "weight")
 
 
+def points_covariance_by_source(spark: SparkSession, data_dir: str, *, width: int = POINT_WIDTH) -> DataFrame:
+    """Each source's covariance about its own weighted mean, weighted by the positive row weights."""
+    points = usable_points(spark, data_dir, width).where(F.isnotnull("source_id"))
+    return moments.weighted_covariance(points, width, "weight", by=["source_id"])
+
+
 def points_sample_rows(spark: SparkSession, data_dir: str, *, n: int = 500, seed: int = 42) -> DataFrame:
     """Exactly ``n`` different rows drawn at random, or all if there are fewer."""
     return sampling.sample_rows(_senders(spark, data_dir), "point_id", n, seed).select("draw", "point_id", "source_id")
@@ -135,6 +141,7 @@ JOBS = (
     points_covariance,
     points_weighted_mean,
     points_weighted_covariance,
+    points_covariance_by_source,
     points_sample_rows,
     points_sample_with_replacement,
     points_shuffle,
