@@ -48,7 +48,8 @@ def repeated_spans(
             known = rows[~is_first if spare_first else ~(is_first | np.roll(is_first, 1))]
             fingerprints[known], routes[known] = _KNOWN_REPEAT, places["variant"][known]
             if len(copies):
-                places, routes = {name: np.delete(own, copies) for name, own in places.items()}, np.delete(routes, copies)
+                places = {name: np.delete(values, copies) for name, values in places.items()}
+                routes = np.delete(routes, copies)
             yield _to_parcels(places, routes, n_buckets)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -68,7 +69,9 @@ def repeated_spans(
         merged = merge_spans(np.cumsum(is_new) - 1, np.maximum(positions - reach[0], 0), positions + reach[1])
         yield pa.record_batch([*(key[is_new] for key in keys), to_spans(*merged, is_new.sum())], [*KEY, "spans"])
 
-    sent = docs.select(*KEY, "text").mapInArrow(send, _PARCELS).repartitionById(n_buckets, "bucket")
+    # Where a place is sent depends on the texts beside it, so a retried task must see its rows in the same order.
+    ordered = docs.select(*KEY, "text").sortWithinPartitions(*KEY)
+    sent = ordered.mapInArrow(send, _PARCELS).repartitionById(n_buckets, "bucket")
     repeats = sent.mapInArrow(count, _PARCELS).repartitionById(n_buckets, "bucket")
     return settled(repeats.mapInArrow(merge, f"id bigint, variant bigint, spans {SPANS_TYPE}"))
 
