@@ -100,14 +100,14 @@ def _screen(texts: DataFrame, min_length: int, spacing: int, n_buckets: int) ->
 def _contexts(min_length: int, core: int) -> KeyMaker:
     """Keys for all strings that pick an anchor: its rank, their longest lead before it, and the bytes around it."""
 
-    def make(anchors: Anchors, ranks: np.ndarray):
-        earliest = np.maximum(anchors.picked_from[:-1], anchors.edges[anchors.rows])
-        latest = np.minimum(anchors.picked_from[1:] - 1, anchors.edges[anchors.rows + 1] - min_length)
-        chosen = np.flatnonzero((ranks >= 0) & (earliest <= latest))
+    def make(anchors: Anchors, ranks: np.ndarray, some: np.ndarray):
+        earliest = np.maximum(anchors.picked_from[some], anchors.edges[anchors.rows[some]])
+        latest = np.minimum(anchors.picked_from[some + 1] - 1, anchors.edges[anchors.rows[some] + 1] - min_length)
+        goes_on = (ranks[some] >= 0) & (earliest <= latest)
+        chosen, earliest, latest = some[goes_on], earliest[goes_on], latest[goes_on]
         starts = anchors.positions[chosen]
-        before = slices(anchors.data, earliest[chosen], starts)
-        after = slices(anchors.data, starts + core, latest[chosen] + min_length)
-        return chosen, ranks[chosen], starts - earliest[chosen], pc.binary_join_element_wise(before, after, b"")
+        before, after = slices(anchors.data, earliest, starts), slices(anchors.data, starts + core, latest + min_length)
+        return chosen, ranks[chosen], starts - earliest, pc.binary_join_element_wise(before, after, b"")
 
     return make
 

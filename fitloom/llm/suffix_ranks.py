@@ -67,17 +67,17 @@ class Anchors:
         positions, picked_from = positions[is_new], np.append(picked_from[is_new], n_starts)
         return cls(data, edges, positions, picked_from, np.searchsorted(edges, positions, "right") - 1)
 
-    def followed_by(self, length: int) -> np.ndarray:
-        """Marks the anchors with ``length`` bytes left in their text."""
-        return self.positions + length <= self.edges[self.rows + 1]
+    def followed_by(self, length: int, some: np.ndarray | slice = slice(None)) -> np.ndarray:
+        """Marks those of ``some`` anchors that have ``length`` bytes left in their text."""
+        return self.positions[some] + length <= self.edges[self.rows[some] + 1]
 
     def picked_by(self, starts: np.ndarray) -> np.ndarray:
         """The numbers of the anchors of the strings at ``starts``."""
         return np.searchsorted(self.picked_from, starts, "right") - 1
 
 
-# From anchors and their ranks, -1 for none, to the numbers of some of them and the three parts of their sort keys.
-KeyMaker = Callable[[Anchors, np.ndarray], tuple[np.ndarray, np.ndarray, np.ndarray, pa.Array]]
+# From all anchors, their ranks (-1 for none) and the numbers of some, to those that go on and their three key parts.
+KeyMaker = Callable[[Anchors, np.ndarray, np.ndarray], tuple[np.ndarray, np.ndarray, np.ndarray, pa.Array]]
 
 
 def rank_prefixes(stretches: DataFrame, length: int, spacing: int, n_tasks: int) -> DataFrame:
@@ -104,10 +104,11 @@ def sort_keys(stretches: DataFrame, ranks: DataFrame | None, spacing: int, make:
             if "ranks" in chunk.schema.names:
                 rows, positions, values = flat_fields(chunk["ranks"])
                 known[np.searchsorted(anchors.positions, anchors.edges[rows] + positions)] = values
-            chosen, *key = make(anchors, known)
-            rows = anchors.rows[chosen]
-            positions = (anchors.positions[chosen] - anchors.edges[rows]).astype(np.int32)
-            yield pa.record_batch([chunk["stretch"].take(rows), positions, *key], ["stretch", "pos", *SORT_KEY])
+            for first in range(0, len(known), _SLAB):
+                chosen, *key = make(anchors, known, np.arange(first, min(first + _SLAB, len(known))))
+                rows = anchors.rows[chosen]
+                positions = (anchors.positions[chosen] - anchors.edges[rows]).astype(np.int32)
+                yield pa.record_batch([chunk["stretch"].take(rows), positions, *key], ["stretch", "pos", *SORT_KEY])
 
     texts = stretches.select("stretch", "text").repartition(n_tasks, "stretch")
     if ranks is not None:
@@ -117,9 +118,9 @@ def sort_keys(stretches: DataFrame, ranks: DataFrame | None, spacing: int, make:
 
 
 def _heads(length: int) -> KeyMaker:
-    def make(anchors: Anchors, _: np.ndarray):
-        is_picked_within_text = anchors.picked_from[1:] > anchors.edges[anchors.rows]
-        chosen = np.flatnonzero(anchors.followed_by(length) & is_picked_within_text)
+    def make(anchors: Anchors, _: np.ndarray, some: np.ndarray):
+        is_picked_within_text = anchors.picked_from[some + 1] > anchors.edges[anchors.rows[some]]
+        chosen = some[anchors.followed_by(length, some) & is_picked_within_text]
         starts, no_rank = anchors.positions[chosen], np.zeros(len(chosen), np.int64)
         # The leading bytes as a number of the same order, which Spark's sorter compares fastest.
         leading = anchors.data[starts[:, None] + np.arange(GRAM)].view(">u8").ravel() >> 1
@@ -129,8 +130,8 @@ def _heads(length: int) -> KeyMaker:
 
 
 def _pairs(known: int, doubled: int, spacing: int) -> KeyMaker:
-    def make(anchors: Anchors, ranks: np.ndarray):
-        chosen = np.flatnonzero((ranks >= 0) & anchors.followed_by(doubled))
+    def make(anchors: Anchors, ranks: np.ndarray, some: np.ndarray):
+        chosen = some[(ranks[some] >= 0) & anchors.followed_by(doubled, some)]
         # The partner is picked by bytes inside the known prefix, so equal prefixes have it at the same offset.
         partners = anchors.picked_by(anchors.positions[chosen] + doubled - known - spacing + 1)
         chosen, partners = chosen[ranks[partners] >= 0], partners[ranks[partners] >= 0]
