@@ -46,7 +46,8 @@ _MODULES = (
     point_streams,
     classification_streams,
 )
-JOBS: dict[str, Callable[..., DataFrame]] = {job.__name__: job for module in _MODULES for job in module.JOBS}
+Jobs = dict[str, Callable[..., DataFrame]]
+JOBS: Jobs = {job.__name__: job for module in _MODULES for job in module.JOBS}
 
 _HELP = {
     "output_dir": "where the job keeps its tables; by default a new folder under spark.checkpoint.dir",
@@ -63,11 +64,11 @@ _HELP = {
 }
 
 
-def build_parser() -> argparse.ArgumentParser:
+def build_parser(jobs: Jobs = JOBS) -> argparse.ArgumentParser:
     """One subcommand per job."""
     parser = argparse.ArgumentParser(prog="fitloom", description="Run one job and show the start of its result.")
     commands = parser.add_subparsers(dest="job", metavar="JOB", required=True)
-    for name, job in JOBS.items():
+    for name, job in jobs.items():
         description = inspect.getdoc(job).replace("``", "")
         command = commands.add_parser(name, help=description.partition("\n")[0], description=description)
         command.add_argument("data_dir", help="the folder of input tables")
@@ -81,13 +82,13 @@ def build_parser() -> argparse.ArgumentParser:
     return parser
 
 
-def main(argv: Sequence[str] | None = None) -> None:
+def main(argv: Sequence[str] | None = None, jobs: Jobs = JOBS) -> None:
     """Run the job that the arguments name, on the session that ``spark-submit`` or the defaults configure."""
-    options = vars(build_parser().parse_args(argv))
+    options = vars(build_parser(jobs).parse_args(argv))
     name, result_dir, n_shown = options.pop("job"), options.pop("result_dir"), options.pop("show")
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("fitloom").setLevel(logging.INFO)
-    result = JOBS[name](SparkSession.builder.appName(f"fitloom {name}").getOrCreate(), **options)
+    result = jobs[name](SparkSession.builder.appName(f"fitloom {name}").getOrCreate(), **options)
     if result_dir:
         result = write_table(result, result_dir)
     result.show(n_shown)

@@ -66,7 +66,8 @@ class Cells:
         def cell(vectors: pa.Array) -> pa.Array:
             return pa.array(nearest_center(locate(vectors), pivots), pa.int32())
 
-        self.pivots, self.corpus = pivots, _counted(checkpoint(corpus.withColumn("cell", cell("features"))), len(pivots))
+        self.pivots = pivots
+        self.corpus = _counted(checkpoint(corpus.withColumn("cell", cell("features"))), len(pivots))
 
     def thin_out(self, k: int) -> Cells:
         """Apply :func:`first_copies` to overfull cells, which is where a vector with very many copies ends up."""

@@ -218,7 +218,8 @@ def test_both_solvers_reach_the_same_linear_model(spark, monkeypatch, learner):
 
 def test_a_large_support_vector_model_separates_five_classes_on_a_line(spark):
     labels = np.arange(len(CLOUD)) % 5
-    table = vectors(spark, (CLOUD[:, :1] + 12 * labels[:, None]).repeat(110, axis=1), list(map(str, labels))).coalesce(1)
+    on_a_line = (CLOUD[:, :1] + 12 * labels[:, None]).repeat(110, axis=1)
+    table = vectors(spark, on_a_line, list(map(str, labels))).coalesce(1)
     model = classifiers.linear_svm(table, 110)
     assert model.weights.size > linear.MAX_HESSIAN_WEIGHTS
     assert model.predict(table).where("prediction = label").count() == len(CLOUD)

@@ -74,7 +74,8 @@ def test_a_cluster_must_name_its_shared_folder_and_may_grow_on_demand():
 def test_days_get_their_own_folders_and_a_rerun_doubles_nothing(spark, awkward_dir, tmp_path):
     first, second = (rows_of(points.points_write_partitioned(spark, awkward_dir, str(tmp_path))) for _ in range(2))
     assert len(list(tmp_path.glob("points/observed_day=*"))) == len({row[1] for row in first})
-    assert_rows(spark.read.parquet(f"{tmp_path}/points").select("point_id", "observed_day"), [row[:2] for row in second])
+    stored = spark.read.parquet(f"{tmp_path}/points")
+    assert_rows(stored.select("point_id", "observed_day"), [row[:2] for row in second])
     assert_rows(points.points_write_partitioned(spark, awkward_dir, str(tmp_path), file_format="json"), first)
 
 
@@ -202,4 +203,5 @@ def test_an_empty_picture_file_reaches_the_quarantine(spark, tmp_path):
     assert_rows(landed.select("folder", F.length("content")), [("", 13), ("Patient_1", 0)])
     imports.import_csv_files(spark, str(raw), tables, table="label_lines", glob="*_Labels.csv")
     assert scans.scan_dataset_build(spark, tables, f"{tmp_path}/out").isEmpty()
-    assert_rows(read_table(spark, f"{tmp_path}/out/quarantine").drop("file_id"), [("Patient_1", "IC_2_thresh.png", "unreadable")])
+    quarantine = read_table(spark, f"{tmp_path}/out/quarantine")
+    assert_rows(quarantine.drop("file_id"), [("Patient_1", "IC_2_thresh.png", "unreadable")])
