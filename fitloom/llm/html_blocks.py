@@ -32,8 +32,10 @@ CONTENT_NAMES = {"content": 1, "main": 1, "article": 2, "entry": 2, "post": 2, "
 CONTENT_TAGS = {"main": 1, "article": 3}
 
 _MARKUP = re.compile(
-    r"""<!--(?:-?>|.*?(?:--!?>|\Z))|<(/?)([a-zA-Z][^\s/>]*)((?:[^>=]++|=\s*+(?:"[^"]*"|'[^']*')?+)*+)>?|<[!?/][^>]*>?""",
-    re.DOTALL,
+    r"""<!--(?:-?>|.*?(?:--!?>|\Z))                                            # A comment,
+      | <(/?)([a-zA-Z][^\s/>]*)((?:[^>=]++|=\s*+(?:"[^"]*"|'[^']*')?+)*+)>?    # a tag with its attributes,
+      | <[!?/][^>]*>?                                                          # or a declaration.""",
+    re.DOTALL | re.VERBOSE,
 )
 _ATTRIBUTE = re.compile(r"""([^\s=/]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?""")
 _LONG_REFERENCE = re.compile(r"&#(?=[0-9]{9})0*([0-9]{1,8})[0-9]*")  # Too long for Python to read as a number.
@@ -51,7 +53,7 @@ class Place(NamedTuple):
     block_tag: str = ""
     is_link: bool = False
     is_hidden: bool = False
-    is_furniture: bool = False
+    n_furniture: int = 0
     in_form: bool = False
     in_header: bool = False
     content_rank: int = 0
@@ -63,11 +65,12 @@ class Block(NamedTuple):
     text: str
     link_density: float
     place: Place
+    shared_depth: int  # How many elements hold both this block and the one before it.
 
 
 def split_blocks(page: str) -> Iterator[Block]:
     """The visible blocks of a page in their order. One line break is a space, and two end a block."""
-    places, n_open, parts, first, after_break = [Place()], Counter(), [], None, False
+    places, n_open, parts, first, after_break, shared_depth = [Place()], Counter(), [], None, False, 0
     for text, tag, is_end, attributes in _tokens(page):
         place = places[-1]
         if text and not place.is_hidden:
@@ -76,7 +79,9 @@ def split_blocks(page: str) -> Iterator[Block]:
                 first, after_break = first or place, False
         if tag in BLOCK_TAGS or (tag == "br" and after_break):
             if first and (whole := " ".join("".join(part for part, _ in parts).split())):
-                yield Block(whole, sum(len(part.strip()) for part, is_link in parts if is_link) / len(whole), first)
+                n_linked = sum(len(part.strip()) for part, is_link in parts if is_link)
+                yield Block(whole, n_linked / len(whole), first, shared_depth)
+                shared_depth = len(places)
             parts, first = [], None
         elif tag == "br":
             parts.append((" ", False))
@@ -88,6 +93,7 @@ def split_blocks(page: str) -> Iterator[Block]:
             n_left = n_open[closed] - 1
             while n_open[closed] > n_left:
                 n_open[places.pop().tag] -= 1
+            shared_depth = min(shared_depth, len(places))
         if tag and not is_end and tag not in EMPTY_TAGS and (tag == "a" or not attributes.endswith("/")):
             places.append(_enter(places[-1], tag, attributes))
             n_open[tag] += 1
@@ -122,7 +128,7 @@ def _enter(outer: Place, tag: str, attributes: str) -> Place:
         tag if is_block else outer.block_tag,
         outer.is_link or (tag == "a" and "href" in attributes.lower()),
         outer.is_hidden or is_hidden or (is_furniture and not is_block),
-        is_furniture or (outer.is_furniture and tag != "main"),
+        0 if tag == "main" else outer.n_furniture + is_furniture,
         # Some sites wrap the whole page in a form, or leave their header open.
         tag == "form" or (outer.in_form and tag not in CONTENT_TAGS),
         is_header or (outer.in_header and tag not in CONTENT_TAGS),

@@ -7,15 +7,18 @@ furniture is left out, and the edges of a marked article count as good neighbour
 
 from __future__ import annotations
 
+import math
+from bisect import bisect_left
 from collections.abc import Sequence
 from dataclasses import dataclass
+from itertools import accumulate, compress
 
 import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from fitloom.llm.frames import over_chunks
-from fitloom.llm.html_blocks import HEADING_TAGS, Block, split_blocks
+from fitloom.llm.html_blocks import CONTENT_TAGS, HEADING_TAGS, Block, split_blocks
 
 # The commonest function words of English, German, French and Spanish.
 STOP_WORDS = frozenset(
@@ -31,6 +34,8 @@ STOP_WORDS = frozenset(
 
 GOOD, NEAR_GOOD, SHORT, BAD = "good", "near good", "short", "bad"
 
+Labels = dict[int, str]  # By the number of the block, in page order.
+
 
 @dataclass(frozen=True)
 class BlockRules:
@@ -59,24 +64,31 @@ def main_text(html: Column, rules: BlockRules | None = None) -> Column:
 
 def extract(page: str, rules: BlockRules) -> str:
     """The main text of one page."""
-    blocks = [block for block in split_blocks(page) if not _is_furniture(block)]
-    labels = [_judge_alone(block, rules) for block in blocks]
+    blocks = list(split_blocks(page))
+    # A wrapper that is named after the sidebar beside an article does not make that article furniture.
+    titles = [block.place for block in blocks if block.place.block_tag == "h1"]
+    wrappers = min((place.n_furniture for place in titles if place.content_rank == CONTENT_TAGS["article"]), default=0)
+    labels = {i: _judge_alone(block, rules) for i, block in enumerate(blocks) if not _is_furniture(block, wrappers)}
+
     rank = _article_rank(blocks, labels)
-    if rank:
-        # Inside the article, only links make a block bad: tables, code and other languages lack stop words too.
-        inside = [(block, label) for block, label in zip(blocks, labels, strict=True) if block.place.content_rank >= rank]
-        blocks = [block for block, _ in inside]
-        labels = [label if label == GOOD or _is_links(block, rules) else NEAR_GOOD for block, label in inside]
-    elif GOOD not in labels:
-        labels = [GOOD if label == NEAR_GOOD else label for label in labels]
-    is_kept = _judge_by_neighbours(blocks, labels, edge=GOOD if rank else BAD)
-    return "\n".join(block.text for block, keep in zip(blocks, is_kept, strict=True) if keep)
-
-
-def _is_furniture(block: Block) -> bool:
+    labels = {i: label for i, label in labels.items() if blocks[i].place.content_rank >= rank}
+    if rank <= CONTENT_TAGS["main"]:
+        labels = _near_title(blocks, labels)
+    if not rank and GOOD not in labels.values():
+        labels = {i: GOOD if label == NEAR_GOOD else label for i, label in labels.items()}
+    for i, label in labels.items():
+        # Only links make a heading, a paragraph or a part of the article bad: tables and code lack stop words too.
+        is_prose = rank or blocks[i].place.block_tag in (*HEADING_TAGS, "p")
+        if label != GOOD and is_prose and not _is_links(blocks[i], rules) and (rank or "©" not in blocks[i].text):
+            labels[i] = NEAR_GOOD
+    is_kept = _judge_by_neighbours(list(labels.values()), edge=GOOD if rank else BAD)
+    return "\n".join(blocks[i].text for i in compress(labels, is_kept))
+
+
+def _is_furniture(block: Block, n_wrappers: int) -> bool:
     place = block.place
-    is_article_heading = place.block_tag in HEADING_TAGS and place.content_rank > 1
-    return place.is_furniture or place.in_form or (place.in_header and not is_article_heading)
+    is_article_heading = place.block_tag in HEADING_TAGS and place.content_rank > CONTENT_TAGS["main"]
+    return place.n_furniture > n_wrappers or place.in_form or (place.in_header and not is_article_heading)
 
 
 def _is_links(block: Block, rules: BlockRules) -> bool:
@@ -95,23 +107,31 @@ def _judge_alone(block: Block, rules: BlockRules) -> str:
     return NEAR_GOOD if stop_density >= rules.low_stop_density else BAD
 
 
-def _article_rank(blocks: Sequence[Block], labels: Sequence[str]) -> int:
+def _article_rank(blocks: Sequence[Block], labels: Labels) -> int:
     """The surest content mark on a good block or main heading, or on any block if there is no good one. 0 for none."""
-    has_good = GOOD in labels
-    telling = (
-        block.place.content_rank
-        for block, label in zip(blocks, labels, strict=True)
-        if label == GOOD or block.place.block_tag == "h1" or not has_good
-    )
-    return max(telling, default=0)
-
-
-def _judge_by_neighbours(blocks: Sequence[Block], labels: Sequence[str], edge: str) -> list[bool]:
-    """Near-good blocks need one good neighbour, as do short headings and paragraphs. Other short blocks need two."""
-    labels = [
-        NEAR_GOOD if label == SHORT and (block.place.block_tag in HEADING_TAGS or block.place.block_tag == "p") else label
-        for block, label in zip(blocks, labels, strict=True)
-    ]
+    has_good = GOOD in labels.values()
+    telling = (i for i, label in labels.items() if label == GOOD or blocks[i].place.block_tag == "h1" or not has_good)
+    return max((blocks[i].place.content_rank for i in telling), default=0)
+
+
+def _near_title(blocks: Sequence[Block], labels: Labels) -> Labels:
+    """The blocks of the smallest element around the last main heading that holds a third of the good text.
+
+    This tells an unmarked article from the unmarked comments and notices beside it.
+    """
+    title = max((i for i in labels if blocks[i].place.block_tag == "h1"), default=None)
+    if title is None or GOOD not in labels.values():
+        return labels
+    steps = [block.shared_depth for block in blocks]
+    depths = [*reversed(list(accumulate(steps[title:0:-1], min))), math.inf, *accumulate(steps[title + 1 :], min)]
+    good = sorted(((depths[i], len(blocks[i].text)) for i, label in labels.items() if label == GOOD), reverse=True)
+    held = list(accumulate(length for _, length in good))
+    depth = good[bisect_left(held, held[-1] / 3)][0]
+    return {i: label for i, label in labels.items() if depths[i] >= depth}
+
+
+def _judge_by_neighbours(labels: Sequence[str], edge: str) -> list[bool]:
+    """A near-good block needs one good neighbour among the nearest decided blocks, and then a short one needs two."""
     for ambiguous, n_needed in ((NEAR_GOOD, 1), (SHORT, 2)):
         sides = zip(labels, _last_decided(labels, edge), _last_decided(labels[::-1], edge)[::-1], strict=True)
         labels = [own if own != ambiguous else GOOD if near.count(GOOD) >= n_needed else BAD for own, *near in sides]

@@ -16,6 +16,7 @@ from tests.support import assert_rows, rows_of
 FIRST = "The river rose in the night, and by the morning it was over the road to the mill. " * 3 + "So it began."
 SECOND = "It was not the first time that the town had to wait for the water to go down again. " * 3 + "So it ended."
 LINKS = "<ul><li><a href='/a'>Home</a><li><a href='/b'>News of the day</a></ul>"
+FRAGMENTS = [*"<>/=\"' a&;!-", *"<p> </p> <h1> <div> </div> <article> <!-- <li> &#999999999;".split(), "<a href", FIRST]
 
 
 @pytest.mark.parametrize(
@@ -36,28 +37,34 @@ LINKS = "<ul><li><a href='/a'>Home</a><li><a href='/b'>News of the day</a></ul>"
             <div>Print this</div>{LINKS}<p>Lonely</p>{LINKS}<div>{"alpha beta gamma delta " * 10}</div>""",
             ["Title", FIRST, "In between", SECOND],
         ),
+        (
+            f"<div><p>{SECOND}</div><div><h1>Title</h1><p>{FIRST}<p>a = b<p>{FIRST}</div><div><p>{SECOND}</div>",
+            ["Title", FIRST, "a = b", FIRST],
+        ),
+        ("<div class=sidebar-right><article><h1>Title</h1><p class=ad>Buy<p>Text</article></div>", ["Title", "Text"]),
         (f"<form><main><p title='a > b'>One<br> <br>Two</main><div>{LINKS}</div></form>", ["One", "Two"]),
         (f"<article><table><tr><td>1<td>2</table><p>{FIRST} <a href=x>See</a></article>", ["1", "2", f"{FIRST} See"]),
         (FIRST, [FIRST]),
         (f"{LINKS}<script>never closed <p>{FIRST}", []),
         ("", []),
     ],
-    ids=["marked", "unmarked", "page in a form", "table", "no markup", "no article", "empty"],
+    ids=["marked", "unmarked", "bare comments", "wrapper", "page in a form", "table", "no markup", "no article", "empty"],
 )
 def test_pages(page, blocks):
     assert extract(page, BlockRules()) == "\n".join(blocks)
 
 
 @settings(deadline=None, max_examples=500, database=None, derandomize=True)
-@given(st.lists(st.sampled_from([*"<>/=\"' a&;!-", "<p>", "</p>", "<article>", "<a href", "<!--", "<li>", "&#99999999999;", FIRST])))
+@given(st.lists(st.sampled_from(FRAGMENTS)))
 def test_broken_markup_gives_tidy_blocks(parts):
     text = extract("".join(parts), BlockRules())
     assert not text or all(line and line == " ".join(line.split()) for line in text.split("\n"))
 
 
 def test_null_long_and_deep_pages(spark):
-    pages = [None, "<article>" + f"<p>{FIRST}" * 20_000, "<div><b>" * 50_000 + FIRST, "<a x='" * 50_000, "<p>&#" + "9" * 9000]
-    found = table(spark, [*enumerate(pages), (0, None)], "page_id int, html string").select("page_id", main_text(F.col("html")))
+    pages = [None, "<article>" + f"<p>{FIRST}" * 20_000, "<div><b>" * 50_000 + FIRST, "<a x='" * 50_000]
+    rows = [*enumerate(pages), (4, "<p>&#" + "9" * 9000), (0, None)]
+    found = table(spark, rows, "page_id int, html string").select("page_id", main_text(F.col("html")))
     assert_rows(found, [(0, ""), (0, ""), (1, "\n".join([FIRST] * 20_000)), (2, FIRST), (3, ""), (4, "")])
     assert rows_of(table(spark, [], "html string").select(main_text(F.col("html")))) == []
 
