@@ -30,7 +30,9 @@ def with_component(nodes: DataFrame, components: DataFrame) -> DataFrame:
 def class_ids(nodes: DataFrame, components: DataFrame) -> DataFrame:
     """Add the ``component`` of each ``node``, and its ``class_id``: the smallest ``first_id`` in that component."""
     members = with_component(nodes, components)
-    return members.join(members.groupBy("component").agg(F.min("first_id").alias("class_id")), "component")
+    classes = members.groupBy("component").agg(F.min("first_id").alias("class_id"), F.count("*").alias("n_members"))
+    shared = settled(classes.where("n_members > 1").drop("n_members"))
+    return members.join(shared, "component", "left").withColumn("class_id", F.coalesce("class_id", "first_id"))
 
 
 def local_roots(nodes: np.ndarray, left: np.ndarray, right: np.ndarray) -> np.ndarray:
@@ -47,7 +49,8 @@ def local_roots(nodes: np.ndarray, left: np.ndarray, right: np.ndarray) -> np.nd
 
 
 def _lowest(links: DataFrame) -> DataFrame:
-    return links.groupBy("node").agg(F.min("root").alias("lowest"))
+    """Stored, because Spark splits the hot keys of a join only if neither side comes straight from an aggregation."""
+    return settled(links.groupBy("node").agg(F.min("root").alias("lowest")))
 
 
 def _large_star(links: DataFrame) -> DataFrame:
