@@ -26,6 +26,8 @@ BLOCK_VECTORS = 1024
 MIN_PIVOTS = 256
 MAX_PIVOT_VALUES = 1 << 25
 
+_LINKS = "node bigint, root bigint, n_links bigint"
+
 
 def embedding_classes(
     embeddings: DataFrame,
@@ -59,7 +61,8 @@ def embedding_classes(
 
     def link(tile: pa.Table, left: np.ndarray, right: np.ndarray) -> pa.Table:
         ids, copies = tile["node"].to_numpy(), tile["n_copies"].to_numpy()
-        is_candidate = _candidates(to_matrix(tile["pivots"], n_nearest), tile["pivot"][0].as_py(), min_shared, left, right)
+        pivots, own = to_matrix(tile["pivots"], n_nearest), tile["pivot"][0].as_py()
+        is_candidate = _candidates(pivots, own, min_shared, left, right)
         is_candidate &= (left[:, None] < right) | (tile["low"][0] != tile["high"][0])
         in_rows, in_columns = is_candidate.any(axis=1), is_candidate.any(axis=0)
         left, right, is_candidate = left[in_rows], right[in_columns], is_candidate[in_rows][:, in_columns]
@@ -72,9 +75,9 @@ def embedding_classes(
 
     # A pair belongs to the list of its lowest common pivot, which is never among a vector's highest few.
     lists = F.slice(F.array_sort("pivots"), 1, n_nearest - min_shared + 1)
-    postings = index.drop("first_id").withColumn("pivot", F.explode(lists))
-    members = postings.withColumns({"width": F.size("embedding"), "load": F.lit(1 / BLOCK_VECTORS), "is_passive": F.lit(False)})
-    found = settled(compare_in_tiles(members, ["label", "width", "pivot"], link, "node bigint, root bigint, n_links bigint"))
+    postings = index.drop("first_id").withColumn("pivot", F.explode(lists)).withColumn("width", F.size("embedding"))
+    members = postings.withColumns({"load": F.lit(1 / BLOCK_VECTORS), "is_passive": F.lit(False)})
+    found = settled(compare_in_tiles(members, ["label", "width", "pivot"], link, _LINKS))
 
     classes = class_ids(nodes.select("node", "first_id"), connected_components(found)).select("node", "class_id")
     counted = classes.join(found.groupBy("node").agg(F.sum("n_links").alias("n_links")), "node", "left")

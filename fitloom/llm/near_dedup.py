@@ -79,7 +79,7 @@ def text_classes(
         return pa.table({"node": nodes[nodes != roots], "root": roots[nodes != roots]})
 
     texts = docs.where(F.col("text").isNotNull()).select("doc_id", text_digest(F.col("text")).alias("digest"), "text")
-    nodes = _nodes(texts.select("doc_id", "digest", over_chunks(F.col("text"), band_keys, "array<bigint>").alias("bands")))
+    nodes = _nodes(texts.withColumn("bands", over_chunks(F.col("text"), band_keys, "array<bigint>")))
     groups = _hub_groups(nodes)
     candidates = _candidate_texts(texts, nodes.join(groups, "node", "left_semi"))
 
@@ -139,7 +139,7 @@ def _undecided(groups: DataFrame, components: DataFrame) -> DataFrame:
     parts = members.groupBy("hub", "component").count()
     largest = F.max(F.struct("count", "component"))["component"]
     split = parts.groupBy("hub").agg(largest.alias("largest"), F.count("*").alias("n_parts")).where("n_parts > 1")
-    return members.join(split, "hub").select("hub", "node", (F.col("component") == F.col("largest")).alias("is_passive"))
+    return members.join(split, "hub").selectExpr("hub", "node", "component = largest AS is_passive")
 
 
 def _able_to_link(candidates: DataFrame, shingle_words: int, threshold: float) -> DataFrame:

@@ -42,7 +42,7 @@ class Packing:
         return joined.select(*self.placements.columns, "ids")
 
     def sequences(self, pad_id: int = 0) -> DataFrame:
-        """One row per ``sequence_id``: its ``ids`` padded to the window, and its pieces' ``doc_ids`` and ``lengths``."""
+        """One row per ``sequence_id``: its padded ``ids``, and its pieces' ``doc_ids`` and ``lengths``."""
         parts = F.sort_array(F.collect_list(F.struct("offset", "doc_id", "length", "ids")))
         joined = F.aggregate(parts["ids"], F.lit(b""), lambda so_far, ids: F.concat(so_far, ids))
         padded = F.rpad(joined, self.window * ID_TYPE.itemsize, F.lit(np.array(pad_id, ID_TYPE).tobytes()))
@@ -50,7 +50,9 @@ class Packing:
         return self.pieces().groupBy("sequence_id").agg(*columns)
 
 
-def pack_documents(docs: DataFrame, tokenizer_path: str, end_id: int, window: int = 2048, max_depth: int = 4) -> Packing:
+def pack_documents(
+    docs: DataFrame, tokenizer_path: str, end_id: int, window: int = 2048, max_depth: int = 4
+) -> Packing:
     """Tokenise every whole text, end it with ``end_id``, and pack all ids into sequences of at most ``window``.
 
     A document is cut only where it exceeds the window. Lengths are rounded up to 256 bins, and only their histogram

@@ -34,8 +34,8 @@ def let(value: Column, body: Callable[[Column], Column]) -> Column:
 def infer_encoding(token: Column) -> Column:
     """A struct of the ``name``, ``alphabet`` and symbol ``classes`` of a string's encoding. Null if none fits."""
     known = [
-        F.struct(F.lit(name).alias("name"), F.lit("".join(parts)).alias("alphabet"), F.lit(list(parts)).alias("classes"))
-        for name, parts in ENCODINGS.items()
+        F.struct(F.lit(name).alias("name"), F.lit("".join(own)).alias("alphabet"), F.lit(list(own)).alias("classes"))
+        for name, own in ENCODINGS.items()
     ]
     return F.get(F.filter(F.array(*known), lambda encoding: F.ltrim(token, encoding["alphabet"]) == ""), 0)
 

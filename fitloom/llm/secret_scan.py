@@ -70,7 +70,9 @@ def redact_secrets(text: Column, mask: str = "[REDACTED]", level: float = 0.05)
     return let(find_secrets(text, level), redact)
 
 
-def _spans(text: Column, kind: str, pattern: str, keep: Callable[[Column], Column] | None = None, group: int = 0) -> Column:
+def _spans(
+    text: Column, kind: str, pattern: str, keep: Callable[[Column], Column] | None = None, group: int = 0
+) -> Column:
     """``(start, kind number, end)`` of ``group``, which must end the pattern, in the matches that ``keep`` accepts.
 
     Spark's matchers give no positions, so these are the running lengths of the matches and the text between them.
@@ -90,7 +92,8 @@ def _spans(text: Column, kind: str, pattern: str, keep: Callable[[Column], Colum
 
 def _span(kind: str, start: Column, end: Column) -> Column:
     """A span whose fields are in the order that spans are sorted by."""
-    return F.struct(start.cast("int").alias("start"), F.lit(KINDS.index(kind)).alias("kind"), end.cast("int").alias("end"))
+    number = F.lit(KINDS.index(kind))
+    return F.struct(start.cast("int").alias("start"), number.alias("kind"), end.cast("int").alias("end"))
 
 
 def _with_random(known: Column, random: Column) -> Column:
@@ -100,7 +103,7 @@ def _with_random(known: Column, random: Column) -> Column:
         return F.transform(spans, lambda span: F.shiftleft(span["start"].cast("bigint"), 32) + span["end"])
 
     new = F.array_except(numbers(random), numbers(known))
-    return F.concat(known, F.transform(new, lambda number: _span("random", F.shiftright(number, 32), number % (1 << 32))))
+    return F.concat(known, F.transform(new, lambda both: _span("random", F.shiftright(both, 32), both % (1 << 32))))
 
 
 def _running_sums(values: Column) -> Column:

@@ -35,7 +35,8 @@ class Encoder:
         tokenizer = Tokenizer.from_file(tokenizer_path)
         tokenizer.no_truncation()
         tokenizer.no_padding()
-        whole, by_word = partial(_encode_whole, tokenizer), partial(_encode_by_word, WordMemo(partial(_word_ids, tokenizer)))
+        whole = partial(_encode_whole, tokenizer)
+        by_word = partial(_encode_by_word, WordMemo(partial(_word_ids, tokenizer)))
         agree = np.array_equal(whole(pa.array([_PROBE]))[0], by_word(pa.array([_PROBE]))[0])
         self._encode, self._end_id = by_word if agree and tokenizer.pre_tokenizer is not None else whole, end_id
 

@@ -88,9 +88,10 @@ def test_clean_rows_stay_unchanged(spark):
 
 
 def test_the_job(spark, corpus_dir, stored_documents):
+    benchmark = stored_rows(corpus_dir, "benchmark", "item_id", "text")
     expected = [
         (doc_id, n_words, len(hits), len(items), sha256(",".join(items).encode()).hexdigest(), bool(hits))
-        for doc_id, n_words, hits, items in overlaps(stored_documents, stored_rows(corpus_dir, "benchmark", "item_id", "text"))
+        for doc_id, n_words, hits, items in overlaps(stored_documents, benchmark)
     ]
     assert any(row[-1] for row in expected)
     assert_rows(jobs.benchmark_contamination(spark, str(corpus_dir)), expected)

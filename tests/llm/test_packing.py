@@ -44,8 +44,8 @@ def sequence_lengths(placements, window: int) -> list[int]:
 @pytest.mark.parametrize("name", [jobs.TOKENIZER_FILE, "byte_bpe_50k.json"])
 def test_the_encoder_gives_the_tokenizers_own_ids(name):
     generator = np.random.default_rng(0)
-    texts = [None, *("".join(FRAGMENTS[i] for i in generator.integers(len(FRAGMENTS), size=n % 40)) for n in range(4000))]
-    texts += [f"A{chr(code)}. {chr(code)}," for code in range(0x2000)]
+    texts = ["".join(FRAGMENTS[i] for i in generator.integers(len(FRAGMENTS), size=n % 40)) for n in range(4000)]
+    texts += [None, *(f"A{chr(code)}. {chr(code)}," for code in range(0x2000))]
     ids, edges = Encoder(vocabulary(name), 1).encode(pa.array(texts))
     assert [part.tolist() for part in np.split(ids, edges[1:-1])] == encoded(texts, name)
 
@@ -99,7 +99,8 @@ def test_no_rows_give_no_sequences(spark):
 
 def test_the_job(spark, corpus_dir, stored_documents):
     doc_ids, texts = zip(*stored_documents, strict=True)
-    ids, pieces = dict(zip(doc_ids, encoded(texts), strict=True)), jobs.sequence_packing(spark, str(corpus_dir)).collect()
+    ids = dict(zip(doc_ids, encoded(texts), strict=True))
+    pieces = jobs.sequence_packing(spark, str(corpus_dir)).collect()
     reached = dict.fromkeys(ids, 0)
     for piece in sorted(pieces, key=lambda piece: piece.start):
         assert (piece.start, piece.doc_tokens) == (reached[piece.doc_id], len(ids[piece.doc_id]))

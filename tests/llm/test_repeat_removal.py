@@ -92,7 +92,8 @@ def test_bytes_of_odd_rows(spark):
 
 def test_bytes_of_nearly_periodic_texts_with_hot_cores_and_small_batches(spark, monkeypatch):
     generator = random.Random(0)
-    rows = [(i, "".join(generator.choices(["ab", "a", "c"], [30, 2, 1], k=generator.randrange(150)))) for i in range(200)]
+    texts = ["".join(generator.choices(["ab", "a", "c"], [30, 2, 1], k=generator.randrange(150))) for _ in range(200)]
+    rows = list(enumerate(texts))
     monkeypatch.setattr(suffix_dedup, "MAX_CONTEXTS_PER_CORE", 3)
     with with_settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "37"}):
         found = rows_of(with_plain_spans(remove_repeated_bytes(table(spark, rows), 60)))
@@ -114,7 +115,8 @@ def test_no_rows_give_no_rows(spark, operator):
 
 
 def test_the_window_job(spark, corpus_dir, stored_documents):
-    expected = [(*row[:3], sha256(row[4].encode()).hexdigest()) for row in without_repeated_windows(stored_documents, 20)]
+    cut = without_repeated_windows(stored_documents, 20)
+    expected = [(*row[:3], sha256(row[4].encode()).hexdigest()) for row in cut]
     assert_rows(jobs.substring_dedup(spark, str(corpus_dir)), expected)
 
 

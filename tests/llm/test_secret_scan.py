@@ -74,13 +74,15 @@ def test_the_tests_match_their_formulas(spark):
     values, n = [int(symbol, 16) for symbol in HEX], len(HEX)
     n_digits, n_changes = sum(value < 10 for value in values), sum((a < 10) != (b < 10) for a, b in pairwise(values))
     alike, thrice = (5 / 8) ** 2 + (3 / 8) ** 2, (5 / 8) ** 3 + (3 / 8) ** 3
+    variance = (n - 1) * alike * (1 - alike) + 2 * (n - 2) * (thrice - alike**2)
     scores = [
         (n_digits - n * 5 / 8) / math.sqrt(n * 15 / 64),
-        (n_changes - (n - 1) * (1 - alike)) / math.sqrt((n - 1) * alike * (1 - alike) + 2 * (n - 2) * (thrice - alike**2)),
+        (n_changes - (n - 1) * (1 - alike)) / math.sqrt(variance),
         sum((a - 7.5) * (b - 7.5) for a, b in pairwise(values)) / 21.25 / math.sqrt(n - 1),
     ]
     assert each(spark, [HEX], p_values)[0] == pytest.approx([1, *(math.erfc(abs(z) / 2**0.5) for z in scores)], abs=0.06)
-    names = each(spark, [HEX, HEX.upper(), "MZXW6YTB", GENERATED, "a+B", "a_B", "a+_"], lambda text: infer_encoding(text)["name"])
+    tokens = [HEX, HEX.upper(), "MZXW6YTB", GENERATED, "a+B", "a_B", "a+_"]
+    names = each(spark, tokens, lambda text: infer_encoding(text)["name"])
     assert names == ["hex", "upper hex", "base32", "base62", "base64", "base64url", None]
 
 

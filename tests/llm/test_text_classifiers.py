@@ -27,7 +27,8 @@ def foreign(seed: int, n: int) -> str:
 
 
 def test_a_sample_is_bounded_per_label_whatever_the_partitions(spark):
-    docs = table(spark, [(i, prose(i, 20 if i else 9000), "rare" if i < 4 else "common") for i in range(900)], WITH_LANGUAGE)
+    rows = [(i, prose(i, 20 if i else 9000), "rare" if i < 4 else "common") for i in range(900)]
+    docs = table(spark, rows, WITH_LANGUAGE)
     labels = docs.select("doc_id", F.col("lang").alias("label"))
     sample = sample_texts(docs, labels, 5000, 2)
     assert sample == sample_texts(docs.union(docs).repartition(7), labels, 5000, 2)
@@ -39,10 +40,12 @@ def test_a_sample_is_bounded_per_label_whatever_the_partitions(spark):
 
 def test_languages_of_odd_texts(spark):
     rows = [(i, (prose, foreign)[i % 2](i, 200), ("aa", "bb")[i % 2]) for i in range(40)]
-    model = fit_languages(table(spark, [*rows, rows[0], (50, None, "cc"), (51, "x", None), (None, "x", "dd")], WITH_LANGUAGE))
+    rows += [rows[0], (50, None, "cc"), (51, "x", None), (None, "x", "dd")]
+    model = fit_languages(table(spark, rows, WITH_LANGUAGE))
     mixed = " ".join(f"{prose(i, 5)} {foreign(i, 5)}" for i in range(100, 200))
     texts = [prose(90, 30).upper(), f"{prose(91, 2000)} {foreign(92, 40_000)}", None, "", "12 + 3 😀", "漢字", mixed]
-    found = rows_of(table(spark, enumerate(texts)).select("doc_id", F.inline(F.array(identify_language(F.col("text"), model)))))
+    judged = table(spark, enumerate(texts)).withColumn("found", identify_language(F.col("text"), model))
+    found = rows_of(judged.select("doc_id", "found.*"))
     assert sorted(model.dictionaries) == ["aa", "bb"]
     assert [row[2] for row in found] == ["aa", "bb", *["und"] * 5]
     assert [row[1] for row in found[:6]] == ["aa", "bb", "und", "und", "und", "aa"]
@@ -56,7 +59,8 @@ def test_no_training_rows_give_no_language(spark):
 
 
 def test_the_language_job(spark, corpus_dir):
-    truth, found = dict(stored_rows(corpus_dir, "documents", "doc_id", "lang")), jobs.language_id(spark, str(corpus_dir)).collect()
+    truth = dict(stored_rows(corpus_dir, "documents", "doc_id", "lang"))
+    found = jobs.language_id(spark, str(corpus_dir)).collect()
     assert sorted(row.doc_id for row in found) == sorted(truth)
     assert all(row.held_out == (zlib.crc32(str(row.doc_id).encode()) % 4 == 2) and 0 <= row.score <= 1 for row in found)
     assert np.mean([row.lang_pred == truth[row.doc_id] for row in found if row.held_out]) >= 0.95
@@ -88,8 +92,8 @@ def insult_model(spark) -> ToxicityModel:
 
 
 def test_disguised_insults_are_caught_and_clean_texts_stay(spark, insult_model):
-    toxic = ["You BLOCKHEAD!", "b.l.o.c.k.h.e.a.d", "so n i n c o m p o o p", "nincoompoop", "wretch*ling", "quibbxlewit"]
-    toxic += ["you,blockhead", f"{prose(1, 60_000)} nincompoop"]
+    toxic = ["You BLOCKHEAD!", "b.l.o.c.k.h.e.a.d", "so n i n c o m p o o p", "nincoompoop", "wretch*ling"]
+    toxic += ["quibbxlewit", "you,blockhead", f"{prose(1, 60_000)} nincompoop"]
     clean = [None, "", "?!", prose(2000, 20_000), "a harmless block of wit", "z" * 100_000, "😀 é"]
     docs = table(spark, [*enumerate(toxic), *enumerate(clean, 100), (100, None), (None, "no id")])
     assert_rows(drop_toxic(docs, insult_model), docs.where("doc_id >= 100 OR doc_id IS NULL").collect())
