@@ -18,6 +18,7 @@ SEGMENT_BYTES = 2048
 LEVEL = 6
 
 _RESULT = "best string, lang string, score double, margin double"
+_FILLER = bytes(32)  # Without it, a few words would be stored as they are, at one size in every language.
 _LETTERS_ONLY = bytes(value if value > 127 or chr(value).isalpha() else ord(" ") for value in range(256))
 
 
@@ -94,5 +95,5 @@ def _compressor(content: bytes) -> zstandard.ZstdCompressor:
 
 def _packed_sizes(data: bytes, compressors: Iterable[zstandard.ZstdCompressor]) -> list[int]:
     """Segments are packed one by one, so that a long text draws on the dictionary and not on its own start."""
-    segments = [data[start : start + SEGMENT_BYTES] for start in range(0, len(data), SEGMENT_BYTES)]
+    segments = [data[start : start + SEGMENT_BYTES] + _FILLER for start in range(0, len(data), SEGMENT_BYTES)]
     return [sum(map(len, map(compressor.compress, segments))) for compressor in compressors]

@@ -63,7 +63,7 @@ def test_the_language_job(spark, corpus_dir):
     found = jobs.language_id(spark, str(corpus_dir)).collect()
     assert sorted(row.doc_id for row in found) == sorted(truth)
     assert all(row.held_out == (zlib.crc32(str(row.doc_id).encode()) % 4 == 2) and 0 <= row.score <= 1 for row in found)
-    assert np.mean([row.lang_pred == truth[row.doc_id] for row in found if row.held_out]) >= 0.95
+    assert np.mean([row.lang_pred == truth[row.doc_id] for row in found if row.held_out]) >= 0.99
 
 
 def test_the_kernel_matches_its_definition():
