@@ -31,7 +31,10 @@ STEEPNESS = 3.0
 STEM_LENGTHS = (3, 4, 5, 6, 7)
 MIN_CUE_SURPRISE = 11.0  # A log-likelihood ratio that about one in 100,000 harmless words reaches.
 MIN_CUE_RATIO = 12.0
-INSERTION_WEIGHT = 0.06
+MIN_CUE_TEXTS = 4
+MAX_FORMS_PER_TEXT = 3  # How many words of one stem count as separate evidence within a text.
+INSERTION_WEIGHT = 0.08
+CLEAN_WEIGHT = 5.0  # One wrong word loses a clean text, while a toxic text seldom has only one to be caught by.
 
 
 @dataclass(frozen=True)
@@ -44,7 +47,7 @@ class ToxicityModel:
 
 
 def fit_toxicity(
-    docs: DataFrame, labels: DataFrame, sample_bytes: int = 4 << 20, n_landmarks: int = 384, cost: float = 10.0
+    docs: DataFrame, labels: DataFrame, sample_bytes: int = 6 << 20, n_landmarks: int = 384, cost: float = 10.0
 ) -> ToxicityModel:
     """Fit on a random sample of the documents with ``labels`` ``(doc_id, toxic)``: at most ``sample_bytes`` per class.
 
@@ -110,7 +113,7 @@ def _fit(sentences: Sentences, is_toxic_text: np.ndarray, n_landmarks: int, cost
     signs, margins = np.ones(len(examples)), likeness[clean]
     for _ in range(N_PASSES):
         hardest, rest = np.split(np.argsort(-margins, kind="stable"), [EXAMPLES_PER_PASS])
-        examples, counts = [*examples, *words[clean[hardest]]], np.append(counts, n_clean[hardest])
+        examples, counts = [*examples, *words[clean[hardest]]], np.append(counts, CLEAN_WEIGHT * n_clean[hardest])
         signs, clean, n_clean = np.append(signs, -np.ones(len(hardest))), clean[rest], n_clean[rest]
         weights, bias = _fit_svm(kernel.matrix(examples) @ whitening, signs, cost * counts)
         margins = kernel.combine(words[clean], whitening @ weights)
@@ -128,22 +131,23 @@ def _worst_words(sentences: Sentences, among: np.ndarray, badness: np.ndarray) -
 
 def _find_cues(sentences: Sentences, is_toxic_text: np.ndarray) -> np.ndarray:
     """Marks the cues. Each pass searches the toxic texts that have none yet, where rarer ones stand out."""
-    texts, codes = _distinct_pairs(sentences.rows[owners(sentences.edges)], sentences.codes)
+    texts, codes, _ = _count_pairs(sentences.rows[owners(sentences.edges)], sentences.codes)
     n_words, n_clean_uses = len(sentences.vocabulary), (~is_toxic_text[texts]).sum()
-    odds, in_toxic, levels = is_toxic_text[texts].sum() / n_clean_uses, np.bincount(codes, is_toxic_text[texts]), []
+    odds, in_toxic = is_toxic_text[texts].sum() / n_clean_uses, np.bincount(codes, is_toxic_text[texts])
+    levels = [(np.arange(n_words), texts, codes, 1)]
     for length in STEM_LENGTHS:
         stems = pc.utf8_slice_codeunits(sentences.vocabulary, 0, length).dictionary_encode().indices.to_numpy()
         # A stem is judged without its leading word, so that one insult does not taint all words that start alike.
         by_stem, leads = np.lexsort((-in_toxic, stems)), np.zeros(n_words, bool)
         leads[by_stem[run_starts(stems[by_stem])]] = True
-        levels.append((stems, *_distinct_pairs(texts[~leads[codes]], stems[codes[~leads[codes]]])))
-    levels.append((np.arange(n_words), texts, codes))
+        levels.append((stems, *_count_pairs(texts[~leads[codes]], stems[codes[~leads[codes]]])))
 
-    def surprise(is_open: np.ndarray, stems: np.ndarray, users: np.ndarray, used: np.ndarray) -> np.ndarray:
-        toxic, clean = (np.bincount(used, side[users], n_words) + 1e-9 for side in (is_open, ~is_toxic_text))
+    def surprise(is_open: np.ndarray, stems: np.ndarray, users: np.ndarray, used: np.ndarray, n_forms) -> np.ndarray:
+        toxic, clean = (np.bincount(used, side[users] * n_forms, n_words) + 1e-9 for side in (is_open, ~is_toxic_text))
         share, n = 1 / (1 + n_clean_uses / is_open[texts].sum()), toxic + clean
         log_ratio = toxic * np.log(toxic / n / share) + clean * np.log(clean / n / (1 - share))
-        return (log_ratio * (toxic >= MIN_CUE_RATIO * odds * clean) * (toxic >= 1))[stems]
+        is_widespread = np.bincount(used, is_open[users], n_words) >= min(MIN_CUE_TEXTS, is_toxic_text.sum() // 4 + 1)
+        return (log_ratio * (toxic >= MIN_CUE_RATIO * odds * clean) * is_widespread)[stems]
 
     is_cue, is_open = np.zeros(n_words, bool), is_toxic_text.copy()
     for _ in range(N_PASSES):
@@ -155,10 +159,10 @@ def _find_cues(sentences: Sentences, is_toxic_text: np.ndarray) -> np.ndarray:
     return is_cue
 
 
-def _distinct_pairs(left: np.ndarray, right: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    pairs = np.sort(left.astype(np.int64) << 32 | right)
-    pairs = pairs[run_starts(pairs)]
-    return (pairs >> 32).astype(np.int32), pairs.astype(np.int32)
+def _count_pairs(left: np.ndarray, right: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The distinct pairs, and how often each occurs, up to ``MAX_FORMS_PER_TEXT``."""
+    pairs, counts = np.unique(left.astype(np.int64) << 32 | right, return_counts=True)
+    return (pairs >> 32).astype(np.int32), pairs.astype(np.int32), counts.clip(max=MAX_FORMS_PER_TEXT).astype(np.int8)
 
 
 def _with_insertions(words: Sequence[str], counts: np.ndarray) -> tuple[list[str], np.ndarray]:
