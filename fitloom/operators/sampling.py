@@ -9,6 +9,7 @@ from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, BinaryType
 
 from fitloom.execution import cached, max_partial_results
 from fitloom.functions.scalars import named, seeded_hash, seeded_index
@@ -53,6 +54,10 @@ def sample_rows(df: DataFrame, key: str, n: int, seed: int) -> DataFrame:
     """
     if not _suits_top_k(df, n):
         return shuffle_rows(df, key, seed, "draw").where(F.col("draw") < n)
+    if any(isinstance(field.dataType, ArrayType | BinaryType) for field in df.drop(key).schema):
+        # Only keys pass through the task that ends a top-k, and the few drawn ones then fetch their wide rows.
+        keys = sample_rows(df.select(named(key)), key, n, seed)
+        return df.join(F.broadcast(keys), key).select(*map(named, df.columns), "draw")
     ranked = df.select(seeded_hash(seed, named(key)).alias("rank"), named(key).alias("key"), F.struct("*").alias("row"))
     drawn = _top(ranked, n, "rank", "key").agg(F.sort_array(F.collect_list(F.struct("*"))).alias("rows"))
     numbered = drawn.select(F.posexplode("rows.row").alias("draw", "row"))
