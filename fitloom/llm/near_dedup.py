@@ -139,7 +139,7 @@ def _undecided(groups: DataFrame, components: DataFrame) -> DataFrame:
     parts = members.groupBy("hub", "component").count()
     largest = F.max(F.struct("count", "component"))["component"]
     split = parts.groupBy("hub").agg(largest.alias("largest"), F.count("*").alias("n_parts")).where("n_parts > 1")
-    return members.join(split, "hub").selectExpr("hub", "node", "component = largest AS is_passive")
+    return members.join(settled(split), "hub").selectExpr("hub", "node", "component = largest AS is_passive")
 
 
 def _able_to_link(candidates: DataFrame, shingle_words: int, threshold: float) -> DataFrame:
