@@ -64,7 +64,7 @@ def test_csv_clusters_replay_from_their_starts(spark, data_dir, tmp_path):
     members = clustering.kmeans_csv_clusters(spark, data_dir, str(tmp_path))
     clusters = lloyd(points, points[np.searchsorted(ids, reported_starts(members))])[1]
     assert_rows(members.drop("start_of"), zip(ids, points[:, 0], points[:, 1], clusters, strict=True))
-    assert sorted(folder.name for folder in tmp_path.glob("members/*/cluster=*")) == ["cluster=0", "cluster=1"]
+    assert sorted(folder.name for folder in tmp_path.glob("members/cluster=*")) == ["cluster=0", "cluster=1"]
     quarantined = read_table(spark, f"{tmp_path}/lines").where("status = 'quarantined' AND reason IS NOT NULL")
     assert quarantined.count() == len(query(data_dir, "FROM point_lines")) - len(ids)
 
@@ -146,7 +146,7 @@ def test_csv_mixture_drops_first_lines_and_replays(spark, data_dir, tmp_path):
     start = [0.5, 0.5], points[np.searchsorted(ids, reported_starts(members))], [np.cov(points.T)] * 2
     components = responsibilities(points, em(points, start, 10))[0].argmax(axis=1)
     assert_rows(members.drop("start_of"), zip(ids, points[:, 0], points[:, 1], components, strict=True))
-    assert len(list(tmp_path.glob("members/*/component=*"))) == 2
+    assert len(list(tmp_path.glob("members/component=*"))) == 2
 
 
 def test_random_mixture_start(spark, data_dir):
