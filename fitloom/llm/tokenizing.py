@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+import struct
 from collections.abc import Callable
 from functools import partial
 from itertools import chain
@@ -15,10 +17,10 @@ from fitloom.llm.texts import WordMemo, Words, edges_of, slices, text_bytes, to_
 
 ID_TYPE = np.dtype("<u4")
 
-_WORDS_AT_ONCE = 256
 _MARKS = "!#$%&*,.:;?"
 # Latin and Cyrillic letters, but for the dotted capital I, whose lower case ends in a combining mark.
-_PLAIN_WORD = f"^[A-Za-zÀ-ÖØ-öø-įı-žА-я]+[{_MARKS}]{{0,8}}$"
+_PLAIN_STEM = re.compile("[A-Za-zÀ-ÖØ-öø-įı-žА-я]+")
+_PLAIN_WORD = f"^{_PLAIN_STEM.pattern}[{_MARKS}]{{0,8}}$"
 _PROBE = " A  word's\tEnd,\r\n12 \x0b\u0130s\x0c \u0301\u039f\u03a3 \u03a3 .. Word. \u00c9t\u00e9?! x#$%&* Yes:; "
 
 Encoded = tuple[np.ndarray, np.ndarray]
@@ -35,10 +37,12 @@ class Encoder:
         tokenizer = Tokenizer.from_file(tokenizer_path)
         tokenizer.no_truncation()
         tokenizer.no_padding()
-        whole = partial(_encode_whole, tokenizer)
-        by_word = partial(_encode_by_word, WordMemo(partial(_word_ids, tokenizer)))
-        agree = np.array_equal(whole(pa.array([_PROBE]))[0], by_word(pa.array([_PROBE]))[0])
-        self._encode, self._end_id = by_word if agree and tokenizer.pre_tokenizer is not None else whole, end_id
+        self._encode, self._end_id = partial(_encode_whole, tokenizer), end_id
+        if tokenizer.pre_tokenizer is not None:
+            by_word = partial(_encode_by_word, WordMemo(partial(_word_ids, tokenizer, _spellings(tokenizer))))
+            trial = pa.array([_PROBE, *(token.content for token in tokenizer.get_added_tokens_decoder().values())])
+            if np.array_equal(by_word(trial)[0], self._encode(trial)[0]):
+                self._encode = by_word
 
     def encode(self, texts: pa.Array) -> Encoded:
         """The ids of all texts, each followed by the end id, and their edges. Null is empty."""
@@ -64,10 +68,22 @@ def _encode_by_word(look_up: Callable[[pa.Array], list[bytes]], texts: pa.Array)
     return data.view(ID_TYPE), edges[words.edges] // ID_TYPE.itemsize
 
 
-def _word_ids(tokenizer: Tokenizer, words: list[str]) -> list[bytes]:
-    ids, counts = [], []
-    for some in (words[start : start + _WORDS_AT_ONCE] for start in range(0, len(words), _WORDS_AT_ONCE)):
-        encoded = tokenizer.encode(some, is_pretokenized=True, add_special_tokens=False)
-        ids.append(np.array(encoded.ids, ID_TYPE))
-        counts.append(np.bincount(np.array(encoded.word_ids, np.int64), minlength=len(some)))
-    return to_binary(np.concatenate(ids), edges_of(np.concatenate(counts))).to_numpy(zero_copy_only=False).tolist()
+def _word_ids(tokenizer: Tokenizer, spellings: dict[int, str], words: list[str]) -> list[bytes]:
+    """Words of plain letters go straight to the tokenizer's model, past its far costlier steps that find words."""
+    tokenize = tokenizer.model.tokenize
+    lists = (
+        [token.id for token in tokenize(word.translate(spellings))]
+        if _PLAIN_STEM.fullmatch(word)
+        else tokenizer.encode(word, add_special_tokens=False).ids
+        for word in words
+    )
+    return [struct.pack(f"<{len(ids)}I", *ids) for ids in lists]
+
+
+def _spellings(tokenizer: Tokenizer) -> dict[int, str]:
+    """How each plain letter is written when it reaches the tokenizer's model."""
+    letters = {code: chr(code) for code in range(0x500) if _PLAIN_STEM.fullmatch(chr(code))}
+    if (normalizer := tokenizer.normalizer) is not None:
+        letters = {code: normalizer.normalize_str(letter) for code, letter in letters.items()}
+    split = tokenizer.pre_tokenizer.pre_tokenize_str
+    return {code: "".join(part for part, _ in split(letter)) for code, letter in letters.items()}
