@@ -14,6 +14,7 @@ from fitloom.llm.texts import chunks
 from fitloom.sources.storage import escape_glob, new_shared_folder
 
 KEY = ["id", "variant"]
+MAX_TASKS = 1 << 17  # Per shuffle. With more data the tasks grow, and Spark sorts their rows on disk.
 
 _FREE_SHUFFLE_FILES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 _LAST_ID = (1 << 63) - 1
@@ -36,10 +37,12 @@ def keyed(docs: DataFrame) -> DataFrame:
     """``doc_id`` and ``text`` with the ``KEY`` columns, which identify and order documents even if ids do not.
 
     A null id comes after all others. Different texts under one id are ordered by their hash. Rows that agree in
-    both id and text are one document.
+    both id and text are one document. Where every id is unique, as is usual, no hash is needed or shuffled.
     """
+    ids_are_unique = docs.groupBy("doc_id").count().where("count > 1 OR doc_id IS NULL").isEmpty()
+    variant = F.lit(0).cast("bigint") if ids_are_unique else F.xxhash64("text", "doc_id")
     known_id = F.coalesce(F.col("doc_id").cast("bigint"), F.lit(_LAST_ID))
-    return docs.select(known_id.alias("id"), F.xxhash64("text", "doc_id").alias("variant"), "doc_id", "text")
+    return docs.select(known_id.alias("id"), variant.alias("variant"), "doc_id", "text")
 
 
 def text_digest(text: Column) -> Column:

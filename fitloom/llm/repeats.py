@@ -11,9 +11,10 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
+from pyspark.sql import functions as F
 
-from fitloom.llm.frames import KEY, settled
+from fitloom.llm.frames import KEY, MAX_TASKS, settled
 from fitloom.llm.texts import chunks, merge_spans, mix, owners, run_starts, text_bytes, to_binary
 
 SPANS_TYPE = "array<struct<start: int, end: int>>"
@@ -46,34 +47,37 @@ def repeated_spans(
             places |= {"fingerprint": fingerprints, "upper": positions >> 16, "lower": positions & 0xFFFF}
             rows, is_first, copies = _shared(places)
             known = rows[~is_first if spare_first else ~(is_first | np.roll(is_first, 1))]
-            fingerprints[known], routes[known] = _KNOWN_REPEAT, places["variant"][known]
+            fingerprints[known], routes[known] = _KNOWN_REPEAT, places["id"][known] ^ places["variant"][known]
             if len(copies):
                 places = {name: np.delete(values, copies) for name, values in places.items()}
                 routes = np.delete(routes, copies)
             yield _to_parcels(places, routes, n_buckets)
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        places = _from_parcels(batches)
+    def count(parcels: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        places = _from_parcels(parcels)
         is_repeat = places["fingerprint"] == _KNOWN_REPEAT
         rows, is_first, _ = _shared(places)
         is_repeat[rows[~is_first] if spare_first else rows] = True
         repeats = {name: values[is_repeat] for name, values in places.items()}
         repeats["fingerprint"][:] = _KNOWN_REPEAT
-        yield _to_parcels(repeats, repeats["variant"].view(np.uint64), n_buckets)
+        yield _to_parcels(repeats, (repeats["id"] ^ repeats["variant"]).view(np.uint64), n_buckets)
 
-    def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        places = _from_parcels(batches)
+    def merge(parcels: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        places = _from_parcels(parcels)
         order = np.lexsort([places[name] for name in KEY])
         keys = [places[name][order] for name in KEY]
         positions, is_new = (places["upper"].astype(np.int64) << 16 | places["lower"])[order], run_starts(*keys)
         merged = merge_spans(np.cumsum(is_new) - 1, np.maximum(positions - reach[0], 0), positions + reach[1])
         yield pa.record_batch([*(key[is_new] for key in keys), to_spans(*merged, is_new.sum())], [*KEY, "spans"])
 
+    def by_bucket(parcels: DataFrame) -> GroupedData:
+        dealt = parcels.withColumn("task", F.col("bucket") % MAX_TASKS)
+        return dealt.repartitionById(min(n_buckets, MAX_TASKS), "task").groupBy("task", "bucket")
+
     # Where a place is sent depends on the texts beside it, so a retried task must see its rows in the same order.
-    ordered = docs.select(*KEY, "text").sortWithinPartitions(*KEY)
-    sent = ordered.mapInArrow(send, _PARCELS).repartitionById(n_buckets, "bucket")
-    repeats = sent.mapInArrow(count, _PARCELS).repartitionById(n_buckets, "bucket")
-    return settled(repeats.mapInArrow(merge, f"id bigint, variant bigint, spans {SPANS_TYPE}"))
+    sent = docs.select(*KEY, "text").sortWithinPartitions(*KEY).mapInArrow(send, _PARCELS)
+    repeats = by_bucket(sent).applyInArrow(count, _PARCELS)
+    return settled(by_bucket(repeats).applyInArrow(merge, f"id bigint, variant bigint, spans {SPANS_TYPE}"))
 
 
 def to_spans(rows: np.ndarray, starts: np.ndarray, ends: np.ndarray, n_rows: int) -> pa.Array:

@@ -18,7 +18,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fitloom.llm.frames import KEY, count_tasks, keyed, settled
+from fitloom.llm.frames import KEY, MAX_TASKS, count_tasks, keyed, settled
 from fitloom.llm.repeats import SPANS_TYPE, flat_fields, repeated_spans, to_spans
 from fitloom.llm.suffix_ranks import MAX_SPACING, SORT_KEY, Anchors, KeyMaker, rank_prefixes, sort_keys
 from fitloom.llm.texts import chunks, edges_of, merge_spans, mix, ranges, rolling_hashes, slices, text_bytes, to_binary
@@ -48,7 +48,7 @@ def remove_repeated_bytes(docs: DataFrame, min_length: int = 400) -> DataFrame:
     texts = keyed(docs).withColumn("text", F.col("text").cast("binary"))
 
     stretches = _screen(texts, min_length, spacing, count_tasks(texts, 2 * bytes_per_task))
-    n_tasks = count_tasks(stretches, bytes_per_task)
+    n_tasks = min(MAX_TASKS, count_tasks(stretches, bytes_per_task))
     ranks = rank_prefixes(stretches, core, spacing, n_tasks)
     contexts = settled(sort_keys(stretches, ranks, spacing, _contexts(min_length, core), n_tasks))
     # A hot core is spread by its strings. The others are compared where they lie, without a shuffle of strings.
@@ -117,7 +117,7 @@ def _contested(contexts: DataFrame) -> tuple[DataFrame, DataFrame]:
     places = [F.count("*").alias("n_copies"), F.min("stretch").alias("stretch"), F.min("pos").alias("pos")]
     distinct = settled(contexts.groupBy(*SORT_KEY).agg(*places))
     cores = distinct.groupBy("first").agg(F.count("*").alias("n_contexts"), F.min("n_copies").alias("fewest"))
-    contested = distinct.join(cores.where("fewest = 1"), "first")
+    contested = distinct.join(settled(cores.where("fewest = 1")), "first")
     is_hot = F.col("n_contexts") > MAX_CONTEXTS_PER_CORE
     return contested.where(~is_hot), contested.where(is_hot)
 
