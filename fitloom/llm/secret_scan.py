@@ -56,20 +56,26 @@ def find_secrets(text: Column, level: float = 0.05) -> Column:
 
 def redact_secrets(text: Column, mask: str = "[REDACTED]", level: float = 0.05) -> Column:
     """The text with ``mask`` in place of each run of secrets that :func:`find_secrets` finds. Null stays null."""
+    valid = F.make_valid_utf8(text)
 
-    def rebuild(letters: Column, spans: Column) -> Column:
+    def rebuild(wide: Column, spans: Column) -> Column:
         # With starts and ends sorted apart, text is uncovered exactly from each end to the following start.
-        ends, starts = F.array_prepend(F.sort_array(spans["end"]), 0), F.array_append(spans["start"], F.size(letters))
-        gaps = F.zip_with(ends, starts, lambda a, b: F.when(a <= b, F.array_join(F.slice(letters, a + 1, b - a), "")))
-        return F.array_join(gaps, mask)
+        ends, starts = F.array_prepend(F.sort_array(spans["end"]), 0), F.array_append(spans["start"], F.length(valid))
+        return F.array_join(F.zip_with(ends, starts, lambda a, b: F.when(a <= b, _characters(wide, a, b))), mask)
 
     def redact(spans: Column) -> Column:
-        rebuilt = let(F.split(F.make_valid_utf8(text), ""), lambda letters: rebuild(letters, spans))
+        rebuilt = let(F.encode(valid, "UTF-32"), lambda wide: rebuild(wide, spans))
         return F.when(F.size(spans) == 0, text).otherwise(rebuilt)
 
     return let(find_secrets(text, level), redact)
 
 
+def _characters(wide: Column, start: Column, end: Column) -> Column:
+    """A part of a text in UTF-32, where no characters before it need be counted. The space shields a leading U+FEFF."""
+    part = F.concat(F.lit(" ".encode("utf-32-be")), F.substring(wide, 4 * start + 1, 4 * (end - start)))
+    return F.substr(F.decode(part, "UTF-32"), F.lit(2))
+
+
 def _spans(
     text: Column, kind: str, pattern: str, keep: Callable[[Column], Column] | None = None, group: int = 0
 ) -> Column:

@@ -59,14 +59,14 @@ def test_spans_of_odd_texts(spark):
 
 
 def test_generated_strings_are_added_and_redacted(spark):
-    texts = [f"é {GENERATED} 😀", f"token={HEX}.x, {HEX}", f"secret={GENERATED}", "nothing here", "", None]
+    texts = [f"\ufeffé {GENERATED}\ufeff😀", f"token={HEX}.x, {HEX}", f"secret={GENERATED}", "nothing here", "", None]
     assert [[span["kind"] for span in spans] for spans in each(spark, texts, find_secrets)[:3]] == [
         ["random"],
         ["assign", "hex", "hex"],
         ["assign"],
     ]
     masked = each(spark, texts, lambda text: redact_secrets(text, "#"))
-    assert masked == ["é # 😀", "token=#, #", "secret=#", "nothing here", "", None]
+    assert masked == ["\ufeffé #\ufeff😀", "token=#, #", "secret=#", "nothing here", "", None]
     assert not any(map(shaped_spans, each(spark, TEXTS, redact_secrets)))
 
 
