@@ -6,7 +6,7 @@ import math
 from collections.abc import Callable, Iterator
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fitloom.execution import parallelism
@@ -81,12 +81,12 @@ def sample_texts(docs: DataFrame, labels: DataFrame, bytes_per_label: int, max_l
     totals = pool.groupBy("label").agg(F.sum("size").alias("total")).limit(max_labels + 1).toArrow()
     if len(totals) > max_labels:
         raise ValueError(f"more than {max_labels} different labels")
-    # Thinning to about twice the allowance keeps the running sum of even the largest label short.
-    chance = F.col("draw") / 2.0**64 + 0.5
-    thinned = pool.join(F.broadcast(docs.sparkSession.createDataFrame(totals)), "label")
-    thinned = thinned.where(chance <= 2.0 * bytes_per_label / F.col("total"))
-    so_far = F.sum("size").over(Window.partitionBy("label").orderBy("draw"))
-    drawn = thinned.withColumn("so_far", so_far).where(F.col("so_far") <= bytes_per_label)
+    # Only the keys of about twice the allowance are fetched, and each label's are then cut to size.
+    with_totals = pool.join(F.broadcast(docs.sparkSession.createDataFrame(totals)), "label")
+    keys = with_totals.where(F.col("draw") / 2.0**64 + 0.5 <= 2.0 * bytes_per_label / F.col("total")).toArrow()
+    keys = keys.sort_by("draw")
+    fits = keys.to_pandas().groupby("label")["size"].cumsum().to_numpy() <= bytes_per_label
+    drawn = docs.sparkSession.createDataFrame(keys.filter(fits))
     chosen = texts.join(F.broadcast(drawn.select("doc_id", "draw", "label")), ["doc_id", "draw"])
     sample = chosen.select("label", "draw", F.make_valid_utf8("text").alias("text")).distinct().toArrow()
     return sample.sort_by([("label", "ascending"), ("draw", "ascending")]).select(["label", "text"])
