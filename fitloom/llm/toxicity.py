@@ -47,7 +47,7 @@ class ToxicityModel:
 
 
 def fit_toxicity(
-    docs: DataFrame, labels: DataFrame, sample_bytes: int = 6 << 20, n_landmarks: int = 384, cost: float = 10.0
+    docs: DataFrame, labels: DataFrame, sample_bytes: int = 4 << 20, n_landmarks: int = 384, cost: float = 10.0
 ) -> ToxicityModel:
     """Fit on a random sample of the documents with ``labels`` ``(doc_id, toxic)``: at most ``sample_bytes`` per class.
 
@@ -59,6 +59,7 @@ def fit_toxicity(
     sample = sample_texts(docs, known, sample_bytes, max_labels=2)
     sample = sample.filter(_is_first_of_its_kind(sample["text"].combine_chunks(), sample["label"].to_numpy()))
     sentences = Sentences.split(sample["text"].combine_chunks())
+    pa.default_memory_pool().release_unused()
     return _fit(sentences, sample["label"].to_numpy().astype(bool), n_landmarks, cost)
 
 
@@ -173,15 +174,17 @@ def _with_insertions(words: Sequence[str], counts: np.ndarray) -> tuple[list[str
 
 def _fit_svm(features: np.ndarray, signs: np.ndarray, costs: np.ndarray) -> tuple[np.ndarray, float]:
     """Weights and bias that minimise the squared hinge loss, by Newton steps (Keerthi and DeCoste, 2005)."""
-    signed = np.column_stack([features, np.ones(len(signs))]) * signs[:, None]
+    signed = np.column_stack([features, np.ones(len(signs))])
+    signed *= signs[:, None]
     weights = np.zeros(signed.shape[1])
 
     def loss(candidate: np.ndarray) -> float:
         return candidate @ candidate + costs @ np.square(np.maximum(1 - signed @ candidate, 0))
 
     while True:
-        pulls = signed.T * np.where(signed @ weights < 1, costs, 0)
-        target = np.linalg.solve(pulls @ signed + np.eye(len(weights)), pulls.sum(axis=1))
+        is_support = signed @ weights < 1
+        pulls = signed[is_support].T * costs[is_support]
+        target = np.linalg.solve(pulls @ signed[is_support] + np.eye(len(weights)), pulls.sum(axis=1))
         moved = min((weights + (target - weights) / 2**halvings for halvings in range(12)), key=loss)
         if loss(moved) > loss(weights) * (1 - 1e-5):
             return weights[:-1], float(weights[-1])
