@@ -83,8 +83,9 @@ def text_classes(
     groups = _hub_groups(nodes)
     candidates = _candidate_texts(texts, nodes.join(groups, "node", "left_semi"))
 
-    loads = groups.join(candidates, "node").groupBy("hub").agg(F.ceil(F.sum("load")).alias("n_blocks"))
-    large = settled(loads.where("n_blocks > 1"))
+    loads = groups.join(candidates, "node").groupBy("hub").agg(F.sum("load").alias("load"))
+    # A group that overflows one block is cut finely, since here its members only need to meet the hub.
+    large = settled(loads.where("load > 1").select("hub", F.ceil(4 * F.col("load")).alias("n_blocks")))
     components = connected_components(_link_blocks(groups.join(large, "hub", "left"), candidates, link))
     undecided = settled(_undecided(groups.join(large, "hub", "left_semi"), components))
     if not undecided.isEmpty():
