@@ -42,6 +42,8 @@ class Cells:
         self._rows_per_cell = n_rows / n_cells
         stride = max(1, n_rows // (n_cells * SAMPLED_ROWS_PER_CELL))
         sample = corpus.select("id", "features").where(seeded_index(seed, stride, F.col("id")) == 0)
+        if fitted:
+            sample = checkpoint(sample)
 
         def drawn(rows: DataFrame, n: int) -> pa.ChunkedArray:
             return sample_rows(rows, "id", n, seed + 1).select("features").toArrow()["features"]

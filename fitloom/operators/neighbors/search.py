@@ -69,15 +69,22 @@ def nearest_neighbors(
 
 
 def approximate_neighbors(
-    queries: DataFrame, corpus: DataFrame, k: int, width: int, recall: float = 0.97, seed: int = 0
+    queries: DataFrame,
+    corpus: DataFrame,
+    k: int,
+    width: int,
+    recall: float = 0.97,
+    seed: int = 0,
+    n_corpus: int | None = None,
 ) -> DataFrame:
     """``k`` near corpus rows of every query with their true distances, found in its nearest cells only.
 
     The corpus is divided into about sqrt(n) cells along its main directions. How many of them a query visits is
     measured: the least number that finds the share ``recall`` of the exact neighbours of a seeded sample of queries.
+    ``n_corpus`` spares the scan that counts the corpus.
     """
     corpus = corpus.select("id", "features", *_label(corpus))
-    search, n_rows = _Search(k, width), corpus.count()
+    search, n_rows = _Search(k, width), corpus.count() if n_corpus is None else n_corpus
     if n_rows == 0:
         return nearest_neighbors(queries, corpus, k, width)
     cells, stored = together(
