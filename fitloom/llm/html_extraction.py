@@ -66,33 +66,36 @@ def extract(page: str, rules: BlockRules) -> str:
     """The main text of one page."""
     blocks = list(split_blocks(page))
     # A wrapper that is named after the sidebar beside an article does not make that article furniture.
-    titles = [block.place for block in blocks if block.place.block_tag == "h1"]
-    wrappers = min((place.n_furniture for place in titles if place.content_rank == CONTENT_TAGS["article"]), default=0)
+    wrappers = min((block.place.n_furniture for block in blocks if _is_article_title(block)), default=0)
     labels = {i: _judge_alone(block, rules) for i, block in enumerate(blocks) if not _is_furniture(block, wrappers)}
-
     rank = _article_rank(blocks, labels)
-    labels = {i: label for i, label in labels.items() if blocks[i].place.content_rank >= rank}
-    if rank <= CONTENT_TAGS["main"]:
-        labels = _near_title(blocks, labels)
-    if not rank and GOOD not in labels.values():
+    labels = _within_article(blocks, labels, rank)
+    if GOOD not in labels.values():
         labels = {i: GOOD if label == NEAR_GOOD else label for i, label in labels.items()}
-    for i, label in labels.items():
-        # Only links make a heading, a paragraph or a part of the article bad: tables and code lack stop words too.
-        is_prose = rank or blocks[i].place.block_tag in (*HEADING_TAGS, "p")
-        if label != GOOD and is_prose and not _is_links(blocks[i], rules) and (rank or "©" not in blocks[i].text):
-            labels[i] = NEAR_GOOD
-    is_kept = _judge_by_neighbours(list(labels.values()), edge=GOOD if rank else BAD)
+    eased = [NEAR_GOOD if own != GOOD and _may_be_prose(blocks[i], rules, rank) else own for i, own in labels.items()]
+    is_kept = _judge_by_neighbours(eased, edge=GOOD if rank else BAD)
     return "\n".join(blocks[i].text for i in compress(labels, is_kept))
 
 
+def _is_title(block: Block) -> bool:
+    return block.place.block_tag == "h1"
+
+
+def _is_article_title(block: Block) -> bool:
+    return _is_title(block) and block.place.content_rank == CONTENT_TAGS["article"]
+
+
 def _is_furniture(block: Block, n_wrappers: int) -> bool:
     place = block.place
     is_article_heading = place.block_tag in HEADING_TAGS and place.content_rank > CONTENT_TAGS["main"]
     return place.n_furniture > n_wrappers or place.in_form or (place.in_header and not is_article_heading)
 
 
-def _is_links(block: Block, rules: BlockRules) -> bool:
-    return block.link_density > rules.max_link_density and block.place.block_tag != "h1"
+def _may_be_prose(block: Block, rules: BlockRules, rank: int) -> bool:
+    """Headings, paragraphs and parts of a marked article stay ambiguous without stop words, as tables and code do."""
+    if block.link_density > rules.max_link_density and not _is_title(block):
+        return False
+    return rank > 0 or (block.place.block_tag in (*HEADING_TAGS, "p") and "©" not in block.text)
 
 
 def _judge_alone(block: Block, rules: BlockRules) -> str:
@@ -108,10 +111,23 @@ def _judge_alone(block: Block, rules: BlockRules) -> str:
 
 
 def _article_rank(blocks: Sequence[Block], labels: Labels) -> int:
-    """The surest content mark on a good block or main heading, or on any block if there is no good one. 0 for none."""
-    has_good = GOOD in labels.values()
-    telling = (i for i, label in labels.items() if label == GOOD or blocks[i].place.block_tag == "h1" or not has_good)
-    return max((blocks[i].place.content_rank for i in telling), default=0)
+    """The surest content mark that a good block has, or else the longest block. 0 for none.
+
+    An article element also counts by its title, or if no block of the page is good.
+    """
+    good = [blocks[i] for i, label in labels.items() if label == GOOD]
+    in_article = [blocks[i] for i in labels if blocks[i].place.content_rank == CONTENT_TAGS["article"]]
+    longest = sorted((blocks[i] for i in labels), key=lambda block: len(block.text))[-1:]
+    telling = [*good, *filter(_is_title, in_article)] if good else in_article + longest
+    return max((block.place.content_rank for block in telling), default=0)
+
+
+def _within_article(blocks: Sequence[Block], labels: Labels, rank: int) -> Labels:
+    """The blocks with the article's mark. A mark by name often leaves the title out, and a weak one says little."""
+    takes_title = rank < CONTENT_TAGS["article"]
+    inside = [i for i in labels if blocks[i].place.content_rank >= rank or (takes_title and _is_title(blocks[i]))]
+    labels = {i: labels[i] for i in inside}
+    return labels if rank > CONTENT_TAGS["main"] else _near_title(blocks, labels)
 
 
 def _near_title(blocks: Sequence[Block], labels: Labels) -> Labels:
@@ -119,7 +135,7 @@ def _near_title(blocks: Sequence[Block], labels: Labels) -> Labels:
 
     This tells an unmarked article from the unmarked comments and notices beside it.
     """
-    title = max((i for i in labels if blocks[i].place.block_tag == "h1"), default=None)
+    title = max((i for i in labels if _is_title(blocks[i])), default=None)
     if title is None or GOOD not in labels.values():
         return labels
     steps = [block.shared_depth for block in blocks]

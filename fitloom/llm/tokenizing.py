@@ -13,7 +13,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
-from fitloom.llm.texts import WordMemo, Words, edges_of, slices, text_bytes, to_binary
+from fitloom.llm.texts import WordMemo, Words, edges_of, slices, text_bytes
 
 ID_TYPE = np.dtype("<u4")
 

@@ -42,13 +42,14 @@ FRAGMENTS = [*"<>/=\"' a&;!-", *"<p> </p> <h1> <div> </div> <article> <!-- <li>
             ["Title", FIRST, "a = b", FIRST],
         ),
         ("<div class=sidebar-right><article><h1>Title</h1><p class=ad>Buy<p>Text</article></div>", ["Title", "Text"]),
+        (f"<h1 class=post-title>Title</h1><div class=content><p>{FIRST}</div>", ["Title", FIRST]),
         (f"<form><main><p title='a > b'>One<br> <br>Two</main><div>{LINKS}</div></form>", ["One", "Two"]),
         (f"<article><table><tr><td>1<td>2</table><p>{FIRST} <a href=x>See</a></article>", ["1", "2", f"{FIRST} See"]),
         (FIRST, [FIRST]),
         (f"{LINKS}<script>never closed <p>{FIRST}", []),
         ("", []),
     ],
-    ids=["marked", "unmarked", "bare comments", "wrapper", "page in a form", "table", "no markup", "no article", "empty"],
+    ids=["marked", "unmarked", "comments", "wrapper", "title", "form", "table", "plain", "no article", "empty"],
 )
 def test_pages(page, blocks):
     assert extract(page, BlockRules()) == "\n".join(blocks)

@@ -80,7 +80,8 @@ def test_the_tests_match_their_formulas(spark):
         (n_changes - (n - 1) * (1 - alike)) / math.sqrt(variance),
         sum((a - 7.5) * (b - 7.5) for a, b in pairwise(values)) / 21.25 / math.sqrt(n - 1),
     ]
-    assert each(spark, [HEX], p_values)[0] == pytest.approx([1, *(math.erfc(abs(z) / 2**0.5) for z in scores)], abs=0.06)
+    two_sided = [math.erfc(abs(z) / 2**0.5) for z in scores]
+    assert each(spark, [HEX], p_values)[0] == pytest.approx([1, *two_sided], abs=0.06)
     tokens = [HEX, HEX.upper(), "MZXW6YTB", GENERATED, "a+B", "a_B", "a+_"]
     names = each(spark, tokens, lambda text: infer_encoding(text)["name"])
     assert names == ["hex", "upper hex", "base32", "base62", "base64", "base64url", None]
