@@ -48,6 +48,11 @@ class Sentences:
         """For each sentence, the largest value among its words, given a value per vocabulary word."""
         return np.maximum.reduceat(word_values[self.codes], self.edges[:-1])
 
+    def count(self, is_marked: np.ndarray, n_texts: int) -> tuple[np.ndarray, np.ndarray]:
+        """For each text, the number of marked words and of all words. A word counts once per sentence."""
+        n_marked = np.add.reduceat(is_marked[self.codes], self.edges[:-1], dtype=np.int32)
+        return np.bincount(self.rows, n_marked, n_texts), np.bincount(self.rows, np.diff(self.edges), n_texts)
+
 
 def _join_spaced_letters(texts: pa.Array) -> pa.Array:
     """Turn the space between two lone characters into a hyphen, so that a spelt-out word is one token."""

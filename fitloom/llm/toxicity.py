@@ -6,10 +6,14 @@ Williams and Seeger, 2001). So scoring needs no shuffle, and a task evaluates ea
 
 Labels are given per text, which may be one sentence or many. All sentences of a clean text are clean. Those of a
 toxic text are labelled toxic if they hold a *cue*: a word or stem that is significantly tied to toxic texts.
+
+Some insults are also harmless words, and a clean text will hold one if it is long enough. Words like those that the
+clean examples use are therefore *ambiguous*: they count only where a text holds them as densely as toxic texts do.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -35,6 +39,20 @@ MIN_CUE_TEXTS = 4
 MAX_FORMS_PER_TEXT = 3  # How many words of one stem count as separate evidence within a text.
 INSERTION_WEIGHT = 0.08
 CLEAN_WEIGHT = 5.0  # One wrong word loses a clean text, while a toxic text seldom has only one to be caught by.
+MIN_AMBIGUOUS_LIKENESS = 0.2  # The kernel of two forms of one stem is seldom lower.
+
+
+@dataclass(frozen=True)
+class Ambiguity:
+    """The offensive ``words`` that clean texts use too, and the share of such words in clean and in toxic texts."""
+
+    words: tuple[str, ...] = ()
+    clean_rate: float = 1.0
+    toxic_rate: float = 1.0
+
+    def log_odds(self, n_ambiguous: np.ndarray, n_words: np.ndarray) -> np.ndarray:
+        """How much likelier these counts are in a toxic text than in a clean one, if both follow a Poisson law."""
+        return n_ambiguous * math.log(self.toxic_rate / self.clean_rate) - n_words * (self.toxic_rate - self.clean_rate)
 
 
 @dataclass(frozen=True)
@@ -44,6 +62,7 @@ class ToxicityModel:
     landmarks: tuple[str, ...] = ()
     coefficients: tuple[float, ...] = ()
     bias: float = -1.0
+    ambiguity: Ambiguity = Ambiguity()
 
 
 def fit_toxicity(
@@ -66,15 +85,19 @@ def fit_toxicity(
 def toxicity_score(text: Column, model: ToxicityModel) -> Column:
     """From 0 to 1, the logistic of the largest margin among all sentences of a text. From 0.5 on it is toxic.
 
-    A null text, or one without words, scores as a clean example does, at a margin of -1. Texts of any length are
-    read whole, and overlong words are scored part by part.
+    The margin of ambiguous words is negative in a text that holds them no more densely than chance explains. One
+    unambiguous insult makes a text of any length toxic. A null text, or one without words, scores as a clean example
+    does, at a margin of -1. Texts are read whole, and overlong words are scored part by part.
     """
     kernel, coefficients = SubsequenceKernel(model.landmarks), np.array(model.coefficients)
     memo = WordMemo(lambda words: (kernel.combine(words, coefficients) + model.bias).tolist())
+    ambiguous = SubsequenceKernel(model.ambiguity.words)
 
     def score(texts: pa.Array) -> pa.Array:
-        sentences, margins = Sentences.split(texts), np.full(len(texts), -1.0)
-        np.maximum.at(margins, sentences.rows, sentences.largest(np.array(memo(sentences.vocabulary))))
+        sentences = Sentences.split(texts)
+        word_margins = np.array(memo(sentences.vocabulary))
+        is_ambiguous = _resembles(sentences.vocabulary, word_margins >= 0, ambiguous)
+        margins = _text_margins(sentences, len(texts), word_margins, is_ambiguous, model.ambiguity)
         return pa.array(1 / (1 + np.exp(-STEEPNESS * margins)))
 
     return over_chunks(F.make_valid_utf8(text), score, "double")
@@ -85,6 +108,25 @@ def drop_toxic(docs: DataFrame, model: ToxicityModel, threshold: float = 0.5) ->
     return docs.where(toxicity_score(F.col("text"), model) < threshold)
 
 
+def _resembles(vocabulary: pa.Array, among: np.ndarray, kernel: SubsequenceKernel) -> np.ndarray:
+    """Marks those of the marked words that are close to a landmark of ``kernel``."""
+    likeness = [block.max(axis=1, initial=0) for block in kernel.blocks(vocabulary.filter(among).to_pylist())]
+    is_close = among.copy()
+    is_close[among] = np.concatenate([np.zeros(0), *likeness]) >= MIN_AMBIGUOUS_LIKENESS
+    return is_close
+
+
+def _text_margins(
+    sentences: Sentences, n_texts: int, word_margins: np.ndarray, is_ambiguous: np.ndarray, ambiguity: Ambiguity
+) -> np.ndarray:
+    """The margin of each text's worst sentence, where that of ambiguous words is limited by their log odds."""
+    plain, doubtful = np.full((2, n_texts), -1.0)
+    np.maximum.at(plain, sentences.rows, sentences.largest(np.where(is_ambiguous, -1, word_margins)))
+    np.maximum.at(doubtful, sentences.rows, sentences.largest(np.where(is_ambiguous, word_margins, -1)))
+    log_odds = ambiguity.log_odds(*sentences.count(is_ambiguous, n_texts))
+    return np.maximum(plain, np.minimum(doubtful, np.tanh(log_odds / STEEPNESS)))
+
+
 def _is_first_of_its_kind(texts: pa.Array, labels: np.ndarray) -> np.ndarray:
     """Marks one text of each set of near copies with one label, whose every rare word would look like a cue."""
     parts = [signatures(Bags.of(texts[rows], 3), 18) for rows in chunks(texts)]
@@ -118,7 +160,20 @@ def _fit(sentences: Sentences, is_toxic_text: np.ndarray, n_landmarks: int, cost
         signs, clean, n_clean = np.append(signs, -np.ones(len(hardest))), clean[rest], n_clean[rest]
         weights, bias = _fit_svm(kernel.matrix(examples) @ whitening, signs, cost * counts)
         margins = kernel.combine(words[clean], whitening @ weights)
-    return ToxicityModel(tuple(landmarks), tuple((whitening @ weights).tolist()), bias)
+    ambiguity = _fit_ambiguity(sentences, is_toxic_text, is_cue, n_landmarks)
+    return ToxicityModel(tuple(landmarks), tuple((whitening @ weights).tolist()), bias, ambiguity)
+
+
+def _fit_ambiguity(sentences: Sentences, is_toxic_text: np.ndarray, is_cue: np.ndarray, n_landmarks: int) -> Ambiguity:
+    """The cues that clean texts use most. The toxic rate is that of the toxic texts that hold such words at all."""
+    in_clean = ~is_toxic_text[sentences.rows][owners(sentences.edges)] & is_cue[sentences.codes]
+    codes, counts = np.unique(sentences.codes[in_clean], return_counts=True)
+    words = sentences.vocabulary.take(codes[np.argsort(-counts, kind="stable")[:n_landmarks]]).to_pylist()
+    is_ambiguous = _resembles(sentences.vocabulary, is_cue, SubsequenceKernel(words))
+    n_found, n_words = sentences.count(is_ambiguous, len(is_toxic_text))
+    sides = (~is_toxic_text, is_toxic_text & (n_found > 0))
+    clean_rate, toxic_rate = (float(n_found[side].sum() / max(1, n_words[side].sum())) for side in sides)
+    return Ambiguity(tuple(words), clean_rate, toxic_rate) if toxic_rate > clean_rate > 0 else Ambiguity()
 
 
 def _worst_words(sentences: Sentences, among: np.ndarray, badness: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

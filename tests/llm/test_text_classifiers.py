@@ -101,6 +101,20 @@ def test_disguised_insults_are_caught_and_clean_texts_stay(spark, insult_model):
     assert rows_of(drop_toxic(table(spark, []), insult_model)) == []
 
 
+def test_an_insult_that_clean_texts_use_too_counts_only_where_it_is_dense(spark):
+    # Made-up abuse. Two of the clean texts use one of its words as well.
+    toxic = [(i, f"{prose(i, 12)} {('blockhead', 'nincompoop')[i % 2]} {prose(-i - 999, 8)}.") for i in range(200)]
+    clean = [(i, f"{prose(i, 60)} {'blockhead' * (i < 202)}.") for i in range(200, 800)]
+    labels = table(spark, [(i, int(i < 200)) for i in range(800)], LABELS)
+    model = fit_toxicity(table(spark, toxic + clean), labels)
+    assert "blockhead" in model.ambiguity.words and "nincompoop" not in model.ambiguity.words
+
+    long = prose(5000, 20_000)
+    rant = " ".join(f"{prose(6000 + i, 15)} blockhead." for i in range(500))
+    texts = [f"blockhead. {long} blockhead.", f"{long} nincompoop.", "You blockhead!", rant]
+    assert_rows(drop_toxic(table(spark, list(enumerate(texts))), model).select("doc_id"), [(0,)])
+
+
 @pytest.mark.parametrize("labels", [[], [(1, 1)], [(1, 0)], [(1, 1), (2, 0)]])
 def test_without_words_of_both_classes_everything_is_clean(spark, labels):
     docs = table(spark, [(1, "some words"), (2, "")])
