@@ -35,7 +35,7 @@ STEEPNESS = 3.0
 STEM_LENGTHS = (3, 4, 5, 6, 7)
 MIN_CUE_SURPRISE = 11.0  # A log-likelihood ratio that about one in 100,000 harmless words reaches.
 MIN_CUE_RATIO = 12.0
-MIN_CUE_TEXTS = 4
+MIN_CUE_TEXTS = 3
 MAX_FORMS_PER_TEXT = 3  # How many words of one stem count as separate evidence within a text.
 INSERTION_WEIGHT = 0.08
 CLEAN_WEIGHT = 5.0  # One wrong word loses a clean text, while a toxic text seldom has only one to be caught by.
