@@ -11,20 +11,18 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, GroupedData
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
-from fitloom.llm.frames import KEY, MAX_TASKS, settled
-from fitloom.llm.texts import chunks, merge_spans, mix, owners, run_starts, text_bytes, to_binary
+from fitloom.llm.frames import KEY, settled
+from fitloom.llm.parcels import ParcelPost, Places
+from fitloom.llm.texts import chunks, merge_spans, owners, run_starts
 
 SPANS_TYPE = "array<struct<start: int, end: int>>"
 
 # A position is kept in two halves, because the upper one is nearly always zero and then compresses to nothing.
 _FIELDS = {"fingerprint": np.uint64, "id": np.int64, "variant": np.int64, "upper": np.uint16, "lower": np.uint16}
-_PARCELS = ", ".join(["bucket int", *(f"{name} binary" for name in _FIELDS)])
 _KNOWN_REPEAT = 0
 
-Places = dict[str, np.ndarray]
 # From texts to the text number, position and two independent 64-bit hashes of each of their places.
 Fingerprinter = Callable[[pa.Array], tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]]
 
@@ -39,6 +37,7 @@ def repeated_spans(
     the other is compared within it, so the chance of a false match per place, the bucket size over 2 ** 64, does
     not grow with the corpus.
     """
+    post = ParcelPost(_FIELDS, n_buckets)
 
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for chunk in (batch[rows] for batch in batches for rows in chunks(batch["text"])):
@@ -51,33 +50,29 @@ def repeated_spans(
             if len(copies):
                 places = {name: np.delete(values, copies) for name, values in places.items()}
                 routes = np.delete(routes, copies)
-            yield _to_parcels(places, routes, n_buckets)
+            yield post.pack(places, routes)
 
     def count(parcels: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        places = _from_parcels(parcels)
+        places = post.unpack(parcels)
         is_repeat = places["fingerprint"] == _KNOWN_REPEAT
         rows, is_first, _ = _shared(places)
         is_repeat[rows[~is_first] if spare_first else rows] = True
         repeats = {name: values[is_repeat] for name, values in places.items()}
         repeats["fingerprint"][:] = _KNOWN_REPEAT
-        yield _to_parcels(repeats, (repeats["id"] ^ repeats["variant"]).view(np.uint64), n_buckets)
+        yield post.pack(repeats, (repeats["id"] ^ repeats["variant"]).view(np.uint64))
 
     def merge(parcels: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        places = _from_parcels(parcels)
+        places = post.unpack(parcels)
         order = np.lexsort([places[name] for name in KEY])
         keys = [places[name][order] for name in KEY]
         positions, is_new = (places["upper"].astype(np.int64) << 16 | places["lower"])[order], run_starts(*keys)
         merged = merge_spans(np.cumsum(is_new) - 1, np.maximum(positions - reach[0], 0), positions + reach[1])
         yield pa.record_batch([*(key[is_new] for key in keys), to_spans(*merged, is_new.sum())], [*KEY, "spans"])
 
-    def by_bucket(parcels: DataFrame) -> GroupedData:
-        dealt = parcels.withColumn("task", F.col("bucket") % MAX_TASKS)
-        return dealt.repartitionById(min(n_buckets, MAX_TASKS), "task").groupBy("task", "bucket")
-
     # Where a place is sent depends on the texts beside it, so a retried task must see its rows in the same order.
-    sent = docs.select(*KEY, "text").sortWithinPartitions(*KEY).mapInArrow(send, _PARCELS)
-    repeats = by_bucket(sent).applyInArrow(count, _PARCELS)
-    return settled(by_bucket(repeats).applyInArrow(merge, f"id bigint, variant bigint, spans {SPANS_TYPE}"))
+    sent = docs.select(*KEY, "text").sortWithinPartitions(*KEY).mapInArrow(send, post.schema)
+    repeats = post.deliver(sent).applyInArrow(count, post.schema)
+    return settled(post.deliver(repeats).applyInArrow(merge, f"id bigint, variant bigint, spans {SPANS_TYPE}"))
 
 
 def to_spans(rows: np.ndarray, starts: np.ndarray, ends: np.ndarray, n_rows: int) -> pa.Array:
@@ -105,20 +100,3 @@ def _shared(places: Places) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     is_first = run_starts(places["fingerprint"][rows[is_original]])
     is_shared = ~(is_first & np.roll(is_first, -1))
     return rows[is_original][is_shared], is_first[is_shared], rows[~is_original]
-
-
-def _to_parcels(places: Places, routes: np.ndarray, n_buckets: int) -> pa.RecordBatch:
-    buckets = ((mix(routes) >> 32) * np.uint64(n_buckets) >> 32).astype(np.min_scalar_type(n_buckets))
-    order = np.argsort(buckets, kind="stable")
-    firsts = np.flatnonzero(run_starts(buckets[order]))
-    edges = np.append(firsts, len(order))
-    fields = {name: to_binary(places[name].astype(kind, copy=False)[order], edges) for name, kind in _FIELDS.items()}
-    return pa.record_batch({"bucket": buckets[order[firsts]].astype(np.int32), **fields})
-
-
-def _from_parcels(batches: Iterator[pa.RecordBatch]) -> Places:
-    fields = {name: bytearray() for name in _FIELDS}
-    for batch in batches:
-        for name, field in fields.items():
-            field += text_bytes(batch[name])[0].data
-    return {name: np.frombuffer(field, _FIELDS[name]) for name, field in fields.items()}

@@ -5,10 +5,11 @@ from collections import Counter
 from hashlib import sha256
 from itertools import groupby
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from fitloom.llm import jobs, suffix_dedup
+from fitloom.llm import jobs, parcels, substring_dedup, suffix_dedup
 from fitloom.llm.substring_dedup import remove_repeated_windows
 from fitloom.llm.suffix_dedup import remove_repeated_bytes
 from fitloom.llm.suffix_ranks import rank_prefixes
@@ -90,6 +91,22 @@ def test_bytes_of_odd_rows(spark):
     assert_rows(with_plain_spans(found), without_repeated_bytes(odd_rows(), 400))
 
 
+def test_two_hops_find_the_same_repeats(spark, monkeypatch):
+    monkeypatch.setattr(parcels, "MAX_DIRECT_BUCKETS", 1)
+    monkeypatch.setattr(parcels, "MAX_TASKS", 5)
+    monkeypatch.setattr(substring_dedup, "TEXT_BYTES_PER_BUCKET", 5_000)
+    docs = table(spark, odd_rows())
+    assert_rows(with_plain_spans(remove_repeated_windows(docs)), without_repeated_windows(odd_rows(), 20))
+    assert_rows(with_plain_spans(remove_repeated_bytes(docs)), without_repeated_bytes(odd_rows(), 400))
+
+
+def test_parcels_stay_large_among_millions_of_buckets_and_senders_take_different_relays():
+    post, routes = parcels.ParcelPost({"id": np.int64}, 9_000_000), np.arange(300_000, dtype=np.uint64)
+    first, again, other = (post.pack({"id": own}, own)["bucket"] for own in (routes, routes[::-1], routes + 1))
+    assert len(first) == 3_000 and first == again
+    assert set(first.to_pylist()).isdisjoint(other.to_pylist())
+
+
 def test_bytes_of_nearly_periodic_texts_with_hot_cores_and_small_batches(spark, monkeypatch):
     generator = random.Random(0)
     texts = ["".join(generator.choices(["ab", "a", "c"], [30, 2, 1], k=generator.randrange(150))) for _ in range(200)]
