@@ -16,8 +16,11 @@ from fitloom.functions.arrays import MAX_UNROLLED_WIDTH
 from fitloom.functions.scalars import is_finite, named
 from fitloom.operators.matrices import to_matrix, to_vectors
 
-_ROW_MOMENTS = (
-    "i int, n_rows bigint, total_weight double, origin array<double>, shift array<double>, scatter array<double>"
+BAND_ROWS = 16  # Rows of a partial scatter matrix that travel together and share one copy of its mean.
+
+_BAND_MOMENTS = (
+    "first int, n_rows bigint, total_weight double, origin array<double>, shift array<double>, "
+    "scatter array<array<double>>"
 )
 
 
@@ -94,7 +97,7 @@ def _mean_vector(width: int) -> Column:
 def _scatter_rows(df: DataFrame, width: int) -> DataFrame:
     """Row ``i`` of the weighted sum of (x - mean)(x - mean)', for each dimension.
 
-    Every task reduces its rows to one matrix about their own mean, and the matrices are merged row by row on the
+    Every task reduces its rows to one matrix about their own mean, and the matrices are merged band by band on the
     executors (Chan, Golub and LeVeque, 1983). No product of uncentred values is formed, so an offset costs no digits.
     """
 
@@ -112,16 +115,19 @@ def _scatter_rows(df: DataFrame, width: int) -> DataFrame:
             yield moments.to_batch()
 
     def merge(key: tuple[pa.Scalar], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        moments = _Moments(np.array([key[0].as_py()]), width)
+        moments = _Moments(np.arange(key[0].as_py(), width)[:BAND_ROWS], width)
         for batch in batches:
             sizes = [batch[name].to_numpy() for name in ("n_rows", "total_weight")]
-            vectors = [batch[name].flatten().to_numpy().reshape(-1, width) for name in ("origin", "shift", "scatter")]
-            for part in zip(*sizes, *vectors, strict=True):
+            means = [batch[name].flatten().to_numpy().reshape(-1, width) for name in ("origin", "shift")]
+            bands = batch["scatter"].flatten().flatten().to_numpy().reshape(-1, *moments.scatter.shape)
+            for part in zip(*sizes, *means, bands, strict=True):
                 moments.add(*part)
         yield moments.to_batch()
 
-    partials = df.select("features", "_weight").mapInArrow(summarise, _ROW_MOMENTS)
-    return partials.groupBy("i").applyInArrow(merge, _ROW_MOMENTS)
+    partials = df.select("features", "_weight").mapInArrow(summarise, _BAND_MOMENTS)
+    merged = partials.groupBy("first").applyInArrow(merge, _BAND_MOMENTS)
+    rows = merged.select("first", "n_rows", "total_weight", F.posexplode("scatter").alias("place", "scatter"))
+    return rows.select((F.col("first") + F.col("place")).alias("i"), "n_rows", "total_weight", "scatter")
 
 
 class _Moments:
@@ -144,14 +150,16 @@ class _Moments:
         self.weight += weight
 
     def to_batch(self) -> pa.RecordBatch:
-        size = len(self.rows)
+        """One record per band of rows, numbered by its ``first`` row."""
+        edges = np.append(np.arange(0, len(self.rows), BAND_ROWS), len(self.rows)).astype(np.int32)
+        size = len(edges) - 1
         return pa.record_batch(
             {
-                "i": self.rows.astype(np.int32),
+                "first": self.rows[edges[:-1]].astype(np.int32),
                 "n_rows": np.full(size, self.n_rows),
                 "total_weight": np.full(size, self.weight),
                 "origin": to_vectors(np.tile(self.origin, (size, 1))),
                 "shift": to_vectors(np.tile(self.shift, (size, 1))),
-                "scatter": to_vectors(self.scatter),
+                "scatter": pa.ListArray.from_arrays(edges, to_vectors(self.scatter)),
             }
         )

@@ -138,5 +138,12 @@ def test_covariance_ignores_a_huge_offset(spark):
     assert_rows(moments.covariance(vectors(spark, points + 1e15), 3), expected)
 
 
+def test_covariance_of_a_width_that_leaves_a_short_last_band(spark):
+    width = 2 * moments.BAND_ROWS + 3
+    points = np.random.default_rng(1).normal(size=(200, width))
+    expected = [(i, j, len(points), value) for (i, j), value in np.ndenumerate(np.cov(points.T))]
+    assert_rows(moments.covariance(vectors(spark, points), width), expected)
+
+
 def test_covariance_of_one_row_is_null(spark):
     assert_rows(moments.covariance(vectors(spark, np.ones((1, 2))), 2), [(i, j, 1, None) for i, j in np.ndindex(2, 2)])
