@@ -59,6 +59,7 @@ _HELP = {
     "rows_path": "a table to use in place of sheet_rows",
     "tags_path": "a table to use in place of sheet_tags",
     "width": "how many numbers a well-formed vector has",
+    "infer_width": "take the width that most lines have, at the cost of one more scan",
     "size": "height and width to resize to",
     "crop": "top, bottom, left and right of the part to keep",
 }

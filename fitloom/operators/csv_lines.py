@@ -43,6 +43,12 @@ def parse_matrix_lines(lines: DataFrame, width: int, header: bool = False) -> Da
     return parsed.withColumn("reason", reason).withColumn("features", F.when(F.isnull("reason"), features))
 
 
+def commonest_width(lines: DataFrame) -> int | None:
+    """How many cells most lines have, the lower number in a tie. None if all lines are blank."""
+    record = without_carriage_return(F.col("line_text"))
+    return lines.where(~is_blank(record)).agg(F.mode(F.size(split_cells(record)), deterministic=True)).first()[0]
+
+
 def parse_named_lines(lines: DataFrame, names: Sequence[str]) -> DataFrame:
     """Add one column per name, all numeric but for the last, and a ``reason`` if the line is refused.
 

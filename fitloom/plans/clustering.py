@@ -24,6 +24,7 @@ from fitloom.plans.inputs import (
     DIGIT_WIDTH,
     POINT_WIDTH,
     csv_vectors,
+    csv_width,
     draw_starts,
     point_blocks,
     screen_points,
@@ -49,6 +50,7 @@ def kmeans_csv_elbow(
     ks: Sequence[int] = (2, 3, 4, 5, 6, 7, 8, 9),
     seed: int = 42,
     width: int = POINT_WIDTH,
+    infer_width: bool = False,
 ) -> DataFrame:
     """Fit headerless numeric CSV lines for each k from random lines, and report the centres and objectives.
 
@@ -56,6 +58,7 @@ def kmeans_csv_elbow(
     had finished.
     """
     output = OutputFolder(spark, output_dir, "kmeans_csv_elbow")
+    width = csv_width(spark, data_dir, width) if infer_width else width
     vectors = csv_vectors(spark, data_dir, output, width, header=False)
     start_ids, drawn = draw_starts(vectors, "line_id", max(ks), seed)
     starts = [drawn[:k] for k in sorted(set(ks)) if k <= len(drawn)]
@@ -80,12 +83,14 @@ def kmeans_csv_clusters(
     k: int = 2,
     seed: int = 42,
     width: int = POINT_WIDTH,
+    infer_width: bool = False,
 ) -> DataFrame:
     """Split headerless numeric CSV lines into ``k`` clusters and give the table behind their scatter plot.
 
     Writes the ``lines``, loaded or quarantined, the ``centers``, and the ``members`` in one folder per cluster.
     """
     output = OutputFolder(spark, output_dir, "kmeans_csv_clusters")
+    width = csv_width(spark, data_dir, width) if infer_width else width
     vectors = csv_vectors(spark, data_dir, output, width, header=False)
     start_ids, start = draw_starts(vectors, "line_id", k, seed)
     if len(start) < k:

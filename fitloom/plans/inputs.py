@@ -15,10 +15,9 @@ from pyspark.sql import functions as F
 from fitloom.errors import DataError, ModelError
 from fitloom.execution import spread
 from fitloom.functions.arrays import has_null, size_defect, vector_defect
-from fitloom.functions.csv_cells import is_blank, split_cells
 from fitloom.functions.scalars import is_finite
 from fitloom.operators.centers import MAX_CLUSTERS
-from fitloom.operators.csv_lines import loaded_lines, parse_matrix_lines, with_status
+from fitloom.operators.csv_lines import commonest_width, loaded_lines, parse_matrix_lines, with_status
 from fitloom.operators.frames import Screened, screen, table_to_matrix
 from fitloom.operators.matrices import Blocks, packed
 from fitloom.operators.sampling import Split, sample_rows, sample_with_replacement, train_test
@@ -42,6 +41,11 @@ def usable_points(spark: SparkSession, data_dir: str, width: int) -> DataFrame:
     return screen_points(load_table(spark, data_dir, "points"), width).accepted
 
 
+def csv_width(spark: SparkSession, data_dir: str, default: int) -> int:
+    """How many cells most of ``point_lines`` have, or the ``default`` if all are blank."""
+    return commonest_width(load_table(spark, data_dir, "point_lines")) or default
+
+
 def csv_vectors(spark: SparkSession, data_dir: str, output: OutputFolder, width: int, header: bool) -> DataFrame:
     """Parse ``point_lines`` into the table ``lines``, and return its loaded rows as ``(line_id, features)``.
 
@@ -49,10 +53,8 @@ def csv_vectors(spark: SparkSession, data_dir: str, output: OutputFolder, width:
     """
     parsed = parse_matrix_lines(spread(load_table(spark, data_dir, "point_lines"), "line_id"), width, header)
     stored = store_lines(parsed, output)
-    if loaded_lines(stored).isEmpty():
-        commonest = stored.where(~is_blank(F.col("line_text"))).agg(F.mode(F.size(split_cells(F.col("line_text")))))
-        if (found := commonest.first()[0]) not in (None, width):
-            raise DataError(f"no line holds {width} numbers, and most have {found} cells; set the width")
+    if loaded_lines(stored).isEmpty() and (found := commonest_width(stored)) not in (None, width):
+        raise DataError(f"no line holds {width} numbers, and most have {found} cells; set or infer the width")
     return loaded_lines(stored).drop("file_name")
 
 

@@ -21,6 +21,7 @@ from fitloom.plans.clustering import stored_centers
 from fitloom.plans.inputs import (
     POINT_WIDTH,
     csv_vectors,
+    csv_width,
     draw_starts,
     point_blocks,
     screen_points,
@@ -40,6 +41,7 @@ def gmm_csv_clusters(
     iterations: int = 10,
     seed: int = 42,
     width: int = POINT_WIDTH,
+    infer_width: bool = False,
 ) -> DataFrame:
     """Fit a mixture to CSV files with a header, from random lines, and give each line its most likely component.
 
@@ -47,6 +49,7 @@ def gmm_csv_clusters(
     rerun goes on after the last finished iteration.
     """
     output = OutputFolder(spark, output_dir, "gmm_csv_clusters")
+    width = csv_width(spark, data_dir, width) if infer_width else width
     vectors = csv_vectors(spark, data_dir, output, width, header=True)
     start_ids, means = _draw_means(vectors, "line_id", k, seed)
     with packed(vectors, width) as blocks:

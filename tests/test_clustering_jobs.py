@@ -187,3 +187,13 @@ def test_a_short_table_of_another_width(spark, tmp_path):
     assert clustering.kmeans_best_of_restarts(spark, data_dir, width=2).isEmpty()
     with pytest.raises(DataError, match="most have 2 cells"):
         clustering.kmeans_csv_elbow(spark, data_dir)
+    assert_rows(clustering.kmeans_csv_elbow(spark, data_dir, infer_width=True), elbow.collect())
+    assert clustering.kmeans_csv_clusters(spark, data_dir, infer_width=True).count() == 3
+
+
+def test_a_mixture_takes_its_width_from_most_lines(spark, tmp_path):
+    records = [",".join(map(str, row)) + "\r" for row in np.random.default_rng(0).normal(size=(200, 3))]
+    texts = ["a,b,c", *records, "1,2", "1,2,3,4", *[None, "", "\r"] * 201]
+    data_dir = write_tables(tmp_path, point_lines=[(i, "a.csv", i + 1, text) for i, text in enumerate(texts)])
+    members = mixtures.gmm_csv_clusters(spark, data_dir, iterations=1, infer_width=True)
+    assert_rows(members.select("line_id"), [(i,) for i in range(1, 201)])
