@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
+from itertools import combinations_with_replacement
 
 import numpy as np
 import pyarrow as pa
@@ -17,6 +18,7 @@ from fitloom.functions.scalars import is_finite, named
 from fitloom.operators.matrices import to_matrix, to_vectors
 
 BAND_ROWS = 16  # Rows of a partial scatter matrix that travel together and share one copy of its mean.
+MAX_UNROLLED_PAIRS_WIDTH = 12  # Its 78 pairs stay below the 100 fields that Spark compiles into one stage.
 
 _BAND_MOMENTS = (
     "first int, n_rows bigint, total_weight double, origin array<double>, shift array<double>, "
@@ -50,7 +52,7 @@ def covariance(df: DataFrame, width: int) -> DataFrame:
 def weighted_covariance(df: DataFrame, width: int, weight: str, by: Sequence[str] = ()) -> DataFrame:
     """``(*by, i, j, total_weight, cov)`` about the weighted mean of each group and without bias correction.
 
-    Only rows with a finite weight above 0 take part; without any the result is empty.
+    Only rows with a finite weight above 0 take part; without any the result is empty. Groups also get ``n_rows``.
     """
     if by:
         return _group_covariance(_weighted(df, weight), width, by)
@@ -66,11 +68,24 @@ def _group_covariance(df: DataFrame, width: int, by: Sequence[str]) -> DataFrame
     means = rows.groupBy("_group").agg(_mean_vector(width).alias("_means"), F.collect_set("_salt").alias("_salt"))
     joined = rows.join(means.withColumn("_salt", F.explode("_salt")), ["_group", "_salt"])
     centred = joined.select("_group", "_weight", F.zip_with("features", "_means", lambda x, m: x - m).alias("_gaps"))
+    i, j = F.col("i"), F.col("j")
+    both_halves = F.array_distinct(F.array(F.struct(i, j), F.struct(j.alias("i"), i.alias("j"))))
+    cov = F.when(F.col("n_rows") > 1, F.col("scatter") / F.col("total_weight")).otherwise(0.0).alias("cov")
+    return _upper_scatter(centred, width).select("_group.*", F.inline(both_halves), "n_rows", "total_weight", cov)
+
+
+def _upper_scatter(centred: DataFrame, width: int) -> DataFrame:
+    """Each group's weighted sum of products of gaps, for ``i <= j``. A narrow vector stays one row until summed."""
+    totals = F.count("*").alias("n_rows"), F.sum("_weight").alias("total_weight")
+    if width <= MAX_UNROLLED_PAIRS_WIDTH:
+        pairs = combinations_with_replacement(range(width), 2)
+        cells = [F.expr(f"struct({i} i, {j} j, sum(_weight * _gaps[{i}] * _gaps[{j}]) scatter)") for i, j in pairs]
+        summed = centred.groupBy("_group").agg(*totals, F.array(*cells).alias("_cells"))
+        return summed.select("_group", "n_rows", "total_weight", F.inline("_cells"))
     halves = centred.select("*", F.posexplode("_gaps").alias("i", "_left"))
     products = halves.select("_group", "_weight", "i", "_left", F.posexplode("_gaps").alias("j", "_right"))
-    cov = F.sum(F.col("_weight") * F.col("_left") * F.col("_right")) / F.sum("_weight")
-    cells = products.groupBy("_group", "i", "j").agg(F.sum("_weight").alias("total_weight"), cov.alias("cov"))
-    return cells.select("_group.*", "i", "j", "total_weight", "cov")
+    scatter = F.sum(F.col("_weight") * F.col("_left") * F.col("_right")).alias("scatter")
+    return products.where(F.col("i") <= F.col("j")).groupBy("_group", "i", "j").agg(*totals, scatter)
 
 
 def _weighted(df: DataFrame, weight: str) -> DataFrame:

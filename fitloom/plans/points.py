@@ -95,10 +95,16 @@ def points_weighted_covariance(spark: SparkSession, data_dir: str, *, width: int
     return moments.weighted_covariance(usable_points(spark, data_dir, width), width, "weight")
 
 
-def points_covariance_by_source(spark: SparkSession, data_dir: str, *, width: int = POINT_WIDTH) -> DataFrame:
-    """Each source's covariance about its own weighted mean, weighted by the positive row weights."""
+def points_source_covariance(spark: SparkSession, data_dir: str, *, width: int = POINT_WIDTH) -> DataFrame:
+    """Each source's count of points and covariance about its own mean, weighted by the positive row weights."""
     points = usable_points(spark, data_dir, width).where(F.isnotnull("source_id"))
-    return moments.weighted_covariance(points, width, "weight", by=["source_id"])
+    cells = moments.weighted_covariance(points, width, "weight", by=["source_id"])
+    return cells.withColumnRenamed("n_rows", "n_points")
+
+
+def points_covariance_by_source(spark: SparkSession, data_dir: str, *, width: int = POINT_WIDTH) -> DataFrame:
+    """The matrices of :func:`points_source_covariance` without the counts."""
+    return points_source_covariance(spark, data_dir, width=width).drop("n_points")
 
 
 def points_sample_rows(spark: SparkSession, data_dir: str, *, n: int = 500, seed: int = 42) -> DataFrame:
@@ -141,6 +147,7 @@ JOBS = (
     points_covariance,
     points_weighted_mean,
     points_weighted_covariance,
+    points_source_covariance,
     points_covariance_by_source,
     points_sample_rows,
     points_sample_with_replacement,

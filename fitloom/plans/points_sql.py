@@ -46,5 +46,14 @@ centred AS (
 SELECT a.dim AS i, b.dim AS j, sum(a.weight) AS total_weight, sum(a.weight * a.gap * b.gap) / sum(a.weight) AS cov
 FROM centred AS a JOIN centred AS b USING (point_id) GROUP BY ALL"""
 
+POINTS_SOURCE_COVARIANCE = f"""
+WITH {_WEIGHTED},
+centred AS (
+    SELECT *, x - sum(weight * x) OVER own / sum(weight) OVER own AS gap
+    FROM weighted WHERE source_id IS NOT NULL WINDOW own AS (PARTITION BY source_id, dim))
+SELECT a.source_id, a.dim AS i, b.dim AS j, count(*) AS n_points, sum(a.weight) AS total_weight,
+       sum(a.weight * a.gap * b.gap) / sum(a.weight) AS cov
+FROM centred AS a JOIN centred AS b USING (point_id) GROUP BY ALL"""
+
 POINTS_WITH_POSITION = """
 SELECT point_id, observed_at, row_number() OVER (ORDER BY observed_at NULLS LAST, point_id) - 1 AS pos FROM points"""

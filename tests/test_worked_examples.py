@@ -7,7 +7,7 @@ import numpy as np
 import pytest
 
 from fitloom.plans import digits, flowers, points, scans
-from tests.support import assert_rows, write_tables
+from tests.support import assert_rows, rows_of, write_tables
 
 
 @pytest.fixture
@@ -57,3 +57,14 @@ def test_covariance_by_source_far_from_the_origin(spark, tmp_path):
         matrix = np.cov(features[source::2].T, aweights=weights[source::2], bias=True)
         expected += [(source, i, j, weights[source::2].sum(), matrix[i, j]) for i, j in np.ndindex(2, 2)]
     assert_rows(points.points_covariance_by_source(spark, write_tables(tmp_path, points=rows), width=2), expected)
+
+
+@pytest.mark.parametrize("width", [3, 14])
+def test_source_covariance_is_exactly_symmetric_and_zero_for_one_point(spark, tmp_path, width):
+    generator = np.random.default_rng(1)
+    features, weights = generator.normal(size=(40, width)) + 1e6, generator.uniform(0.1, 5, 40)
+    rows = [(i, 1, None, weights[i], features[i].tolist()) for i in range(40)] + [(40, 2, None, 0.3, [1e15] * width)]
+    cells = rows_of(points.points_source_covariance(spark, write_tables(tmp_path, points=rows), width=width))
+    sizes, _, (many, one) = np.array(cells)[:, 3:].T.reshape(3, 2, width, width)
+    assert (sizes.T == [40, 1]).all() and np.array_equal(many, many.T) and not one.any()
+    np.testing.assert_allclose(many, np.cov(features.T, aweights=weights, bias=True), atol=1e-12)
