@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from fitloom.errors import ModelError
 from fitloom.execution import collect_at_most, small_table
+from fitloom.functions.scalars import constant, named
 from fitloom.operators.matrices import slabs
 
 MAX_CLUSTERS = 65_536
@@ -53,6 +54,23 @@ def centers_table(spark: SparkSession, models: Sequence[np.ndarray]) -> DataFram
     return small_table(spark, rows, "k int, component int, center array<double>")
 
 
+def first_distinct(vectors: DataFrame, key: str, k: int) -> np.ndarray:
+    """The first ``k`` unequal ``features`` in order of ``key``, or all if there are fewer.
+
+    A scan takes the first ``k`` rows unlike those found so far. One is enough unless they repeat, and none shuffles.
+    """
+    if not 1 <= k <= MAX_CLUSTERS:
+        raise ModelError(f"a model has from 1 to {MAX_CLUSTERS} clusters, not {k}")
+    found: list[tuple] = []
+    while len(found) < k:
+        unseen = vectors.where(~F.array_contains(constant(found, "array<array<double>>"), F.col("features")))
+        rows = unseen.orderBy(named(key)).select("features").take(k)
+        found += dict.fromkeys(tuple(row.features) for row in rows)
+        if len(rows) < k:
+            break
+    return np.array(found[:k], dtype=np.float64)
+
+
 def nearest_center(points: np.ndarray, centers: np.ndarray) -> np.ndarray:
     """The number of each point's nearest centre, the lowest on a tie.
 

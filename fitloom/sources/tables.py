@@ -41,6 +41,12 @@ def load_table(spark: SparkSession, data_dir: str, name: str, path: str | None =
     return spark.read.schema(SCHEMAS[name]).parquet(escape_glob(location)) if written is None else written
 
 
+def load_any_table(spark: SparkSession, path: str) -> DataFrame:
+    """Like :func:`load_table`, for a table whose schema only its own files know."""
+    written = read_table(spark, path)
+    return spark.read.parquet(escape_glob(path)) if written is None else written
+
+
 def stream_table(spark: SparkSession, data_dir: str, name: str, files_per_batch: int) -> DataFrame:
     """The Parquet file or folder ``<data_dir>/<name>.parquet`` as a stream of the files that land there."""
     reader = spark.readStream.schema(SCHEMAS[name]).option("maxFilesPerTrigger", files_per_batch)
