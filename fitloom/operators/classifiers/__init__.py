@@ -1,6 +1,7 @@
 """Classifiers that learn a small model from ``(features, label)`` rows.
 
-Every model has ``predict(df)``, which adds a ``prediction`` without a shuffle, and ``save`` and ``load``.
+Every model has ``predict(df)``, which adds a ``prediction``, and ``save`` and ``load``. Only the neighbour model,
+which keeps its training rows, shuffles to predict.
 """
 
 from fitloom.operators.classifiers.gaussian import (
@@ -11,15 +12,18 @@ from fitloom.operators.classifiers.gaussian import (
 )
 from fitloom.operators.classifiers.linear import linear_svm, logistic_regression
 from fitloom.operators.classifiers.models import MAX_CLASSES, Classes, LinearModel, NaiveBayesModel
-from fitloom.operators.classifiers.stored import load_classifier
+from fitloom.operators.classifiers.nearest import NeighborModel
+from fitloom.operators.classifiers.stored import Classifier, load_classifier
 from fitloom.operators.classifiers.trees import TreeModel, decision_tree
 from fitloom.operators.classifiers.validation import cross_validate
 
 __all__ = [
     "MAX_CLASSES",
     "Classes",
+    "Classifier",
     "LinearModel",
     "NaiveBayesModel",
+    "NeighborModel",
     "TreeModel",
     "class_moments",
     "cross_validate",

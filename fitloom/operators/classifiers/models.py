@@ -8,6 +8,7 @@ from dataclasses import dataclass, fields
 from typing import NamedTuple, Self
 
 import numpy as np
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -58,7 +59,15 @@ def stored_model(spark: SparkSession, path: str) -> tuple[Classes, dict[str, np.
     table = read_table(spark, path)
     if table is None:
         raise ModelError(f"there is no model at {path}")
-    return class_rows(table, table.count())
+    try:
+        classes, numbers = class_rows(table, table.count())
+    except (AnalysisException, ValueError) as error:
+        raise ModelError(f"the model at {path} is malformed: it needs labelled rows of equal length") from error
+    if len(set(classes.labels)) < len(classes.labels):
+        raise ModelError(f"the model at {path} is malformed: a class occurs twice")
+    if not all(values.dtype.kind == "f" and np.isfinite(values).all() for values in numbers.values()):
+        raise ModelError(f"the model at {path} is malformed: it must hold finite numbers only")
+    return classes, numbers
 
 
 @dataclass(frozen=True)
@@ -68,13 +77,18 @@ class ScoringModel(ABC):
     classes: Classes
     intercept: np.ndarray
 
+    @property
+    def width(self) -> int:
+        """How many features the model takes."""
+        return getattr(self, fields(self)[-1].name).shape[1]
+
     @abstractmethod
     def scores(self, point: Coordinates) -> list[Column]:
         """The score of a row for each class."""
 
     def predict(self, df: DataFrame) -> DataFrame:
         """Add the ``prediction`` and its ``probability``, which is the softmax of the scores."""
-        point = Coordinates(getattr(self, fields(self)[-1].name).shape[1])
+        point = Coordinates(self.width)
         helpers, scores = point.columns, F.col("_scores")
         # The floor keeps the softmax defined when a far outlier overflows every score.
         floored = F.array(*(F.greatest(score, F.lit(-sys.float_info.max)) for score in self.scores(point)))
@@ -96,7 +110,15 @@ class ScoringModel(ABC):
         classes, numbers = stored_model(spark, path)
         if set(numbers) != {field.name for field in fields(cls)[1:]}:
             raise ModelError(f"{path} does not hold a {cls.__name__}")
-        return cls(classes, **numbers)
+        model = cls(classes, **numbers)
+        if not model.is_sound():
+            raise ModelError(f"the model at {path} is malformed: its numbers do not form a {cls.__name__}")
+        return model
+
+    def is_sound(self) -> bool:
+        """Whether every class has one intercept and vectors of one length."""
+        shapes = {getattr(self, field.name).shape for field in fields(self)[2:]}
+        return self.intercept.ndim == 1 and [len(shape) for shape in shapes] == [2]
 
 
 @dataclass(frozen=True)
@@ -116,6 +138,9 @@ class NaiveBayesModel(ScoringModel):
     means: np.ndarray
     variances: np.ndarray
 
+    def is_sound(self) -> bool:
+        return super().is_sound() and bool((self.variances > 0).all())
+
     def scores(self, point: Coordinates) -> list[Column]:
         parts = zip(self.intercept.tolist(), self.means, self.variances, strict=True)
         return [base - point.squared_distance(mean, 0.5 / variance) for base, mean, variance in parts]

@@ -6,15 +6,21 @@ from pyspark.sql import SparkSession
 
 from fitloom.errors import ModelError
 from fitloom.operators.classifiers.models import LinearModel, NaiveBayesModel, ScoringModel
+from fitloom.operators.classifiers.nearest import NeighborModel
 from fitloom.operators.classifiers.trees import TreeModel
 from fitloom.sources.outputs import read_table
 
-_KINDS_BY_LAST_COLUMN = {"weights": LinearModel, "variances": NaiveBayesModel, "label": TreeModel}
+Classifier = ScoringModel | TreeModel | NeighborModel
 
+_KINDS_BY_LAST_COLUMN = {"weights": LinearModel, "variances": NaiveBayesModel, "label": TreeModel, "k": NeighborModel}
 
-def load_classifier(spark: SparkSession, path: str) -> ScoringModel | TreeModel:
-    """The model that was saved at ``path``."""
+
+def load_classifier(spark: SparkSession, path: str, width: int | None = None) -> Classifier:
+    """The model that was saved at ``path``. Fails if it is missing, malformed or not for vectors of ``width``."""
     table = read_table(spark, path)
     if table is None or table.columns[-1] not in _KINDS_BY_LAST_COLUMN:
         raise ModelError(f"there is no classifier at {path}")
-    return _KINDS_BY_LAST_COLUMN[table.columns[-1]].load(spark, path)
+    model = _KINDS_BY_LAST_COLUMN[table.columns[-1]].load(spark, path)
+    if width not in (None, model.width):
+        raise ModelError(f"the classifier at {path} takes {model.width} features, not {width}")
+    return model

@@ -4,11 +4,14 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 from pyspark.ml.classification import DecisionTreeClassificationModel, DecisionTreeClassifier
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fitloom.errors import ModelError
 from fitloom.execution import small_table
 from fitloom.operators.classifiers.models import MAX_CLASSES, Classes, stored_model
 from fitloom.sources.outputs import write_table
@@ -24,6 +27,11 @@ class TreeModel:
     classes: Classes
     tree: DecisionTreeClassificationModel
 
+    @property
+    def width(self) -> int:
+        """How many features the model takes."""
+        return self.tree.numFeatures
+
     def predict(self, df: DataFrame) -> DataFrame:
         """Add the ``prediction``: the most frequent training label of the leaf that the row reaches."""
         scored = self.tree.transform(df.withColumn("_vector", array_to_vector(F.col("features"))))
@@ -37,7 +45,14 @@ class TreeModel:
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> TreeModel:
         """Read a model that :meth:`save` wrote."""
-        return cls(stored_model(spark, path)[0], DecisionTreeClassificationModel.load(f"{path}/{_TREE_FOLDER}"))
+        classes = stored_model(spark, path)[0]
+        try:
+            tree = DecisionTreeClassificationModel.load(f"{path}/{_TREE_FOLDER}")
+        except (PySparkException, Py4JJavaError) as error:
+            raise ModelError(f"the model at {path} is malformed: its tree cannot be read") from error
+        if tree.numClasses != max(2, len(classes.labels)):
+            raise ModelError(f"the model at {path} is malformed: its tree is for {tree.numClasses} classes")
+        return cls(classes, tree)
 
 
 def decision_tree(

@@ -19,6 +19,7 @@ BLANK = "blank"
 HEADER = "header"
 WRONG_WIDTH = "wrong_width"
 NOT_NUMERIC = "not_numeric"
+INCOMPLETE = "incomplete"
 
 LOADED = "loaded"
 QUARANTINED = "quarantined"

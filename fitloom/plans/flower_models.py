@@ -7,19 +7,34 @@ rest are classified. A fitted model is written to ``model``, where ``load_classi
 from __future__ import annotations
 
 import logging
+from collections.abc import Sequence
 from fractions import Fraction
-from functools import partial
+from functools import partial, reduce
+from operator import or_
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from fitloom.execution import small_table, together
+from fitloom.errors import ModelError
+from fitloom.execution import small_table, spread, together
+from fitloom.functions.scalars import named
 from fitloom.operators import classifiers
 from fitloom.operators.classifiers import MAX_CLASSES
-from fitloom.operators.frames import tag_source
-from fitloom.operators.metrics import accuracy
+from fitloom.operators.csv_lines import BLANK, INCOMPLETE, loaded_lines, parse_named_lines
+from fitloom.operators.frames import tag_source, union_all
+from fitloom.operators.metrics import accuracy, classification_report, confusion_matrix
 from fitloom.operators.neighbors import knn_classify
 from fitloom.operators.sampling import train_test, with_fold
-from fitloom.plans.inputs import MEASURES, distinct_flowers, flower_vectors, unlabelled_flowers
+from fitloom.plans.flowers import COLUMN_NAMES
+from fitloom.plans.inputs import (
+    MEASURES,
+    distinct_flowers,
+    flower_vectors,
+    screen_flowers,
+    store_lines,
+    unlabelled_flowers,
+)
 from fitloom.sources.outputs import OutputFolder, staged
 from fitloom.sources.storage import checkpoint
 from fitloom.sources.tables import load_table
@@ -40,6 +55,21 @@ LEARNERS = {
     "linear_discriminant": classifiers.linear_discriminant,
     "naive_bayes": classifiers.gaussian_naive_bayes,
 }
+NEIGHBORS = "knn_classify"
+
+# How the columns of each stored model begin.
+_PREFIXES = {
+    "linear_discriminant": "discriminant",
+    "naive_bayes": "bayes",
+    "logistic_regression": "logistic",
+    "decision_tree": "tree",
+    "linear_svm": "svm",
+}
+_FIVE_PREDICTIONS = (
+    "flower_id bigint, discriminant_prediction string, discriminant_probability double, bayes_prediction string, "
+    "bayes_probability double, logistic_prediction string, tree_prediction string, svm_prediction string"
+)
+_BEST_MODEL = "line_id bigint, species string, model string, cv_accuracy double, prediction string"
 
 
 def flower_linear_discriminant(
@@ -87,18 +117,88 @@ def flower_model_comparison(
     spark: SparkSession, data_dir: str, *, folds: int = 5, max_classes: int = MAX_CLASSES
 ) -> DataFrame:
     """The accuracy of all six classifiers on each of the same cross-validation folds."""
-    folded = staged(with_fold(_flowers(spark, data_dir), "id", folds))
-
-    def by_neighbors() -> DataFrame:
-        voted = knn_classify(folded, folded, N_VOTERS, WIDTH, across_folds=True, **NEIGHBOR_SEARCH)
-        return checkpoint(tag_source(accuracy(voted, ["fold"]), "model", "knn_classify"))
+    return _compare(_flowers(spark, data_dir), WIDTH, folds, max_classes)
+
+
+def flower_csv_best_model(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    *,
+    lines_path: str | None = None,
+    names: Sequence[str] = COLUMN_NAMES,
+    folds: int = 5,
+    max_classes: int = MAX_CLASSES,
+) -> DataFrame:
+    """Choose the best of the six classifiers for CSV lines, refit it, and classify the held-out lines with it.
 
-    learners = {name: partial(learner, max_classes=max_classes) for name, learner in LEARNERS.items()}
-    fitted, voted = together(spark, lambda: classifiers.cross_validate(folded, WIDTH, learners), by_neighbors)
-    return fitted.unionByName(voted)
+    ``names`` are the columns of a line: any number of measures, then the class. The first four fifths of the complete
+    lines train, and they alone decide the choice, by cross-validation; a tie goes to the first name in the alphabet.
+    Writes the ``lines``, loaded or quarantined, every classifier's ``scores``, the winner as ``model``, and its
+    ``predictions`` with their ``accuracy``, ``confusion_matrix`` and ``report``.
+    """
+    output, width = OutputFolder(spark, output_dir, "flower_csv_best_model"), len(names) - 1
+    rows = _complete_lines(load_table(spark, data_dir, "flower_lines", lines_path), names, output)
+    train, test, n_train, n_test = train_test(rows, "id", TRAIN_SHARE)
+    if n_train + n_test == 0:
+        log.warning("there is no complete line, so no model is written")
+        return small_table(spark, [], _BEST_MODEL)
+    if n_train == 0:
+        raise ModelError("a single complete line leaves none to train on")
+
+    totals = _compare(train, width, folds, max_classes).groupBy("model").agg(F.sum("n_correct").alias("n_correct"))
+    scores = output.write("scores", totals.withColumn("cv_accuracy", F.col("n_correct") / n_train))
+    best = scores.orderBy(F.desc("n_correct"), "model").first()
+    model = _fit(best.model, train, width, max_classes)
+    model.save(spark, output.path("model"))
+
+    choice = [F.lit(best[name]).alias(name) for name in ("model", "cv_accuracy")]
+    own = F.col("id").alias("line_id"), F.col("label").alias("species")
+    predictions = output.write("predictions", model.predict(test).select(*own, *choice, "prediction"))
+    scored = predictions.withColumnRenamed("species", "label")
+    output.write_all(
+        accuracy=accuracy(scored), confusion_matrix=confusion_matrix(scored), report=classification_report(scored)
+    )
+    return predictions
 
 
 def flower_classify_unlabelled(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    *,
+    models_dir: str | None = None,
+    flowers_path: str | None = None,
+    max_classes: int = MAX_CLASSES,
+) -> DataFrame:
+    """Give every flower without a species a prediction from each of five stored classifiers.
+
+    With ``models_dir`` the job only scores, and needs no labelled flower. Otherwise it first fits the five on all
+    labelled flowers and stores them under ``models``; if there are none, the result is empty. Writes the
+    ``predictions``, and the flowers without four finite measures to ``quarantine``.
+    """
+    output = OutputFolder(spark, output_dir, "flower_classify_unlabelled")
+    flowers = load_table(spark, data_dir, "flowers", flowers_path)
+    if models_dir or _store_models(flowers, output.path("models"), max_classes):
+        predictions = score_flowers(unlabelled_flowers(flowers), models_dir or output.path("models"))
+    else:
+        log.warning("there is no labelled flower, so no model is written")
+        predictions = small_table(spark, [], _FIVE_PREDICTIONS)
+    return output.write_all(predictions=predictions, quarantine=screen_flowers(flowers).rejected)["predictions"]
+
+
+def score_flowers(flowers: DataFrame, models_dir: str) -> DataFrame:
+    """The predictions of the five models under ``models_dir`` for fully measured flowers, in one scan."""
+    spark = flowers.sparkSession
+    loads = (partial(classifiers.load_classifier, spark, f"{models_dir}/{name}", WIDTH) for name in _PREFIXES)
+    scored = flower_vectors(flowers)
+    for prefix, model in zip(_PREFIXES.values(), together(spark, *loads), strict=True):
+        own_names = {name: f"{prefix}_{name}" for name in ("prediction", "probability")}
+        scored = model.predict(scored).withColumnsRenamed(own_names)
+    return _as_flowers(scored).select(*StructType.fromDDL(_FIVE_PREDICTIONS).names)
+
+
+def flower_classify_stored(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, *, classifier_path: str | None = None
 ) -> DataFrame:
     """Name the species of the flowers that have none, with the ``model`` that one of the other jobs has stored.
@@ -109,7 +209,7 @@ def flower_classify_unlabelled(
     output = OutputFolder(spark, output_dir, "flower_classify_unlabelled")
     if classifier_path is None:
         classifiers.logistic_regression(_flowers(spark, data_dir), WIDTH).save(spark, output.path("model"))
-    model = classifiers.load_classifier(spark, classifier_path or output.path("model"))
+    model = classifiers.load_classifier(spark, classifier_path or output.path("model"), WIDTH)
     unlabelled = flower_vectors(unlabelled_flowers(load_table(spark, data_dir, "flowers")))
     return output.write("predictions", _as_flowers(model.predict(unlabelled)).select("flower_id", "prediction"))
 
@@ -119,6 +219,49 @@ def _flowers(spark: SparkSession, data_dir: str) -> DataFrame:
     return flower_vectors(staged(distinct_flowers(load_table(spark, data_dir, "flowers"))))
 
 
+def _complete_lines(lines: DataFrame, names: Sequence[str], output: OutputFolder) -> DataFrame:
+    """Store the parsed ``lines``, and return those with all measures and a class as ``(id, features, label)``."""
+    *measures, label = cells = [named(name) for name in names]
+    parsed = parse_named_lines(spread(lines, "line_id"), names).where(~F.col("reason").eqNullSafe(BLANK))
+    reason = F.coalesce("reason", F.when(reduce(or_, map(F.isnull, cells)), INCOMPLETE))
+    return loaded_lines(store_lines(parsed.withColumn("reason", reason), output)).select(
+        F.col("line_id").alias("id"), F.array(*measures).alias("features"), label.alias("label")
+    )
+
+
+def _fit(name: str, train: DataFrame, width: int, max_classes: int) -> classifiers.Classifier:
+    if name == NEIGHBORS:
+        return classifiers.NeighborModel(train, width, N_VOTERS, **NEIGHBOR_SEARCH)
+    try:
+        return LEARNERS[name](train, width, max_classes)
+    except ModelError as error:
+        raise ModelError(f"{name} cannot be fitted: {error}") from error
+
+
+def _compare(rows: DataFrame, width: int, folds: int, max_classes: int) -> DataFrame:
+    """The accuracy of each classifier on each fold. One search serves all folds of the neighbour vote."""
+    folded = staged(with_fold(rows, "id", folds))
+
+    def by_neighbors() -> DataFrame:
+        voted = knn_classify(folded, folded, N_VOTERS, width, across_folds=True, **NEIGHBOR_SEARCH)
+        return checkpoint(tag_source(accuracy(voted, ["fold"]), "model", NEIGHBORS))
+
+    learners = {name: partial(_fit, name, max_classes=max_classes) for name in LEARNERS}
+    by_models = partial(classifiers.cross_validate, folded, width, learners)
+    return union_all(together(rows.sparkSession, by_models, by_neighbors))
+
+
+def _store_models(flowers: DataFrame, models_dir: str, max_classes: int) -> bool:
+    """Fit the five models side by side, and store them once all have succeeded. False without labelled flowers."""
+    spark, train = flowers.sparkSession, flower_vectors(staged(distinct_flowers(flowers)))
+    if train.isEmpty():
+        return False
+    models = together(spark, *(partial(_fit, name, train, WIDTH, max_classes) for name in LEARNERS))
+    paths = (f"{models_dir}/{name}" for name in LEARNERS)
+    together(spark, *(partial(model.save, spark, path) for model, path in zip(models, paths, strict=True)))
+    return True
+
+
 def _fit_and_classify(
     spark: SparkSession, data_dir: str, output_dir: str | None, learner: str, max_classes: int
 ) -> DataFrame:
@@ -126,7 +269,7 @@ def _fit_and_classify(
     if n_train + n_test == 0:
         log.warning("there is no usable flower, so no model is written")
         return small_table(spark, [], "flower_id bigint, species string, prediction string, probability double")
-    model = LEARNERS[learner](train, WIDTH, max_classes)
+    model = _fit(learner, train, WIDTH, max_classes)
     model.save(spark, OutputFolder(spark, output_dir, f"flower_{learner}").path("model"))
     return _as_flowers(model.predict(test))
 
@@ -143,5 +286,7 @@ JOBS = (
     flower_linear_svm,
     flower_knn_classify,
     flower_model_comparison,
+    flower_csv_best_model,
     flower_classify_unlabelled,
+    flower_classify_stored,
 )

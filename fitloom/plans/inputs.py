@@ -118,5 +118,10 @@ def flower_vectors(flowers: DataFrame) -> DataFrame:
     return table_to_matrix(flowers, MEASURES).withColumnsRenamed({"flower_id": "id", "species": "label"})
 
 
+def screen_flowers(flowers: DataFrame) -> Screened:
+    """The flowers with four finite measures, and the others."""
+    return screen(flowers, vector_defect(F.array(*MEASURES), len(MEASURES)))
+
+
 def _measured(flowers: DataFrame) -> DataFrame:
     return flowers.where(reduce(and_, (is_finite(F.col(name)) for name in MEASURES)))
