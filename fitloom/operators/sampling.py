@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType
 
 from fitloom.execution import cached, max_partial_results
-from fitloom.functions.scalars import named, seeded_hash, seeded_index
+from fitloom.functions.scalars import constant, named, seeded_hash, seeded_index
 from fitloom.operators.ordering import Ordering
 
 # The most rows that all tasks together send to the one that ends a top-k. Beyond it rows are numbered range by range.
@@ -47,6 +47,23 @@ def shuffle_rows(df: DataFrame, key: str, seed: int, name: str = "pos") -> DataF
     return random_order(df, key, seed).with_position(name)
 
 
+def epoch_batches(df: DataFrame, key: str, epochs: Sequence[int], batch_size: int, seed: int) -> DataFrame:
+    """Every row once per ``epoch``, with its ``pos`` in that epoch's own random order and its ``batch``.
+
+    An epoch's order depends on its number, the seed and the unique keys alone. All epochs are numbered together,
+    range by range. ``df`` is read several times and copied per epoch, so pass stored, narrow rows.
+    """
+    if batch_size < 1:
+        raise ValueError(f"a batch holds at least one row, not {batch_size}")
+    epochs = sorted(set(epochs))
+    numbers, epoch = constant(epochs, "array<int>"), F.col("epoch")
+    repeated = df.select("*", F.posexplode(numbers).alias("_earlier", "epoch"))
+    ordering = Ordering(repeated, [epoch, seeded_hash(seed, epoch, named(key)), key])
+    pos = F.col("pos") - F.col("_earlier").cast("bigint") * (ordering.size // max(1, len(epochs)))
+    numbered = ordering.with_position().withColumn("pos", pos).drop("_earlier")
+    return numbered.withColumn("batch", F.expr(f"pos div {batch_size:d}"))
+
+
 def sample_rows(df: DataFrame, key: str, n: int, seed: int) -> DataFrame:
     """Exactly ``n`` different rows, or all if there are fewer, numbered from 0 in ``draw``.
 
