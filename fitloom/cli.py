@@ -15,6 +15,7 @@ from typing import Any, get_args, get_origin
 from pyspark.sql import DataFrame, SparkSession
 
 from fitloom.plans import (
+    any_width,
     clustering,
     digits,
     flower_models,
@@ -41,6 +42,7 @@ _MODULES = (
     digits,
     clustering,
     mixtures,
+    any_width,
     scans,
     networks,
     point_streams,
@@ -53,6 +55,12 @@ _HELP = {
     "output_dir": "where the job keeps its tables; by default a new folder under spark.checkpoint.dir",
     "model_path": "a stored model to use in place of cluster_starts",
     "classifier_path": "the model folder that a flower classifier has written",
+    "models_dir": "the models folder of an earlier run, to score with instead of fitting",
+    "flowers_path": "a table to use in place of flowers",
+    "lines_path": "a table to use in place of flower_lines",
+    "vectors_path": "a table of vectors with unique integer ids",
+    "csv_dir": "a folder of numeric CSV files",
+    "full_shuffle": "train on the batches of scan_epoch_batches, at the cost of a join per epoch",
     "weights_path": "stored weights to use in place of net_weights",
     "pictures_path": "a table to use in place of scan_files",
     "labels_path": "a table to use in place of label_lines",
