@@ -37,9 +37,9 @@ TEXTS = [
 ]
 
 
-def shaped_spans(text: str | None) -> list[tuple]:
+def shaped_spans(text: str | None, with_names: bool = False) -> list[tuple]:
     found = [
-        (match.start(group), order, match.end(group), kind)
+        (match.start(0 if with_names else group), order, match.end(group), kind)
         for order, (kind, pattern, group, min_length) in enumerate(SHAPES)
         for match in re.finditer(pattern, text or "")
         if len(match[group]) >= min_length
@@ -58,6 +58,14 @@ def test_spans_of_odd_texts(spark):
     assert each(spark, [], find_secrets) == []
 
 
+def test_an_assignment_can_be_reported_from_its_name(spark):
+    texts = [*TEXTS[:5], *TEXTS[6:]]
+    found = each(spark, texts, lambda text: find_secrets(text, with_names=True))
+    assert found[2][0] == {"kind": "assign", "start": 3, "end": 24}
+    expected = [shaped_spans(text, with_names=True) for text in texts]
+    assert [[tuple(span.values()) for span in spans] for spans in found] == expected
+
+
 def test_generated_strings_are_added_and_redacted(spark):
     texts = [f"\ufeffé {GENERATED}\ufeff😀", f"token={HEX}.x, {HEX}", f"secret={GENERATED}", "nothing here", "", None]
     assert [[span["kind"] for span in spans] for spans in each(spark, texts, find_secrets)[:3]] == [
@@ -110,7 +118,7 @@ def test_orderly_strings_are_no_secrets(spark):
 def test_the_job(spark, corpus_dir, stored_documents):
     expected = []
     for doc_id, text in stored_documents:
-        spans = shaped_spans(text)
+        spans = shaped_spans(text, with_names=True)
         counts = [sum(span[0] == kind for span in spans) for kind, *_ in SHAPES]
         expected.append((doc_id, *counts, sha256(",".join(f"{k}:{a}:{b}" for k, a, b in spans).encode()).hexdigest()))
     result = jobs.secret_scan(spark, str(corpus_dir))
