@@ -1,6 +1,7 @@
 """Every plan of the neighbour search gives the brute-force answer."""
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -14,7 +15,9 @@ from fitloom.operators.neighbors import (
     knn_classify,
     nearest_neighbors,
     resident,
+    running,
     search,
+    sketches,
     tiles,
 )
 from tests import brute_force
@@ -58,6 +61,44 @@ def test_a_wide_tile_of_extreme_pixels_is_exact():
     np.testing.assert_equal(distances.nearest_rows(pixels[:20], pixels, 60), expected)
 
 
+def running_search(queries, corpus, k, slab_rows, decimals=None) -> tuple[np.ndarray, np.ndarray]:
+    """The slabs come last first, so that every tie has to be won by a row that arrives later."""
+    sketch = sketches.Sketcher(queries)
+    best = running.RunningNearest(queries, sketch(queries), np.full(len(queries), np.inf), k, decimals)
+    for ids in np.split(np.arange(len(corpus)), range(0, len(corpus), slab_rows))[::-1]:
+        best.meet(pa.table({"id": ids}), corpus[ids], sketch(corpus[ids]))
+    found = best.result()[1]
+    return tuple(found[name].to_numpy().reshape(len(queries), -1) for name in ("id", "sq_distance"))
+
+
+@settings(deadline=None, max_examples=300, database=None, derandomize=True)
+@given(matrices(), st.integers(1, 8), st.sampled_from([None, 6]), st.sampled_from([0, 2]))
+def test_a_running_search_is_exact_for_any_numbers(rows, k, decimals, pair_cost):
+    expected = brute_force.nearest(rows[:3], rows[2:], k, decimals)
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(sketches, "DIRECTIONS", 2)
+        patch.setattr(running, "SINGLE_PAIR_COST", pair_cost)
+        np.testing.assert_equal(running_search(rows[:3], rows[2:], k, 4, decimals), expected)
+
+
+@pytest.mark.parametrize("scale", [1e-30, 1, 1e14, 1e30])
+def test_sketches_lose_no_neighbor_at_any_scale(scale):
+    generator = np.random.default_rng(8)
+    rows = generator.normal(size=(1500, 5)) @ generator.normal(size=(5, 200)) * scale
+    np.testing.assert_equal(running_search(rows[:30], rows, 3, 200), brute_force.nearest(rows[:30], rows, 3))
+
+
+def test_a_task_gets_slabs_of_bounded_size_from_larger_batches(spark, monkeypatch):
+    monkeypatch.setattr(resident, "SLAB_VALUES", 70)
+    table = vectors(spark, np.ones((100, 10)))
+
+    def sizes(_, slabs):
+        return (pa.table({"id": [len(slab)]}) for slab in slabs)
+
+    found, _ = resident.visit_corpus(table, table, (100, 100), 10, sizes, table.select("id").schema)
+    assert_rows(found, [(7,)] * 14 + [(2,)])
+
+
 @pytest.fixture
 def crowded() -> np.ndarray:
     """One decimal, a third of the rows equal, and a far outlier."""
