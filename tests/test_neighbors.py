@@ -167,3 +167,19 @@ def test_ties_go_to_the_nearest_voter_and_the_lower_id(spark, x, k, outcome):
 def test_a_query_without_voters_gets_nulls(spark, width):
     table = vectors(spark, np.ones((1, width)), [None])
     assert_rows(knn_classify(table.drop("label"), table, 3, width), [(0, None, None, None)])
+
+
+def test_limits_from_the_own_cell_lose_no_neighbor_across_folds(spark, monkeypatch):
+    monkeypatch.setattr(search, "MIN_LIMITED_NEIGHBORS", 0)
+    monkeypatch.setattr(search, "LIMITING_ROWS_PER_NEIGHBOR", 16)
+    monkeypatch.setattr(resident, "MAX_BLOCK_VALUES", 10_000)
+    monkeypatch.setattr(resident, "MIN_PRODUCTS_PER_TASK", 5_000_000)
+    generator, ids = np.random.default_rng(9), np.arange(600)
+    pixels = (generator.integers(0, 6, (600, 4)) @ generator.integers(0, 12, (4, 40))).astype(np.int16)
+    pixels[::7], pixels[1] = 0, 30_000
+    table, expected = vectors(spark, pixels).withColumn("fold", F.col("id") % 3), []
+    for is_own in (ids % 3 == fold for fold in range(3)):
+        numbers, squares = brute_force.nearest(pixels[is_own], pixels[~is_own], 5)
+        expected += zip(ids[is_own], ids[~is_own][numbers], squares, strict=True)
+    found = nearest_neighbors(table, table, 5, 40, across_folds=True)
+    assert_rows(found.select("id", F.col("neighbors.id").alias("ids"), "neighbors.sq_distance"), expected)
