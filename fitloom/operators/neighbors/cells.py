@@ -59,6 +59,8 @@ class Cells:
             return to_vectors(locate(vectors))
 
         places = sample.withColumn("features", located("features"))
+        if fitted:
+            places = checkpoint(places)  # Else each task that packs them would need a second Python worker.
         pivots = np.unique(to_matrix(drawn(places, n_cells), basis.shape[1]), axis=0)
         if fitted:
             with packed(places, basis.shape[1]) as blocks:

@@ -95,13 +95,15 @@ def approximate_neighbors(
     search, n_rows = _Search(k, width), corpus.count() if n_corpus is None else n_corpus
     if n_rows == 0:
         return nearest_neighbors(queries, corpus, k, width)
-    cells, stored = together(
-        queries.sparkSession,
-        lambda: Cells(corpus, n_rows, width, math.sqrt(n_rows), fitted=True, seed=seed).thin_out(k),
-        lambda: checkpoint(queries),
-    )
-    chosen = cells.nearest(search.cells_needed(stored, cells, recall, seed), k)
-    return search.in_cells(cells.route(checkpoint(stored.withColumn("cells", chosen))), cells.corpus)
+    with small_batches(queries.sparkSession):
+        cells, stored = together(
+            queries.sparkSession,
+            lambda: Cells(corpus, n_rows, width, math.sqrt(n_rows), fitted=True, seed=seed).thin_out(k),
+            lambda: checkpoint(queries),
+        )
+        chosen = cells.nearest(search.cells_needed(stored, cells, recall, seed), k)
+        routed = cells.route(checkpoint(stored.withColumn("cells", chosen)))
+    return search.in_cells(routed, cells.corpus)
 
 
 def neighbor_rows(found: DataFrame) -> DataFrame:

@@ -1,9 +1,13 @@
 """What a task holds at once does not grow with the table."""
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import functions as F
 
 from fitloom.operators.matrices import packed
+from fitloom.operators.neighbors import cells
+from tests.support import vectors
+from tests.test_query_plans import operators_of
 
 
 def test_cached_blocks_reach_python_a_few_megabytes_at_a_time(spark):
@@ -18,3 +22,15 @@ def test_cached_blocks_reach_python_a_few_megabytes_at_a_time(spark):
     assert sum(found) >= 4000 * 784 * 8
     assert max(found) < 8 << 20
     assert spark.conf.get(setting) == before
+
+
+def test_fitting_cells_takes_one_python_worker_per_task(spark, monkeypatch):
+    plans = []
+
+    def watched(rows, width):
+        plans.append(operators_of(rows))
+        return packed(rows, width)
+
+    monkeypatch.setattr(cells, "packed", watched)
+    cells.Cells(vectors(spark, np.random.default_rng(1).normal(size=(100, 40))), 100, 40, 10, fitted=True)
+    assert ["Python" in plan for plan in plans] == [False]
