@@ -32,7 +32,7 @@ from fitloom.operators.sampling import sample_rows
 from fitloom.sources.outputs import staged
 from fitloom.sources.storage import checkpoint
 
-MAX_DIRECT_PAIRS = 1 << 38  # Up to here, tiles over all pairs cost less than dividing the corpus into cells first.
+MAX_DIRECT_PAIRS = 1 << 34  # Up to here, tiles over all pairs cost less than dividing the corpus into cells first.
 MIN_EXACT_CELL_ROWS = 16_384
 MAX_MERGED_LISTS = 1_024  # Lists of one query that one aggregation merges.
 CALIBRATION_QUERIES = 256
@@ -188,12 +188,13 @@ class _Search:
     def pruned(self, queries: DataFrame, cells: Cells) -> DataFrame:
         """Search each query's own cell, then only the cells that could beat the k-th distance found there."""
         homed = checkpoint(queries.withColumn("cells", cells.nearest(1, 2 * self.k)))
-        near = checkpoint(self.in_cells(cells.route(homed), cells.corpus))
+        # A query carries its vector and its cells along. Joining them back would mix up queries that share an id.
+        laden = homed.withColumns({"_features": F.col("features"), "_home": F.col("cells")})
+        near = checkpoint(self.in_cells(cells.route(laden), cells.corpus)).withColumnRenamed("_features", "features")
         kth = F.coalesce(F.get("neighbors", self.k - 1)["sq_distance"], F.lit(sys.float_info.max))
-        bounded = homed.join(near.select("id", F.sqrt(kth + rounding_step(self.decimals)).alias("_radius")), "id")
-        others = F.array_except(cells.within(F.col("_radius")), F.col("cells"))
-        routed = cells.route(checkpoint(bounded.withColumn("cells", others).drop("_radius")))
-        return self._merge(near.unionByName(self.in_cells(routed, cells.corpus)))
+        others = F.array_except(cells.within(F.sqrt(kth + rounding_step(self.decimals))), F.col("_home"))
+        routed = cells.route(checkpoint(near.withColumn("cells", others).drop("neighbors", "_home")))
+        return self._merge(near.drop("features", "_home").unionByName(self.in_cells(routed, cells.corpus)))
 
     def cells_needed(self, queries: DataFrame, cells: Cells, recall: float, seed: int) -> int:
         """How many of their nearest cells hold the share ``recall`` of the exact neighbours of sampled queries."""

@@ -144,6 +144,14 @@ def test_search_across_folds_with_collapsed_copies(spark, crowded):
     assert_rows(found.select("id", F.col("neighbors.id").alias("ids")), expected)
 
 
+@pytest.mark.usefixtures("plan")
+def test_different_queries_with_one_id_keep_their_own_neighbors(spark, crowded):
+    queries = vectors(spark, crowded[:150]).withColumns({"row": F.col("id"), "id": F.col("id") % 50})
+    found = nearest_neighbors(queries, vectors(spark, crowded[100:]), 7, 3, collapse_copies=True)
+    expected = zip(range(150), brute_force.nearest(crowded[:150], crowded[100:], 7)[0], strict=True)
+    assert_rows(found.select("row", F.col("neighbors.id").alias("ids")), expected)
+
+
 def test_class_distances_of_fractional_vectors(spark, crowded, monkeypatch):
     monkeypatch.setattr(resident, "MAX_BLOCK_VALUES", 700)
     labels = np.array(["a", "b", None, "b"] * 150)

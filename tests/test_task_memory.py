@@ -5,7 +5,7 @@ import pyarrow as pa
 from pyspark.sql import functions as F
 
 from fitloom.operators.matrices import packed
-from fitloom.operators.neighbors import cells
+from fitloom.operators.neighbors import cells, tiles
 from tests.support import vectors
 from tests.test_query_plans import operators_of
 
@@ -34,3 +34,14 @@ def test_fitting_cells_takes_one_python_worker_per_task(spark, monkeypatch):
     monkeypatch.setattr(cells, "packed", watched)
     cells.Cells(vectors(spark, np.random.default_rng(1).normal(size=(100, 40))), 100, 40, 10, fitted=True)
     assert ["Python" in plan for plan in plans] == [False]
+
+
+def test_a_tile_of_narrow_vectors_holds_under_a_hundred_thousand_rows(spark):
+    def side(n_rows):
+        return tiles.in_one_cell(spark.range(n_rows).withColumn("features", F.array(F.col("id") / 2)), n_rows)
+
+    def size(left, right):
+        return pa.table({"id": [len(left) + len(right)]})
+
+    sizes, _ = tiles.reduce_tiles(side(65_000), side(260_000), 1, size, spark.range(0).schema.toNullable())
+    assert sizes.agg(F.max("id")).first()[0] < 100_000
