@@ -35,6 +35,7 @@ from fitloom.sources.storage import checkpoint
 MAX_DIRECT_PAIRS = 1 << 34  # Up to here, tiles over all pairs cost less than dividing the corpus into cells first.
 MIN_EXACT_CELL_ROWS = 16_384
 MAX_MERGED_LISTS = 1_024  # Lists of one query that one aggregation merges.
+MAX_SORTED_NEIGHBORS = 1 << 17  # Neighbours that a task keeps in one table. Sorting it takes several copies.
 CALIBRATION_QUERIES = 256
 # Finding each query a limit first pays if the result holds this many neighbours, in all and per corpus row.
 MIN_LIMITED_NEIGHBORS, MIN_LIMITED_PER_ROW = 1 << 21, 4
@@ -209,24 +210,29 @@ class _Search:
 
     def _search_slabs(self, block: pa.Table, slabs: Iterator[pa.Table]) -> Iterator[pa.Table]:
         """One task's lists for a block of queries. It holds the block, one slab and the best rows so far."""
-        sketch, parts, has_rows = Sketcher(to_matrix(block["features"], self.width)), [], False
-        for own, is_rival in self._by_fold(block):
-            vectors = to_matrix(own["features"], self.width)
-            limits = own["_limit"].to_numpy() if "_limit" in own.column_names else np.full(len(own), np.inf)
-            best = RunningNearest(vectors, sketch(vectors), limits, self.k, self.decimals)
-            parts.append((own, is_rival, best))
+        sketch, folds, has_rows = Sketcher(to_matrix(block["features"], self.width)), [], False
+        for fold, is_rival in self._by_fold(block):
+            groups = in_slabs(fold.to_batches(), MAX_SORTED_NEIGHBORS // self.k)
+            folds.append((is_rival, [(own, self._start(own, sketch)) for own in groups]))
         for slab in (slab.sort_by("id") for slab in slabs):
             vectors, has_rows = to_matrix(slab["features"], self.width), True
             sketches, rows = sketch(vectors), slab.drop_columns("features").append_column("row", [np.arange(len(slab))])
-            for _, is_rival, best in parts:
+            for is_rival, groups in folds:
                 rivals = rows.filter(is_rival) if self.across_folds else rows
-                numbers = rivals["row"].to_numpy()
-                best.meet(_neighbor_columns(rivals), vectors[numbers], sketches[numbers])
-        for own, _, best in parts if has_rows else ():
+                numbers = rivals["row"].to_numpy() if self.across_folds else slice(None)
+                met = _neighbor_columns(rivals), vectors[numbers], sketches[numbers]
+                for _, best in groups:
+                    best.meet(*met)
+        for own, best in (group for _, groups in folds for group in groups if has_rows):
             tile, (counts, neighbors) = np.full(len(own), TaskContext.get().partitionId()), best.result()
             lists = _with_lists(own.append_column("tile", [tile]), counts, neighbors)
             yield lists if counts.all() else lists.filter(counts > 0)
 
+    def _start(self, queries: pa.Table, sketch: Sketcher) -> RunningNearest:
+        vectors = to_matrix(queries["features"], self.width)
+        limits = queries["_limit"].to_numpy() if "_limit" in queries.column_names else np.full(len(queries), np.inf)
+        return RunningNearest(vectors, sketch(vectors), limits, self.k, self.decimals)
+
     def _merge_all(self, lists: DataFrame, n_lists: int) -> DataFrame:
         while n_lists > 1:
             n_lists = math.ceil(n_lists / MAX_MERGED_LISTS)

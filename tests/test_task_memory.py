@@ -5,8 +5,9 @@ import pyarrow as pa
 from pyspark.sql import functions as F
 
 from fitloom.operators.matrices import packed
-from fitloom.operators.neighbors import cells, tiles
-from tests.support import vectors
+from fitloom.operators.neighbors import cells, nearest_neighbors, running, search, tiles
+from tests import brute_force
+from tests.support import assert_rows, vectors
 from tests.test_query_plans import operators_of
 
 
@@ -45,3 +46,16 @@ def test_a_tile_of_narrow_vectors_holds_under_a_hundred_thousand_rows(spark):
 
     sizes, _ = tiles.reduce_tiles(side(65_000), side(260_000), 1, size, spark.range(0).schema.toNullable())
     assert sizes.agg(F.max("id")).first()[0] < 100_000
+
+
+def test_a_task_sorts_the_neighbors_of_a_few_queries_at_a_time(spark, monkeypatch):
+    def bounded(queries, sketches, limits, k, decimals):
+        if len(queries) * k > 150_000:
+            raise ValueError(f"{len(queries) * k} neighbours in one table")
+        return running.RunningNearest(queries, sketches, limits, k, decimals)
+
+    monkeypatch.setattr(search, "RunningNearest", bounded)
+    points = np.random.default_rng(2).integers(0, 256, (3100, 9)).astype(np.int16)
+    found = nearest_neighbors(vectors(spark, points[100:]), vectors(spark, points[:100]), 60, 9)
+    expected = zip(range(3000), brute_force.nearest(points[100:], points[:100], 60)[0], strict=True)
+    assert_rows(found.select("id", F.col("neighbors.id").alias("ids")), expected)
