@@ -14,6 +14,7 @@ from fitloom.operators.neighbors import (
     distances,
     knn_classify,
     nearest_neighbors,
+    products,
     resident,
     running,
     search,
@@ -161,6 +162,28 @@ def test_class_distances_of_fractional_vectors(spark, crowded, monkeypatch):
     assert_rows(class_distances(table, table, 3), expected, near=0)
 
 
+@pytest.mark.parametrize("brightest", [255, 30_000])
+def test_class_distances_of_sparse_pixels(spark, monkeypatch, brightest):
+    monkeypatch.setattr(resident, "SLAB_VALUES", 2_000)
+    generator, labels = np.random.default_rng(3), np.array(["a", "b", None, "b"] * 30)
+    pixels = (generator.integers(0, brightest, (120, 40)) * (generator.random(40) < 0.5)).astype(np.int16)
+    pixels[::4] = 0
+    table, matrix = vectors(spark, pixels, labels.tolist()), np.sqrt(brute_force.squared_distances(pixels, pixels))
+    blocks = {(own, other): matrix[labels == own][:, labels == other] for own in set(labels) for other in set(labels)}
+    expected = [(*pair, block.size, block.min(), block.mean(), block.max()) for pair, block in blocks.items()]
+    assert_rows(class_distances(table, table, 40), expected, rel=1e-13, near=0)
+    blank = [row for row in expected if row[0] == "a"]
+    assert_rows(class_distances(table.where("label = 'a'"), table, 40), blank, rel=1e-13, near=0)
+
+
+def test_distances_do_not_multiply_dimensions_in_which_all_queries_are_zero():
+    queries, corpus = np.int16([[3, 0], [6, 0]]), np.int16([[0, 4], [3, 4]])
+    pairs = products.Products(queries, corpus, products.are_short(queries) and products.are_short(corpus))
+    pairs._corpus[:, 1] = np.nan
+    ((_, found),) = pairs.distances()
+    np.testing.assert_equal(found, np.sqrt(brute_force.squared_distances(queries, corpus)))
+
+
 @pytest.mark.parametrize(
     ("x", "k", "outcome"),
     [(0, 2, ("7", 1)), (0, 3, ("3", 2)), (0, 10, ("7", 2)), (1.5, 1, ("7", 1))],
